@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowferry.functions.columns import column
+
 _MICROSECONDS_PER_DAY = 86_400_000_000
 _FIRST_YEAR = 1600
 
@@ -46,6 +50,12 @@ def to_text(value: Column, data_type: T.DataType) -> Column:
     return value.cast("string")
 
 
+def as_texts(table: DataFrame, names: Sequence[str]) -> list[Column]:
+    """``to_text`` of the named columns of a table."""
+    schema = table.schema
+    return [to_text(column(name), schema[name].dataType) for name in names]
+
+
 def _float_text(value: Column) -> Column:
     text = value.cast("string")
     # The JVM switches to an exponent at 1e-3 and 1e7. A decimal spells the same digits out.

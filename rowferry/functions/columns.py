@@ -1,4 +1,4 @@
-"""Helpers for naming columns and building constants."""
+"""Helpers for naming columns and for expressions that Spark has no single function for."""
 
 from __future__ import annotations
 
@@ -25,6 +25,17 @@ def quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def in_order(value: Column | str, position: Column | str) -> Column:
+    """Aggregate a group of bounded size into an array, sorted by a unique ``position``."""
+    pairs = F.named_struct(F.lit("position"), position, F.lit("value"), value)
+    return F.sort_array(F.collect_list(pairs))["value"]
+
+
+def table_form(header: str) -> str:
+    """The name that a header has as a table column: ``crm_lead_id`` for ``CRM Lead ID``."""
+    return header.lower().replace(" ", "_")
+
+
 def distinct_names(names: Sequence[str], key: Callable[[str], str] = str) -> list[str]:
     """Rename repeats of ``X`` to ``X.1``, ``X.2`` and so on, passing over names that are taken.
 

@@ -16,8 +16,11 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The control characters that XML 1.0 forbids: all below U+0020 except tab, LF and CR.
-CONTROL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
+# The control characters that XML 1.0 forbids: all below U+0020 except tab, LF and CR. The JVM
+# matches a class of single characters by table, which is faster than a class of ranges.
+CONTROL_CHARACTER = "[{}]".format(
+    "".join(rf"\x{code:02X}" for code in range(0x20) if chr(code) not in "\t\n\r")
+)
 
 
 def null_to_empty(cell: Column) -> Column:
@@ -71,5 +74,9 @@ def total_bytes(cells: Column) -> Column:
 
 
 def shape(cell: Column) -> Column:
-    """The outline of a value: each run of letters becomes ``a`` and each run of digits ``9``."""
-    return F.regexp_replace(F.regexp_replace(cell, r"\p{L}+", "a"), "[0-9]+", "9")
+    """The outline of a value: whether it starts with a digit, and its punctuation.
+
+    ``(555) 010-0000`` gives ``a() -`` and ``12/31/2024`` gives ``9//``.
+    """
+    start = F.when((cell >= "0") & (cell < ":"), "9").otherwise("a")
+    return F.concat(start, F.regexp_replace(cell, r"\w++", ""))

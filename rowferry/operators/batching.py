@@ -1,13 +1,11 @@
-"""Ways to cut an extract into the batches that travel in one call each.
-
-A batching works in two steps around the numbering of rows: ``arrange`` sorts the records into
-sending order, and ``batch_id`` names each numbered record's batch, or is null for a record that
-stays behind. A batch is always a run of consecutive row numbers.
-"""
+"""Ways to cut an extract into the batches that travel in one call each."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +17,55 @@ from rowferry.operators.numbering import number_rows, rank_within
 from rowferry.sources.extract import Extract
 
 
+class Wave(NamedTuple):
+    """Whole batches, from row ``start`` up to ``stop``, that one Spark job sends."""
+
+    start: int
+    stop: int
+    n_batches: int
+
+
+class Batching(ABC):
+    """Puts records in sending order, and once they have their ``row_no``, in batches.
+
+    A batch is always a run of consecutive row numbers.
+    """
+
+    @abstractmethod
+    def arrange(self, extract: Extract) -> DataFrame:
+        """The extract's rows, sorted into sending order."""
+
+    @abstractmethod
+    def batch_id(self) -> Column:
+        """The batch of a numbered record; null if it stays behind."""
+
+    def lane(self) -> Column:
+        """An integer that is equal for batches that must not be in flight together."""
+        return self.batch_id()
+
+    def waves(self, rows: DataFrame, n_rows: int, wave_rows: int) -> list[Wave]:
+        """Divide the batches of the ``n_rows`` numbered rows into waves of about ``wave_rows``."""
+        batches = rows.groupBy(self.batch_id()).agg(
+            F.min("row_no").alias("start"), (F.max("row_no") + 1).alias("stop")
+        )
+        waves = batches.groupBy(quotient(F.col("start"), wave_rows))
+        found = waves.agg(F.min("start"), F.max("stop"), F.count("*")).collect()
+        return sorted(Wave(*wave[1:]) for wave in found)
+
+    def count_groups(self, rows: DataFrame) -> int | None:
+        """How many groups are kept together; None if records are not grouped."""
+        return None
+
+
 @dataclass(frozen=True)
-class FixedBatches:
-    """Consecutive batches of ``batch_size`` records; the last may be short.
+class FixedBatches(Batching):
+    """Consecutive batches of ``batch_size`` records, counted from 0. The last may be short.
 
     Attributes:
         start: Records to skip. Batches are counted from here.
         stop: The record before which to end, for a trial on the first rows or on a range.
         sort_by: A header to send by, missing values last and ties in input order.
-        marker_column: If set, only records that have exactly ``marker`` under this header are sent.
+        marker_column: If set, only records with exactly ``marker`` under this header are sent.
     """
 
     batch_size: int = 100
@@ -42,7 +80,6 @@ class FixedBatches:
             raise ValueError("batch_size must be at least 1 and start at least 0")
 
     def arrange(self, extract: Extract) -> DataFrame:
-        """The records in sending order, with unmarked ones last."""
         rows, order = extract.rows, list(extract.order)
         if self.sort_by is not None:
             if not rows.where(~extract.has(self.sort_by)).isEmpty():
@@ -55,7 +92,6 @@ class FixedBatches:
         return rows.orderBy(*order)
 
     def batch_id(self) -> Column:
-        """Batches count from 0."""
         row_no = F.col("row_no")
         is_sent = row_no >= self.start
         if self.stop is not None:
@@ -64,17 +100,23 @@ class FixedBatches:
             is_sent &= F.col("is_marked")
         return F.when(is_sent, quotient(row_no - self.start, self.batch_size))
 
-    def lane(self) -> Column:
-        """Any two batches may be in flight together."""
-        return F.col("batch_id")
+    def waves(self, rows: DataFrame, n_rows: int, wave_rows: int) -> list[Wave]:
+        if self.marker_column is not None:
+            n_rows = rows.where(F.col("is_marked")).count()
+        stop = n_rows if self.stop is None else min(self.stop, n_rows)
+        step = max(wave_rows // self.batch_size, 1) * self.batch_size
+        return [
+            Wave(low, high, len(range(low, high, self.batch_size)))
+            for low, high in pairwise([*range(self.start, stop, step), stop])
+        ]
 
 
 @dataclass(frozen=True)
-class GroupedBatches:
-    """Batches of whole groups, in the order in which the groups first appear.
+class GroupedBatches(Batching):
+    """Batches of whole groups, counted from 0, in the order in which the groups first appear.
 
-    Records belong together if their stripped cells under ``group_by`` are equal, adjacent or not.
-    Blank cells form one group, and so do all records that lack the column.
+    Records belong together if their stripped cells under ``group_by`` are equal, adjacent or not,
+    and keep their input order. Blank cells form one group, as do records that lack the column.
     """
 
     group_by: str
@@ -85,7 +127,6 @@ class GroupedBatches:
             raise ValueError("groups_per_batch must be at least 1")
 
     def arrange(self, extract: Extract) -> DataFrame:
-        """The records group by group, each group in input order, with their ``group_no``."""
         keyed = extract.rows.withColumn("_group", strip_or_empty(extract.cell(self.group_by)))
         position = extract.order[0] if len(extract.order) == 1 else F.struct(*extract.order)
         first_seen = keyed.groupBy("_group").agg(F.min(position).alias("_first"))
@@ -94,17 +135,19 @@ class GroupedBatches:
         return ranked.orderBy("group_no", *extract.order)
 
     def batch_id(self) -> Column:
-        """Batches count from 0."""
         return quotient(F.col("group_no"), self.groups_per_batch)
 
-    def lane(self) -> Column:
-        """Any two batches may be in flight together."""
-        return F.col("batch_id")
+    def count_groups(self, rows: DataFrame) -> int:
+        return rows.agg(F.max("group_no") + 1).first()[0] or 0
 
 
 @dataclass(frozen=True)
-class FileBatches:
-    """Batches that never span files: each file whole, or in pieces of ``batch_size`` records."""
+class FileBatches(Batching):
+    """Batches that never span files.
+
+    Without ``batch_size``, each file is one batch, known by the file's id. With it, records get a
+    dense ``file_row`` and go in pieces, one after another, each known by its first row number.
+    """
 
     batch_size: int | None = None
 
@@ -113,27 +156,15 @@ class FileBatches:
             raise ValueError("batch_size must be at least 1")
 
     def arrange(self, extract: Extract) -> DataFrame:
-        """The records in input order. Files that are cut also get a dense ``file_row``."""
         rows = extract.rows
         if self.batch_size is not None:
             rows = rank_within(rows, ["file_id"], "record_no", "file_row")
         return rows.orderBy("file_id", "record_no")
 
     def batch_id(self) -> Column:
-        """A whole file is known by its id, and a piece by the number of its first row."""
         if self.batch_size is None:
             return F.col("file_id")
         return F.col("row_no") - F.col("file_row") % self.batch_size
 
     def lane(self) -> Column:
-        """The pieces of one file go one after another."""
         return F.col("file_id")
-
-
-Batching = FixedBatches | GroupedBatches | FileBatches
-
-
-def in_order(value: Column | str, position: Column | str) -> Column:
-    """Aggregate a group of bounded size into an array sorted by a unique ``position``."""
-    pairs = F.named_struct(F.lit("position"), position, F.lit("value"), value)
-    return F.sort_array(F.collect_list(pairs))["value"]

@@ -1,66 +1,47 @@
-"""Recognising a column in another layout by its name and by the values it holds."""
+"""Recognising a column in another layout by its name and by the values it holds.
+
+A column is seen in three views: the trigrams of its name, its values, and the shapes of its cells,
+among which empty is one. In each view, the likeness of two columns is the Bhattacharyya coefficient
+of their distributions: 0 for nothing in common, 1 for the same shares of the same terms.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.text import shape, strip
+from rowferry.functions.text import null_to_empty, shape
 from rowferry.operators.frames import stack
-from rowferry.storage import checkpoint
+from rowferry.storage import store
 
-# How much each kind of likeness adds to a pair's score.
-WEIGHTS = {"name": 0.3, "value": 0.5, "shape": 0.2}
+# How much each view adds to a pair's score.
+WEIGHTS = {"name": 0.4, "value": 0.4, "shape": 0.2}
 
-_COLUMN = ["layout", "column_name"]
+_COLUMN = ["layout", "column"]
 _PAIR = ["old_layout", "new_layout"]
 
 
-def column_profiles(cells: DataFrame) -> DataFrame:
-    """Describe each column by three vectors of length 1: name trigrams, values and value shapes.
-
-    ``cells`` has ``layout``, ``column_name`` and ``cell``. A term weighs the square root of its
-    share of the column, so that one dominant value cannot drown the others. The dot product of two
-    such vectors is the Bhattacharyya coefficient of their distributions.
-    """
-    # Spreadsheets add ".0" to whole numbers, which should not make a column look different.
-    value = F.regexp_replace(F.lower(strip(F.col("cell"))), r"(?<=[0-9])\.0\z", "")
-    counted = cells.groupBy(*_COLUMN, "cell").count()
-    values = checkpoint(counted.select(*_COLUMN, F.nullif(value, F.lit("")).alias("term"), "count"))
-    names = values.select(*_COLUMN).distinct().withColumn("count", F.lit(1))
-    views = {
-        "name": names.withColumn("term", F.explode(_trigrams(F.col("column_name")))),
-        "value": values,
-        "shape": values.withColumn("term", _coarse_shape(F.col("term"))),
-    }
-    terms = stack(views, "view").dropna(subset=["term"])
-    hashed = terms.groupBy(*_COLUMN, "view", F.xxhash64("term").alias("term"))
-    return hashed.agg(F.sum("count").alias("count"))
-
-
-def match_columns(cells: DataFrame, layout_pairs: DataFrame, min_score: float = 0.4) -> DataFrame:
+def match_columns(cells: DataFrame, layout_pairs: DataFrame, min_score: float = 0.45) -> DataFrame:
     """For each column of a ``new_layout``, find what it was in the ``old_layout``.
 
-    The ``verdict`` is ``same`` if the name is unchanged. Otherwise the column is ``renamed`` if it
-    is the best heir of an old column that has gone, ``reworked`` if its best match lives on or has
-    a better heir, and ``new`` if nothing reaches ``min_score``.
+    ``cells`` has ``layout``, ``column`` and ``cell``. The ``verdict`` is ``same`` if the name is
+    unchanged. Otherwise the column is ``renamed`` if it is the best heir of an old column that has
+    gone, ``reworked`` if its best match lives on or has a better heir, and ``new`` if nothing
+    reaches ``min_score``.
     """
-    profiles = checkpoint(column_profiles(cells))
-    totals = profiles.groupBy(*_COLUMN, "view").agg(F.sum("count").alias("total"))
-
-    def side(rows: DataFrame, age: str, measure: str) -> DataFrame:
-        names = {"layout": f"{age}_layout", "column_name": f"{age}_column", measure: f"{age}_{measure}"}
-        return rows.withColumnsRenamed(names)
+    terms = store(_term_counts(cells))
+    totals = store(terms.groupBy(*_COLUMN, "view").agg(F.sum("count").alias("total")))
 
-    # Columns meet only on terms that they share, so a term makes at most width x width pairs.
-    shared = side(profiles, "new", "count").join(layout_pairs, "new_layout")
+    # Columns meet only on terms that they share, and only those of one pair of layouts.
     overlaps = (
-        shared.join(side(profiles, "old", "count"), ["old_layout", "view", "term"])
+        _as(terms, "new")
+        .join(layout_pairs, "new_layout")
+        .join(_as(terms, "old"), ["old_layout", "view", "term"])
         .groupBy(*_PAIR, "old_column", "new_column", "view")
         .agg(F.sum(F.sqrt("old_count") * F.sqrt("new_count")).alias("overlap"))
+        .join(_as(totals, "old"), ["old_layout", "old_column", "view"])
+        .join(_as(totals, "new"), ["new_layout", "new_column", "view"])
     )
-    for age in ("old", "new"):
-        overlaps = overlaps.join(side(totals, age, "total"), [f"{age}_layout", f"{age}_column", "view"])
     likeness = F.round(F.col("overlap") / (F.sqrt("old_total") * F.sqrt("new_total")), 6)
     pairs = overlaps.groupBy(*_PAIR, "old_column", "new_column").agg(
         *(
@@ -70,15 +51,31 @@ def match_columns(cells: DataFrame, layout_pairs: DataFrame, min_score: float =
     )
     score = sum(weight * F.col(f"{view}_likeness") for view, weight in WEIGHTS.items())
     matches = _choose(pairs.withColumn("score", F.round(score, 6)), min_score)
-
-    new_columns = side(totals.where(F.col("view") == "name"), "new", "total").drop("view", "new_total")
     return (
-        new_columns.join(layout_pairs, "new_layout")
+        _as(totals.select(*_COLUMN).distinct(), "new")
+        .join(layout_pairs, "new_layout")
         .join(matches, [*_PAIR, "new_column"], "left")
         .fillna("new", ["verdict"])
     )
 
 
+def _term_counts(cells: DataFrame) -> DataFrame:
+    """How often each column has each term of each view. Terms are reduced to their hashes."""
+    # Spreadsheets add ".0" to whole numbers, which should not make a column look different.
+    cell = F.lower(F.trim("cell"))
+    value = F.when(cell.endswith(".0"), F.left(cell, F.length(cell) - 2)).when(cell != "", cell)
+    counted = cells.groupBy(*_COLUMN, "cell").count()
+    values = store(counted.select(*_COLUMN, value.alias("term"), "count"))
+    names = values.select(*_COLUMN).distinct().withColumn("count", F.lit(1))
+    views = {
+        "name": names.withColumn("term", F.explode(_trigrams(F.col("column")))),
+        "value": values.dropna(),
+        "shape": values.withColumn("term", null_to_empty(shape(F.col("term")))),
+    }
+    terms = stack(views, "view").groupBy(*_COLUMN, "view", F.xxhash64("term").alias("term"))
+    return terms.agg(F.sum("count").alias("count"))
+
+
 def _choose(pairs: DataFrame, min_score: float) -> DataFrame:
     """Keep each new column's best pair, with its verdict."""
     is_same = F.col("old_column") == F.col("new_column")
@@ -96,12 +93,11 @@ def _choose(pairs: DataFrame, min_score: float) -> DataFrame:
     return best.withColumn("verdict", verdict.otherwise("reworked")).drop("rank")
 
 
+def _as(rows: DataFrame, age: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{age}_{name}" for name in (*_COLUMN, "count", "total")})
+
+
 def _trigrams(name: Column) -> Column:
     framed = F.concat(F.lit("<"), F.regexp_replace(F.lower(name), r"[^\p{L}0-9]", ""), F.lit(">"))
     starts = F.sequence(F.lit(1), F.greatest(F.length(framed) - 2, F.lit(1)))
     return F.transform(starts, lambda start: F.substr(framed, start, F.lit(3)))
-
-
-def _coarse_shape(value: Column) -> Column:
-    """Like ``shape``, but with any mix of letters and digits, as in a GUID, as one ``x``."""
-    return F.regexp_replace(shape(value), "[a9]{2,}", "x")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.joins import lookup_join
-from rowferry.storage import checkpoint
+from rowferry.storage import store
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
     """
     # Leaves cannot lie on anybody's path, so they sit out the passes and are attached at the end.
     parents = links.select(F.col("parent").alias("node")).distinct()
-    inner = checkpoint(links.join(parents, "node", "left_semi"))
+    inner = store(links.join(parents, "node", "left_semi"))
     jumps = _jump_to_the_end(_first_jumps(inner))
 
     known = jumps.select(F.col("node").alias("parent"), F.struct("*").alias("above"))
@@ -56,7 +56,7 @@ def _jump_to_the_end(jumps: DataFrame) -> DataFrame:
     """
     before = None
     while True:
-        jumps = checkpoint(jumps)
+        jumps = store(jumps)
         unfinished = jumps.where(~F.col("at_root"))
         counts = tuple(unfinished.agg(F.count("*"), F.count_distinct("ancestor")).first())
         if counts in ((0, 0), before):
@@ -78,10 +78,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
-        edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
+        edges = store(edges.where(F.col("high") != F.col("low")).distinct())
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(checkpoint(_large_star(edges)))
+        edges = _small_star(store(_large_star(edges)))
 
 
 def _are_stars(edges: DataFrame) -> bool:

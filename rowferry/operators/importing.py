@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import remove_control_characters, strip
+from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
 from rowferry.sources.extract import Extract
-from rowferry.storage import checkpoint
+from rowferry.storage import store
 
 
 @dataclass(frozen=True)
@@ -54,25 +55,43 @@ class Imported(NamedTuple):
     outcomes: DataFrame
 
 
+def validate(extract: Extract, rule: ImportRule) -> DataFrame:
+    """Each record's typed fields, its ``position``, and an ``error`` for its first bad field."""
+    cells = F.array(*(extract.cell(field.header) for field in rule.fields))
+    tidied = F.transform(cells, lambda cell: strip(remove_control_characters(cell)))
+    given = extract.rows.select(F.struct(*extract.order).alias("position"), tidied.alias("texts"))
+
+    values, errors = [], []
+    for place, field in enumerate(rule.fields):
+        cell = F.col("texts")[place]
+        text = F.when(cell != "", cell).otherwise(field.default)
+        values.append((field.parse(text) if field.parse else text).alias(field.name))
+        if field.required or field.name in rule.key:
+            errors.append(F.when(text.isNull(), f"missing {field.name}"))
+        if field.parse:
+            is_invalid = text.isNotNull() & F.col(field.name).isNull()
+            errors.append(F.when(is_invalid, f"invalid {field.name}"))
+    return given.select("*", *values).withColumn("error", F.coalesce(*errors)).drop("texts")
+
+
 def import_records(
-    extract: Extract, rule: ImportRule, parent_ids: DataFrame | None, out_dir: str
+    records: DataFrame, rule: ImportRule, parents: Sequence[DataFrame], out_dir: str
 ) -> Imported:
-    """Write the accepted records to ``table`` and the others, with their error, to ``quarantine``.
+    """Write validated records to ``table``, or with their error to ``quarantine``.
 
-    A record is refused for its first absent or invalid field, or else if ``parent_ids`` lacks its
-    parent. Its outcome is then the error. The first accepted record of a key counts as ``created``
-    and later ones as ``updated``.
+    A record whose parent is in none of the ``parents`` tables is refused too. The outcome of a
+    refused record is its error. Of the others, a key's first is ``created`` and the rest are
+    ``updated``. ``records`` is read several times.
     """
-    records = _typed(extract, rule)
-    if parent_ids is not None:
-        known = parent_ids.toDF("parent_id").distinct().withColumn("has_parent", F.lit(True))
+    if parents:
+        ids = union_all(table.selectExpr("id AS parent_id") for table in parents)
+        known = ids.distinct().withColumn("has_parent", F.lit(True))
         is_orphan = F.col("parent_id").isNotNull() & F.col("has_parent").isNull()
         records = (
             lookup_join(records, known, ["parent_id"], ["position"])
             .withColumn("error", F.coalesce("error", F.when(is_orphan, "parent not found")))
             .drop("has_parent")
         )
-    records = checkpoint(records)
     refused = records.where(F.col("error").isNotNull())
     refused.write.parquet(f"{out_dir}/quarantine")
 
@@ -83,30 +102,10 @@ def import_records(
         .agg(F.max_by(row, "position").alias("row"), F.count("*").alias("n_records"))
         .select("row.*", "n_records")
     )
-    merged.write.parquet(f"{out_dir}/table")
-    table = merged.sparkSession.read.schema(merged.schema).parquet(f"{out_dir}/table")
+    table = store(merged, f"{out_dir}/table")
 
     by_outcome = F.create_map(F.lit("created"), F.lit(1), F.lit("updated"), F.col("n_records") - 1)
     tallies = table.select(F.explode(by_outcome).alias("outcome", "n")).union(
         refused.select("error", F.lit(1))
     )
     return Imported(table, tallies.groupBy("outcome").agg(F.sum("n").alias("n_records")))
-
-
-def _typed(extract: Extract, rule: ImportRule) -> DataFrame:
-    """The records' fields, their ``position`` in the extract and their first ``error``."""
-    cells = F.array(*(extract.cell(field.header) for field in rule.fields))
-    tidied = F.transform(cells, lambda cell: strip(remove_control_characters(cell)))
-    given = extract.rows.select(F.struct(*extract.order).alias("position"), tidied.alias("texts"))
-
-    values, errors = [], []
-    for place, field in enumerate(rule.fields):
-        cell = F.col("texts")[place]
-        text = F.when(cell != "", cell).otherwise(field.default)
-        values.append((field.parse(text) if field.parse else text).alias(field.name))
-        if field.required or field.name in rule.key:
-            errors.append(F.when(text.isNull(), f"missing {field.name}"))
-        if field.parse:
-            is_invalid = text.isNotNull() & F.col(field.name).isNull()
-            errors.append(F.when(is_invalid, f"invalid {field.name}"))
-    return given.select("*", *values).withColumn("error", F.coalesce(*errors)).drop("texts")

@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
 not so when the lookup side is itself an aggregate by the join key. These joins find the hot keys
 with a fixed-size sketch, spread their rows over all partitions, and repeat only their lookup rows.
-Whether a side is small enough to broadcast is left to Spark's own size check.
+Nothing is forced to be broadcast. Where Spark's own size check will do so, the search is skipped.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.session import shuffle_partitions
+
 _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
@@ -43,15 +45,17 @@ def lookup_join(
 
 def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
     """Several ``lookup_join`` steps on one table, whose hot keys are found in a single pass."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = _hot_keys(rows, [lookup.on for lookup in lookups], partitions)
-    own_salt = F.pmod(F.hash(*spread_by), F.lit(partitions))
-    every_salt = F.sequence(F.lit(0), F.lit(partitions - 1))
-    for (table, on, how), hot in zip(lookups, hot_keys):
+    partitions = shuffle_partitions(rows.sparkSession)
+    shuffled = [tuple(lookup.on) for lookup in lookups if not _will_be_broadcast(lookup.table)]
+    hot_keys = _hot_keys(rows, shuffled, partitions) if shuffled else {}
+    for table, on, how in lookups:
+        hot = hot_keys.get(tuple(on))
         if not hot:
             rows = rows.join(table, list(on), how)
             continue
         is_hot = F.xxhash64(*on).isin(hot)
+        own_salt = F.pmod(F.hash(*spread_by), F.lit(partitions))
+        every_salt = F.sequence(F.lit(0), F.lit(partitions - 1))
         salted = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
         repeated = table.withColumn(
             _SALT, F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
@@ -60,7 +64,14 @@ def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[st
     return rows
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], partitions: int) -> list[list[int]]:
+def _will_be_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(
+    rows: DataFrame, keys: Sequence[tuple[str, ...]], partitions: int
+) -> dict[tuple[str, ...], list[int]]:
     """For each key, the hashes of the values (null included) that would fill half a partition."""
     limit = min(2 * partitions, _MAX_HOT_KEYS)
     sketches = (
@@ -68,7 +79,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]], partitions: int) -
         for key in keys
     )
     n_rows, *frequent = rows.agg(F.count("*"), *sketches).first()
-    return [
-        [key_hash for key_hash, size in values if size > n_rows / (2 * partitions)]
-        for values in frequent
-    ]
+    return {
+        key: [key_hash for key_hash, size in values if size > n_rows / (2 * partitions)]
+        for key, values in zip(keys, frequent)
+    }

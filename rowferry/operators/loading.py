@@ -29,11 +29,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry import storage
-from rowferry.functions.columns import quotient
 from rowferry.functions.status import STATUS_HEADER, status_or_error, status_text
 from rowferry.functions.text import Cleaner, null_to_empty, remove_control_characters
-from rowferry.operators.batching import Batching, FixedBatches
+from rowferry.operators.batching import Batching, FixedBatches, Wave
 from rowferry.operators.numbering import NumberedTable
+from rowferry.session import side_by_side
 from rowferry.sinks.bulk import Delivery, send_batches
 from rowferry.sinks.csv_files import write_each_file, write_extract
 from rowferry.sinks.endpoint import Endpoint
@@ -118,10 +118,12 @@ class LoadResult:
     Attributes:
         records: Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
             Records that were skipped have nulls there.
+        order: The columns of ``records`` that give each one's place in the input.
         ledger: The load's results from all runs.
     """
 
     records: DataFrame
+    order: Sequence[str]
     ledger: DataFrame
     report: LoadReport
 
@@ -137,7 +139,7 @@ class LoadStopped(RuntimeError):
 
 @dataclass(frozen=True)
 class _Plan:
-    """What the first run settled for all later ones. A wave is a range of row numbers."""
+    """What the first run settled for all later ones."""
 
     load_id: str
     run_no: int
@@ -145,8 +147,7 @@ class _Plan:
     order: Sequence[str]
     layout: Sequence[str] | None
     table: NumberedTable
-    waves: Sequence[tuple[int, int]]
-    n_batches: int
+    waves: Sequence[Wave]
     n_groups: int | None
 
 
@@ -187,17 +188,23 @@ def run_load(
     plan = plan or _make_plan(extract, load, out_dir, run_no)
     n_results = _send_waves(spark, plan, load, endpoint, out_dir, run_no)
 
-    annotated = f"{_folder(load, out_dir)}/annotated-{run_no}" if load.write_back else None
-    report = LoadReport(run_no, plan.table.n_rows, n_results, plan.n_batches, plan.n_groups, annotated)
+    folder = _folder(load, out_dir)
+    report = LoadReport(
+        run_no=run_no,
+        n_read=plan.table.n_rows,
+        n_results=n_results,
+        n_batches=sum(wave.n_batches for wave in plan.waves),
+        n_groups=plan.n_groups,
+        annotated_path=f"{folder}/annotated-{run_no}" if load.write_back else None,
+    )
     result = _result(spark, plan, load, out_dir, report)
     if load.write_back:
         write = write_each_file if load.write_back.each_file else write_extract
         records = Extract(result.records, plan.order, plan.layout)
-        write(records.with_cell(STATUS_HEADER, F.col("import_status")), annotated)
+        write(records.with_cell(STATUS_HEADER, F.col("import_status")), report.annotated_path)
     if load.delivery.on_failure == "split":
-        refused = result.records.where(F.col("error") != "")
-        refused.write.parquet(f"{_folder(load, out_dir)}/refused-{run_no}")
-    storage.write_note(spark, f"{_folder(load, out_dir)}/report.json", asdict(report))
+        result.records.where(F.col("error") != "").write.parquet(f"{folder}/refused-{run_no}")
+    storage.write_note(spark, f"{folder}/report.json", asdict(report))
     log.info("%s finished: %s", load.name, report)
     return result
 
@@ -211,33 +218,21 @@ def _read_plan(spark: SparkSession, load: Load, out_dir: str) -> _Plan | None:
     if note is None:
         return None
     if note["batching"] != repr(load.batching):
-        raise ValueError(f"{load.name} began with {note['batching']}; use a new folder to change it")
-    return _Plan(**{**note, "table": NumberedTable(**note["table"])})
+        raise ValueError(f"{load.name} began as {note['batching']}; changes need a new folder")
+    stored = {"table": NumberedTable(**note["table"]), "waves": [Wave(*w) for w in note["waves"]]}
+    return _Plan(**{**note, **stored})
 
 
 def _make_plan(extract: Extract, load: Load, out_dir: str, run_no: int) -> _Plan:
     spark, folder = extract.rows.sparkSession, _folder(load, out_dir)
-    arranged = extract.with_rows(load.batching.arrange(extract)).clean(*load.cleaning)
-    table = NumberedTable.write(arranged.rows, f"{folder}/records-{run_no}")
-    if extract.rejects is not None:
-        extract.rejects.write.parquet(f"{folder}/quarantine-{run_no}")
-
-    rows = table.read(spark).withColumn("batch_id", load.batching.batch_id())
-    group_no = F.col("group_no") if "group_no" in rows.columns else F.lit(None).cast("bigint")
-    batches = rows.where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
-        F.min("row_no").alias("first"), F.max("row_no").alias("last"), F.max(group_no).alias("group")
-    )
-    rows_per_wave = load.delivery.rows_per_task * load.delivery.max_in_flight
-    waves = sorted(
-        batches.groupBy(quotient(F.col("first"), rows_per_wave))
-        .agg(
-            F.min("first").alias("start"),
-            (F.max("last") + 1).alias("stop"),
-            F.count("*").alias("n_batches"),
-            (F.max("group") + 1).alias("groups_so_far"),
-        )
-        .collect()
-    )
+    with side_by_side(spark) as start:
+        if extract.rejects is not None:
+            start(extract.rejects.write.parquet, f"{folder}/quarantine-{run_no}")
+        arranged = extract.with_rows(load.batching.arrange(extract)).clean(*load.cleaning)
+        table = NumberedTable.write(arranged.rows, f"{folder}/records-{run_no}")
+
+    rows = table.read(spark)
+    wave_rows = load.delivery.rows_per_task * load.delivery.max_in_flight
     plan = _Plan(
         load_id=uuid.uuid4().hex,
         run_no=run_no,
@@ -245,9 +240,8 @@ def _make_plan(extract: Extract, load: Load, out_dir: str, run_no: int) -> _Plan
         order=extract.order,
         layout=extract.layout,
         table=table,
-        waves=[(wave.start, wave.stop) for wave in waves],
-        n_batches=sum(wave.n_batches for wave in waves),
-        n_groups=waves[-1].groups_so_far if waves else None,
+        waves=load.batching.waves(rows, table.n_rows, wave_rows),
+        n_groups=load.batching.count_groups(rows),
     )
     storage.write_note(spark, f"{folder}/plan.json", asdict(plan))
     return plan
@@ -263,14 +257,14 @@ def _send_waves(
         n_results, last_row = settled.agg(F.count("*"), F.nvl(F.max("row_no"), F.lit(-1))).first()
 
     # A wave begins only once those before it are settled, so at most one is partly done.
-    for start, stop in (wave for wave in plan.waves if wave[1] > last_row):
+    for start, stop, _ in (wave for wave in plan.waves if wave.stop > last_row):
         rows = plan.table.read_range(spark, start, stop)
         if start <= last_row:
             rows = rows.join(settled.where(F.col("row_no") >= start), "row_no", "left_anti")
         n_results += _send_wave(rows, plan, load, endpoint, out_dir, run_no)
         log.info("%s: %d results stored, up to row %d", load.name, n_results, stop)
 
-    n_due = sum(stop - start for start, stop in plan.waves)
+    n_due = sum(wave.stop - wave.start for wave in plan.waves)
     if n_results != n_due:
         raise RuntimeError(f"{load.name} has {n_results} results for {n_due} records")
     return n_results
@@ -288,15 +282,18 @@ def _send_wave(
         {
             "entity": F.col("entity") if load.entity is None else F.lit(load.entity),
             "batch_id": load.batching.batch_id(),
+            "lane": load.batching.lane(),
             "record": F.to_json(F.map_from_arrays(headers, values)),
         }
     )
-    results = send_batches(records, load.batching.lane(), endpoint, load.delivery, plan.load_id)
+    results = send_batches(records, endpoint, load.delivery, plan.load_id).withColumns(
+        {"load": F.lit(load.name), "run_no": F.lit(run_no)}
+    )
 
     written = Observation()
     failure = F.when(~F.col("settled"), F.struct("batch_id", "row_no", "error"))
     results = results.observe(written, F.count("*").alias("n"), F.min(failure).alias("failure"))
-    append_results(results.withColumns({"load": F.lit(load.name), "run_no": F.lit(run_no)}), out_dir)
+    append_results(results, out_dir)
     totals = written.get
     if totals["failure"] is not None:
         raise LoadStopped(load.name, *totals["failure"])
@@ -318,4 +315,4 @@ def _result(
         extract = Extract(records, plan.order, plan.layout)
         status = load.write_back.status(extract, F.col("batch_id").isNotNull())
         records = records.withColumn("import_status", status)
-    return LoadResult(records, ledger, report)
+    return LoadResult(records, plan.order, ledger, report)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -11,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.functions.columns import constant_array
-from rowferry.storage import checkpoint
+from rowferry.storage import checkpoint, store
 
 # monotonically_increasing_id() holds the partition above its low 33 bits, which count its rows.
 _SEQUENCE = "_sequence"
 _ROW_BITS = 33
 
-# A 64-bit position is ranked in three steps: its low 22 bits, the next 21 and the rest.
-_SLICE_BITS = (22, 21)
+_SLICE_BITS = 20
 
 
 def number_rows(
@@ -49,9 +50,7 @@ class NumberedTable:
     def write(cls, ordered: DataFrame, path: str) -> NumberedTable:
         """Store the result of an ``orderBy`` in a new folder."""
         rows = _with_sequence(ordered)
-        rows.write.parquet(path)
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        files = stored.groupBy("_metadata.file_name", _partition()).count().collect()
+        files = store(rows, path).groupBy("_metadata.file_name", _partition()).count().collect()
         return cls(path, rows.schema.jsonValue(), [tuple(file) for file in files])
 
     @property
@@ -61,52 +60,54 @@ class NumberedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with their ``row_no``."""
-        return self._read(spark, [self.path])
+        return _with_number(self._scan(spark, [self.path]), self._first_rows(), "row_no")
 
     def read_range(self, spark: SparkSession, start: int, stop: int) -> DataFrame:
-        """The rows numbered from ``start`` up to ``stop``. Only their files are opened."""
+        """The rows numbered from ``start`` up to ``stop``. Only their files and pages are read."""
         first_rows = self._first_rows()
+
+        def sequence(row_no: int) -> int:
+            partition = bisect_right(first_rows, row_no) - 1
+            return (partition << _ROW_BITS) + row_no - first_rows[partition]
+
+        first, last = sequence(start), sequence(stop - 1)
         paths = [
             f"{self.path}/{name}"
             for name, partition, _ in self.files
-            if first_rows[partition] < stop and first_rows[partition + 1] > start
+            if first >> _ROW_BITS <= partition <= last >> _ROW_BITS
         ]
-        return self._read(spark, paths).where(F.col("row_no").between(start, stop - 1))
+        rows = self._scan(spark, paths).where(F.col(_SEQUENCE).between(first, last))
+        return _with_number(rows, first_rows, "row_no")
 
     def _first_rows(self) -> list[int]:
         return _first_rows((partition, size) for _, partition, size in self.files)
 
-    def _read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        stored = spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
-        return _with_number(stored, self._first_rows(), "row_no")
+    def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        return spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
     """Number each group's rows from 0 by an integer ``position`` that is unique in the group.
 
     Rows are ranked inside slices of neighbouring positions and shifted by the sizes of earlier
-    slices, which are summed the same way. No window ever sees more than 2**22 rows, whatever the
-    size of a group. Keys must not be null. Nothing is computed until the result is used.
+    slices, which are summed the same way if there are many. No window ever sees more than 2**20
+    rows, whatever the size of a group. Keys must not be null.
     """
-    weighted = rows.withColumn("_weight", F.lit(1))
-    return _weight_before(weighted, list(keys), position, _SLICE_BITS).withColumnRenamed(
-        "_before", name
-    )
+    low, high = rows.agg(F.min(position), F.max(position)).first()
+    span = 0 if low is None else high - low
+    ranked = _weight_before(rows.withColumn("_weight", F.lit(1)), list(keys), position, span)
+    return ranked.withColumnRenamed("_before", name)
 
 
-def _weight_before(
-    rows: DataFrame, keys: list[str], position: str, slice_bits: Sequence[int]
-) -> DataFrame:
+def _weight_before(rows: DataFrame, keys: list[str], position: str, span: int) -> DataFrame:
     """Replace ``_weight`` by ``_before``, its sum over the group's earlier positions."""
-    slice_no = f"_slice_{len(slice_bits)}"
-    offset = F.lit(0)
-    if slice_bits:
-        rows = rows.withColumn(slice_no, F.shiftright(position, slice_bits[0]))
+    slice_no, offset = f"{position}_slice", F.lit(0)
+    if span >> _SLICE_BITS:
+        rows = rows.withColumn(slice_no, F.shiftright(position, _SLICE_BITS))
         slices = rows.groupBy(*keys, slice_no).agg(F.sum("_weight").alias("_weight"))
-        offsets = _weight_before(slices, keys, slice_no, slice_bits[1:])
+        offsets = _weight_before(slices, keys, slice_no, (span >> _SLICE_BITS) + 1)
         keys = [*keys, slice_no]
-        rows = rows.join(offsets, keys)
-        offset = F.col("_before")
+        rows, offset = rows.join(offsets, keys), F.col("_before")
     so_far = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     before = offset + F.sum("_weight").over(so_far) - F.col("_weight")
     return rows.withColumn("_before", before).drop("_weight", slice_no)
@@ -122,10 +123,10 @@ def _partition() -> Column:
 
 def _first_rows(sizes: Iterable[tuple[int, int]]) -> list[int]:
     """The number of each partition's first row, followed by the number of all rows."""
-    totals: dict[int, int] = {}
+    totals: Counter[int] = Counter()
     for partition, size in sizes:
-        totals[partition] = totals.get(partition, 0) + size
-    in_order = (totals.get(partition, 0) for partition in range(max(totals, default=0) + 1))
+        totals[partition] += size
+    in_order = (totals[partition] for partition in range(max(totals, default=0) + 1))
     return list(accumulate(in_order, initial=0))
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import constant_array, quotient
 from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
-from rowferry.storage import checkpoint
+from rowferry.session import shuffle_partitions
+from rowferry.storage import store
 
 
 class _Probe(NamedTuple):
@@ -45,28 +46,32 @@ def near_pairs(
     n_segments = max_distance + 2
     filings = [_Probe(*pair) for pair in combinations(range(n_segments), 2)]
     searches = list(_searches(max_distance))
-    left, right = (
-        checkpoint(side.select("text").distinct()).selectExpr("text", "text AS rest", "0L AS block")
-        for side in (left, right)
-    )
+    left, right = _uncut(left), _uncut(right)
     candidates = []
     while True:
         sought, filed = _blocks(left, searches, n_segments), _blocks(right, filings, n_segments)
         # Remainders shorter than the number of segments cannot be cut again, and cannot be many.
         sizes = filed.where(F.length("rest") >= n_segments).groupBy("block").count()
-        crowded = checkpoint(sizes.where(F.col("count") > max_block).select("block"))
+        crowded = store(sizes.where(F.col("count") > max_block).select("block"))
         if crowded.isEmpty():
             candidates.append(_meet(sought, filed))
             break
         candidates.append(_meet(sought, _by_block(filed, crowded, "left_anti")))
-        left = checkpoint(_by_block(sought, crowded, "left_semi").distinct())
-        right = checkpoint(_by_block(filed, crowded, "left_semi"))
+        left = store(_by_block(sought, crowded, "left_semi").distinct())
+        right = store(_by_block(filed, crowded, "left_semi"))
 
     distance = F.levenshtein("left_text", "right_text", max_distance)
     measured = union_all(candidates).withColumn("distance", distance)
     return measured.where(F.col("distance") >= 0).distinct()
 
 
+def _uncut(texts: DataFrame) -> DataFrame:
+    # A set number of tasks, as each of these short rows is about to become many.
+    tasks = shuffle_partitions(texts.sparkSession)
+    distinct = store(texts.select("text").distinct().repartition(tasks))
+    return distinct.selectExpr("text", "text AS rest", "0L AS block")
+
+
 def _searches(max_distance: int) -> Iterator[_Probe]:
     """Every way in which the first two segments that stay whole can lie after the edits."""
     last = max_distance + 1

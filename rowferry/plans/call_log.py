@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry import storage
@@ -16,8 +16,9 @@ from rowferry.functions.columns import quotient
 from rowferry.functions.status import ACCEPTED, STATUS_HEADER, outcome, status_or_error
 from rowferry.operators.frames import constant_rows, stack
 from rowferry.operators.loading import WriteBack, run_load
-from rowferry.operators.numbering import rank_within
+from rowferry.operators.numbering import number_rows
 from rowferry.plans.migration import LOADS, XML_SAFE
+from rowferry.session import side_by_side
 from rowferry.sinks.bulk import LENGTH_MISMATCH
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sinks.endpoint import Endpoint
@@ -47,16 +48,10 @@ def logged_results(crm: Crm, entities: Sequence[str] = tuple(LOGGED_LOADS)) -> D
     get one error, because its replies cannot be told apart.
     """
     carried = _carried_rows(crm, _numbered_rows(crm, entities))
-    nth = (F.col("row_no") - F.col("start_row")).cast("int")
-    replied = carried.withColumn("reply", F.when(_is_answered(), F.get("replies", nth)))
+    reply = F.get("replies", (F.col("row_no") - F.col("low")).cast("int"))
     call_error = F.coalesce("fault", F.lit(LENGTH_MISMATCH))
-    results = replied.withColumns(
-        {
-            "answered": _is_answered(),
-            "status": F.col("reply.status"),
-            "error": F.when(_is_answered(), F.col("reply.error")).otherwise(call_error),
-        }
-    )
+    error = F.when(F.col("answered"), reply["error"]).otherwise(call_error)
+    results = carried.withColumns({"status": reply["status"], "error": error})
     judged = results.withColumn("outcome", outcome(F.col("status"), F.col("error")))
     return judged.select(*RESULT_COLUMNS, "answered")
 
@@ -117,15 +112,21 @@ def attach_logged_results(
     """Put each row's latest logged result in its extract's status column, and write the CSV."""
     crm, folder = Crm(spark, data_dir), storage.output_folder(spark, out_dir, "annotated")
     histories = storage.checkpoint(row_histories(logged_results(crm)))
-    statuses = {}
-    for entity, load in LOGGED_LOADS.items():
-        extract = crm.extract(entity)
-        status = (load.write_back or WriteBack()).status(extract, F.col("call_id").isNotNull())
-        rows = extract.rows.join(_of_entity(histories, entity), "file_pos", "left")
-        annotated = extract.with_rows(rows).with_cell(STATUS_HEADER, status)
+
+    def annotate(entity: str) -> DataFrame:
+        extract, write_back = crm.extract(entity), LOGGED_LOADS[entity].write_back or WriteBack()
+        status = write_back.status(extract, was_sent=F.col("call_id").isNotNull())
+        joined = extract.rows.join(_of_entity(histories, entity), "file_pos", "left")
+        rows = storage.checkpoint(
+            joined.select("file_pos", "call_id", status.alias("import_status"), "cells")
+        )
+        annotated = extract.with_rows(rows).with_cell(STATUS_HEADER, F.col("import_status"))
         write_extract(annotated, f"{folder}/{entity}")
-        statuses[entity] = rows.select("file_pos", "call_id", status.alias("import_status"))
-    return stack(statuses, "entity")
+        return rows.drop("cells")
+
+    with side_by_side(spark) as start:
+        statuses = {entity: start(annotate, entity) for entity in LOGGED_LOADS}
+    return stack({entity: rows.result() for entity, rows in statuses.items()}, "entity")
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,16 +161,23 @@ def find_resume_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     crm = Crm(spark, data_dir)
     rows = _numbered_rows(crm, LOGGED_LOADS)
-    uncovered = rows.join(_carried_rows(crm, rows).where(_is_answered()), _ROW, "left_anti")
+    covered = _carried_rows(crm, rows).where(F.col("answered"))
+    uncovered = number_rows(rows.join(covered, "row_no", "left_anti"), ["row_no"], "rank")
     # Along an unbroken stretch, the row number and the rank among uncovered rows rise together.
-    ranked = rank_within(storage.checkpoint(uncovered), ["entity"], "row_no", "rank")
-    stretches = ranked.groupBy("entity", (F.col("row_no") - F.col("rank")).alias("stretch"))
-    return stretches.agg(
-        F.min("row_no").alias("start_row"),
-        (F.max("row_no") + 1).alias("end_row"),
+    stretches = uncovered.groupBy("entity", F.col("row_no") - F.col("rank")).agg(
+        F.min("row_no").alias("row_no"),
         F.count("*").alias("n_rows"),
         F.min("file_pos").alias("first_pos"),
-    ).drop("stretch")
+    )
+    extracts = rows.groupBy("entity").agg(F.min("row_no").alias("extract_start"))
+    start_row = F.col("row_no") - F.col("extract_start")
+    return stretches.join(extracts, "entity").select(
+        "entity",
+        start_row.alias("start_row"),
+        (start_row + F.col("n_rows")).alias("end_row"),
+        "n_rows",
+        "first_pos",
+    )
 
 
 def load_error_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -177,14 +185,15 @@ def load_error_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The rows that still stand as failed are written, with their error, as one CSV per entity.
     """
-    crm, folder = Crm(spark, data_dir), storage.output_folder(spark, out_dir, "errors")
-    results = store_results(logged_results(crm), f"{folder}/call_ledger")
-    histories = row_histories(results)
-    for entity in LOGGED_LOADS:
-        failed = _of_entity(histories, entity).where(F.col("outcome") == "failed")
-        extract = crm.raw_extract(entity)
-        rejects = extract.with_rows(extract.rows.join(failed, "file_pos"))
-        write_extract(rejects.with_cell("Error", F.col("error")), f"{folder}/rejects/{entity}")
+    crm, folder = Crm(spark, data_dir), storage.output_folder(spark, out_dir, "rejects")
+    results = storage.checkpoint(logged_results(crm))
+    histories = storage.checkpoint(row_histories(results).select(*_ROW, "outcome", "error"))
+    with side_by_side(spark) as start:
+        for entity in LOGGED_LOADS:
+            failed = _of_entity(histories, entity).where(F.col("outcome") == "failed")
+            extract = crm.raw_extract(entity)
+            rejects = extract.with_rows(extract.rows.join(failed, "file_pos"))
+            start(write_extract, rejects.with_cell("Error", F.col("error")), f"{folder}/{entity}")
 
     failures = results.where(F.col("outcome") == "failed")
     by_call = failures.groupBy("entity", "error").agg(
@@ -244,27 +253,37 @@ def _calls(crm: Crm) -> DataFrame:
     return crm.table("call_log").dropDuplicates(["call_id"])
 
 
-def _is_answered() -> Column:
-    return F.col("fault").isNull() & F.array_size("replies").eqNullSafe(F.col("rows_sent"))
-
-
 def _rows(crm: Crm, entities: Sequence[str]) -> DataFrame:
     return stack({name: crm.table(name).select("file_pos") for name in entities}, "entity")
 
 
 def _numbered_rows(crm: Crm, entities: Sequence[str]) -> DataFrame:
-    return rank_within(_rows(crm, entities), ["entity"], "file_pos", "row_no")
+    """The rows of all extracts under one ``row_no``, which counts on from each to the next."""
+    return number_rows(_rows(crm, entities), _ROW)
 
 
 def _carried_rows(crm: Crm, rows: DataFrame) -> DataFrame:
-    """Pair each call with the numbered rows that it carried. ``start_row`` is its first."""
-    starts = rows.selectExpr("entity", "file_pos AS first_pos", "row_no AS start_row")
+    """Pair each call with the numbered rows that it carried.
+
+    A pair has only those ``replies`` that fall in the row's block; the first is for row ``low``.
+    """
+    # Replies and positions compress so well that Spark would take either side for a small one.
+    rows = rows.hint("merge")
+    starts = rows.selectExpr("entity", "file_pos AS first_pos", "row_no AS first_row")
     calls = _calls(crm).where(F.col("rows_sent") > 0).join(starts, ["entity", "first_pos"])
-    first, last = F.col("start_row"), F.col("start_row") + F.col("rows_sent") - 1
+    first = F.col("first_row")
+    last = F.least(first + F.col("rows_sent"), F.lit(rows.count())) - 1
     blocks = F.sequence(quotient(first, _BLOCK_ROWS), quotient(last, _BLOCK_ROWS))
+    low = F.greatest(first, F.col("block") * _BLOCK_ROWS)
+    high = F.least(last, (F.col("block") + 1) * _BLOCK_ROWS - 1)
+    answered = F.col("fault").isNull() & F.array_size("replies").eqNullSafe(F.col("rows_sent"))
+    replies = F.slice("replies", (low - first + 1).cast("int"), (high - low + 1).cast("int"))
+    parts = calls.withColumn("block", F.explode(blocks)).withColumns(
+        {"low": low, "high": high, "answered": answered, "replies": F.when(answered, replies)}
+    )
     in_blocks = rows.withColumn("block", quotient(F.col("row_no"), _BLOCK_ROWS))
-    paired = calls.withColumn("block", F.explode(blocks)).join(in_blocks, ["entity", "block"])
-    return paired.where(F.col("row_no").between(first, last))
+    pairs = parts.join(in_blocks, ["entity", "block"])
+    return pairs.where(F.col("row_no").between(F.col("low"), F.col("high")))
 
 
 def _of_entity(rows: DataFrame, entity: str) -> DataFrame:

@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import constant_array
+from rowferry.functions.columns import constant_array, in_order
 from rowferry.functions.matching import first_true, matches, matching_rule, recode
-from rowferry.operators.batching import in_order
 from rowferry.operators.joins import star_join
 from rowferry.plans.exports import (
     address_lookup,

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.casts import as_texts
 from rowferry.functions.matching import first_true, fold, is_unset, matches, recode
 from rowferry.functions.text import first_nonblank, full_name, join_labels, null_to_empty
 from rowferry.operators.joins import Lookup, lookup_join, star_join
@@ -51,8 +50,6 @@ CLASS_BY_RULE = ["Property", "Property", "Company", "Property", "Company", "Unkn
 # How exports spell null, so that it differs from an empty text.
 NULL_TEXT = "NULL"
 
-_MAX_BROADCAST_TYPES = 50_000
-
 
 def deciding_rule(rules: Rules) -> Column:
     """The number of the first classification rule that holds for a client."""
@@ -95,21 +92,15 @@ def lookup_rows(crm: Crm, lookup: str) -> DataFrame:
     return crm.table("crm_type").where(F.col("lookup_name") == lookup)
 
 
-def typed_clients(crm: Crm, lookups: Sequence[str] = ()) -> DataFrame:
-    """All clients with the names of their ``property_type`` and further lookups, else null."""
-    names = [
-        Lookup(
-            lookup_rows(crm, name).selectExpr(f"type_id AS {name}_id", f"type_name AS {name}"),
-            [f"{name}_id"],
-        )
-        for name in ("property_type", *lookups)
-    ]
-    clients = crm.table("crm_client")
-    if not crm.table("crm_type").offset(_MAX_BROADCAST_TYPES).isEmpty():
-        return star_join(clients, names, ["client_id"])
-    for table, on, how in names:
-        clients = clients.join(F.broadcast(table), on, how)
-    return clients
+def type_lookup(crm: Crm, name: str) -> Lookup:
+    """The text behind a client's ``<name>_id``, as a column ``name``."""
+    names = lookup_rows(crm, name).selectExpr(f"type_id AS {name}_id", f"type_name AS {name}")
+    return Lookup(names, [f"{name}_id"])
+
+
+def typed_clients(crm: Crm) -> DataFrame:
+    """All clients with their raw ``property_type``, which is null if they have none."""
+    return star_join(crm.table("crm_client"), [type_lookup(crm, "property_type")], ["client_id"])
 
 
 def address_lookup(crm: Crm, *columns: str) -> Lookup:
@@ -138,13 +129,13 @@ def export_properties(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Flatten every live property that is not a prospect into 82 columns, sorted by status.
 
     A client appears once per lead source that shares its old key; ``legacy_key_fanout`` lists
-    those keys. The rows are also written as CSV under their display headers.
+    those keys. The rows are also written as CSV, in the text and under the headers of a load.
     """
     crm = Crm(spark, data_dir)
     rows, order = _property_rows(crm)
     export = number_rows(rows, order, "export_pos").select("export_pos", *PROPERTY_COLUMNS)
-    path = output_folder(spark, out_dir, "properties")
-    write_csv(export.drop("export_pos").toDF(*_property_headers(crm.rules)), path, NULL_TEXT)
+    texts = export.select(*as_texts(export, PROPERTY_COLUMNS)).toDF(*_property_headers(crm.rules))
+    write_csv(texts, output_folder(spark, out_dir, "properties"), NULL_TEXT)
     return export
 
 
@@ -234,8 +225,9 @@ def _property_rows(crm: Crm) -> tuple[DataFrame, list[str]]:
         address_lookup(crm, "address1", "address2", "city", "state_code", "zip", "country"),
         _manager_lookup(crm),
         Lookup(lead_sources, ["lead_source_id"]),
+        *(type_lookup(crm, name) for name in TYPE_LOOKUPS),
     ]
-    joined = star_join(_exported(crm, "Property", TYPE_LOOKUPS), lookups, ["client_id"])
+    joined = star_join(_exported(crm, "Property"), lookups, ["client_id"])
     never_null = ("brand", "sub_brand", "tv_server", "pms")
     derived = {
         "property_type": _new_type(crm.rules),
@@ -255,9 +247,9 @@ def _property_headers(rules: Rules) -> list[str]:
     return [rules.export_headers.get(name, name) for name in PROPERTY_COLUMNS]
 
 
-def _exported(crm: Crm, label: str, lookups: Sequence[str] = ()) -> DataFrame:
+def _exported(crm: Crm, label: str) -> DataFrame:
     """The clients of one class that nothing excludes."""
-    clients = typed_clients(crm, lookups).withColumn("client_class", client_class(crm.rules))
+    clients = typed_clients(crm).withColumn("client_class", client_class(crm.rules))
     for excluded in exclusion_reasons(crm.rules).values():
         clients = clients.where(~excluded)
     return clients.where(F.col("client_class") == label)

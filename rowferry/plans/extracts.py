@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.casts import parse_count, parse_date, to_text
-from rowferry.functions.columns import column
+from rowferry.functions.casts import as_texts, parse_count, parse_date
+from rowferry.functions.columns import in_order
 from rowferry.functions.text import missing_to_null, null_to_empty, strip_or_empty, total_bytes
-from rowferry.operators.batching import FixedBatches, in_order
+from rowferry.operators.batching import FixedBatches
 from rowferry.operators.numbering import number_rows
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sources.crm import Crm
-from rowferry.sources.csv_files import read_csv
+from rowferry.sources.csv_files import parent_folder, read_csv
 from rowferry.sources.extract import Extract
-from rowferry.storage import output_folder
+from rowferry.storage import checkpoint, output_folder
 
 # The column that each header of an order line file fills.
 ORDER_LINE_HEADERS = {
@@ -56,8 +56,7 @@ def read_extract_files(
     if csv_dir is None:
         records = crm.file_records()
     else:
-        subfolder = F.element_at(F.split("file_path", "/"), -2)
-        records = read_csv(spark, csv_dir).withColumn("entity", subfolder)
+        records = read_csv(spark, csv_dir).withColumn("entity", parent_folder(F.col("file_path")))
     extract = Extract.from_records(records).with_nulls(crm.rules.null_tokens)
     extract.rejects.write.parquet(f"{output_folder(spark, out_dir, 'extracts')}/quarantine")
     return extract.rows.select("file_id", "record_no", "entity", "headers", "cells")
@@ -113,12 +112,8 @@ def stringify_typed_columns(
 ) -> DataFrame:
     """Show a table's columns (None for all) as the text that a load would send, never null."""
     rows = Crm(spark, data_dir).table(table)
-    return rows.select(
-        *(
-            null_to_empty(to_text(column(name), rows.schema[name].dataType)).alias(name)
-            for name in columns or rows.columns
-        )
-    )
+    names = columns or rows.columns
+    return rows.select(*map(null_to_empty, as_texts(rows, names))).toDF(*names)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,7 +121,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     extract = Crm(spark, data_dir).raw_extract("lead_history")
     folder = output_folder(spark, out_dir, "history")
     write_extract(extract, folder)
-    written = read_csv(spark, folder).select("file_id", "record_no", "cells")
+    written = checkpoint(read_csv(spark, folder).select("file_id", "record_no", "cells"))
     return number_rows(written, ["file_id", "record_no"]).select(
         "row_no", *(F.get("cells", place).alias(name) for place, name in enumerate(extract.layout))
     )
@@ -147,7 +142,7 @@ def pack_batch_payloads(
     extract = Crm(spark, data_dir).extract("lead_client").clean(null_to_empty)
     batch_id = FixedBatches(batch_size, start).batch_id()
     rows = number_rows(extract.rows, extract.order).withColumn("batch_id", batch_id)
-    batches = (
+    batches = checkpoint(
         rows.where(F.col("batch_id").isNotNull())
         .groupBy("batch_id")
         .agg(

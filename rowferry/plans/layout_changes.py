@@ -44,7 +44,7 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     cells = [
         # A layout whose files are all empty still has its column names.
-        layouts.select("layout", F.explode("headers").alias("column_name"), F.lit("").alias("cell")),
+        layouts.select("layout", F.explode("headers").alias("column"), F.lit("").alias("cell")),
         _cells(Extract.from_records(crm.file_records()), file_layout),
         *(_cells(crm.raw_extract(name), F.lit(name)) for name in _LEAD_TABLES),
     ]
@@ -58,5 +58,5 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cells(extract: Extract, layout: Column) -> DataFrame:
     rows = extract.with_nulls(DEFAULT_NULL_TOKENS).rows
     named = rows.select(layout.alias("layout"), extract.headers.alias("headers"), "cells")
-    cell = F.inline(F.arrays_zip("headers", "cells")).alias("column_name", "cell")
+    cell = F.inline(F.arrays_zip("headers", "cells")).alias("column", "cell")
     return named.select("layout", cell)

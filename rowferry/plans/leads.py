@@ -7,13 +7,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.columns import in_order
 from rowferry.functions.text import missing_to_null, null_to_empty, strip
-from rowferry.operators.batching import in_order
 from rowferry.operators.joins import Lookup, lookup_join, star_join
 from rowferry.operators.merge import latest_per_key
 from rowferry.operators.numbering import number_rows
+from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
-from rowferry.storage import checkpoint, output_folder
+from rowferry.storage import checkpoint, output_folder, store
 
 # A lead's contacts are sorted in slices of 2**22 positions, so that no task sorts all of them.
 _SLICE_BITS = 22
@@ -60,7 +61,7 @@ def link_lead_contacts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def assemble_lead_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each lead the positions of its contacts in loading order, its services and note count."""
+    """Give each lead its contacts' positions in loading order, its services and its note count."""
     crm = Crm(spark, data_dir)
     interests = crm.file_extract("lead_services")
     services = (
@@ -94,8 +95,8 @@ def sample_leads_for_staging(
 ) -> DataFrame:
     """Draw ``share`` of the leads of each class, rounded up, to rehearse on a staging system.
 
-    The draw depends only on the seed and the ids. The leads and all their contacts and notes are
-    written under their tables' names, so that loads can read the folder like the full source.
+    The draw depends only on the seed and the ids. The leads, all their contacts and notes, and the
+    rules are written under their tables' names, so loads can read the folder like the full source.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "staging")
     leads = crm.leads("company_vs_property").select(
@@ -111,15 +112,21 @@ def sample_leads_for_staging(
     drawn = lookup_join(shuffled, strata, ["stratum"], ["row_no"]).where(is_drawn)
     sample = checkpoint(drawn.select("crm_client_id", "stratum", "stratum_size", "file_pos"))
 
-    records = crm.table("lead_client").join(sample, "file_pos", "left_semi")
-    records.write.parquet(f"{folder}/lead_client.parquet")
     lead_ids = sample.select(F.col("crm_client_id").alias("crm_lead_id"))
-    for name, count in (("lead_person", "n_contacts"), ("lead_history", "n_notes")):
+
+    def take_children(name: str, count: str) -> DataFrame:
         table, path = crm.table(name), f"{folder}/{name}.parquet"
         children = lookup_join(table, lead_ids, ["crm_lead_id"], ["file_pos"], "left_semi")
-        children.select(*table.columns).write.parquet(path)
-        written = spark.read.schema(table.schema).parquet(path)
-        sample = sample.join(_count_children(written, count), "crm_client_id", "left")
+        return _count_children(store(children.select(*table.columns), path), count)
+
+    records = crm.table("lead_client").join(sample, "file_pos", "left_semi")
+    with side_by_side(spark) as start:
+        start(records.write.parquet, f"{folder}/lead_client.parquet")
+        start(crm.table("migration_rule").write.parquet, f"{folder}/migration_rule.parquet")
+        contacts = start(take_children, "lead_person", "n_contacts")
+        notes = start(take_children, "lead_history", "n_notes")
+    for counts in (contacts, notes):
+        sample = sample.join(counts.result(), "crm_client_id", "left")
     return sample.fillna(0)
 
 

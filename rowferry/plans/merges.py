@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import constant_array, distinct_names
+from rowferry.functions.columns import constant_array, distinct_names, in_order
 from rowferry.functions.status import STATUS_HEADER
 from rowferry.functions.text import null_to_empty
 from rowferry.operators.frames import stack
@@ -14,6 +14,7 @@ from rowferry.operators.merge import latest_per_key, upsert
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import Crm
+from rowferry.sources.extract import Extract
 from rowferry.storage import checkpoint, output_folder
 
 LEAD_KEY = "crm_client_id"
@@ -90,32 +91,32 @@ def merge_drifted_lead_files(
     result has a row per lead and column; ``target`` gets the same with one row per lead, and
     ``quarantine`` the records that are unreadable or have no key.
     """
-    extract = Crm(spark, data_dir).file_extract("leads")
-    folder = output_folder(spark, out_dir, "lead-files")
-    lead_id = extract.cell(LEAD_KEY_HEADER)
-    unusable = {"missing key": extract.rows.where(lead_id.isNull()), "too long": extract.rejects}
-    stack(unusable, "reason").write.parquet(f"{folder}/quarantine")
-
-    # Only a lead's latest record in each layout can win a cell, so only those are taken apart.
+    crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "lead-files")
+    parsed = Extract.from_records(checkpoint(crm.file_records("leads")))
+    extract = parsed.with_nulls(crm.rules.null_tokens)
+    records = extract.rows.withColumn(LEAD_KEY, extract.cell(LEAD_KEY_HEADER))
+    keyless = records.where(F.col(LEAD_KEY).isNull()).drop(LEAD_KEY)
+    unusable = stack({"missing key": keyless, "too long": extract.rejects}, "reason")
+    unusable.write.parquet(f"{folder}/quarantine")
+
+    # Only a lead's latest record in each layout can win a cell, so only those meet in one group.
     age = ["exported_at", "file_id", "record_no"]
-    keyed = extract.rows.select(lead_id.alias(LEAD_KEY), *age, "headers", "cells").dropna(
-        subset=[LEAD_KEY]
-    )
-    cell = F.inline(F.arrays_zip("headers", "cells")).alias("column_name", "cell_value")
-    cells = latest_per_key(keyed, [LEAD_KEY, "headers"], age).select(LEAD_KEY, *age, cell)
-    current = checkpoint(
-        latest_per_key(
-            cells.where(F.col("column_name") != STATUS_HEADER), [LEAD_KEY, "column_name"], age
-        ).select(LEAD_KEY, "column_name", "cell_value", "file_id")
+    keyed = records.where(F.col(LEAD_KEY).isNotNull()).select(LEAD_KEY, *age, "headers", "cells")
+    versions = latest_per_key(keyed, [LEAD_KEY, "headers"], age)
+    names = [name for name in parsed.all_headers() if name not in (LEAD_KEY_HEADER, STATUS_HEADER)]
+    oldest_first = in_order(F.transform(constant_array(names), _sourced_cell), F.struct(*age))
+    merged = F.reduce(
+        oldest_first,
+        oldest_first[0],
+        lambda older, newer: F.zip_with(newer, older, lambda new, old: F.coalesce(new, old)),
     )
+    leads = checkpoint(versions.groupBy(LEAD_KEY).agg(merged.alias("cells")))
 
-    headers = [name for name in extract.all_headers() if name not in (LEAD_KEY_HEADER, STATUS_HEADER)]
-    values = F.map_from_entries(F.collect_list(F.struct("column_name", "cell_value")))
-    leads = current.groupBy(LEAD_KEY).agg(values.alias("values"))
-    wide = leads.select(LEAD_KEY, *(F.col("values")[name] for name in headers))
-    names = distinct_names([LEAD_KEY_HEADER, *headers], key=str.lower)
-    wide.toDF(*names).write.parquet(f"{folder}/target")
-    return current.where(F.col("column_name") != LEAD_KEY_HEADER)
+    values = (f"cells[{place}].cell_value" for place in range(len(names)))
+    target = leads.selectExpr(LEAD_KEY, *values)
+    columns = distinct_names([LEAD_KEY_HEADER, *names], key=str.lower)
+    target.toDF(*columns).write.parquet(f"{folder}/target")
+    return leads.select(LEAD_KEY, F.inline(F.array_compact("cells")))
 
 
 def diff_lead_exports(
@@ -167,5 +168,12 @@ def diff_lead_exports(
     return changes.drop("due")
 
 
+def _sourced_cell(header: Column) -> Column:
+    """A record's cell under a header, with the file it is from; null if its layout lacks it."""
+    place = F.array_position("headers", header).cast("int")
+    value = F.get("cells", place - 1).alias("cell_value")
+    return F.when(place > 0, F.struct(header.alias("column_name"), value, "file_id"))
+
+
 def _is_since(moment: str) -> Column:
     return F.col("exported_at") >= F.lit(moment).cast("timestamp_ntz")

@@ -24,6 +24,7 @@ from rowferry.sinks.ledger import final_results, read_ledger
 from rowferry.sources.crm import Crm
 from rowferry.sources.csv_files import read_csv
 from rowferry.sources.extract import Extract
+from rowferry.storage import checkpoint
 
 AS_WRITTEN = (null_to_empty,)
 XML_SAFE = (null_to_empty, remove_control_characters)
@@ -96,9 +97,10 @@ def load_source(crm: Crm, load: Load, csv_path: str | None = None) -> Extract:
     """The records of a load, from the source tables or else from a CSV file or folder.
 
     Order lines are taken literally. In all other entities the null tokens mean a missing cell.
+    Files are parsed at once, because a load passes over their records several times.
     """
     if csv_path is not None:
-        extract = Extract.from_records(read_csv(crm.spark, csv_path))
+        extract = Extract.from_records(checkpoint(read_csv(crm.spark, csv_path)))
     elif load.entity == "properties":
         extract = property_extract(crm)
     elif load.entity in _DATABASE_TABLES:
@@ -107,7 +109,7 @@ def load_source(crm: Crm, load: Load, csv_path: str | None = None) -> Extract:
     elif load.entity in _EXTRACT_TABLES and not isinstance(load.batching, FileBatches):
         extract = crm.raw_extract(_EXTRACT_TABLES[load.entity])
     else:
-        extract = Extract.from_records(crm.file_records(load.entity))
+        extract = Extract.from_records(checkpoint(crm.file_records(load.entity)))
     return extract if load.entity == "order_lines" else extract.with_nulls(crm.rules.null_tokens)
 
 
@@ -149,11 +151,12 @@ def migrate(
             extract = load_source(crm, load, csv_path)
             report = run_load(extract, load, target, out_dir, run_no).report
         finished.append((step_no, load.name, report.run_no))
-    return _summary(constant_rows(spark, finished, step_no="int", job="string", run_no="int"), out_dir)
+    return _summary(spark, finished, out_dir)
 
 
-def _summary(steps: DataFrame, out_dir: str) -> DataFrame:
-    results = final_results(read_ledger(steps.sparkSession, out_dir))
+def _summary(spark: SparkSession, finished: list[tuple[int, str, int]], out_dir: str) -> DataFrame:
+    steps = constant_rows(spark, finished, step_no="int", job="string", run_no="int")
+    results = final_results(read_ledger(spark, out_dir))
     counts = results.groupBy(F.col("load").alias("job")).agg(
         F.count("*").alias("n_records"),
         F.count_distinct("batch_id").alias("n_batches"),

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.casts import parse_amount
-from rowferry.functions.columns import column, quotient
+from rowferry.functions.columns import column, in_order, quotient
 from rowferry.functions.text import strip, strip_or_empty
-from rowferry.operators.batching import in_order
 from rowferry.operators.frames import string_columns
 from rowferry.operators.joins import lookup_join
 from rowferry.operators.merge import latest_per_key
 from rowferry.operators.numbering import number_rows, rank_within
+from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
 from rowferry.storage import output_folder
 
@@ -81,9 +81,10 @@ def plan_grouped_batches(
     planned = number_rows(groups, [is_held, "first_pos"]).withColumn("batch_id", batch_id)
 
     folder = output_folder(spark, out_dir, "batch-plan")
-    planned.select("proposal_key", "batch_id", "n_lines").write.parquet(f"{folder}/groups")
     held = lookup_join(lines, planned.where(is_held), ["proposal_key"], ["file_pos"], "left_semi")
-    held.select(*table.columns).write.parquet(f"{folder}/quarantine")
+    with side_by_side(spark) as start:
+        start(planned.drop("row_no").write.parquet, f"{folder}/groups")
+        start(held.select(*table.columns).write.parquet, f"{folder}/quarantine")
     return planned.groupBy("batch_id").agg(
         F.count("*").alias("n_groups"),
         F.sum("n_lines").alias("n_lines"),

@@ -11,8 +11,8 @@ from rowferry.plans.call_log import logged_results, row_histories
 from rowferry.sources.crm import Crm
 from rowferry.storage import output_folder
 
-# Cells up to this length, such as NULL or TBD, are tokens themselves. Longer ones give their shape.
-_SHORT_CELL = 4
+# Words up to this length, such as NULL or TBD, are tokens themselves. Other cells give their shape.
+_SHORT_WORD = 4
 
 
 def predict_unknown_lead_class(
@@ -74,5 +74,5 @@ def _words(name: str) -> Column:
 
 
 def _cell_token(header: Column, cell: Column) -> Column:
-    is_short_word = (F.length(cell) <= _SHORT_CELL) & ~cell.rlike("[0-9]")
+    is_short_word = (F.octet_length(cell) <= _SHORT_WORD) & ~cell.between("0", ":")
     return F.concat_ws("=", header, F.when(is_short_word, cell).otherwise(shape(cell)))

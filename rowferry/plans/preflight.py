@@ -10,7 +10,8 @@ from rowferry.functions.columns import column, constant_array, quotient
 from rowferry.functions.text import CONTROL_CHARACTER, null_to_empty
 from rowferry.operators.frames import constant_rows, stack, string_columns, union_all
 from rowferry.operators.joins import lookup_join
-from rowferry.operators.numbering import rank_within
+from rowferry.operators.numbering import number_rows
+from rowferry.session import side_by_side
 from rowferry.sources.crm import EXTRACT_KEYS, Crm
 from rowferry.storage import output_folder
 
@@ -45,12 +46,13 @@ def preflight_validation(
     character.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "preflight")
-    for name, key in EXTRACT_KEYS.items():
-        table = crm.table(name)
-        text = F.concat_ws("", *map(column, string_columns(table)))
-        is_unfit = crm.is_missing(key) | text.rlike(CONTROL_CHARACTER)
-        judged = table.withColumn("verdict", F.when(is_unfit, "quarantined").otherwise("loadable"))
-        judged.write.partitionBy("verdict").parquet(f"{folder}/{name}")
+    with side_by_side(spark) as start:
+        for name, key in EXTRACT_KEYS.items():
+            table = crm.table(name)
+            is_unfit = crm.is_missing(key) | _all_text(table).rlike(CONTROL_CHARACTER)
+            verdict = F.when(is_unfit, "quarantined").otherwise("loadable")
+            writer = table.withColumn("verdict", verdict).write.partitionBy("verdict")
+            start(writer.parquet, f"{folder}/{name}")
     damaged = stack({name: _damaged_cells(crm.table(name)) for name in EXTRACT_KEYS}, "table_name")
     return damaged.unionByName(_key_problems(crm))
 
@@ -93,17 +95,20 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str, batch_size: int =
     one in the target.
     """
     crm = Crm(spark, data_dir)
-    records = {}
-    for name in ("lead_client", "proposal"):
-        extract = crm.extract(name)
+
+    def versions(name: str) -> DataFrame:
+        key = EXTRACT_KEYS[name]
+        records = crm.extract(name, key).clean(null_to_empty).rows
         # Versions are told apart by a SHA-256 digest, so that no cells need to be shuffled.
-        digest = F.unhex(F.sha2(F.to_json(F.transform("cells", null_to_empty)), 256))
-        records[name] = extract.rows.select(
-            "file_pos", extract.cell(EXTRACT_KEYS[name]).alias("record_key"), digest.alias("version")
+        digests = records.where(~crm.is_missing(key)).select(
+            "file_pos",
+            F.col(key).alias("record_key"),
+            F.unhex(F.sha2(F.to_json("cells"), 256)).alias("version"),
         )
-    numbered = rank_within(stack(records, "table_name"), ["table_name"], "file_pos", "row_no")
+        return digests.join(number_rows(records.select("file_pos"), ["file_pos"]), "file_pos")
+
     keys = (
-        numbered.where(F.col("record_key").isNotNull())
+        stack({name: versions(name) for name in ("lead_client", "proposal")}, "table_name")
         .groupBy("table_name", "record_key")
         .agg(
             F.count("*").alias("n_rows"),
@@ -117,9 +122,16 @@ def repeated_key_conflicts(spark: SparkSession, data_dir: str, batch_size: int =
     return keys.where(F.col("n_rows") > 1).withColumn("can_race", can_race)
 
 
+def _all_text(table: DataFrame) -> Column:
+    """A row's text cells, each followed by a tab."""
+    return F.concat_ws("\t", *map(column, string_columns(table)), F.lit(""))
+
+
 def _damaged_cells(table: DataFrame) -> DataFrame:
-    names = string_columns(table)
-    cells = table.select("file_pos", F.posexplode(F.array(*map(column, names))))
+    names, text = string_columns(table), _all_text(table)
+    # One search per row clears most of them, so that few need to be taken apart.
+    suspects = table.where(text.rlike(CONTROL_CHARACTER) | text.like("%E+%") | text.like("%.0\t%"))
+    cells = suspects.select("file_pos", F.posexplode(F.array(*map(column, names))))
     return cells.select(
         "file_pos",
         F.get(constant_array(names), F.col("pos")).alias("column_name"),

@@ -29,15 +29,14 @@ from rowferry.storage import output_folder
 
 log = logging.getLogger(__name__)
 
-_RECORD = ("file_id", "record_no")
 _BATCH = ("batch_id", "batch_pos")
 _RESULT = ("cells", "status", "error")
 
 
 def _answer_note(record: Record) -> Reply:
-    if not record["crm_lead_id"]:
+    if not record.get("crm_lead_id", record.get("CRM Lead ID")):
         return {"error": "lead not found"}
-    return {"status": "created"} if record["note"] else {}
+    return {"status": "created"} if record.get("note", record.get("Note")) else {}
 
 
 class _ClosedEndpoint:
@@ -54,10 +53,10 @@ _UP_TO_THREE_TIMEOUTS = time_out(lambda call: call.attempt <= call.batch_id % 4)
 SCRIPTS: dict[str, Endpoint] = {
     "load_companies": _KEYED_XML,
     "load_addresses": ScriptedEndpoint(
-        require("city", "missing city"), [time_out(lambda call: call.batch_id % 10 == 1)]
+        require("City", "missing city"), [time_out(lambda call: call.batch_id % 10 == 1)]
     ),
     "load_properties": ScriptedEndpoint(checks=[_UP_TO_THREE_TIMEOUTS]),
-    "load_individuals": ScriptedEndpoint(require("last_name", "missing name")),
+    "load_individuals": ScriptedEndpoint(require("Last Name", "missing name")),
     "load_opportunities": ScriptedEndpoint(require_key(status=" created ")),
     "load_site_surveys": _KEYED,
     "load_lead_clients": _KEYED,
@@ -69,101 +68,110 @@ SCRIPTS: dict[str, Endpoint] = {
         require_key(), [refuse_control_characters, _UP_TO_TWO_TIMEOUTS]
     ),
     "load_sale_order_lines": ScriptedEndpoint(
-        require("crm_proposal_id", "missing proposal"), [_UP_TO_THREE_TIMEOUTS]
+        require("CRM Proposal ID", "missing proposal"), [_UP_TO_THREE_TIMEOUTS]
     ),
 }
 
 
 def rehearse(
-    crm: Crm, name: str, out_dir: str | None, endpoint: Endpoint | None = None, **settings
+    crm: Crm,
+    name: str,
+    out_dir: str | None = None,
+    endpoint: Endpoint | None = None,
+    csv_path: str | None = None,
+    **settings,
 ) -> LoadResult:
-    """Run one load against its script, or against ``endpoint``, with any further settings."""
-    load = LOADS[name].with_settings(retry_wait=0, **settings)
+    """Run one load. These arguments are the ``options`` that the jobs below pass on.
+
+    Args:
+        out_dir: Where to keep the ledger and all else; by default a new folder in shared storage.
+        endpoint: Where to send, instead of to the load's script.
+        csv_path: A header CSV file or folder to read, instead of the source tables.
+        settings: Anything that ``Load.with_settings`` takes, such as a ``start`` offset.
+    """
+    load = LOADS[name].with_settings(**{"retry_wait": 0, **settings})
     folder = output_folder(crm.spark, out_dir, name)
-    return run_load(load_source(crm, load), load, endpoint or SCRIPTS[name], folder)
+    return run_load(load_source(crm, load, csv_path), load, endpoint or SCRIPTS[name], folder)
 
 
-def load_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_companies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load company files in order, carry on after failed calls, and write statuses back."""
-    records = rehearse(Crm(spark, data_dir), "load_companies", out_dir).records
-    return records.select(*_RECORD, *_BATCH, *_RESULT, "import_status")
+    result = rehearse(Crm(spark, data_dir), "load_companies", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT, "import_status")
 
 
-def load_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_addresses(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load cleaned addresses 1,000 at a time; a failed call becomes one error per record."""
-    records = rehearse(Crm(spark, data_dir), "load_addresses", out_dir).records
-    return records.select("address_id", *_BATCH, *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_addresses", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT)
 
 
-def load_properties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_properties(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Take the property export from the source tables into a parallel load with retries."""
-    records = rehearse(Crm(spark, data_dir), "load_properties", out_dir).records
-    export_pos = F.col("row_no").alias("export_pos")
-    return records.select(export_pos, "client_id", *_BATCH, *_RESULT, "attempts")
+    result = rehearse(Crm(spark, data_dir), "load_properties", **options)
+    place = (F.col("row_no").alias("export_pos"), F.col("client_id"))
+    known_by = place if "client_id" in result.order else result.order
+    return result.records.select(*known_by, *_BATCH, *_RESULT, "attempts")
 
 
-def load_individuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_individuals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Turn typed person rows into clean text and load them in parallel."""
-    records = rehearse(Crm(spark, data_dir), "load_individuals", out_dir).records
-    return records.select("person_id", *_BATCH, *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_individuals", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT)
 
 
-def load_opportunities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_opportunities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load opportunity files in order and write them out with a fresh status column."""
-    records = rehearse(Crm(spark, data_dir), "load_opportunities", out_dir).records
-    return records.select(*_RECORD, *_BATCH, *_RESULT, "import_status")
+    result = rehearse(Crm(spark, data_dir), "load_opportunities", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT, "import_status")
 
 
-def load_site_surveys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_site_surveys(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load site survey files, with their long notes whole but rid of control characters."""
-    records = rehearse(Crm(spark, data_dir), "load_site_surveys", out_dir).records
-    return records.select(*_RECORD, *_BATCH, "headers", *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_site_surveys", **options)
+    return result.records.select(*result.order, *_BATCH, "headers", *_RESULT)
 
 
-def load_lead_clients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_lead_clients(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the lead extract in parallel, with every result tied to its own row."""
-    records = rehearse(Crm(spark, data_dir), "load_lead_clients", out_dir).records
-    return records.select("file_pos", *_BATCH, *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_lead_clients", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT)
 
 
-def load_lead_files_whole(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def load_lead_files_whole(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Send each lead file in a single call and write it back, in its own layout, with statuses."""
-    records = rehearse(Crm(spark, data_dir), "load_lead_files_whole", out_dir).records
-    return records.select(*_RECORD, "call_rows", "cells", "import_status", "error")
+    result = rehearse(Crm(spark, data_dir), "load_lead_files_whole", **options)
+    return result.records.select(*result.order, "call_rows", "cells", "import_status", "error")
 
 
-def load_lead_persons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_lead_persons(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load lead contacts sorted by role, so that those without one go last."""
-    records = rehearse(Crm(spark, data_dir), "load_lead_persons", out_dir).records
-    return records.select("file_pos", *_BATCH, *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_lead_persons", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT)
 
 
-def load_lead_services(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_lead_services(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load the services that leads want, stripped. A null in ``cells`` was sent as false."""
-    records = rehearse(Crm(spark, data_dir), "load_lead_services", out_dir).records
-    return records.select(*_RECORD, *_BATCH, *_RESULT)
+    result = rehearse(Crm(spark, data_dir), "load_lead_services", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT)
 
 
-def load_lead_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_lead_history(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load notes on leads in order and write back each one's status or error."""
-    records = rehearse(Crm(spark, data_dir), "load_lead_history", out_dir).records
-    return records.select("file_pos", *_BATCH, *_RESULT, "import_status")
+    result = rehearse(Crm(spark, data_dir), "load_lead_history", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT, "import_status")
 
 
-def load_sale_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_sale_orders(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load quotes and orders in parallel with retries, with a result for every record read."""
-    records = rehearse(Crm(spark, data_dir), "load_sale_orders", out_dir).records
-    return records.select("file_pos", *_BATCH, *_RESULT, "attempts")
+    result = rehearse(Crm(spark, data_dir), "load_sale_orders", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT, "attempts")
 
 
-def load_sale_order_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def load_sale_order_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load order lines 100 whole proposals at a time, each proposal's lines in file order."""
-    records = rehearse(Crm(spark, data_dir), "load_sale_order_lines", out_dir).records
-    return records.select("file_pos", *_BATCH, *_RESULT, "attempts")
+    result = rehearse(Crm(spark, data_dir), "load_sale_order_lines", **options)
+    return result.records.select(*result.order, *_BATCH, *_RESULT, "attempts")
 
 
 def run_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,7 +191,7 @@ def run_migration(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def resume_from_offset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, start: int | None = None
+    spark: SparkSession, data_dir: str, start: int | None = None, **options
 ) -> DataFrame:
     """Resume the history load at a row offset; the rows before it keep their old status.
 
@@ -192,9 +200,9 @@ def resume_from_offset(
     crm = Crm(spark, data_dir)
     if start is None:
         start = min(10_900, crm.table("lead_history").count() // 2)
-    endpoint = ScriptedEndpoint(require("crm_lead_id", "lead not found", status="updated"))
-    records = rehearse(crm, "load_lead_history", out_dir, endpoint, start=start).records
-    return records.select("file_pos", "row_no", "batch_id", "import_status")
+    script = ScriptedEndpoint(require("CRM Lead ID", "lead not found", status="updated"))
+    result = rehearse(crm, "load_lead_history", start=start, **{"endpoint": script, **options})
+    return result.records.select(*result.order, "row_no", "batch_id", "import_status")
 
 
 def restart_after_failed_call(
@@ -220,17 +228,11 @@ def restart_after_failed_call(
     return records.select("file_pos", "batch_id", "run_no", "times_sent")
 
 
-def rerun_marked_companies(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    marker_column: str = "Missed Items",
-    marker: str = "Missing",
-) -> DataFrame:
+def rerun_marked_companies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Send again only the companies that someone has marked, and put the results on those rows."""
-    marked = {"marker_column": marker_column, "marker": marker}
-    records = rehearse(Crm(spark, data_dir), "load_companies", out_dir, _KEYED, **marked).records
-    return records.select(*_RECORD, *_BATCH, "import_status")
+    marked = {"marker_column": "Missed Items", "marker": "Missing", "endpoint": _KEYED}
+    result = rehearse(Crm(spark, data_dir), "load_companies", **{**marked, **options})
+    return result.records.select(*result.order, *_BATCH, "import_status")
 
 
 def trial_load_slices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -246,23 +248,21 @@ def trial_load_slices(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def resend_unsettled_orders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, endpoint: Endpoint = _KEYED
 ) -> DataFrame:
     """Send again, cleaned, the sale orders that no logged call got accepted."""
     folder = output_folder(spark, out_dir, "resend")
-    records = resend_unsettled(Crm(spark, data_dir), "proposal", _KEYED, folder)
+    records = resend_unsettled(Crm(spark, data_dir), "proposal", endpoint, folder)
     return records.select("file_pos", "reason", *_BATCH, *_RESULT)
 
 
-def isolate_poison_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def isolate_poison_records(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Load sale orders, halving failed calls until only the records that break them are left."""
-    endpoint = ScriptedEndpoint(checks=[refuse_control_characters])
-    halving = {"on_failure": "split", "max_attempts": 1}
-    result = rehearse(Crm(spark, data_dir), "load_sale_orders", out_dir, endpoint, **halving)
+    script = ScriptedEndpoint(checks=[refuse_control_characters])
+    halving = {"on_failure": "split", "max_attempts": 1, "endpoint": script}
+    result = rehearse(Crm(spark, data_dir), "load_sale_orders", **{**halving, **options})
     return result.records.select(
-        "file_pos",
+        *result.order,
         "batch_id",
         F.col("attempts").alias("n_calls"),
         F.col("call_rows").cast("int").alias("last_call_rows"),

@@ -45,7 +45,8 @@ def _table(name: str, order: str = "file_pos") -> str:
 
 def _typed(table: str, columns: list[str]) -> str:
     texts = ", ".join(map(as_text, columns))
-    return f"SELECT *, list_transform([{texts}], lambda c: {xml_safe('c')}) AS cells FROM {table}, tokens"
+    return f"""SELECT *, list_transform([{texts}], lambda c: {xml_safe("c")}) AS cells
+        FROM {table}, tokens"""
 
 
 def _file_records(entity: str, clean: Callable[[str], str] = as_written) -> str:
@@ -79,9 +80,10 @@ _ANSWERED_ADDRESSES = _answered(
 )
 ADDRESS_LOAD_SQL = f"WITH {TOKENS} SELECT address_id, {_SENT} FROM {_ANSWERED_ADDRESSES}"
 
+_PROPERTIES = _batched(_typed("exported", PROPERTY_COLUMNS), "export_pos")
 PROPERTY_LOAD_SQL = f"""WITH {TOKENS}, exported AS ({PROPERTY_EXPORT_SQL})
 SELECT export_pos, client_id, {_SENT}, {_ATTEMPTS}
-FROM {_answered(_batched(_typed("exported", PROPERTY_COLUMNS), "export_pos"), _TIMED_OUT, "NULL")}"""
+FROM {_answered(_PROPERTIES, _TIMED_OUT, "NULL")}"""
 
 INDIVIDUAL_LOAD_SQL = f"WITH {TOKENS} SELECT person_id, {_SENT} FROM {_PEOPLE}"
 

@@ -1,24 +1,26 @@
 """Building the new system's tables directly, for a target that can take tables instead of calls.
 
-The rules here are this library's own. They follow the errors that the target has been seen to give
-(a name is required, an e-mail must look like one, a note needs its lead) and are meant to be edited.
+The target does not publish its rules. Those here follow the errors that it has been seen to give
+(a name is required, an e-mail must look like one, a note needs its lead). Edit them to suit.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.casts import is_whole_match, parse_amount, parse_count, parse_date
-from rowferry.operators.frames import stack, union_all
-from rowferry.operators.importing import Field, Imported, ImportRule, import_records
+from rowferry.operators.frames import stack
+from rowferry.operators.importing import Field, Imported, ImportRule, import_records, validate
 from rowferry.plans.exports import PROPERTY_COLUMNS, company_rows
 from rowferry.plans.migration import LOADS, load_source
+from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
 from rowferry.sources.extract import Extract
-from rowferry.storage import output_folder
+from rowferry.storage import checkpoint, output_folder
 
 
 def _email(text: Column) -> Column:
@@ -203,12 +205,18 @@ def apply_target_import_rules(
     its records by ``outcome``: created, updated, or the reason for refusing them.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "target")
-    imported: dict[str, Imported] = {}
-    for entity, rule in IMPORT_RULES.items():
-        parents = [imported[parent].table.select("id") for parent in rule.parents]
-        parent_ids = union_all(parents) if parents else None
-        imported[entity] = import_records(_source(crm, entity), rule, parent_ids, f"{folder}/{entity}")
-    return stack({entity: result.outcomes for entity, result in imported.items()}, "entity")
+    imports: dict[str, Future[Imported]] = {}
+
+    def import_entity(entity: str) -> Imported:
+        rule = IMPORT_RULES[entity]
+        records = checkpoint(validate(_source(crm, entity), rule))
+        parents = [imports[parent].result().table for parent in rule.parents]
+        return import_records(records, rule, parents, f"{folder}/{entity}")
+
+    with side_by_side(spark) as start:
+        for entity in IMPORT_RULES:
+            imports[entity] = start(import_entity, entity)
+    return stack({entity: done.result().outcomes for entity, done in imports.items()}, "entity")
 
 
 def _source(crm: Crm, entity: str) -> Extract:

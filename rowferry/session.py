@@ -1,9 +1,12 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and running several of its jobs at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -21,3 +24,27 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and checkpoint folder are left to the cluster."""
     builder = SparkSession.builder.appName("rowferry")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(function, *args)``, which runs a function's Spark actions beside the others.
+
+    Independent writes then share the cluster, instead of each leaving it idle while it is planned
+    or waits for its last task. Leaving the block waits for all and raises the first failure.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(function: Callable, *args) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(function), *args))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()

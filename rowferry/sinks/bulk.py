@@ -18,10 +18,11 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rowferry.operators.joins import lookup_join
 from rowferry.sinks.endpoint import Call, CallFailed, Endpoint, Record, Reply, Send
 
 LENGTH_MISMATCH = "reply length mismatch"
@@ -55,7 +56,7 @@ class Delivery:
         on_failure: After the last try, ``stop`` the run so that a restart sends the batch again,
             ``record`` the error on all its records and go on, or ``split`` it in halves until
             only the records that break a call are left.
-        max_call_rows: Larger batches fail without being sent.
+        max_call_rows: Larger batches are not sent. Their records get an error and the run goes on.
         rows_per_task: About how many records a task sends before results are stored, and so the
             most that the loss of an executor makes it send again.
     """
@@ -75,16 +76,37 @@ class Delivery:
 
 
 def send_batches(
-    records: DataFrame, lane: Column, endpoint: Endpoint, delivery: Delivery, load_id: str
+    records: DataFrame, endpoint: Endpoint, delivery: Delivery, load_id: str
 ) -> DataFrame:
     """Plan the sending of ``records`` and return one result per record that a call was tried for.
 
-    ``records`` has ``entity``, ``batch_id``, ``record`` (JSON) and a ``row_no`` that counts through
-    each batch without gaps. Batches with the same integer ``lane`` are sent in order by one task.
+    ``records`` has ``entity``, ``batch_id``, ``record`` (JSON), a ``row_no`` that counts through
+    each batch without gaps, and an integer ``lane``. One task sends a lane's batches, in order.
     Every action on the result sends again, so write it once and read from there.
     """
+    if delivery.max_call_rows is None:
+        return _send(records, endpoint, delivery, load_id)
+
+    # Oversized batches are failed where their rows lie, so they never gather in one task.
+    sizes = records.groupBy("batch_id").agg(
+        F.count("*").alias("call_rows"), F.min("row_no").alias("first_row")
+    )
+    sized = lookup_join(records, sizes, ["batch_id"], ["row_no"])
+    fits = F.col("call_rows") <= delivery.max_call_rows
+    oversized = sized.where(~fits).select(
+        *("entity", "row_no", "batch_id", "call_rows"),
+        (F.col("row_no") - F.col("first_row")).alias("batch_pos"),
+        F.lit(f"over {delivery.max_call_rows} rows in one call").alias("error"),
+        F.lit(0).alias("attempts"),
+        F.lit(True).alias("settled"),
+    )
+    sent = _send(sized.where(fits), endpoint, delivery, load_id)
+    return sent.unionByName(oversized, allowMissingColumns=True)
+
+
+def _send(records: DataFrame, endpoint: Endpoint, delivery: Delivery, load_id: str) -> DataFrame:
     lanes = records.repartitionById(
-        delivery.max_in_flight, F.pmod(lane, F.lit(delivery.max_in_flight)).cast("int")
+        delivery.max_in_flight, F.pmod("lane", F.lit(delivery.max_in_flight)).cast("int")
     )
     outcomes = (
         lanes.sortWithinPartitions("row_no")
@@ -140,9 +162,6 @@ class _Connection:
         self._send: Send | None = None
 
     def deliver(self, entity: str, batch_id: int, key: str, records: _Records) -> _Answer:
-        limit = self._delivery.max_call_rows
-        if limit is not None and len(records) > limit:
-            return _Answer([{"error": f"more than {limit} rows in one call"}] * len(records), 0, True)
         for attempt in range(1, self._delivery.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self._delivery.retry_wait)
@@ -186,7 +205,7 @@ def _lane_outcomes(
 def _batch_outcomes(
     connection: _Connection, delivery: Delivery, load_id: str, batch: pa.Table
 ) -> Iterator[dict]:
-    entity, batch_id, first_row = (batch[name][0].as_py() for name in ("entity", "batch_id", "row_no"))
+    entity, batch_id, first_row = (values[0].as_py() for values in batch.columns[:3])
     records = _Records(batch["record"])
     waiting = deque([(0, len(records), 0)])
     while waiting:
@@ -209,7 +228,7 @@ def _batch_outcomes(
                 "attempts": attempts,
                 "sent_at": sent_at,
                 "settled": not (answer.failed and delivery.on_failure == "stop"),
-                "replies": [_read(reply) for reply in answer.replies[offset : offset + _CHUNK_ROWS]],
+                "replies": list(map(_read, answer.replies[offset : offset + _CHUNK_ROWS])),
             }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import quotient
 from rowferry.functions.csv_text import join_cells
+from rowferry.session import shuffle_partitions
 from rowferry.sources.extract import Extract
 from rowferry.storage import make_folder
 
@@ -45,13 +46,17 @@ def write_extract(extract: Extract, path: str) -> None:
 def write_each_file(extract: Extract, path: str) -> None:
     """Write the records of each input file under that file's own header.
 
-    The text lands in ``file_id=<id>/part=<n>``. Only a very long file has more than one part.
+    The text lands in a folder ``file=<id>``. A very long file goes on in ``file=<id>_<n>``, so that
+    no task has to write all of it.
     """
-    part = quotient(F.col("record_no"), _RECORDS_PER_PART)
-    in_part = Window.partitionBy("file_id", "part").orderBy("record_no")
-    placed = extract.rows.withColumn("part", part).withColumn("_nth", F.row_number().over(in_part))
+    part = F.nullifzero(quotient(F.col("record_no"), _RECORDS_PER_PART))
+    named = extract.rows.withColumn("file", F.concat_ws("_", "file_id", part))
+    # A set number of tasks, as many small files take longer to create than their size suggests.
+    tasks = shuffle_partitions(named.sparkSession)
+    nth = F.row_number().over(Window.partitionBy("file").orderBy("record_no"))
+    placed = named.repartition(tasks, "file").withColumn("_nth", nth)
     header = F.when(F.col("_nth") == 1, join_cells(extract.headers))
-    lines = placed.sortWithinPartitions("file_id", "part", "record_no").select(
-        "file_id", "part", F.concat_ws("\n", header, join_cells(F.col("cells")))
+    lines = placed.sortWithinPartitions("file", "record_no").select(
+        "file", F.concat_ws("\n", header, join_cells(F.col("cells")))
     )
-    lines.write.partitionBy("file_id", "part").text(path)
+    lines.write.partitionBy("file").text(path)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from rowferry.functions.columns import table_form
 from rowferry.functions.text import CONTROL_CHARACTER
 from rowferry.sinks.endpoint import Call, CallFailed, Record, Reply, Send
 
@@ -42,9 +43,9 @@ def require_key(status: str = "created") -> Answer:
 
 
 def require(header: str, error: str, status: str = "created") -> Answer:
-    """Refuse records whose cell under ``header`` is empty."""
-    accepted, refused = {"status": status}, {"error": error}
-    return lambda record: accepted if record.get(header) else refused
+    """Refuse records whose cell under ``header``, or under its table form, is empty."""
+    accepted, refused, name = {"status": status}, {"error": error}, table_form(header)
+    return lambda record: accepted if record.get(name) or record.get(header) else refused
 
 
 def refuse_control_characters(call: Call) -> None:

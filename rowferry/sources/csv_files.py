@@ -1,17 +1,18 @@
 """Header CSV files of any layout and size, read as text records.
 
-Both readers return one row per record with ``file_id``, ``record_no`` (from 0 in its file),
-``headers`` (the file's own, made distinct) and ``cells`` (as many as the record has, as written).
+``parse_csv`` and ``read_csv`` give one row per record, with ``file_id``, ``record_no`` (from 0 in
+its file), ``headers`` (the file's own, made distinct) and ``cells`` (as written, however many).
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowferry.functions import csv_text
+from rowferry.operators.frames import collect_bounded
 from rowferry.operators.joins import lookup_join
-from rowferry.operators.numbering import number_rows
 from rowferry.storage import checkpoint
 
 # Files up to this size are read in one piece, which needs no shuffle.
@@ -19,20 +20,22 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _RECORDS_PER_PIECE = 500
 
+# Spark holds the list of a scan's files in memory itself, and cannot plan one much larger.
+_MAX_FILES = 10_000_000
+
 
 def with_headers(files: DataFrame) -> DataFrame:
     """Add ``headers`` to a table of ``csv_text``, leaving out files that have no record at all."""
     header = csv_text.first_record(csv_text.drop_byte_order_mark(F.col("csv_text")))
-    named = _with_cells(files, header, "headers").where(F.col("headers").isNotNull())
-    return named.withColumn("headers", csv_text.distinct_headers(F.col("headers")))
+    return _with_headers(files, header)
 
 
 def parse_csv(files: DataFrame) -> DataFrame:
     """The records of a table that holds one whole file per ``csv_text``. Other columns stay."""
-    pieces = with_headers(files).withColumn(
-        "csv_text", csv_text.drop_byte_order_mark(F.col("csv_text"))
-    )
-    return _records(pieces, first_place=F.lit(0).cast("bigint"))
+    records = csv_text.split_records(csv_text.drop_byte_order_mark(F.col("csv_text")))
+    split = files.withColumn("_records", records).drop("csv_text")
+    named = _with_headers(split, F.get("_records", 0))
+    return _records(named, first_place=F.lit(0).cast("bigint"))
 
 
 def read_csv(
@@ -45,28 +48,52 @@ def read_csv(
     """
     reader = spark.read.option("recursiveFileLookup", True)
     found = reader.format("binaryFile").load(path).select("_metadata.file_path", "*")
-    listing = number_rows(found.select("file_path", "length"), ["file_path"], "file_id")
-    names = listing.drop("length")
+    sizes = dict(collect_bounded(found.select("file_path", "length"), _MAX_FILES, "files"))
+    listing = {"file_path": sorted(sizes), "file_id": range(len(sizes))}
+    ids = spark.createDataFrame(pa.table(listing), "file_path string, file_id bigint")
 
     whole = found.where(F.col("length") <= whole_file_bytes).select(
         "file_path", F.col("content").cast("string").alias("csv_text")
     )
-    records = parse_csv(whole.join(names, "file_path"))
-    if not listing.where(F.col("length") > whole_file_bytes).isEmpty():
+    records = parse_csv(whole.join(ids, "file_path", "left"))
+    if max(sizes.values(), default=0) > whole_file_bytes:
         lines = reader.text(path, lineSep="\n")
         pieces = _cut_into_pieces(lines.where(F.col("_metadata.file_size") > whole_file_bytes))
-        records = records.unionByName(_parse_pieces(checkpoint(pieces), names))
+        records = records.unionByName(_parse_pieces(checkpoint(pieces), ids))
     return records.select("file_id", "file_path", "record_no", "headers", "cells")
 
 
-def _records(pieces: DataFrame, first_place: Column) -> DataFrame:
-    """Split texts of whole records. ``first_place`` is where each starts; the header is at 0."""
-    records = pieces.select(
-        "*", F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("_place", "_record")
+def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the files that appear in ``<path>/<entity>/``, each whole in ``csv_text``.
+
+    A cell holds at most 2 GB. Load anything larger with ``read_csv``.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    return reader.load(f"{path}/*", maxFilesPerTrigger=files_per_batch).select(
+        F.xxhash64("path").alias("file_id"),
+        parent_folder(F.col("path")).alias("entity"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("content").cast("string").alias("csv_text"),
     )
+
+
+def parent_folder(path: Column) -> Column:
+    """The name of the folder that a file lies in."""
+    return F.element_at(F.split(path, "/"), -2)
+
+
+def _with_headers(files: DataFrame, header: Column) -> DataFrame:
+    named = _with_cells(files, header, "headers").where(F.col("headers").isNotNull())
+    return named.withColumn("headers", csv_text.distinct_headers(F.col("headers")))
+
+
+def _records(pieces: DataFrame, first_place: Column) -> DataFrame:
+    """One row for each of ``_records``, which start at ``first_place``. The header's is 0."""
+    records = pieces.select("*", F.posexplode_outer("_records").alias("_place", "_record"))
     numbered = records.withColumn("record_no", first_place + F.col("_place") - 1)
     body = numbered.where(F.col("record_no") >= 0)
-    return _with_cells(body, F.col("_record"), "cells").drop("csv_text", "_place", "_record")
+    return _with_cells(body, F.col("_record"), "cells").drop("_records", "_place", "_record")
 
 
 def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
@@ -74,10 +101,11 @@ def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(csv_text.split_cells(record))))
 
 
-def _parse_pieces(pieces: DataFrame, names: DataFrame) -> DataFrame:
+def _parse_pieces(pieces: DataFrame, ids: DataFrame) -> DataFrame:
     files = with_headers(pieces.where(F.col("first_place") == 0)).select("file_path", "headers")
-    named = lookup_join(pieces, files.join(names, "file_path"), ["file_path"], ["first_place"])
-    return _records(named, F.col("first_place")).drop("first_place")
+    named = lookup_join(pieces, files.join(ids, "file_path"), ["file_path"], ["first_place"])
+    split = named.withColumn("_records", csv_text.split_records(F.col("csv_text")))
+    return _records(split, F.col("first_place")).drop("first_place", "csv_text")
 
 
 def _cut_into_pieces(text: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.casts import to_text
-from rowferry.functions.columns import column, constant_array, distinct_names
+from rowferry.functions.casts import as_texts
+from rowferry.functions.columns import constant_array, distinct_names, table_form
 from rowferry.functions.text import Cleaner, missing_to_null
 from rowferry.operators.frames import collect_bounded
 
@@ -52,7 +52,7 @@ class Extract:
         The columns in ``order`` and ``keep`` also stay beside the cells as they are.
         """
         columns = table.columns if columns is None else columns
-        cells = F.array(*(to_text(column(name), table.schema[name].dataType) for name in columns))
+        cells = F.array(*as_texts(table, columns))
         rows = table.select(*order, *keep, cells.alias("cells"))
         return cls(rows, order, distinct_names(headers or columns))
 
@@ -119,24 +119,19 @@ class Extract:
         if self.layout is not None:
             return self
         layout = self.all_headers()
-        cells = F.transform(
-            constant_array(layout),
-            lambda header: F.get("cells", F.array_position("headers", header).cast("int") - 1),
-        )
+        places = (F.array_position("headers", name).cast("int") - 1 for name in layout)
+        cells = F.array(*(F.get("cells", place) for place in places))
         rows = self.rows.withColumn("cells", cells).drop("headers")
         return replace(self, rows=rows, layout=layout)
 
     def _index(self, header: str) -> int:
-        found = (self.layout.index(name) for name in _spellings(header) if name in self.layout)
-        return next(found, -1)
+        names = (name for name in (header, table_form(header)) if name in self.layout)
+        return next(map(self.layout.index, names), -1)
 
     def _place(self, header: str) -> Column:
         """Where a record keeps a column, from 0; -1 if it has none."""
         if self.layout is not None:
             return F.lit(self._index(header))
-        exact, table_form = (F.array_position("headers", name) for name in _spellings(header))
-        return F.when(exact > 0, exact).otherwise(table_form).cast("int") - 1
-
-
-def _spellings(header: str) -> tuple[str, str]:
-    return header, header.lower().replace(" ", "_")
+        exact = F.array_position("headers", header)
+        other = F.array_position("headers", table_form(header))
+        return F.when(exact > 0, exact).otherwise(other).cast("int") - 1

@@ -34,6 +34,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, by default in shared storage, and read them back.
+
+    Unlike a checkpoint, the result knows its true size. Loops of joins need that, because a size
+    that is only estimated gets squared in every pass.
+    """
+    path = output_folder(rows.sparkSession, path, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` if the caller named one, else a new path in shared storage."""
     return out_dir or f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"

@@ -47,14 +47,14 @@ def load_new_files(
     run_no = start_run(spark, out_dir)
 
     def send(new_files: DataFrame, micro_batch: int) -> None:
-        extract = Extract.from_records(parse_csv(checkpoint(new_files))).with_nulls(null_tokens)
+        extract = Extract.from_records(checkpoint(parse_csv(new_files))).with_nulls(null_tokens)
         own_load = load.with_settings(name=f"{load.name}-{micro_batch}")
         records = run_load(extract, own_load, endpoint, out_dir, run_no).records
         batch_in_file = quotient(F.col("file_row"), load.batching.batch_size).alias("batch_id")
-        sent_records(spark, out_dir).add(
-            records.select("entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"),
-            micro_batch,
+        sent = records.select(
+            "entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"
         )
+        sent_records(spark, out_dir).add(sent, micro_batch)
 
     digested = files.withColumn("digest", F.sha2("csv_text", 256))
     new = digested.dropDuplicates(["entity", "file_name", "digest"]).drop("digest")

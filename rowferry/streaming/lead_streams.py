@@ -26,35 +26,40 @@ def lead_target(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/target", [_KEY])
 
 
-def keep_leads_current(rows: DataFrame, null_tokens: Sequence[str], out_dir: str) -> DataStreamWriter:
+def keep_leads_current(
+    rows: DataFrame, null_tokens: Sequence[str], out_dir: str
+) -> DataStreamWriter:
     """Merge a stream of lead export rows into a table in which the latest export always wins.
 
     A micro-batch writes only the leads that it touches. Rows without a key go to ``quarantine``.
     """
-    spark = rows.sparkSession
-    extract = Extract.from_table(rows, ["file_pos"], string_columns(rows), keep=[_KEY, "exported_at"])
-    records = extract.with_nulls(null_tokens).clean(null_to_empty).rows
-    # A row without a key is a group by itself, which carries it through to the same micro-batch.
-    keyless_pos = F.when(is_missing(F.col(_KEY), null_tokens), F.col("file_pos"))
-    leads = records.groupBy(_KEY, keyless_pos.alias("keyless_pos")).agg(
-        F.max(F.struct("exported_at", "file_pos", "cells")).alias("latest"),
-        F.count("*").alias("n_rows_seen"),
-        F.min("exported_at").alias("first_exported_at"),
+    spark, has_no_key = rows.sparkSession, is_missing(F.col(_KEY), null_tokens)
+    raw = Extract.from_table(rows, ["exported_at", "file_pos"], string_columns(rows), keep=[_KEY])
+    records = raw.with_nulls(null_tokens).clean(null_to_empty).rows
+    leads = (
+        records.where(~has_no_key)
+        .groupBy(_KEY)
+        .agg(
+            F.max(F.struct(*raw.order, "cells")).alias("latest"),
+            F.count("*").alias("n_rows_seen"),
+            F.min("exported_at").alias("first_exported_at"),
+        )
+        .select(_KEY, "latest.*", "n_rows_seen", "first_exported_at")
     )
 
-    def store(changed: DataFrame, micro_batch: int) -> None:
-        changed = checkpoint(changed)
-        keyless = changed.where(F.col("keyless_pos").isNotNull()).select(_KEY, "latest.*")
-        keyed = changed.where(F.col("keyless_pos").isNull())
+    def store(updates: DataFrame, micro_batch: int) -> None:
+        updates = checkpoint(updates)
+        keyless = updates.where(has_no_key).select(*records.columns)
         VersionedTable(spark, f"{out_dir}/quarantine").add(keyless, micro_batch)
-        lead_target(spark, out_dir).add(
-            keyed.select(_KEY, "latest.*", "n_rows_seen", "first_exported_at"), micro_batch
-        )
+        lead_target(spark, out_dir).add(updates.where(~has_no_key), micro_batch)
 
-    return for_each_update(leads, store, out_dir)
+    both = leads.unionByName(records.where(has_no_key), allowMissingColumns=True)
+    return for_each_update(both, store, out_dir)
 
 
-def stream_upsert_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_leads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the lead extract, with a restart halfway, and return the current leads."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "lead-stream")
     tokens = crm.rules.null_tokens
@@ -96,7 +101,8 @@ def hold_orphan_notes(
         open_notes = arrivals.where(F.col("is_lead").isNull()).select(*notes.columns)
         if micro_batch > 0:
             open_notes = open_notes.union(waiting.read(micro_batch - 1).select(*notes.columns))
-        linked = lookup_join(open_notes, known_leads.read(micro_batch), ["crm_lead_id"], ["file_pos"])
+        leads_so_far = known_leads.read(micro_batch)
+        linked = lookup_join(open_notes, leads_so_far, ["crm_lead_id"], ["file_pos"])
         judged = checkpoint(linked.select(*notes.columns, note_state.alias("note_state")))
         is_waiting = F.col("note_state") == "waiting"
         settled_notes(spark, out_dir).add(judged.where(~is_waiting), micro_batch)

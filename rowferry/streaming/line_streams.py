@@ -18,7 +18,7 @@ from rowferry.streaming.writers import for_each_update
 def proposal_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The table that ``track_proposals`` maintains.
 
-    Its ``changes`` for a micro-batch list the proposals that got lines and must be sent again whole.
+    A micro-batch's ``changes`` list the proposals that got lines and must be sent again whole.
     """
     return VersionedTable(spark, f"{out_dir}/proposals", ["proposal_key"])
 

@@ -19,7 +19,7 @@ def drain(writer: DataStreamWriter) -> None:
 def replay(
     tables: Sequence[DataFrame],
     job: Callable[..., DataStreamWriter],
-    batches_per_run: Sequence[int] = (2, 2),
+    batches_per_run: Sequence[int] = (2, 1),
 ) -> None:
     """Feed tables to ``job``, which takes one stream for each, with rows in no particular order.
 
@@ -40,7 +40,8 @@ class _Feed:
         self._folder = storage.output_folder(self._spark, None, "replay")
         # About one file per input partition, so that a micro-batch is as parallel as the table.
         self._files_per_batch = table.rdd.getNumPartitions() // n_batches + 1
-        table.repartition(n_batches * self._files_per_batch).write.parquet(f"{self._folder}/pending")
+        files = table.repartition(n_batches * self._files_per_batch)
+        files.write.parquet(f"{self._folder}/pending")
         self._pending = iter(storage.list_names(self._spark, f"{self._folder}/pending"))
         storage.make_folder(self._spark, f"{self._folder}/arrived")
 
