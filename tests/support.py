@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import json
+import re
+import time
+import uuid
 from collections import Counter
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from rowferry.sinks.endpoint import Call, Endpoint, Send
+from rowferry.sinks.scripted import ScriptedEndpoint
 
 # The Spark type for each DuckDB type that the statements return.
 _SPARK_TYPES = {
@@ -41,6 +50,68 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert not surplus and not lacking, f"surplus: {surplus[:2]}\nlacking: {lacking[:2]}"
 
 
+def assert_scales(frame: DataFrame) -> None:
+    """The plan has no Python step, no join of all pairs and no window over a whole table."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("EvalPython|MapIn|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def evaluate(spark: SparkSession, function, values: list, types: str = "string") -> list:
+    """Apply a column function to each value, or to each tuple if there are several ``types``."""
+    names = [f"c{place} {kind}" for place, kind in enumerate(types.split(", "))]
+    rows = values if len(names) > 1 else [(value,) for value in values]
+    frame = spark.createDataFrame(rows, ", ".join(names))
+    result: Column = function(*(frame[name] for name in frame.columns))
+    return [value for (value,) in rows_of(frame.select(result))]
+
+
+def csv_files(folder: str | Path) -> list[list[list[str]]]:
+    """The records of each written file below a folder, in name order, as Python reads them."""
+    files = []
+    for path in sorted(Path(folder).rglob("part-*")):
+        with path.open(newline="", encoding="utf-8") as file:
+            files.append(list(csv.reader(file)))
+    return files
+
+
+def csv_table(folder: str | Path) -> list[list[str]]:
+    """The header, which every file must start with, and then the records of all files."""
+    files = csv_files(folder)
+    assert all(file[0] == files[0][0] for file in files)
+    return [files[0][0], *(record for file in files for record in file[1:])]
+
+
+@dataclass(frozen=True)
+class Recorder:
+    """Wraps an endpoint and leaves a file for every call, so a test can see what tasks sent."""
+
+    folder: Path
+    inner: Endpoint = ScriptedEndpoint()
+    seconds_per_call: float = 0.0
+
+    def connect(self) -> Send:
+        send = self.inner.connect()
+
+        def record(call: Call):
+            started = time.time_ns()
+            time.sleep(self.seconds_per_call)
+            seen = {**vars(call), "records": list(call.records), "ended": time.time_ns()}
+            file = self.folder / f"{started}-{uuid.uuid4().hex}.call"
+            file.write_text(json.dumps({**seen, "started": started}))
+            return send(call)
+
+        return record
+
+    def calls(self) -> list[dict]:
+        """All calls so far, in the order in which they began."""
+        return [json.loads(file.read_text()) for file in sorted(self.folder.glob("*.call"))]
+
+    def batches(self, header: str) -> list[list[str]]:
+        """One column of every call's records."""
+        return [[record[header] for record in call["records"]] for call in self.calls()]
+
+
 def _spark_type(name: str) -> str:
     if name.endswith("[]"):
         return f"array<{_spark_type(name[:-2])}>"

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that, with the same names and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rowferry.plans import (
@@ -32,7 +34,7 @@ from rowferry.streaming import (
     lead_streams,
     line_streams,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scales
 
 STATEMENTS = {
     exports.export_properties: exports_sql.PROPERTY_EXPORT_SQL,
@@ -104,20 +106,27 @@ STATEMENTS = {
     line_streams.stream_proposal_groups: final_state_sql.PROPOSAL_RECORDS_SQL,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-@each_job
-def test_on_generated_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def comparisons(request, spark, strict_spark):
+    """Compare all selected jobs on one set of tables, a few at a time to save waiting."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    session = strict_spark if request.param == "awkward" else spark
+    selected = [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
 
+    def compare(job):
+        result = job(session, data_dir)
+        assert_scales(result)
+        assert_matches_sql(result, STATEMENTS[job], data_dir)
 
-@each_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in selected}
 
 
-@pytest.mark.exhaustive
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_says(comparisons, job):
+    comparisons[job].result()
