@@ -13,13 +13,6 @@ from rowferry.functions.columns import column
 _MICROSECONDS_PER_DAY = 86_400_000_000
 _FIRST_YEAR = 1600
 
-# What a whole cell must look like to be read as each type, narrowest type first.
-TYPE_PATTERNS = {
-    "integer": r"[+-]?[0-9]{1,18}",
-    "float": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
-    "boolean": r"(?i:true|false)",
-}
-
 
 def is_whole_match(cell: Column, pattern: str) -> Column:
     """Whether the pattern spans the whole cell. A trailing line break is not overlooked."""

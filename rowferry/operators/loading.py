@@ -7,14 +7,14 @@ run reads from the ledger where to go on. Delivery is at least once: see ``Call.
 
 An output folder holds::
 
-    ledger/entity=<entity>/           results of all loads and runs
-    runs/<run_no>                     one note per run
-    loads/<name>/plan.json            where the stored records are, and the waves
-    loads/<name>/records-<run_no>/    the records as they are sent
-    loads/<name>/quarantine-<run_no>/ records that could not be read
-    loads/<name>/refused-<run_no>/    records that a splitting load could not get accepted
-    loads/<name>/annotated-<run_no>/  the extract with its status column, as CSV
-    loads/<name>/report.json          written last; marks the load as finished
+    ledger/entity=<entity>/load=<name> results of all loads and runs
+    runs/<run_no>                      one note per run
+    loads/<name>/plan.json             where the stored records are, and the waves
+    loads/<name>/records-<run_no>      the records as they are sent
+    loads/<name>/quarantine-<run_no>   records that could not be read
+    loads/<name>/refused-<run_no>      records that a splitting load could not get accepted
+    loads/<name>/annotated-<run_no>    the extract with its status column, as CSV
+    loads/<name>/report.json           written last; marks the load as finished
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowferry.operators.column_matching import match_columns
 from rowferry.operators.frames import constant_rows, union_all
 from rowferry.sources.crm import Crm
-from rowferry.sources.csv_files import with_headers
+from rowferry.sources.csv_files import parse_csv, with_headers
 from rowferry.sources.extract import Extract
 from rowferry.sources.rules import DEFAULT_NULL_TOKENS
 from rowferry.storage import checkpoint
@@ -26,12 +26,11 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     crm = Crm(spark, data_dir)
     digest = F.left(F.sha2(F.to_json("headers"), 256), F.lit(12))
-    file_layout = F.concat_ws("/", "entity", F.size("headers"), digest).alias("layout")
-    file_layouts = (
-        with_headers(crm.table("extract_file"))
-        .groupBy("entity", "headers")
-        .agg(F.min("exported_at").alias("first_seen"))
-        .withColumn("layout", file_layout)
+    files = with_headers(crm.table("extract_file")).withColumn(
+        "layout", F.concat_ws("/", "entity", F.size("headers"), digest)
+    )
+    file_layouts = files.groupBy("entity", "layout", "headers").agg(
+        F.min("exported_at").alias("first_seen")
     )
     tables = (("leads", name, no) for no, name in enumerate(_LEAD_TABLES))
     table_layouts = constant_rows(spark, tables, entity="string", layout="string", table_no="int")
@@ -45,7 +44,7 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = [
         # A layout whose files are all empty still has its column names.
         layouts.select("layout", F.explode("headers").alias("column"), F.lit("").alias("cell")),
-        _cells(Extract.from_records(crm.file_records()), file_layout),
+        _cells(Extract.from_records(parse_csv(files)), F.col("layout")),
         *(_cells(crm.raw_extract(name), F.lit(name)) for name in _LEAD_TABLES),
     ]
     pairs = layouts.selectExpr("entity", "old_layout", "layout AS new_layout").dropna()

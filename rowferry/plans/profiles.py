@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.casts import TYPE_PATTERNS, is_whole_match
 from rowferry.functions.columns import column
-from rowferry.functions.matching import first_true
 from rowferry.functions.text import strip, strip_or_empty, total_bytes
 from rowferry.operators.frames import constant_rows, stack, string_columns, union_all
+from rowferry.operators.inference import type_profile
 from rowferry.sources.crm import EXTRACT_KEYS, Crm
 from rowferry.sources.csv_files import with_headers
 
@@ -55,38 +54,29 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the type that fits all of a file column's values, and the zeros a cast would drop."""
     records = Crm(spark, data_dir).file_extract().rows
-    cells = records.select("entity", F.inline(F.arrays_zip("headers", "cells")))
-    cell = F.col("cells")
-    fits = (
-        F.when(F.bool_and(is_whole_match(cell, pattern)), name)
-        for name, pattern in TYPE_PATTERNS.items()
-    )
-    inferred = F.coalesce(F.when(F.count(cell) == 0, "empty"), *fits, F.lit("string"))
-    return cells.groupBy("entity", F.col("headers").alias("column_name")).agg(
-        inferred.alias("inferred_type"),
-        F.count(cell).alias("n_values"),
-        F.count_if(cell.isNull()).alias("n_missing"),
-        F.count_if(cell.startswith("0") & is_whole_match(cell, "0[0-9]+")).alias("n_leading_zero"),
-    )
+    named = F.inline(F.arrays_zip("headers", "cells")).alias("column_name", "cell")
+    cells = records.select("entity", named)
+    return cells.groupBy("entity", "column_name").agg(*type_profile(F.col("cell")))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every extract column the ways in which its values are missing or padded."""
     crm, cell = Crm(spark, data_dir), F.col("cell")
-    kinds = {
-        "n_null": cell.isNull(),
-        "n_empty": cell == "",
-        "n_token": crm.is_missing("cell"),
-        "n_blank": F.col("stripped") == "",
-        "n_padded": F.col("stripped") != cell,
-        "n_clean": F.lit(True),
-    }
-    cells = _cells(crm).withColumn("stripped", strip(cell))
+    kinds = ["n_null", "n_empty", "n_token", "n_blank", "n_padded", "n_clean"]
+    null, empty, token, blank, padded, clean = range(len(kinds))
+    kind = (
+        F.when(cell.isNull(), null)
+        .when(cell == "", empty)
+        .when(crm.is_missing("cell"), token)
+        .when(strip(cell) == cell, clean)
+        .when(strip(cell) == "", blank)
+        .otherwise(padded)
+    )
     profile = _per_column(
         crm,
-        cells.withColumn("kind", first_true(kinds.values())),
+        _cells(crm).withColumn("kind", kind),
         F.count("*").alias("n_rows"),
-        *(F.count_if(F.col("kind") == no).alias(kind) for no, kind in enumerate(kinds, 1)),
+        *(F.count_if(F.col("kind") == no).alias(name) for no, name in enumerate(kinds)),
         F.max(F.length(cell)).alias("max_length"),
     )
     return profile.fillna(0, ["n_rows", *kinds])

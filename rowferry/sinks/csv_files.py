@@ -34,13 +34,11 @@ def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
 
 def write_extract(extract: Extract, path: str) -> None:
     """Write all records in input order, under one header that has every column of any of them."""
-    aligned = extract.in_one_layout()
-    if not aligned.layout:
-        make_folder(extract.rows.sparkSession, path)
-        return
-    ordered = aligned.rows.select(*aligned.order, "cells").orderBy(*aligned.order)
-    cells = ordered.selectExpr(*(f"cells[{place}]" for place in range(len(aligned.layout))))
-    write_csv(cells.toDF(*aligned.layout), path)
+    table = extract.to_table()
+    if table.columns:
+        write_csv(table, path)
+    else:
+        make_folder(table.sparkSession, path)
 
 
 def write_each_file(extract: Extract, path: str) -> None:

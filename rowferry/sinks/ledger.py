@@ -11,9 +11,8 @@ from rowferry.operators.merge import latest_per_key
 # that run and ``call_rows`` is the size of the last. It is not ``settled`` if its call stopped the
 # run; the next run then adds another row for it.
 LEDGER_SCHEMA = (
-    "load string, run_no int, row_no bigint, batch_id bigint, batch_pos bigint, status string, "
-    "error string, attempts int, call_rows bigint, sent_at timestamp, settled boolean, "
-    "entity string"
+    "run_no int, row_no bigint, batch_id bigint, batch_pos bigint, status string, error string, "
+    "attempts int, call_rows bigint, sent_at timestamp, settled boolean, entity string, load string"
 )
 
 
@@ -23,8 +22,8 @@ def ledger_path(out_dir: str) -> str:
 
 
 def append_results(results: DataFrame, out_dir: str) -> None:
-    """Add results to the ledger, divided by entity."""
-    results.write.mode("append").partitionBy("entity").parquet(ledger_path(out_dir))
+    """Add results to the ledger, divided by entity and load."""
+    results.write.mode("append").partitionBy("entity", "load").parquet(ledger_path(out_dir))
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:

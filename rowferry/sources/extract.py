@@ -124,6 +124,13 @@ class Extract:
         rows = self.rows.withColumn("cells", cells).drop("headers")
         return replace(self, rows=rows, layout=layout)
 
+    def to_table(self) -> DataFrame:
+        """The records in input order, with one text column for every header that any has."""
+        aligned = self.in_one_layout()
+        ordered = aligned.rows.select(*self.order, "cells").orderBy(*self.order)
+        cells = ordered.selectExpr(*(f"cells[{place}]" for place in range(len(aligned.layout))))
+        return cells.toDF(*aligned.layout)
+
     def _index(self, header: str) -> int:
         names = (name for name in (header, table_form(header)) if name in self.layout)
         return next(map(self.layout.index, names), -1)

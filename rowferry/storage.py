@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """This session's folder under ``spark.checkpoint.dir``.
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a session that runs on one machine may leave the setting out.
+    Only a session that runs on one machine may leave it unset, and then gets a temporary one.
     """
     context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = root or tempfile.mkdtemp(prefix="rowferry-")
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rowferry-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(root)
+    return root
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

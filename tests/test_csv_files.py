@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rowferry.operators.inference import cast_inferred
 from rowferry.plans.extracts import read_extract_files, read_order_line_files
 from rowferry.sinks.csv_files import write_csv, write_each_file, write_extract
 from rowferry.sources.csv_files import parse_csv, read_csv
@@ -69,6 +70,16 @@ def test_short_records_are_filled_and_long_ones_rejected(spark):
     assert rows_of(extract.rejects.select("record_no", "cells")) == [(1, ["1", "2", "3"])]
 
 
+def test_records_become_a_table_that_is_typed_only_on_request(spark):
+    text = "Rooms,Zip,Size,Size,Wired?,Note,Fax\n7000,01234,1e3,1,TRUE,1,\nNULL,99999,2,2,false,x,"
+    table = Extract.from_records(parsed(spark, text)).with_nulls(["", "NULL"]).to_table()
+    assert table.columns == ["Rooms", "Zip", "Size", "Size.1", "Wired?", "Note", "Fax"]
+    assert rows_of(table)[0] == ("7000", "01234", "1e3", "1", "TRUE", "1", None)
+    assert repr(rows_of(cast_inferred(table))) == repr(
+        [(7000, "01234", 1000.0, 1, True, "1", None), (None, "99999", 2.0, 2, False, "x", None)]
+    )
+
+
 def test_a_large_file_is_read_by_many_tasks(strict_spark, tmp_path):
     spanning = [["a note over\n" * 3000, '"\n', ""]]
     large = random_records(2, 900) + spanning + random_records(3, 900)

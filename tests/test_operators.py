@@ -78,6 +78,10 @@ def test_hot_and_null_keys_are_spread_without_changing_the_join(wide_spark, how)
     assert largest_partition(joined) < 1500
 
 
+def test_joining_no_rows_finds_no_hot_keys(wide_spark):
+    assert lookup_join(wide_spark.range(0), wide_spark.range(5), ["id"], ["id"]).isEmpty()
+
+
 def test_upsert_replaces_whole_rows_and_deletes_nothing(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "key int, value string")
     incoming = spark.createDataFrame([(2, None), (3, "c")], target.schema)
