@@ -3,7 +3,7 @@
 Spark's CSV reader needs one schema for all files and cannot say whether a record was short or
 long. These expressions return each record's own cells instead. Lines end in LF or CRLF, a
 backslash is an ordinary character, and so is a quote anywhere but at the start of a cell.
-Every quantifier is possessive, so matching takes linear time and no stack however long a cell is.
+No pattern backtracks, so matching takes linear time and no stack however long a cell is.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from rowferry.functions.casts import is_whole_match
 from rowferry.functions.text import null_to_empty
 
 _BYTE_ORDER_MARK = "\ufeff"
-_QUOTED = r'(?:"[^"]*+")'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}++|"|\r(?!\n))++'
-_CELL_AND_COMMA = rf"({_QUOTED}*+[^,]*+),"
-_CLOSED_CELL = rf'{_QUOTED}*+(?!")[^,]*+'
+_QUOTED = r'(?:"(?>[^"]*)")'
+_UP_TO_COMMA = r"(?>[^,]*)"
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}++|"|\r(?!\n))++'
+_CELL_AND_COMMA = rf"({_QUOTED}*+{_UP_TO_COMMA}),"
+_CLOSED_CELL = rf'{_QUOTED}*+(?!"){_UP_TO_COMMA}'
 
 
 def drop_byte_order_mark(text: Column) -> Column:

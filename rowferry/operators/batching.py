@@ -158,7 +158,7 @@ class FileBatches(Batching):
     def arrange(self, extract: Extract) -> DataFrame:
         rows = extract.rows
         if self.batch_size is not None:
-            rows = rank_within(rows, ["file_id"], "record_no", "file_row")
+            rows = rank_within(rows, ["file_id"], "record_no", "file_row", slice_bits=14)
         return rows.orderBy("file_id", "record_no")
 
     def batch_id(self) -> Column:

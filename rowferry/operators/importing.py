@@ -92,8 +92,7 @@ def import_records(
             .withColumn("error", F.coalesce("error", F.when(is_orphan, "parent not found")))
             .drop("has_parent")
         )
-    refused = records.where(F.col("error").isNotNull())
-    refused.write.parquet(f"{out_dir}/quarantine")
+    refused = store(records.where(F.col("error").isNotNull()), f"{out_dir}/quarantine")
 
     row = F.struct(*(field.name for field in rule.fields))
     merged = (

@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
 not so when the lookup side is itself an aggregate by the join key. These joins find the hot keys
 with a fixed-size sketch, spread their rows over all partitions, and repeat only their lookup rows.
-Nothing is forced to be broadcast. Where Spark's own size check will do so, the search is skipped.
+A lookup table within the session's broadcast threshold is broadcast instead, with no search.
 """
 
 from __future__ import annotations
@@ -46,29 +46,38 @@ def lookup_join(
 def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
     """Several ``lookup_join`` steps on one table, whose hot keys are found in a single pass."""
     partitions = shuffle_partitions(rows.sparkSession)
-    shuffled = [tuple(lookup.on) for lookup in lookups if not _will_be_broadcast(lookup.table)]
+    small = [_is_small(lookup.table) for lookup in lookups]
+    shuffled = [tuple(lookup.on) for lookup, is_small in zip(lookups, small) if not is_small]
     hot_keys = _hot_keys(rows, shuffled, partitions) if shuffled else {}
-    for table, on, how in lookups:
-        hot = hot_keys.get(tuple(on))
-        if not hot:
-            rows = rows.join(table, list(on), how)
-            continue
-        is_hot = F.xxhash64(*on).isin(hot)
-        own_salt = F.pmod(F.hash(*spread_by), F.lit(partitions))
-        every_salt = F.sequence(F.lit(0), F.lit(partitions - 1))
-        salted = rows.withColumn(_SALT, F.when(is_hot, own_salt).otherwise(0))
-        repeated = table.withColumn(
-            _SALT, F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0))))
-        )
-        rows = salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+    for lookup, is_small in zip(lookups, small):
+        if is_small:
+            rows = rows.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
+        else:
+            rows = _salted_join(rows, lookup, hot_keys[tuple(lookup.on)], spread_by, partitions)
     return rows
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
+def _is_small(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _salted_join(
+    rows: DataFrame, lookup: Lookup, hot: list[int], spread_by: Sequence[str], partitions: int
+) -> DataFrame:
+    table, on, how = lookup
+    if how == "inner":
+        # Otherwise Spark may broadcast ``rows``, whose size after an explode it underestimates.
+        table = table.hint("merge")
+    if not hot:
+        return rows.join(table, list(on), how)
+    is_hot = F.xxhash64(*on).isin(hot)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(partitions))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    repeated = table.withColumn(_SALT, F.explode(every_salt))
+    return rows.withColumn(_SALT, own_salt).join(repeated, [*on, _SALT], how).drop(_SALT)
+
+
 def _hot_keys(
     rows: DataFrame, keys: Sequence[tuple[str, ...]], partitions: int
 ) -> dict[tuple[str, ...], list[int]]:

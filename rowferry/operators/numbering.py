@@ -19,8 +19,6 @@ from rowferry.storage import checkpoint, store
 _SEQUENCE = "_sequence"
 _ROW_BITS = 33
 
-_SLICE_BITS = 20
-
 
 def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], name: str = "row_no"
@@ -86,28 +84,34 @@ class NumberedTable:
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
+def rank_within(
+    rows: DataFrame, keys: Sequence[str], position: str, name: str, slice_bits: int = 20
+) -> DataFrame:
     """Number each group's rows from 0 by an integer ``position`` that is unique in the group.
 
-    Rows are ranked inside slices of neighbouring positions and shifted by the sizes of earlier
-    slices, which are summed the same way if there are many. No window ever sees more than 2**20
-    rows, whatever the size of a group. Keys must not be null.
+    Rows are ranked inside slices of ``2**slice_bits`` neighbouring positions and shifted by the
+    sizes of earlier slices, which are summed the same way if there are many. So no window sees
+    more rows than a slice has positions, whatever the size of a group. Keys must not be null.
     """
     low, high = rows.agg(F.min(position), F.max(position)).first()
     span = 0 if low is None else high - low
-    ranked = _weight_before(rows.withColumn("_weight", F.lit(1)), list(keys), position, span)
+    weighted = rows.withColumn("_weight", F.lit(1))
+    ranked = _weight_before(weighted, list(keys), position, span, slice_bits)
     return ranked.withColumnRenamed("_before", name)
 
 
-def _weight_before(rows: DataFrame, keys: list[str], position: str, span: int) -> DataFrame:
+def _weight_before(
+    rows: DataFrame, keys: list[str], position: str, span: int, bits: int
+) -> DataFrame:
     """Replace ``_weight`` by ``_before``, its sum over the group's earlier positions."""
     slice_no, offset = f"{position}_slice", F.lit(0)
-    if span >> _SLICE_BITS:
-        rows = rows.withColumn(slice_no, F.shiftright(position, _SLICE_BITS))
+    if span >> bits:
+        rows = rows.withColumn(slice_no, F.shiftright(position, bits))
         slices = rows.groupBy(*keys, slice_no).agg(F.sum("_weight").alias("_weight"))
-        offsets = _weight_before(slices, keys, slice_no, (span >> _SLICE_BITS) + 1)
+        offsets = _weight_before(slices, keys, slice_no, span >> bits, bits)
         keys = [*keys, slice_no]
-        rows, offset = rows.join(offsets, keys), F.col("_before")
+        # The window below needs this very shuffle, so a broadcast would save nothing.
+        rows, offset = rows.join(offsets.hint("shuffle_hash"), keys), F.col("_before")
     so_far = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     before = offset + F.sum("_weight").over(so_far) - F.col("_weight")
     return rows.withColumn("_before", before).drop("_weight", slice_no)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import constant_array, quotient
 from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
-from rowferry.session import shuffle_partitions
 from rowferry.storage import store
 
 
@@ -66,9 +65,9 @@ def near_pairs(
 
 
 def _uncut(texts: DataFrame) -> DataFrame:
-    # A set number of tasks, as each of these short rows is about to become many.
-    tasks = shuffle_partitions(texts.sparkSession)
-    distinct = store(texts.select("text").distinct().repartition(tasks))
+    # Spread over all cores however few they are, as each of these rows is about to become many.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    distinct = store(texts.select("text").distinct().repartition(cores))
     return distinct.selectExpr("text", "text AS rest", "0L AS block")
 
 

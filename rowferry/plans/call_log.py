@@ -15,6 +15,7 @@ from rowferry import storage
 from rowferry.functions.columns import quotient
 from rowferry.functions.status import ACCEPTED, STATUS_HEADER, outcome, status_or_error
 from rowferry.operators.frames import constant_rows, stack
+from rowferry.operators.joins import lookup_join
 from rowferry.operators.loading import WriteBack, run_load
 from rowferry.operators.numbering import number_rows
 from rowferry.plans.migration import LOADS, XML_SAFE
@@ -267,10 +268,9 @@ def _carried_rows(crm: Crm, rows: DataFrame) -> DataFrame:
 
     A pair has only those ``replies`` that fall in the row's block; the first is for row ``low``.
     """
-    # Replies and positions compress so well that Spark would take either side for a small one.
-    rows = rows.hint("merge")
     starts = rows.selectExpr("entity", "file_pos AS first_pos", "row_no AS first_row")
-    calls = _calls(crm).where(F.col("rows_sent") > 0).join(starts, ["entity", "first_pos"])
+    calls = _calls(crm).where(F.col("rows_sent") > 0)
+    calls = lookup_join(calls, starts, ["entity", "first_pos"], ["call_id"], "inner")
     first = F.col("first_row")
     last = F.least(first + F.col("rows_sent"), F.lit(rows.count())) - 1
     blocks = F.sequence(quotient(first, _BLOCK_ROWS), quotient(last, _BLOCK_ROWS))
@@ -282,7 +282,7 @@ def _carried_rows(crm: Crm, rows: DataFrame) -> DataFrame:
         {"low": low, "high": high, "answered": answered, "replies": F.when(answered, replies)}
     )
     in_blocks = rows.withColumn("block", quotient(F.col("row_no"), _BLOCK_ROWS))
-    pairs = parts.join(in_blocks, ["entity", "block"])
+    pairs = lookup_join(parts, in_blocks, ["entity", "block"], ["call_id"], "inner")
     return pairs.where(F.col("row_no").between(F.col("low"), F.col("high")))
 
 

@@ -11,7 +11,8 @@ from rowferry.session import shuffle_partitions
 from rowferry.sources.extract import Extract
 from rowferry.storage import make_folder
 
-_RECORDS_PER_PART = 200_000
+# Files of this many records open in a spreadsheet, and are usually read back in one piece.
+_RECORDS_PER_PART = 100_000
 
 
 def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
@@ -21,7 +22,7 @@ def write_csv(rows: DataFrame, path: str, null_text: str = "") -> None:
     """
     # With a single column, an unquoted empty cell would be an empty line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    rows.write.csv(
+    rows.write.option("maxRecordsPerFile", _RECORDS_PER_PART).csv(
         path,
         header=True,
         escape='"',

@@ -15,7 +15,7 @@ from rowferry.operators.frames import collect_bounded
 from rowferry.operators.joins import lookup_join
 from rowferry.storage import checkpoint
 
-# Files up to this size are read in one piece, which needs no shuffle.
+# Files up to this size are read whole by one task, which takes a single pass.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 _RECORDS_PER_PIECE = 500
@@ -34,8 +34,16 @@ def parse_csv(files: DataFrame) -> DataFrame:
     """The records of a table that holds one whole file per ``csv_text``. Other columns stay."""
     records = csv_text.split_records(csv_text.drop_byte_order_mark(F.col("csv_text")))
     split = files.withColumn("_records", records).drop("csv_text")
+    cut = F.transform(
+        F.sequence(F.lit(0), F.size("_records") - 1, F.lit(_RECORDS_PER_PIECE)),
+        lambda place: F.struct(place, F.slice("_records", place + 1, _RECORDS_PER_PIECE)),
+    )
     named = _with_headers(split, F.get("_records", 0))
-    return _records(named, first_place=F.lit(0).cast("bigint"))
+    pieces = named.select("*", F.inline(cut).alias("first_place", "piece")).drop("_records")
+    # A scan with a task per core or fewer takes as long as its longest file, so that is spread out.
+    # In a larger scan, no single cell can be a large share of the work.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _records(pieces.repartition(cores) if files.rdd.getNumPartitions() <= cores else pieces)
 
 
 def read_csv(
@@ -88,12 +96,13 @@ def _with_headers(files: DataFrame, header: Column) -> DataFrame:
     return named.withColumn("headers", csv_text.distinct_headers(F.col("headers")))
 
 
-def _records(pieces: DataFrame, first_place: Column) -> DataFrame:
-    """One row for each of ``_records``, which start at ``first_place``. The header's is 0."""
-    records = pieces.select("*", F.posexplode_outer("_records").alias("_place", "_record"))
-    numbered = records.withColumn("record_no", first_place + F.col("_place") - 1)
-    body = numbered.where(F.col("record_no") >= 0)
-    return _with_cells(body, F.col("_record"), "cells").drop("_records", "_place", "_record")
+def _records(pieces: DataFrame) -> DataFrame:
+    """A row per record of each ``piece``, which starts at ``first_place``. The header's is 0."""
+    records = pieces.select("*", F.posexplode_outer("piece").alias("_nth", "_record"))
+    record_no = F.col("first_place").cast("bigint") + F.col("_nth") - 1
+    body = records.withColumn("record_no", record_no).where(F.col("record_no") >= 0)
+    split = _with_cells(body, F.col("_record"), "cells")
+    return split.drop("piece", "first_place", "_nth", "_record")
 
 
 def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
@@ -104,8 +113,8 @@ def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
 def _parse_pieces(pieces: DataFrame, ids: DataFrame) -> DataFrame:
     files = with_headers(pieces.where(F.col("first_place") == 0)).select("file_path", "headers")
     named = lookup_join(pieces, files.join(ids, "file_path"), ["file_path"], ["first_place"])
-    split = named.withColumn("_records", csv_text.split_records(F.col("csv_text")))
-    return _records(split, F.col("first_place")).drop("first_place", "csv_text")
+    split = named.withColumn("piece", csv_text.split_records(F.col("csv_text")))
+    return _records(split.drop("csv_text"))
 
 
 def _cut_into_pieces(text: DataFrame) -> DataFrame:

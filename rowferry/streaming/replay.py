@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry import storage
+from rowferry.session import shuffle_partitions
 
-
-def drain(writer: DataStreamWriter) -> None:
-    """Start a streaming job from its checkpoint, let it process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+_SETTING_LOCK = Lock()
 
 
 def replay(
@@ -27,8 +27,27 @@ def replay(
     stopped. So every run but the first knows only what the job's checkpoint and outputs hold.
     """
     feeds = [_Feed(table, sum(batches_per_run)) for table in tables]
+    spark = tables[0].sparkSession
+    # Adaptive execution does not shrink a stream's shuffles, and every partition saves its state in
+    # every micro-batch. A replay knows its size, so it uses no more partitions than that fills.
+    needed = max(spark.sparkContext.defaultParallelism, 2 * sum(feed.n_files for feed in feeds))
     for n_batches in batches_per_run:
-        drain(job(*(feed.deliver(n_batches) for feed in feeds)))
+        writer = job(*(feed.deliver(n_batches) for feed in feeds))
+        with _at_most_partitions(spark, needed):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's setting for a moment. A stream keeps the one that it started with."""
+    with _SETTING_LOCK:
+        usual = shuffle_partitions(spark)
+        spark.conf.set("spark.sql.shuffle.partitions", min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 class _Feed:
@@ -40,8 +59,8 @@ class _Feed:
         self._folder = storage.output_folder(self._spark, None, "replay")
         # About one file per input partition, so that a micro-batch is as parallel as the table.
         self._files_per_batch = table.rdd.getNumPartitions() // n_batches + 1
-        files = table.repartition(n_batches * self._files_per_batch)
-        files.write.parquet(f"{self._folder}/pending")
+        self.n_files = n_batches * self._files_per_batch
+        table.repartition(self.n_files).write.parquet(f"{self._folder}/pending")
         self._pending = iter(storage.list_names(self._spark, f"{self._folder}/pending"))
         storage.make_folder(self._spark, f"{self._folder}/arrived")
 

@@ -117,6 +117,16 @@ def test_written_files_hold_every_cell_in_order(strict_spark, out):
     assert csv_table(out) == [["a.1", "b,c", " d"], *records]
 
 
+def test_a_long_extract_is_cut_into_files_that_each_have_the_header(spark, out):
+    numbers = [[str(n)] for n in range(150_000)]
+    extract = Extract.from_records(parsed(spark, as_csv([["n"], *numbers])))
+    write_csv(extract.to_table().coalesce(1), f"{out}/together")
+    write_each_file(extract, f"{out}/apart")
+    for folder in ("together", "apart"):
+        assert len(csv_files(f"{out}/{folder}")) == 2
+        assert csv_table(f"{out}/{folder}") == [["n"], *numbers]
+
+
 def test_an_empty_only_cell_is_not_lost(spark, out):
     write_csv(spark.createDataFrame([("",), (None,), ("x",)], "a string").coalesce(1), out)
     assert csv_table(out) == [["a"], [""], [""], ["x"]]

@@ -13,10 +13,14 @@ from rowferry.sinks.scripted import ScriptedEndpoint, time_out
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.csv_files import watch_folder
 from rowferry.streaming import call_streams, file_streams, lead_streams, line_streams
-from rowferry.streaming.replay import drain
 from tests.support import Recorder, rows_of
 
 
+def drain(writer) -> None:
+    """Start a job from its checkpoint, let it process all that has arrived, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 class Inbox:
     """A folder that a stream reads and a test drops files into."""
 
