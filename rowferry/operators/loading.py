@@ -64,6 +64,11 @@ class WriteBack:
         old = null_to_empty(extract.cell(STATUS_HEADER)) if self.keep_unsent else F.lit("")
         return F.when(was_sent, new).otherwise(old)
 
+    def write(self, extract: Extract, path: str) -> None:
+        """Write records as CSV, with the ``import_status`` beside them as their status column."""
+        annotated = extract.with_cell(STATUS_HEADER, F.col("import_status"))
+        (write_each_file if self.each_file else write_extract)(annotated, path)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -137,20 +142,6 @@ class LoadStopped(RuntimeError):
         self.row_no = row_no
 
 
-@dataclass(frozen=True)
-class _Plan:
-    """What the first run settled for all later ones."""
-
-    load_id: str
-    run_no: int
-    batching: str
-    order: Sequence[str]
-    layout: Sequence[str] | None
-    table: NumberedTable
-    waves: Sequence[Wave]
-    n_groups: int | None
-
-
 def start_run(spark: SparkSession, out_dir: str) -> int:
     """Claim the next run number of an output folder, from 1."""
     run_no = max(map(int, storage.list_names(spark, f"{out_dir}/runs")), default=0) + 1
@@ -160,159 +151,185 @@ def start_run(spark: SparkSession, out_dir: str) -> int:
     return run_no
 
 
-def read_report(spark: SparkSession, load: Load, out_dir: str) -> LoadReport | None:
-    """The report of a load that has finished in this folder; None if it has not."""
-    note = storage.read_note(spark, f"{_folder(load, out_dir)}/report.json")
-    return note and LoadReport(**note)
-
-
 def run_load(
     extract: Extract, load: Load, endpoint: Endpoint, out_dir: str, run_no: int | None = None
 ) -> LoadResult:
-    """Send whatever part of a load has not been sent from ``out_dir`` yet.
+    """Send an extract, or resume the load if it has begun in ``out_dir`` before.
 
-    A later run goes on with the records that the first one stored. To send corrected records,
-    start a load in a new folder from the row that ``LoadStopped`` names. ``run_no`` lets several
-    loads share one number from ``start_run``.
+    A resumed load goes on with the records that its first run stored. To send corrected records,
+    start in a new folder from the row that ``LoadStopped`` names. ``run_no`` lets several loads
+    share one number from ``start_run``.
     """
-    spark = extract.rows.sparkSession
-    plan = _read_plan(spark, load, out_dir)
-    report = read_report(spark, load, out_dir)
-    if report is not None:
-        return _result(spark, plan, load, out_dir, report)
-
-    endpoint.connect()
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
-        log.warning("spark.speculation is on, so slow tasks of %s may send twice", load.name)
-    run_no = run_no or start_run(spark, out_dir)
-    plan = plan or _make_plan(extract, load, out_dir, run_no)
-    n_results = _send_waves(spark, plan, load, endpoint, out_dir, run_no)
-
-    folder = _folder(load, out_dir)
-    report = LoadReport(
-        run_no=run_no,
-        n_read=plan.table.n_rows,
-        n_results=n_results,
-        n_batches=sum(wave.n_batches for wave in plan.waves),
-        n_groups=plan.n_groups,
-        annotated_path=f"{folder}/annotated-{run_no}" if load.write_back else None,
-    )
-    result = _result(spark, plan, load, out_dir, report)
-    if load.write_back:
-        write = write_each_file if load.write_back.each_file else write_extract
-        records = Extract(result.records, plan.order, plan.layout)
-        write(records.with_cell(STATUS_HEADER, F.col("import_status")), report.annotated_path)
-    if load.delivery.on_failure == "split":
-        result.records.where(F.col("error") != "").write.parquet(f"{folder}/refused-{run_no}")
-    storage.write_note(spark, f"{folder}/report.json", asdict(report))
-    log.info("%s finished: %s", load.name, report)
-    return result
-
-
-def _folder(load: Load, out_dir: str) -> str:
-    return f"{out_dir}/loads/{load.name}"
-
-
-def _read_plan(spark: SparkSession, load: Load, out_dir: str) -> _Plan | None:
-    note = storage.read_note(spark, f"{_folder(load, out_dir)}/plan.json")
-    if note is None:
-        return None
-    if note["batching"] != repr(load.batching):
-        raise ValueError(f"{load.name} began as {note['batching']}; changes need a new folder")
-    stored = {"table": NumberedTable(**note["table"]), "waves": [Wave(*w) for w in note["waves"]]}
-    return _Plan(**{**note, **stored})
-
-
-def _make_plan(extract: Extract, load: Load, out_dir: str, run_no: int) -> _Plan:
-    spark, folder = extract.rows.sparkSession, _folder(load, out_dir)
-    with side_by_side(spark) as start:
-        if extract.rejects is not None:
-            start(extract.rejects.write.parquet, f"{folder}/quarantine-{run_no}")
-        arranged = extract.with_rows(load.batching.arrange(extract)).clean(*load.cleaning)
-        table = NumberedTable.write(arranged.rows, f"{folder}/records-{run_no}")
-
-    rows = table.read(spark)
-    wave_rows = load.delivery.rows_per_task * load.delivery.max_in_flight
-    plan = _Plan(
-        load_id=uuid.uuid4().hex,
-        run_no=run_no,
-        batching=repr(load.batching),
-        order=extract.order,
-        layout=extract.layout,
-        table=table,
-        waves=load.batching.waves(rows, table.n_rows, wave_rows),
-        n_groups=load.batching.count_groups(rows),
-    )
-    storage.write_note(spark, f"{folder}/plan.json", asdict(plan))
-    return plan
-
-
-def _send_waves(
-    spark: SparkSession, plan: _Plan, load: Load, endpoint: Endpoint, out_dir: str, run_no: int
-) -> int:
-    """Send every batch that has no settled result, and return the number of settled records."""
-    settled, n_results, last_row = None, 0, -1
-    if run_no != plan.run_no:
-        settled = final_results(_own_ledger(spark, load, out_dir))
-        n_results, last_row = settled.agg(F.count("*"), F.nvl(F.max("row_no"), F.lit(-1))).first()
-
-    # A wave begins only once those before it are settled, so at most one is partly done.
-    for start, stop, _ in (wave for wave in plan.waves if wave.stop > last_row):
-        rows = plan.table.read_range(spark, start, stop)
-        if start <= last_row:
-            rows = rows.join(settled.where(F.col("row_no") >= start), "row_no", "left_anti")
-        n_results += _send_wave(rows, plan, load, endpoint, out_dir, run_no)
-        log.info("%s: %d results stored, up to row %d", load.name, n_results, stop)
-
-    n_due = sum(wave.stop - wave.start for wave in plan.waves)
-    if n_results != n_due:
-        raise RuntimeError(f"{load.name} has {n_results} results for {n_due} records")
-    return n_results
-
-
-def _send_wave(
-    rows: DataFrame, plan: _Plan, load: Load, endpoint: Endpoint, out_dir: str, run_no: int
-) -> int:
-    values = F.col("cells")
-    if load.null_as_false:
-        false = F.lit(False).cast("variant")
-        values = F.transform(values, lambda cell: F.coalesce(cell.cast("variant"), false))
-    headers = Extract(rows, plan.order, plan.layout).headers
-    records = rows.withColumns(
-        {
-            "entity": F.col("entity") if load.entity is None else F.lit(load.entity),
-            "batch_id": load.batching.batch_id(),
-            "lane": load.batching.lane(),
-            "record": F.to_json(F.map_from_arrays(headers, values)),
-        }
-    )
-    results = send_batches(records, endpoint, load.delivery, plan.load_id).withColumns(
-        {"load": F.lit(load.name), "run_no": F.lit(run_no)}
-    )
-
-    written = Observation()
-    failure = F.when(~F.col("settled"), F.struct("batch_id", "row_no", "error"))
-    results = results.observe(written, F.count("*").alias("n"), F.min(failure).alias("failure"))
-    append_results(results, out_dir)
-    totals = written.get
-    if totals["failure"] is not None:
-        raise LoadStopped(load.name, *totals["failure"])
-    return totals["n"]
-
-
-def _own_ledger(spark: SparkSession, load: Load, out_dir: str) -> DataFrame:
-    ledger = read_ledger(spark, out_dir).where(F.col("load") == load.name)
-    return ledger if load.entity is None else ledger.where(F.col("entity") == load.entity)
-
-
-def _result(
-    spark: SparkSession, plan: _Plan, load: Load, out_dir: str, report: LoadReport
-) -> LoadResult:
-    ledger = _own_ledger(spark, load, out_dir)
-    results = ledger if report.run_no == plan.run_no else final_results(ledger)
-    records = plan.table.read(spark).join(results.drop("load", "entity"), "row_no", "left")
-    if load.write_back:
-        extract = Extract(records, plan.order, plan.layout)
-        status = load.write_back.status(extract, F.col("batch_id").isNotNull())
-        records = records.withColumn("import_status", status)
-    return LoadResult(records, plan.order, ledger, report)
+    loader = _Loader(extract.rows.sparkSession, load, endpoint, out_dir, run_no)
+    return loader.resume() or loader.start(extract)
+
+
+def resume_load(
+    spark: SparkSession, load: Load, endpoint: Endpoint, out_dir: str, run_no: int | None = None
+) -> LoadResult | None:
+    """Send what is left of a load, if anything, without its source. None if it has not begun."""
+    return _Loader(spark, load, endpoint, out_dir, run_no).resume()
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """What the first run settled for all later ones. They must have the same ``terms``."""
+
+    load_id: str
+    run_no: int
+    terms: str
+    order: Sequence[str]
+    layout: Sequence[str] | None
+    table: NumberedTable
+    waves: Sequence[Wave]
+    n_groups: int | None
+
+    @classmethod
+    def from_note(cls, note: dict) -> _Plan:
+        table, waves = NumberedTable(**note["table"]), [Wave(*wave) for wave in note["waves"]]
+        return cls(**{**note, "table": table, "waves": waves})
+
+    def extract(self, rows: DataFrame) -> Extract:
+        return Extract(rows, self.order, self.layout)
+
+
+@dataclass
+class _Loader:
+    """One run of one load."""
+
+    spark: SparkSession
+    load: Load
+    endpoint: Endpoint
+    out_dir: str
+    run_no: int | None
+
+    def start(self, extract: Extract) -> LoadResult:
+        self._begin_run()
+        return self._finish(self._make_plan(extract))
+
+    def resume(self) -> LoadResult | None:
+        note = storage.read_note(self.spark, self._path("plan.json"))
+        if note is None:
+            return None
+        plan = _Plan.from_note(note)
+        if plan.terms != self._terms():
+            raise ValueError(f"{self.load.name} began with {plan.terms}; changes need a new folder")
+        report = storage.read_note(self.spark, self._path("report.json"))
+        if report is not None:
+            log.info("%s has finished before, so nothing is sent", self.load.name)
+            return self._result(plan, LoadReport(**report))
+        self._begin_run()
+        return self._finish(plan)
+
+    def _begin_run(self) -> None:
+        self.endpoint.connect()
+        if self.spark.conf.get("spark.speculation", "false").lower() == "true":
+            log.warning("spark.speculation is on, so slow tasks may send their batches twice")
+        self.run_no = self.run_no or start_run(self.spark, self.out_dir)
+
+    def _make_plan(self, extract: Extract) -> _Plan:
+        batching, delivery = self.load.batching, self.load.delivery
+        with side_by_side(self.spark) as start:
+            if extract.rejects is not None:
+                start(extract.rejects.write.parquet, self._path(f"quarantine-{self.run_no}"))
+            arranged = extract.with_rows(batching.arrange(extract)).clean(*self.load.cleaning)
+            table = NumberedTable.write(arranged.rows, self._path(f"records-{self.run_no}"))
+
+        rows = table.read(self.spark)
+        wave_rows = delivery.rows_per_task * delivery.max_in_flight
+        plan = _Plan(
+            load_id=uuid.uuid4().hex,
+            run_no=self.run_no,
+            terms=self._terms(),
+            order=extract.order,
+            layout=extract.layout,
+            table=table,
+            waves=batching.waves(rows, table.n_rows, wave_rows),
+            n_groups=batching.count_groups(rows),
+        )
+        storage.write_note(self.spark, self._path("plan.json"), asdict(plan))
+        return plan
+
+    def _finish(self, plan: _Plan) -> LoadResult:
+        n_results = self._send_waves(plan)
+        n_due = sum(wave.stop - wave.start for wave in plan.waves)
+        if n_results != n_due:
+            raise RuntimeError(f"{self.load.name} has {n_results} results for {n_due} records")
+
+        write_back = self.load.write_back
+        report = LoadReport(
+            run_no=self.run_no,
+            n_read=plan.table.n_rows,
+            n_results=n_results,
+            n_batches=sum(wave.n_batches for wave in plan.waves),
+            n_groups=plan.n_groups,
+            annotated_path=self._path(f"annotated-{self.run_no}") if write_back else None,
+        )
+        result = self._result(plan, report)
+        if write_back:
+            write_back.write(plan.extract(result.records), report.annotated_path)
+        if self.load.delivery.on_failure == "split":
+            refused = result.records.where(F.col("error") != "")
+            refused.write.parquet(self._path(f"refused-{self.run_no}"))
+        storage.write_note(self.spark, self._path("report.json"), asdict(report))
+        log.info("%s finished: %s", self.load.name, report)
+        return result
+
+    def _send_waves(self, plan: _Plan) -> int:
+        """Send every batch that has no settled result, and return the number of settled records."""
+        settled, n_results, next_row = None, 0, 0
+        if self.run_no != plan.run_no:
+            settled = final_results(self._ledger())
+            progress = settled.agg(F.count("*"), F.zeroifnull(F.max("row_no") + 1))
+            n_results, next_row = progress.first()
+
+        # A wave begins only once those before it are settled, so at most one is partly done.
+        for start, stop, _ in (wave for wave in plan.waves if wave.stop >= next_row):
+            rows = plan.table.read_range(self.spark, start, stop)
+            if start < next_row:
+                rows = rows.join(settled.where(F.col("row_no") >= start), "row_no", "left_anti")
+            n_results += self._send_wave(plan, rows)
+            log.info("%s: %d results stored, up to row %d", self.load.name, n_results, stop)
+        return n_results
+
+    def _send_wave(self, plan: _Plan, rows: DataFrame) -> int:
+        load = self.load
+        records = rows.select(
+            (F.col("entity") if load.entity is None else F.lit(load.entity)).alias("entity"),
+            "row_no",
+            load.batching.batch_id().alias("batch_id"),
+            load.batching.lane().alias("lane"),
+            F.to_json(plan.extract(rows).record(load.null_as_false)).alias("record"),
+        )
+        results = send_batches(records, self.endpoint, load.delivery, plan.load_id).withColumns(
+            {"load": F.lit(load.name), "run_no": F.lit(self.run_no)}
+        )
+
+        written = Observation()
+        failure = F.when(~F.col("settled"), F.struct("batch_id", "row_no", "error"))
+        results = results.observe(written, F.count("*").alias("n"), F.min(failure).alias("failure"))
+        append_results(results, self.out_dir)
+        totals = written.get
+        if totals["failure"] is not None:
+            raise LoadStopped(load.name, *totals["failure"])
+        return totals["n"]
+
+    def _result(self, plan: _Plan, report: LoadReport) -> LoadResult:
+        ledger = self._ledger()
+        # Within a single run, the ledger has exactly one row per record.
+        results = ledger if report.run_no == plan.run_no else final_results(ledger)
+        records = plan.table.read(self.spark).join(results.drop("load", "entity"), "row_no", "left")
+        if self.load.write_back:
+            was_sent = F.col("batch_id").isNotNull()
+            status = self.load.write_back.status(plan.extract(records), was_sent)
+            records = records.withColumn("import_status", status)
+        return LoadResult(records, plan.order, ledger, report)
+
+    def _ledger(self) -> DataFrame:
+        return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
+
+    def _terms(self) -> str:
+        return f"{self.load.batching} for {getattr(self.endpoint, 'target', 'an unnamed target')}"
+
+    def _path(self, name: str) -> str:
+        return f"{self.out_dir}/loads/{self.load.name}/{name}"

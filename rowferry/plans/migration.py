@@ -16,7 +16,7 @@ from rowferry.functions.text import (
 )
 from rowferry.operators.batching import FileBatches, FixedBatches, GroupedBatches
 from rowferry.operators.frames import constant_rows
-from rowferry.operators.loading import Load, WriteBack, read_report, run_load, start_run
+from rowferry.operators.loading import Load, WriteBack, resume_load, run_load, start_run
 from rowferry.plans.exports import property_extract
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Endpoint
@@ -146,11 +146,10 @@ def migrate(
     run_no = start_run(spark, out_dir)
     finished = []
     for step_no, (load, csv_path, target) in enumerate(steps, 1):
-        report = read_report(spark, load, out_dir)
-        if report is None:
-            extract = load_source(crm, load, csv_path)
-            report = run_load(extract, load, target, out_dir, run_no).report
-        finished.append((step_no, load.name, report.run_no))
+        result = resume_load(spark, load, target, out_dir, run_no)
+        if result is None:
+            result = run_load(load_source(crm, load, csv_path), load, target, out_dir, run_no)
+        finished.append((step_no, load.name, result.report.run_no))
     return _summary(spark, finished, out_dir)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.frames import stack
-from rowferry.operators.loading import LoadResult, LoadStopped, run_load
+from rowferry.operators.loading import LoadResult, LoadStopped, resume_load, run_load
 from rowferry.plans.call_log import resend_unsettled
 from rowferry.plans.migration import LOADS, load_source, migrate
 from rowferry.sinks.endpoint import Endpoint, LoginRefused, Record, Reply, Send
@@ -39,7 +39,7 @@ def _answer_note(record: Record) -> Reply:
     return {"status": "created"} if record.get("note", record.get("Note")) else {}
 
 
-class _ClosedEndpoint:
+class _ClosedEndpoint(ScriptedEndpoint):
     def connect(self) -> Send:
         raise LoginRefused("the target is closed for maintenance")
 
@@ -208,20 +208,21 @@ def resume_from_offset(
 def restart_after_failed_call(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stop an ordered lead load at its middle batch, then restart it twice from the ledger alone.
+    """Stop an ordered lead load at its middle batch, then restart it twice from what it stored.
 
     The result shows which run delivered each row and how many calls carried it.
     """
-    crm, name = Crm(spark, data_dir), "load_lead_clients"
-    folder = output_folder(spark, out_dir, "restart")
-    n_batches = len(range(0, crm.table("lead_client").count(), LOADS[name].batching.batch_size))
+    crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "restart")
+    load = LOADS["load_lead_clients"].with_settings(max_in_flight=1)
+    extract = load_source(crm, load)
+    n_batches = len(range(0, extract.rows.count(), load.batching.batch_size))
     failing = ScriptedEndpoint(checks=[time_out(lambda call: call.batch_id == n_batches // 2)])
     try:
-        rehearse(crm, name, folder, failing, max_in_flight=1)
+        run_load(extract, load, failing, folder)
     except LoadStopped as stop:
         log.warning("%s", stop)
-    rehearse(crm, name, folder, ScriptedEndpoint(), max_in_flight=1)
-    result = rehearse(crm, name, folder, ScriptedEndpoint(), max_in_flight=1)
+    resume_load(spark, load, ScriptedEndpoint(), folder)
+    result = resume_load(spark, load, ScriptedEndpoint(), folder)
 
     calls = result.ledger.groupBy("row_no").agg(F.sum("attempts").cast("int").alias("times_sent"))
     records = result.records.join(calls, "row_no")

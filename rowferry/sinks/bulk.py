@@ -55,7 +55,8 @@ class Delivery:
         retry_wait: Seconds between two tries.
         on_failure: After the last try, ``stop`` the run so that a restart sends the batch again,
             ``record`` the error on all its records and go on, or ``split`` it in halves until
-            only the records that break a call are left.
+            only the records that break a call are left. A stop ends its own task at once, and the
+            run when the tasks beside it have sent their share.
         max_call_rows: Larger batches are not sent. Their records get an error and the run goes on.
         rows_per_task: About how many records a task sends before results are stored, and so the
             most that the loss of an executor makes it send again.

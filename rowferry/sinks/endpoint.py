@@ -34,7 +34,11 @@ Send = Callable[[Call], Sequence[Reply]]
 
 
 class Endpoint(Protocol):
-    """A bulk import interface. It is pickled to the executors, so it holds no open connection."""
+    """A bulk import interface. It is pickled to the executors, so it holds no open connection.
+
+    An optional ``target`` attribute names the system behind it. A load refuses to be resumed for
+    another target, so that the progress of a rehearsal can never pass for the real thing.
+    """
 
     def connect(self) -> Send:
         """Log in and return a function that makes calls, or raise if the login is refused.

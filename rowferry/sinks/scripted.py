@@ -25,6 +25,7 @@ class ScriptedEndpoint:
 
     answer: Answer = accept_all
     checks: Sequence[Check] = ()
+    target: str = "a rehearsal"
 
     def connect(self) -> Send:
         """There is nothing to log in to."""

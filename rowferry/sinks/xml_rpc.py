@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 from xmlrpc import client
 
 from rowferry.sinks.endpoint import Call, CallFailed, LoginRefused, Reply, Send
@@ -42,6 +43,11 @@ class XmlRpcEndpoint:
     timeout: float = 600.0
     methods: Mapping[str, tuple[str, str]] = field(default_factory=IMPORT_METHODS.copy, repr=False)
 
+    @property
+    def target(self) -> str:
+        """The database and its host."""
+        return f"{self.database} at {urlsplit(self.url).hostname}"
+
     def connect(self) -> Send:
         """Log in, or raise ``LoginRefused``."""
         password = os.environ.get(self.password_variable)

@@ -77,6 +77,14 @@ class Extract:
         """The value under a header; null where the layout lacks it."""
         return F.get("cells", self._place(header))
 
+    def record(self, null_as_false: bool = False) -> Column:
+        """Each record as a map from header to cell, for encoding as JSON."""
+        cells = F.col("cells")
+        if null_as_false:
+            false = F.lit(False).cast("variant")
+            cells = F.transform(cells, lambda cell: F.coalesce(cell.cast("variant"), false))
+        return F.map_from_arrays(self.headers, cells)
+
     def with_rows(self, rows: DataFrame) -> Extract:
         """The same kind of extract over rows derived from this one's."""
         return replace(self, rows=rows)

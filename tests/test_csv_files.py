@@ -66,7 +66,8 @@ def test_a_cell_may_be_very_long(spark):
 
 def test_short_records_are_filled_and_long_ones_rejected(spark):
     extract = Extract.from_records(parsed(spark, "a,b\n1\n1,2,3\n4,5"))
-    assert rows_of(extract.rows.select("record_no", "cells")) == [(0, ["1", None]), (2, ["4", "5"])]
+    kept = sorted(rows_of(extract.rows.select("record_no", "cells")))
+    assert kept == [(0, ["1", None]), (2, ["4", "5"])]
     assert rows_of(extract.rejects.select("record_no", "cells")) == [(1, ["1", "2", "3"])]
 
 
@@ -152,7 +153,8 @@ def test_layouts_are_written_together_or_apart(spark, out):
 
 def test_a_cell_is_replaced_in_place_or_added_last(spark):
     extract = Extract.from_records(parsed(spark, "a,S,b\n1,old,2", "a\n3"))
-    assert rows_of(extract.with_cell("S", F.lit("new")).rows.select("headers", "cells")) == [
+    changed = extract.with_cell("S", F.lit("new")).rows.orderBy("file_id")
+    assert rows_of(changed.select("headers", "cells")) == [
         (["a", "S", "b"], ["1", "new", "2"]),
         (["a", "S"], ["3", "new"]),
     ]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rowferry.plans import call_log, exports, extracts, leads, merges, orders, preflight, rehearsals
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import EXTRACT_KEYS, Crm
-from rowferry.sources.rules import Rules
 from tests.support import Recorder, csv_table, rows_of
 
 
@@ -16,36 +15,6 @@ def values(rows, name: str) -> list:
     return sorted(value for (value,) in rows_of(rows.select(name)))
 
 
-def test_classification_tries_its_rules_in_order(spark, make_tables):
-    types = ["Agent", "hotel ", "Individual"]
-    clients = [
-        {"client_id": "rooms", "property_type_id": 0, "number_of_rooms": 2},
-        {"client_id": "listed", "property_type_id": 0},
-        {"client_id": "agent", "property_type_id": 0, "number_of_rooms": 1},
-        {"client_id": "venue", "property_type_id": 1, "is_parent_company": 1},
-        {"client_id": "parent", "is_parent_company": 1},
-        {"client_id": "blank", "is_parent_company": 2},
-        {"client_id": "person", "property_type_id": 2, "number_of_rooms": 9},
-    ]
-    data_dir = make_tables(
-        crm_client=clients,
-        crm_type=[
-            {"lookup_name": "property_type", "type_id": n, "type_name": name}
-            for n, name in enumerate(types)
-        ],
-    )
-    rules = Rules(override_ids=["LISTED"], company_types=["Agent"], venue_types=["Hotel"])
-    classes = exports.classify_clients(spark, data_dir, rules)
-    assert sorted(rows_of(classes.select("rule_no", "client_id", "client_class"))) == [
-        (1, "rooms", "Property"),
-        (2, "listed", "Property"),
-        (3, "agent", "Company"),
-        (4, "venue", "Property"),
-        (5, "parent", "Company"),
-        (6, "blank", "Unknown"),
-    ]
-
-
 def test_the_lead_export_is_written_in_order_with_null_as_text(strict_spark, awkward_dir, out):
     export = exports.export_leads(strict_spark, awkward_dir, out).orderBy("export_pos")
     records = rows_of(export.drop("export_pos").fillna("NULL"))

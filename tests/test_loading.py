@@ -8,7 +8,7 @@ import pytest
 
 from rowferry.functions.text import strip
 from rowferry.operators.batching import FileBatches, FixedBatches, GroupedBatches
-from rowferry.operators.loading import Load, LoadStopped, WriteBack, run_load
+from rowferry.operators.loading import Load, LoadStopped, WriteBack, resume_load, run_load
 from rowferry.sinks.endpoint import LoginRefused, Send
 from rowferry.sinks.ledger import read_ledger
 from rowferry.sinks.scripted import ScriptedEndpoint, refuse_control_characters, require, time_out
@@ -135,6 +135,30 @@ def test_a_restart_refuses_other_batch_boundaries(spark, out):
         run_load(counting(spark, 5), LOAD.with_settings(start=1), ScriptedEndpoint(), out)
 
 
+def test_a_rehearsal_cannot_pass_for_the_real_load(spark, out):
+    run_load(counting(spark, 5), LOAD, ScriptedEndpoint(), out)
+    with pytest.raises(ValueError, match="a rehearsal"):
+        run_load(counting(spark, 5), LOAD, ScriptedEndpoint(target="production"), out)
+
+
+def test_a_run_that_dies_is_resumed_without_its_source(spark, tmp_path, out):
+    def die(call):
+        if call.batch_id == 4:
+            os._exit(1)
+
+    load = LOAD.with_settings(rows_per_task=30)
+    assert resume_load(spark, load, Recorder(tmp_path), out) is None
+    with pytest.raises(Exception, match="Python worker exited"):
+        run_load(counting(spark, 60), load, Recorder(tmp_path, ScriptedEndpoint(checks=[die])), out)
+    endpoint = Recorder(tmp_path)
+    n_earlier = len(endpoint.calls())
+
+    outcome = resume_load(spark, load, endpoint, out)
+
+    assert [call["batch_id"] for call in endpoint.calls()[n_earlier:]] == [3, 4, 5]
+    assert results(outcome, "run_no") == [(1,)] * 30 + [(2,)] * 30
+
+
 def test_a_killed_task_repeats_only_its_wave_under_the_same_keys(spark, tmp_path, out):
     def die_once(call):
         if call.batch_id == 4 and not (tmp_path / "died").exists():
