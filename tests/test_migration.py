@@ -1,7 +1,9 @@
 """The migration entry point, the command line and the XML-RPC endpoint."""
 
 import json
+import re
 from dataclasses import dataclass
+from pathlib import Path
 from xmlrpc import client
 
 import pytest
@@ -91,6 +93,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, generated_dir, out, capsys)
     assert rows_of(spark.read.parquet(out).select("table_name")) == [("proposal_line",)]
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == cli.jobs().keys()
+
+
 def test_the_command_line_migrates_by_a_config_file(spark, generated_dir, tmp_path, out, capsys):
     config = {"data_dir": generated_dir, "out_dir": out, "loads": {"load_addresses": {"stop": 77}}}
     file = tmp_path / "migration.json"
