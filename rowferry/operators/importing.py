@@ -49,10 +49,10 @@ class ImportRule:
 
 
 class Imported(NamedTuple):
-    """The stored table, and how many records had each ``outcome``."""
+    """A stored table, and the stored records that it refused."""
 
     table: DataFrame
-    outcomes: DataFrame
+    refused: DataFrame
 
 
 def validate(extract: Extract, rule: ImportRule) -> DataFrame:
@@ -79,9 +79,8 @@ def import_records(
 ) -> Imported:
     """Write validated records to ``table``, or with their error to ``quarantine``.
 
-    A record whose parent is in none of the ``parents`` tables is refused too. The outcome of a
-    refused record is its error. Of the others, a key's first is ``created`` and the rest are
-    ``updated``. ``records`` is read several times.
+    A record whose parent is in none of the ``parents`` tables is refused too. A row's ``n_records``
+    counts the records that were merged into it. ``records`` is read several times.
     """
     if parents:
         ids = union_all(table.selectExpr("id AS parent_id") for table in parents)
@@ -101,10 +100,19 @@ def import_records(
         .agg(F.max_by(row, "position").alias("row"), F.count("*").alias("n_records"))
         .select("row.*", "n_records")
     )
-    table = store(merged, f"{out_dir}/table")
+    return Imported(store(merged, f"{out_dir}/table"), refused)
 
-    by_outcome = F.create_map(F.lit("created"), F.lit(1), F.lit("updated"), F.col("n_records") - 1)
-    tallies = table.select(F.explode(by_outcome).alias("outcome", "n")).union(
-        refused.select("error", F.lit(1))
+
+def overview(imported: Imported, rule: ImportRule) -> DataFrame:
+    """A table's rows and refused records, in columns that are the same for every entity.
+
+    ``status`` is ``created``, ``updated`` if a later record replaced the first, or ``refused``.
+    """
+    status = F.when(F.col("n_records") > 1, "updated").otherwise("created")
+    stored = imported.table.withColumn("status", status)
+    refused = imported.refused.withColumns({"status": F.lit("refused"), "n_records": F.lit(1)})
+    return stored.unionByName(refused, allowMissingColumns=True).select(
+        F.concat_ws("/", *rule.key).alias("record_key"),
+        *("status", "error", "n_records"),
+        F.to_json(F.struct(*(field.name for field in rule.fields))).alias("fields"),
     )
-    return Imported(table, tallies.groupBy("outcome").agg(F.sum("n").alias("n_records")))

@@ -160,15 +160,20 @@ def run_load(
     start in a new folder from the row that ``LoadStopped`` names. ``run_no`` lets several loads
     share one number from ``start_run``.
     """
-    loader = _Loader(extract.rows.sparkSession, load, endpoint, out_dir, run_no)
-    return loader.resume() or loader.start(extract)
+    run = _Run(extract.rows.sparkSession, load, out_dir, endpoint, run_no)
+    return run.resume() or run.start(extract)
 
 
 def resume_load(
     spark: SparkSession, load: Load, endpoint: Endpoint, out_dir: str, run_no: int | None = None
 ) -> LoadResult | None:
     """Send what is left of a load, if anything, without its source. None if it has not begun."""
-    return _Loader(spark, load, endpoint, out_dir, run_no).resume()
+    return _Run(spark, load, out_dir, endpoint, run_no).resume()
+
+
+def read_load(spark: SparkSession, load: Load, out_dir: str) -> LoadResult | None:
+    """The result of a load that has finished in ``out_dir``; None if it has not."""
+    return _StoredLoad(spark, load, out_dir).finished()
 
 
 @dataclass(frozen=True)
@@ -194,13 +199,44 @@ class _Plan:
 
 
 @dataclass
-class _Loader:
-    """One run of one load."""
+class _StoredLoad:
+    """What an output folder holds of one load."""
 
     spark: SparkSession
     load: Load
-    endpoint: Endpoint
     out_dir: str
+
+    def path(self, name: str) -> str:
+        return f"{self.out_dir}/loads/{self.load.name}/{name}"
+
+    def plan(self) -> _Plan | None:
+        note = storage.read_note(self.spark, self.path("plan.json"))
+        return None if note is None else _Plan.from_note(note)
+
+    def finished(self) -> LoadResult | None:
+        note = storage.read_note(self.spark, self.path("report.json"))
+        return None if note is None else self.result(self.plan(), LoadReport(**note))
+
+    def ledger(self) -> DataFrame:
+        return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
+
+    def result(self, plan: _Plan, report: LoadReport) -> LoadResult:
+        ledger = self.ledger()
+        # Within a single run, the ledger has exactly one row per record.
+        results = ledger if report.run_no == plan.run_no else final_results(ledger)
+        records = plan.table.read(self.spark).join(results.drop("load", "entity"), "row_no", "left")
+        if self.load.write_back:
+            was_sent = F.col("batch_id").isNotNull()
+            status = self.load.write_back.status(plan.extract(records), was_sent)
+            records = records.withColumn("import_status", status)
+        return LoadResult(records, plan.order, ledger, report)
+
+
+@dataclass
+class _Run(_StoredLoad):
+    """One attempt to bring a load to its end."""
+
+    endpoint: Endpoint
     run_no: int | None
 
     def start(self, extract: Extract) -> LoadResult:
@@ -208,16 +244,15 @@ class _Loader:
         return self._finish(self._make_plan(extract))
 
     def resume(self) -> LoadResult | None:
-        note = storage.read_note(self.spark, self._path("plan.json"))
-        if note is None:
+        plan = self.plan()
+        if plan is None:
             return None
-        plan = _Plan.from_note(note)
         if plan.terms != self._terms():
             raise ValueError(f"{self.load.name} began with {plan.terms}; changes need a new folder")
-        report = storage.read_note(self.spark, self._path("report.json"))
-        if report is not None:
+        result = self.finished()
+        if result is not None:
             log.info("%s has finished before, so nothing is sent", self.load.name)
-            return self._result(plan, LoadReport(**report))
+            return result
         self._begin_run()
         return self._finish(plan)
 
@@ -231,9 +266,9 @@ class _Loader:
         batching, delivery = self.load.batching, self.load.delivery
         with side_by_side(self.spark) as start:
             if extract.rejects is not None:
-                start(extract.rejects.write.parquet, self._path(f"quarantine-{self.run_no}"))
+                start(extract.rejects.write.parquet, self.path(f"quarantine-{self.run_no}"))
             arranged = extract.with_rows(batching.arrange(extract)).clean(*self.load.cleaning)
-            table = NumberedTable.write(arranged.rows, self._path(f"records-{self.run_no}"))
+            table = NumberedTable.write(arranged.rows, self.path(f"records-{self.run_no}"))
 
         rows = table.read(self.spark)
         wave_rows = delivery.rows_per_task * delivery.max_in_flight
@@ -247,7 +282,7 @@ class _Loader:
             waves=batching.waves(rows, table.n_rows, wave_rows),
             n_groups=batching.count_groups(rows),
         )
-        storage.write_note(self.spark, self._path("plan.json"), asdict(plan))
+        storage.write_note(self.spark, self.path("plan.json"), asdict(plan))
         return plan
 
     def _finish(self, plan: _Plan) -> LoadResult:
@@ -263,15 +298,15 @@ class _Loader:
             n_results=n_results,
             n_batches=sum(wave.n_batches for wave in plan.waves),
             n_groups=plan.n_groups,
-            annotated_path=self._path(f"annotated-{self.run_no}") if write_back else None,
+            annotated_path=self.path(f"annotated-{self.run_no}") if write_back else None,
         )
-        result = self._result(plan, report)
+        result = self.result(plan, report)
         if write_back:
             write_back.write(plan.extract(result.records), report.annotated_path)
         if self.load.delivery.on_failure == "split":
             refused = result.records.where(F.col("error") != "")
-            refused.write.parquet(self._path(f"refused-{self.run_no}"))
-        storage.write_note(self.spark, self._path("report.json"), asdict(report))
+            refused.write.parquet(self.path(f"refused-{self.run_no}"))
+        storage.write_note(self.spark, self.path("report.json"), asdict(report))
         log.info("%s finished: %s", self.load.name, report)
         return result
 
@@ -279,7 +314,7 @@ class _Loader:
         """Send every batch that has no settled result, and return the number of settled records."""
         settled, n_results, next_row = None, 0, 0
         if self.run_no != plan.run_no:
-            settled = final_results(self._ledger())
+            settled = final_results(self.ledger())
             progress = settled.agg(F.count("*"), F.zeroifnull(F.max("row_no") + 1))
             n_results, next_row = progress.first()
 
@@ -314,22 +349,5 @@ class _Loader:
             raise LoadStopped(load.name, *totals["failure"])
         return totals["n"]
 
-    def _result(self, plan: _Plan, report: LoadReport) -> LoadResult:
-        ledger = self._ledger()
-        # Within a single run, the ledger has exactly one row per record.
-        results = ledger if report.run_no == plan.run_no else final_results(ledger)
-        records = plan.table.read(self.spark).join(results.drop("load", "entity"), "row_no", "left")
-        if self.load.write_back:
-            was_sent = F.col("batch_id").isNotNull()
-            status = self.load.write_back.status(plan.extract(records), was_sent)
-            records = records.withColumn("import_status", status)
-        return LoadResult(records, plan.order, ledger, report)
-
-    def _ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
-
     def _terms(self) -> str:
         return f"{self.load.batching} for {getattr(self.endpoint, 'target', 'an unnamed target')}"
-
-    def _path(self, name: str) -> str:
-        return f"{self.out_dir}/loads/{self.load.name}/{name}"

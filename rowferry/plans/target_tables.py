@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.casts import is_whole_match, parse_amount, parse_count, parse_date
 from rowferry.operators.frames import stack
-from rowferry.operators.importing import Field, Imported, ImportRule, import_records, validate
+from rowferry.operators.importing import (
+    Field,
+    Imported,
+    ImportRule,
+    import_records,
+    overview,
+    validate,
+)
 from rowferry.plans.exports import PROPERTY_COLUMNS, company_rows
 from rowferry.plans.migration import LOADS, load_source
 from rowferry.session import side_by_side
@@ -201,8 +208,8 @@ def apply_target_import_rules(
 ) -> DataFrame:
     """Import all twelve entities into typed tables whose links all resolve.
 
-    Each entity gets a ``table`` and a ``quarantine`` in a folder of its name. The result counts
-    its records by ``outcome``: created, updated, or the reason for refusing them.
+    Each entity gets a ``table`` and a ``quarantine`` in a folder of its name. The result shows all
+    their rows together, each with its ``status``, its ``error`` and its ``fields`` as JSON.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "target")
     imports: dict[str, Future[Imported]] = {}
@@ -216,7 +223,8 @@ def apply_target_import_rules(
     with side_by_side(spark) as start:
         for entity in IMPORT_RULES:
             imports[entity] = start(import_entity, entity)
-    return stack({entity: done.result().outcomes for entity, done in imports.items()}, "entity")
+    tables = {name: overview(imports[name].result(), rule) for name, rule in IMPORT_RULES.items()}
+    return stack(tables, "entity")
 
 
 def _source(crm: Crm, entity: str) -> Extract:

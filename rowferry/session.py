@@ -15,6 +15,8 @@ _SETTINGS = {
     # A speculative copy of a sending task would make its calls a second time.
     "spark.speculation": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Waves and micro-batches repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

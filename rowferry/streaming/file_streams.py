@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.functions.columns import quotient
 from rowferry.operators.batching import FileBatches
-from rowferry.operators.loading import Load, run_load, start_run
+from rowferry.operators.frames import union_all
+from rowferry.operators.loading import Load, read_load, run_load, start_run
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Endpoint
 from rowferry.sinks.scripted import ScriptedEndpoint, require_key
-from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import Crm
 from rowferry.sources.csv_files import parse_csv
 from rowferry.sources.extract import Extract
@@ -26,11 +27,6 @@ from rowferry.streaming.writers import for_each_update
 FILE_LOAD = Load("files", None, delivery=Delivery(max_in_flight=5), batching=FileBatches(100))
 
 
-def sent_records(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """Every record that ``load_new_files`` has sent, with its result."""
-    return VersionedTable(spark, f"{out_dir}/sent")
-
-
 def load_new_files(
     files: DataFrame,
     endpoint: Endpoint,
@@ -43,24 +39,24 @@ def load_new_files(
     Files are the same if entity, name and content are; the stream remembers a digest of each. Every
     micro-batch is a load of its own in ``out_dir``, so after a stop it goes on from its ledger.
     """
-    spark = files.sparkSession
-    run_no = start_run(spark, out_dir)
+    run_no = start_run(files.sparkSession, out_dir)
 
     def send(new_files: DataFrame, micro_batch: int) -> None:
         extract = Extract.from_records(checkpoint(parse_csv(new_files))).with_nulls(null_tokens)
-        own_load = load.with_settings(name=f"{load.name}-{micro_batch}")
-        records = run_load(extract, own_load, endpoint, out_dir, run_no).records
-        batch_in_file = quotient(F.col("file_row"), load.batching.batch_size).alias("batch_id")
-        sent = records.select(
-            "entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"
-        )
-        sent_records(spark, out_dir).add(sent, micro_batch)
+        run_load(extract, _load_of(micro_batch, load), endpoint, out_dir, run_no)
 
     digested = files.withColumn("digest", F.sha2("csv_text", 256))
     new = digested.dropDuplicates(["entity", "file_name", "digest"]).drop("digest")
     return for_each_update(new, send, out_dir)
 
 
+def sent_records(spark: SparkSession, out_dir: str, load: Load = FILE_LOAD) -> DataFrame | None:
+    """The records of all finished micro-batches, with their results; None before the first."""
+    results = (read_load(spark, _load_of(micro_batch, load), out_dir) for micro_batch in count())
+    records = [result.records for result in takewhile(bool, results)]
+    return union_all(records) if records else None
+
+
 def stream_load_new_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -75,4 +71,11 @@ def stream_load_new_files(
         lambda files: load_new_files(files, endpoint, crm.rules.null_tokens, folder),
         batches_per_run=(2, 1, 0),
     )
-    return sent_records(spark, folder).read()
+    batch_in_file = quotient(F.col("file_row"), FILE_LOAD.batching.batch_size).alias("batch_id")
+    return sent_records(spark, folder).select(
+        "entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"
+    )
+
+
+def _load_of(micro_batch: int, load: Load) -> Load:
+    return load.with_settings(name=f"{load.name}-{micro_batch}")

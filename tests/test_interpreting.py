@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from rowferry.functions.casts import parse_count
-from rowferry.operators.importing import Field, ImportRule, import_records, validate
+from rowferry.operators.importing import Field, ImportRule, import_records, overview, validate
 from rowferry.plans.layout_changes import match_renamed_columns
 from rowferry.plans.network_notes import network_records, parse_network_notes
 from rowferry.plans.target_tables import IMPORT_RULES, apply_target_import_rules
@@ -118,25 +118,26 @@ def test_records_are_matched_defaulted_and_validated(spark, out):
     records = validate(Extract.from_table(table, ["n"]), rule)
     imported = import_records(records, rule, [parents], out)
     assert sorted(rows_of(imported.table)) == [("a", None, 1, 2), ("c", "p", 120, 1)]
-    assert dict(rows_of(imported.outcomes)) == {
-        "created": 2,
-        "updated": 1,
-        "invalid rooms": 1,
-        "parent not found": 1,
-        "missing id": 1,
-    }
+    assert sorted(rows_of(overview(imported, rule).select("record_key", "status", "error"))) == [
+        ("", "refused", "missing id"),
+        ("a", "refused", "invalid rooms"),
+        ("a", "updated", None),
+        ("b", "refused", "parent not found"),
+        ("c", "created", None),
+    ]
     assert spark.read.parquet(f"{out}/quarantine").count() == 3
 
 
 @pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir"])
 def test_target_tables_have_unique_keys_and_no_orphans(request, spark, out, tables):
     data_dir = request.getfixturevalue(tables)
-    outcomes = rows_of(apply_target_import_rules(spark, data_dir, out))
+    result = apply_target_import_rules(spark, data_dir, out)
+    outcomes = rows_of(result.select("entity", "status", "n_records"))
     stored = {name: spark.read.parquet(f"{out}/{name}/table").collect() for name in IMPORT_RULES}
     for entity, rule in IMPORT_RULES.items():
         keys = {tuple(row[name] for name in rule.key) for row in stored[entity]}
-        created = sum(n for name, outcome, n in outcomes if (name, outcome) == (entity, "created"))
-        assert len(keys) == len(stored[entity]) == created
+        accepted = sum(name == entity and status != "refused" for name, status, _ in outcomes)
+        assert len(keys) == len(stored[entity]) == accepted
         if rule.parents:
             known = {row.id for parent in rule.parents for row in stored[parent]}
             assert {row.parent_id for row in stored[entity]} <= {None, *known}

@@ -55,7 +55,7 @@ def test_a_file_is_sent_once_despite_a_failure_and_a_second_delivery(spark, inbo
     run()
 
     assert Recorder(tmp_path).batches("n") == [["1"], ["2"], ["2"], ["3"], ["4"]]
-    sent = file_streams.sent_records(spark, out).read()
+    sent = file_streams.sent_records(spark, out, load)
     assert sorted(rows_of(sent.select("cells", "status"))) == [([n], "created") for n in "1234"]
     settled = final_results(read_ledger(spark, out)).groupBy("entity").count()
     assert dict(rows_of(settled)) == {"leads": 3, "companies": 1}
