@@ -329,16 +329,16 @@ class _Run(_StoredLoad):
 
     def _send_wave(self, plan: _Plan, rows: DataFrame) -> int:
         load = self.load
-        records = rows.select(
-            (F.col("entity") if load.entity is None else F.lit(load.entity)).alias("entity"),
-            "row_no",
-            load.batching.batch_id().alias("batch_id"),
-            load.batching.lane().alias("lane"),
-            F.to_json(plan.extract(rows).record(load.null_as_false)).alias("record"),
-        )
-        results = send_batches(records, self.endpoint, load.delivery, plan.load_id).withColumns(
-            {"load": F.lit(load.name), "run_no": F.lit(self.run_no)}
+        batches = rows.withColumns(
+            {
+                "entity": F.col("entity") if load.entity is None else F.lit(load.entity),
+                "batch_id": load.batching.batch_id(),
+                "lane": load.batching.lane(),
+            }
         )
+        record = plan.extract(rows).record(load.null_as_false)
+        sent = send_batches(batches, record, self.endpoint, load.delivery, plan.load_id)
+        results = sent.withColumns({"load": F.lit(load.name), "run_no": F.lit(self.run_no)})
 
         written = Observation()
         failure = F.when(~F.col("settled"), F.struct("batch_id", "row_no", "error"))

@@ -15,7 +15,7 @@ from rowferry.operators.numbering import number_rows
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sources.crm import Crm
 from rowferry.sources.csv_files import parent_folder, read_csv
-from rowferry.sources.extract import Extract
+from rowferry.sources.extract import Extract, cell_under
 from rowferry.storage import checkpoint, output_folder
 
 # The column that each header of an order line file fills.
@@ -74,15 +74,15 @@ def read_order_line_files(
         records = Crm(spark, data_dir).file_records("order_lines")
     else:
         records = read_csv(spark, csv_dir)
-    extract = Extract.from_records(records)
-    extract.rejects.write.parquet(f"{output_folder(spark, out_dir, 'order-lines')}/quarantine")
+    folder = output_folder(spark, out_dir, "order-lines")
+    Extract.from_records(records).rejects.write.parquet(f"{folder}/quarantine")
     surplus = F.size("cells") - F.size("headers")
     return records.select(
         "file_id",
         "record_no",
         F.when(surplus > 0, "long").when(surplus < 0, "short").otherwise("ok").alias("shape"),
         *(
-            F.when(surplus <= 0, strip_or_empty(extract.cell(header))).alias(name)
+            F.when(surplus <= 0, strip_or_empty(cell_under(header))).alias(name)
             for header, name in ORDER_LINE_HEADERS.items()
         ),
     )

@@ -14,6 +14,7 @@ from rowferry.operators.merge import latest_per_key
 from rowferry.operators.numbering import number_rows
 from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
+from rowferry.sources.extract import cell_under
 from rowferry.storage import checkpoint, output_folder, store
 
 # A lead's contacts are sorted in slices of 2**22 positions, so that no task sorts all of them.
@@ -63,13 +64,12 @@ def link_lead_contacts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def assemble_lead_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each lead its contacts' positions in loading order, its services and its note count."""
     crm = Crm(spark, data_dir)
-    interests = crm.file_extract("lead_services")
+    interests = crm.file_extract("lead_services").rows.select(
+        cell_under("CRM Lead ID").alias("crm_client_id"),
+        strip(cell_under("Service")).alias("service"),
+    )
     services = (
-        interests.rows.select(
-            interests.cell("CRM Lead ID").alias("crm_client_id"),
-            strip(interests.cell("Service")).alias("service"),
-        )
-        .where(F.col("service") != "")
+        interests.where(F.col("service") != "")
         .groupBy("crm_client_id")
         .agg(F.sort_array(F.collect_set("service")).alias("services"))
     )

@@ -14,7 +14,7 @@ from rowferry.operators.merge import latest_per_key, upsert
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import Crm
-from rowferry.sources.extract import Extract
+from rowferry.sources.extract import Extract, cell_under
 from rowferry.storage import checkpoint, output_folder
 
 LEAD_KEY = "crm_client_id"
@@ -94,7 +94,7 @@ def merge_drifted_lead_files(
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "lead-files")
     parsed = Extract.from_records(checkpoint(crm.file_records("leads")))
     extract = parsed.with_nulls(crm.rules.null_tokens)
-    records = extract.rows.withColumn(LEAD_KEY, extract.cell(LEAD_KEY_HEADER))
+    records = extract.rows.withColumn(LEAD_KEY, cell_under(LEAD_KEY_HEADER))
     keyless = records.where(F.col(LEAD_KEY).isNull()).drop(LEAD_KEY)
     unusable = stack({"missing key": keyless, "too long": extract.rejects}, "reason")
     unusable.write.parquet(f"{folder}/quarantine")
@@ -103,20 +103,26 @@ def merge_drifted_lead_files(
     age = ["exported_at", "file_id", "record_no"]
     keyed = records.where(F.col(LEAD_KEY).isNotNull()).select(LEAD_KEY, *age, "headers", "cells")
     versions = latest_per_key(keyed, [LEAD_KEY, "headers"], age)
-    names = [name for name in parsed.all_headers() if name not in (LEAD_KEY_HEADER, STATUS_HEADER)]
-    oldest_first = in_order(F.transform(constant_array(names), _sourced_cell), F.struct(*age))
-    merged = F.reduce(
-        oldest_first,
-        oldest_first[0],
-        lambda older, newer: F.zip_with(newer, older, lambda new, old: F.coalesce(new, old)),
-    )
-    leads = checkpoint(versions.groupBy(LEAD_KEY).agg(merged.alias("cells")))
-
-    values = (f"cells[{place}].cell_value" for place in range(len(names)))
-    target = leads.selectExpr(LEAD_KEY, *values)
+    file_ids = F.array_repeat("file_id", F.size("cells")).alias("file_id")
+    oldest_first = in_order(F.arrays_zip("headers", "cells", file_ids), F.struct(*age))
+    # Laid end to end from the newest on, a lead's records have each header's winning cell first.
+    joined = versions.groupBy(LEAD_KEY).agg(F.flatten(F.reverse(oldest_first)).alias("joined"))
+    leads = checkpoint(joined).select("*", "joined.headers", "joined.cells")
+
+    left_out = [LEAD_KEY_HEADER, STATUS_HEADER]
+    names = [name for name in parsed.all_headers() if name not in left_out]
+    target = leads.select(LEAD_KEY, *map(cell_under, names))
     columns = distinct_names([LEAD_KEY_HEADER, *names], key=str.lower)
     target.toDF(*columns).write.parquet(f"{folder}/target")
-    return leads.select(LEAD_KEY, F.inline(F.array_compact("cells")))
+
+    header = F.col("cell.headers")
+    wins = (F.array_position("headers", header) == F.col("place") + 1) & ~header.isin(left_out)
+    return (
+        leads.select("*", F.posexplode("joined").alias("place", "cell"))
+        .where(wins)
+        .select(LEAD_KEY, "cell.*")
+        .toDF(LEAD_KEY, "column_name", "cell_value", "file_id")
+    )
 
 
 def diff_lead_exports(
@@ -168,12 +174,5 @@ def diff_lead_exports(
     return changes.drop("due")
 
 
-def _sourced_cell(header: Column) -> Column:
-    """A record's cell under a header, with the file it is from; null if its layout lacks it."""
-    place = F.array_position("headers", header).cast("int")
-    value = F.get("cells", place - 1).alias("cell_value")
-    return F.when(place > 0, F.struct(header.alias("column_name"), value, "file_id"))
-
-
 def _is_since(moment: str) -> Column:
     return F.col("exported_at") >= F.lit(moment).cast("timestamp_ntz")

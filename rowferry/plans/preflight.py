@@ -13,7 +13,7 @@ from rowferry.operators.joins import lookup_join
 from rowferry.operators.numbering import number_rows
 from rowferry.session import side_by_side
 from rowferry.sources.crm import EXTRACT_KEYS, Crm
-from rowferry.storage import output_folder
+from rowferry.storage import output_folder, store
 
 # Every link between the migrated entities: child table, child column, parent table.
 LINKS = (
@@ -46,15 +46,22 @@ def preflight_validation(
     character.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "preflight")
+
+    def check_cells(name: str) -> DataFrame:
+        table = crm.table(name)
+        is_unfit = crm.is_missing(EXTRACT_KEYS[name]) | _all_text(table).rlike(CONTROL_CHARACTER)
+        judged = table.withColumn("verdict", F.when(is_unfit, "quarantined").otherwise("loadable"))
+        written = store(judged, f"{folder}/{name}", partition_by=["verdict"])
+        # Most rows can be cleared as a whole, so few need to be taken apart into cells.
+        marks = (_all_text(table).contains(mark) for mark in ("E+", ".0\t"))
+        suspects = written.where(F.greatest(F.col("verdict") == "quarantined", *marks))
+        return _damaged_cells(suspects.drop("verdict"))
+
     with side_by_side(spark) as start:
-        for name, key in EXTRACT_KEYS.items():
-            table = crm.table(name)
-            is_unfit = crm.is_missing(key) | _all_text(table).rlike(CONTROL_CHARACTER)
-            verdict = F.when(is_unfit, "quarantined").otherwise("loadable")
-            writer = table.withColumn("verdict", verdict).write.partitionBy("verdict")
-            start(writer.parquet, f"{folder}/{name}")
-    damaged = stack({name: _damaged_cells(crm.table(name)) for name in EXTRACT_KEYS}, "table_name")
-    return damaged.unionByName(_key_problems(crm))
+        checks = {name: start(check_cells, name) for name in EXTRACT_KEYS}
+        key_problems = _key_problems(crm)
+    damaged = stack({name: check.result() for name, check in checks.items()}, "table_name")
+    return damaged.unionByName(key_problems)
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +135,8 @@ def _all_text(table: DataFrame) -> Column:
 
 
 def _damaged_cells(table: DataFrame) -> DataFrame:
-    names, text = string_columns(table), _all_text(table)
-    # One search per row clears most of them, so that few need to be taken apart.
-    suspects = table.where(text.rlike(CONTROL_CHARACTER) | text.like("%E+%") | text.like("%.0\t%"))
-    cells = suspects.select("file_pos", F.posexplode(F.array(*map(column, names))))
+    names = string_columns(table)
+    cells = table.select("file_pos", F.posexplode(F.array(*map(column, names))))
     return cells.select(
         "file_pos",
         F.get(constant_array(names), F.col("pos")).alias("column_name"),

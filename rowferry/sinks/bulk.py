@@ -77,22 +77,22 @@ class Delivery:
 
 
 def send_batches(
-    records: DataFrame, endpoint: Endpoint, delivery: Delivery, load_id: str
+    rows: DataFrame, record: Column, endpoint: Endpoint, delivery: Delivery, load_id: str
 ) -> DataFrame:
-    """Plan the sending of ``records`` and return one result per record that a call was tried for.
+    """Plan the sending of each row's ``record`` map, and return a result for every row tried.
 
-    ``records`` has ``entity``, ``batch_id``, ``record`` (JSON), a ``row_no`` that counts through
-    each batch without gaps, and an integer ``lane``. One task sends a lane's batches, in order.
-    Every action on the result sends again, so write it once and read from there.
+    ``rows`` has ``entity``, ``batch_id``, a ``row_no`` that counts through each batch without gaps,
+    and an integer ``lane``. One task sends a lane's batches, in order. Every action on the result
+    sends again, so write it once and read from there.
     """
     if delivery.max_call_rows is None:
-        return _send(records, endpoint, delivery, load_id)
+        return _send(rows, record, endpoint, delivery, load_id)
 
     # Oversized batches are failed where their rows lie, so they never gather in one task.
-    sizes = records.groupBy("batch_id").agg(
+    sizes = rows.groupBy("batch_id").agg(
         F.count("*").alias("call_rows"), F.min("row_no").alias("first_row")
     )
-    sized = lookup_join(records, sizes, ["batch_id"], ["row_no"])
+    sized = lookup_join(rows, sizes, ["batch_id"], ["row_no"])
     fits = F.col("call_rows") <= delivery.max_call_rows
     oversized = sized.where(~fits).select(
         *("entity", "row_no", "batch_id", "call_rows"),
@@ -101,17 +101,19 @@ def send_batches(
         F.lit(0).alias("attempts"),
         F.lit(True).alias("settled"),
     )
-    sent = _send(sized.where(fits), endpoint, delivery, load_id)
+    sent = _send(sized.where(fits), record, endpoint, delivery, load_id)
     return sent.unionByName(oversized, allowMissingColumns=True)
 
 
-def _send(records: DataFrame, endpoint: Endpoint, delivery: Delivery, load_id: str) -> DataFrame:
-    lanes = records.repartitionById(
+def _send(
+    rows: DataFrame, record: Column, endpoint: Endpoint, delivery: Delivery, load_id: str
+) -> DataFrame:
+    lanes = rows.repartitionById(
         delivery.max_in_flight, F.pmod("lane", F.lit(delivery.max_in_flight)).cast("int")
     )
     outcomes = (
         lanes.sortWithinPartitions("row_no")
-        .select("entity", "batch_id", "row_no", "record")
+        .select("entity", "batch_id", "row_no", F.to_json(record).alias("record"))
         .mapInArrow(partial(_send_lane, endpoint, delivery, load_id), from_arrow_schema(_OUTCOME))
     )
     return outcomes.select("*", F.posexplode("replies").alias("nth", "reply")).select(

@@ -18,6 +18,11 @@ from rowferry.operators.frames import collect_bounded
 MAX_COLUMNS = 20_480
 
 
+def cell_under(header: str) -> Column:
+    """The cell under the first of a row's ``headers`` that is exactly this; null if none is."""
+    return F.get("cells", F.array_position("headers", header).cast("int") - 1)
+
+
 @dataclass(frozen=True)
 class Extract:
     """Ordered text records.
@@ -127,9 +132,7 @@ class Extract:
         if self.layout is not None:
             return self
         layout = self.all_headers()
-        places = (F.array_position("headers", name).cast("int") - 1 for name in layout)
-        cells = F.array(*(F.get("cells", place) for place in places))
-        rows = self.rows.withColumn("cells", cells).drop("headers")
+        rows = self.rows.withColumn("cells", F.array(*map(cell_under, layout))).drop("headers")
         return replace(self, rows=rows, layout=layout)
 
     def to_table(self) -> DataFrame:

@@ -67,7 +67,7 @@ LAYOUTS = {
     "opportunities": ["CRM Opportunity ID,Import Status,Stage", "CRM Opportunity ID"],
     "site_surveys": ["CRM Survey ID,Notes,Notes,Notes.1,Notes", "CRM Survey ID,, notes,"],
     "lead_services": ["CRM Lead ID,Service", "Service,CRM Lead ID,Comment"],
-    "order_lines": ["CRM Proposal ID,Quantity,Note,Quantity", "Section,Unit Price"],
+    "order_lines": ["CRM Proposal ID,Quantity,Note,Quantity", "Section,Unit Price,note"],
     "leads": ["CRM Client Id,A,B,b", "B,CRM Client Id,Import Status", "A,C", "CRM Client Id,A,A"],
 }
 
