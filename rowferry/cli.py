@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run a whole migration."""
+"""The command line: run single jobs, a whole migration, a database copy or a folder watch."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -19,7 +20,14 @@ from rowferry import plans, streaming
 from rowferry.operators.loading import LoadStopped
 from rowferry.plans.migration import LOADS, migrate
 from rowferry.session import build_session
-from rowferry.sinks.endpoint import LoginRefused
+from rowferry.sinks.endpoint import Endpoint, LoginRefused
+from rowferry.sources.csv_files import watch_folder
+from rowferry.sources.database import Database, snapshot_table
+from rowferry.sources.rules import DEFAULT_NULL_TOKENS
+from rowferry.streaming.file_streams import load_new_files
+
+# A JDBC URL can hold a password, so it is taken from the environment and not from an argument.
+_JDBC_URL = "ROWFERRY_JDBC_URL"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -61,6 +69,19 @@ def _parser() -> argparse.ArgumentParser:
     migration = commands.add_parser("migrate", help="run or restart a migration")
     migration.add_argument("config", type=Path, help="a JSON file, as the README describes")
     migration.set_defaults(command=_migrate)
+
+    watch = commands.add_parser("watch", help="load the files that arrive in a folder, once each")
+    watch.add_argument("config", type=Path, help="a JSON file with an endpoint and an out_dir")
+    watch.add_argument("folder", help="has a subfolder for each entity")
+    watch.add_argument("--once", action="store_true", help="end when no new file is left")
+    watch.set_defaults(command=_watch)
+
+    snapshot = commands.add_parser("snapshot", help=f"copy a table out of ${_JDBC_URL}")
+    snapshot.add_argument("table")
+    snapshot.add_argument("key", help="a column of GUIDs")
+    snapshot.add_argument("path", help="the new Parquet folder")
+    snapshot.add_argument("--slices", type=int, default=16, help="connections to read over")
+    snapshot.set_defaults(command=_snapshot)
     return parser
 
 
@@ -78,13 +99,34 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _migrate(options: argparse.Namespace) -> None:
-    config = json.loads(options.config.read_text(encoding="utf-8"))
-    arguments = dict(config["endpoint"])
-    factory = pkgutil.resolve_name(arguments.pop("class", "rowferry.sinks.xml_rpc:XmlRpcEndpoint"))
+    config, endpoint = _read_config(options.config)
     loads = config.get("loads", dict.fromkeys(LOADS, {}))
     folders = config["data_dir"], config["out_dir"]
-    summary = migrate(build_session(), *folders, factory(**arguments), list(loads), loads)
-    summary.show(truncate=False)
+    migrate(build_session(), *folders, endpoint, list(loads), loads).show(truncate=False)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    config, endpoint = _read_config(options.config)
+    files = watch_folder(build_session(), options.folder)
+    null_tokens = config.get("null_tokens", DEFAULT_NULL_TOKENS)
+    writer = load_new_files(files, endpoint, null_tokens, config["out_dir"])
+    trigger = {"availableNow": True} if options.once else {"processingTime": "1 minute"}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    if _JDBC_URL not in os.environ:
+        raise LoginRefused(f"the environment variable {_JDBC_URL} is not set")
+    source = Database(os.environ[_JDBC_URL]), options.table, options.key
+    snapshot = snapshot_table(build_session(), *source, options.path, options.slices)
+    print(f"{snapshot.count()} rows copied")
+
+
+def _read_config(path: Path) -> tuple[dict, Endpoint]:
+    config = json.loads(path.read_text(encoding="utf-8"))
+    arguments = dict(config["endpoint"])
+    factory = pkgutil.resolve_name(arguments.pop("class", "rowferry.sinks.xml_rpc:XmlRpcEndpoint"))
+    return config, factory(**arguments)
 
 
 def _setting(text: str) -> tuple[str, Any]:

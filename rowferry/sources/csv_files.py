@@ -79,7 +79,6 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema)
     return reader.load(f"{path}/*", maxFilesPerTrigger=files_per_batch).select(
-        F.xxhash64("path").alias("file_id"),
         parent_folder(F.col("path")).alias("entity"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("csv_text"),

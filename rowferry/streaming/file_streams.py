@@ -36,8 +36,8 @@ def load_new_files(
 ) -> DataStreamWriter:
     """Load each file of a stream once, however often and however late it is delivered again.
 
-    Files are the same if entity, name and content are; the stream remembers a digest of each. Every
-    micro-batch is a load of its own in ``out_dir``, so after a stop it goes on from its ledger.
+    Files are the same if their ``entity``, ``file_name`` and ``csv_text`` are; the stream remembers
+    a digest of each. Every micro-batch is a load of its own, and after a stop resumes like one.
     """
     run_no = start_run(files.sparkSession, out_dir)
 
@@ -45,9 +45,12 @@ def load_new_files(
         extract = Extract.from_records(checkpoint(parse_csv(new_files))).with_nulls(null_tokens)
         run_load(extract, _load_of(micro_batch, load), endpoint, out_dir, run_no)
 
-    digested = files.withColumn("digest", F.sha2("csv_text", 256))
-    new = digested.dropDuplicates(["entity", "file_name", "digest"]).drop("digest")
-    return for_each_update(new, send, out_dir)
+    # Copies are made equal in every column, so it does not matter which one a retried task keeps.
+    identity = ["entity", "file_name", "digest"]
+    digest = F.sha2("csv_text", 256).alias("digest")
+    digested = files.select("entity", "file_name", "csv_text", digest)
+    new = digested.dropDuplicates(identity).withColumn("file_id", F.xxhash64(*identity))
+    return for_each_update(new.drop("digest"), send, out_dir)
 
 
 def sent_records(spark: SparkSession, out_dir: str, load: Load = FILE_LOAD) -> DataFrame | None:

@@ -14,22 +14,14 @@ from pyspark import cloudpickle
 import tests
 from rowferry.session import build_session
 from tests.awkward_tables import TABLES, awkward_rows
+from tests.support import SESSION_SETTINGS
 
 cloudpickle.register_pickle_by_value(tests)
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(
-        {
-            # Two tries per task, so that a test can kill one and watch Spark run it again.
-            "spark.master": "local[*,2]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        }
-    )
+def spark():
+    session = build_session(SESSION_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -14,6 +14,7 @@ from rowferry.plans import rehearsals
 from rowferry.plans.exports import export_properties
 from rowferry.plans.migration import LOADS, migrate
 from rowferry.sinks.endpoint import Call, CallFailed, LoginRefused
+from rowferry.sinks.ledger import read_ledger
 from rowferry.sinks.scripted import ScriptedEndpoint, time_out
 from rowferry.sinks.xml_rpc import IMPORT_METHODS, XmlRpcEndpoint
 from tests.support import Recorder, rows_of
@@ -110,6 +111,17 @@ def test_the_command_line_migrates_by_a_config_file(spark, generated_dir, tmp_pa
     assert "|77 " in capsys.readouterr().out
 
 
+def test_the_command_line_loads_what_is_new_in_a_folder(spark, tmp_path, out):
+    scripted = {"class": "rowferry.sinks.scripted:ScriptedEndpoint"}
+    config, landing = tmp_path / "watch.json", tmp_path / "landing"
+    config.write_text(json.dumps({"out_dir": out, "endpoint": scripted}))
+    (landing / "leads").mkdir(parents=True)
+    (landing / "leads" / "a.csv").write_text("CRM Client Id\n1\n2\n")
+    for _ in range(2):
+        assert cli.main(["watch", str(config), str(landing), "--once"]) == 0
+    assert rows_of(read_ledger(spark, out).select("entity", "status")) == [("leads", "created")] * 2
+
+
 class Loopback(client.Transport):
     """Answers requests inside the process, after parsing their XML as a server would."""
 

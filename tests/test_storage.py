@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rowferry import storage
+from rowferry import cli, storage
 from rowferry.session import side_by_side
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources import database
@@ -91,6 +91,12 @@ def test_a_snapshot_has_every_row_once(spark, embedded, out, slices):
     assert len(snapshot.inputFiles()) == slices
 
 
+def test_the_command_line_takes_a_snapshot(embedded, out, monkeypatch, capsys):
+    monkeypatch.setenv("ROWFERRY_JDBC_URL", embedded[0].url)
+    assert cli.main(["snapshot", "t", "K", out, "--slices", "3"]) == 0
+    assert "209 rows" in capsys.readouterr().out
+
+
 def test_a_snapshot_that_lacks_rows_is_refused(spark, embedded, out, monkeypatch):
     monkeypatch.setattr(database, "key_slices", lambda key, slices: [f"{key} < '8'"])
     with pytest.raises(database.SnapshotMismatch, match="209 rows"):
