@@ -38,7 +38,8 @@ def lookup_join(
     """A left, inner, semi or anti join of possibly skewed ``rows`` to ``table``.
 
     ``spread_by`` names columns that tell the rows of one key apart, such as a row id. Hashing
-    them, rather than drawing random numbers, lets a retried task repeat its work exactly.
+    them, rather than drawing random numbers, lets a retried task repeat its work exactly. Unless
+    ``table`` is small, the key columns of ``rows`` are scanned at once.
     """
     return star_join(rows, [Lookup(table, on, how)], spread_by)
 

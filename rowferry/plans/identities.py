@@ -86,4 +86,5 @@ def match_leads_to_clients(
     pairs = near_pairs(leads, clients, max_distance).withColumnRenamed("left_text", "text")
     matched = lookup_join(leads, pairs, ["text"], ["crm_client_id"], "inner")
     by_name = matched.select("crm_client_id", "distance", F.col("right_text").alias("text"))
+    # Either side can be hot here. Both come straight from a shuffle, so Spark splits them itself.
     return by_name.join(clients, "text").select("crm_client_id", "client_id", "distance")

@@ -11,6 +11,7 @@ from rowferry.operators.frames import constant_rows, stack, string_columns, unio
 from rowferry.operators.inference import type_profile
 from rowferry.sources.crm import EXTRACT_KEYS, Crm
 from rowferry.sources.csv_files import with_headers
+from rowferry.storage import checkpoint
 
 # The column by which each child extract names its parent.
 PARENT_COLUMNS = {
@@ -30,10 +31,12 @@ _TRACKED_KEYS = 6000
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns each entity's files carry, and where they come, go or move."""
     files = with_headers(Crm(spark, data_dir).table("extract_file"))
-    layouts = files.groupBy("entity", "headers").agg(
-        F.count("*").alias("n_files"),
-        F.min("exported_at").alias("first_seen"),
-        F.max("exported_at").alias("last_seen"),
+    layouts = checkpoint(
+        files.groupBy("entity", "headers").agg(
+            F.count("*").alias("n_files"),
+            F.min("exported_at").alias("first_seen"),
+            F.max("exported_at").alias("last_seen"),
+        )
     )
     places = layouts.select("*", F.posexplode("headers").alias("position", "column_name"))
     columns = places.groupBy("entity", "column_name").agg(

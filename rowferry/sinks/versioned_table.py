@@ -57,6 +57,8 @@ class VersionedTable:
     def add(self, rows: DataFrame, version: int) -> None:
         """Add rows, which take the place of earlier rows with their key. Only they are written."""
         earlier = self._note(version - 1)
+        if version > 0 and earlier is None:
+            raise ValueError(f"{self._path} has no version {version - 1} to add to")
         self._commit(rows, version, earlier["folders"] if earlier else [])
 
     def _commit(self, rows: DataFrame, version: int, earlier: list[str]) -> None:

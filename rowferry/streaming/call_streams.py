@@ -51,7 +51,7 @@ def stream_load_progress(
 ) -> DataFrame:
     """Replay the call log, with a restart halfway, and return the hourly progress."""
     folder = output_folder(spark, out_dir, "progress-stream")
-    replay([Crm(spark, data_dir).table("call_log")], lambda calls: track_progress(calls, folder))
+    replay([Crm(spark, data_dir).table("call_log")], track_progress, folder)
     return progress_table(spark, folder).read()
 
 
@@ -93,7 +93,7 @@ def track_runs(calls: DataFrame, out_dir: str) -> DataStreamWriter:
 def stream_run_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the call log, with a restart halfway, and return the state of every run."""
     folder = output_folder(spark, out_dir, "run-stream")
-    replay([Crm(spark, data_dir).table("call_log")], lambda calls: track_runs(calls, folder))
+    replay([Crm(spark, data_dir).table("call_log")], track_runs, folder)
     return run_table(spark, folder).read()
 
 

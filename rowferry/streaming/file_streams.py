@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,8 @@ def stream_load_new_files(
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "file-stream")
     endpoint = ScriptedEndpoint(require_key())
-    replay(
-        [crm.table("extract_file")],
-        lambda files: load_new_files(files, endpoint, crm.rules.null_tokens, folder),
-        batches_per_run=(2, 1, 0),
-    )
+    job = partial(load_new_files, endpoint=endpoint, null_tokens=crm.rules.null_tokens)
+    replay([crm.table("extract_file")], job, folder, batches_per_run=(2, 1, 0))
     batch_in_file = quotient(F.col("file_row"), FILE_LOAD.batching.batch_size).alias("batch_id")
     return sent_records(spark, folder).select(
         "entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"

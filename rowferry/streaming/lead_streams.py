@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +63,8 @@ def stream_upsert_leads(
 ) -> DataFrame:
     """Replay the lead extract, with a restart halfway, and return the current leads."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "lead-stream")
-    tokens = crm.rules.null_tokens
-    replay([crm.table("lead_client")], lambda rows: keep_leads_current(rows, tokens, folder))
+    job = partial(keep_leads_current, null_tokens=crm.rules.null_tokens)
+    replay([crm.table("lead_client")], job, folder)
     return lead_target(spark, folder).read()
 
 
@@ -72,43 +73,60 @@ def settled_notes(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/settled")
 
 
-def waiting_notes(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The notes that ``hold_orphan_notes`` still holds."""
-    return VersionedTable(spark, f"{out_dir}/waiting")
+def waiting_notes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The notes that ``hold_orphan_notes`` still holds, as of its latest micro-batch."""
+    held, known_leads = _state_tables(spark, out_dir)
+    version = held.latest_version()
+    return _by_lead(held.read(version), known_leads.read(version), "left_anti")
 
 
 def hold_orphan_notes(
-    notes: DataFrame, leads: DataFrame, null_tokens: Sequence[str], out_dir: str
+    notes: DataFrame,
+    leads: DataFrame,
+    null_tokens: Sequence[str],
+    out_dir: str,
+    purge_every: int = 50,
 ) -> DataStreamWriter:
     """Release each note once, as soon as its lead has arrived, however long that takes.
 
     A note's ``note_state`` is ``released``, ``waiting``, or ``rejected`` if it names no lead. Held
     notes are kept in a table: a join of two streams without a time limit would keep every note in
-    its state for good, and all notes of one lead in one partition.
+    its state for good, and all notes of one lead in one partition. A lead is new only once, so the
+    notes it frees can stay there until the table is rewritten, every ``purge_every`` micro-batches.
     """
     spark = notes.sparkSession
-    known_leads = VersionedTable(spark, f"{out_dir}/lead_ids", ["crm_lead_id"])
-    waiting = waiting_notes(spark, out_dir)
+    held, known_leads = _state_tables(spark, out_dir)
     note_state = (
         F.when(is_missing(F.col("crm_lead_id"), null_tokens), "rejected")
         .when(F.col("is_lead"), "released")
         .otherwise("waiting")
     )
 
+    def judge(some_notes: DataFrame, some_leads: DataFrame, how: str) -> DataFrame:
+        linked = _by_lead(some_notes.select(*notes.columns), some_leads, how)
+        return linked.select(*notes.columns, note_state.alias("note_state"))
+
     def store(arrivals: DataFrame, micro_batch: int) -> None:
         new_leads = arrivals.where(F.col("is_lead")).select("crm_lead_id", "is_lead").distinct()
-        known_leads.add(new_leads, micro_batch)
-        open_notes = arrivals.where(F.col("is_lead").isNull()).select(*notes.columns)
         if micro_batch > 0:
-            open_notes = open_notes.union(waiting.read(micro_batch - 1).select(*notes.columns))
-        leads_so_far = known_leads.read(micro_batch)
-        linked = lookup_join(open_notes, leads_so_far, ["crm_lead_id"], ["file_pos"])
-        judged = checkpoint(linked.select(*notes.columns, note_state.alias("note_state")))
-        is_waiting = F.col("note_state") == "waiting"
-        settled_notes(spark, out_dir).add(judged.where(~is_waiting), micro_batch)
-        waiting.replace(judged.where(is_waiting), micro_batch)
-
-    lead_ids = leads.select(F.col(_KEY).alias("crm_lead_id"), F.lit(True).alias("is_lead"))
+            new_leads = new_leads.subtract(known_leads.read(micro_batch - 1))
+        known_leads.add(new_leads, micro_batch)
+
+        all_leads = known_leads.read(micro_batch)
+        fresh = checkpoint(judge(arrivals.where(F.col("is_lead").isNull()), all_leads, "left"))
+        must_wait = F.col("note_state") == "waiting"
+        settled, held_before = fresh.where(~must_wait), held.read(micro_batch - 1)
+        if held_before is not None:
+            settled = settled.union(judge(held_before, known_leads.changes(micro_batch), "inner"))
+        settled_notes(spark, out_dir).add(settled, micro_batch)
+
+        if held_before is not None and micro_batch % purge_every == 0:
+            still_held = _by_lead(held_before, all_leads, "left_anti")
+            held.replace(fresh.where(must_wait).unionByName(still_held), micro_batch)
+        else:
+            held.add(fresh.where(must_wait), micro_batch)
+
+    lead_ids = leads.select(F.col(_KEY).alias("crm_lead_id"), F.lit(True).alias("is_lead")).dropna()
     return for_each_update(notes.unionByName(lead_ids, allowMissingColumns=True), store, out_dir)
 
 
@@ -117,9 +135,16 @@ def stream_hold_orphan_notes(
 ) -> DataFrame:
     """Replay notes and leads side by side, with a restart halfway, and return each note's state."""
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "note-stream")
-    replay(
-        [crm.table("lead_history"), crm.table("lead_client").select(_KEY)],
-        lambda notes, leads: hold_orphan_notes(notes, leads, crm.rules.null_tokens, folder),
-    )
-    notes = settled_notes(spark, folder).read().union(waiting_notes(spark, folder).read())
+    job = partial(hold_orphan_notes, null_tokens=crm.rules.null_tokens)
+    replay([crm.table("lead_history"), crm.table("lead_client").select(_KEY)], job, folder)
+    notes = settled_notes(spark, folder).read().unionByName(waiting_notes(spark, folder))
     return notes.select("file_pos", "crm_lead_id", "note_state")
+
+
+def _state_tables(spark: SparkSession, out_dir: str) -> tuple[VersionedTable, VersionedTable]:
+    """The notes that have had to wait, and the ids of the leads that have arrived."""
+    return VersionedTable(spark, f"{out_dir}/held"), VersionedTable(spark, f"{out_dir}/lead_ids")
+
+
+def _by_lead(notes: DataFrame, leads: DataFrame, how: str) -> DataFrame:
+    return lookup_join(notes, leads, ["crm_lead_id"], ["file_pos"], how)

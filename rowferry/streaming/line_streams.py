@@ -43,5 +43,5 @@ def stream_proposal_groups(
     folder = output_folder(spark, out_dir, "line-stream")
     lines = Crm(spark, data_dir).table("proposal_line")
     needed = lines.select("file_pos", "crm_proposal_id", "catalog_code")
-    replay([needed], lambda stream: track_proposals(stream, folder))
+    replay([needed], track_proposals, folder)
     return proposal_table(spark, folder).read()

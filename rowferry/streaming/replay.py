@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -19,20 +18,25 @@ _SETTING_LOCK = Lock()
 def replay(
     tables: Sequence[DataFrame],
     job: Callable[..., DataStreamWriter],
+    out_dir: str,
     batches_per_run: Sequence[int] = (2, 1),
 ) -> None:
-    """Feed tables to ``job``, which takes one stream for each, with rows in no particular order.
+    """Feed tables, in no particular row order, to a job that takes their streams and ``out_dir``.
 
     The job is started once per entry of ``batches_per_run``, gets that many micro-batches, and is
     stopped. So every run but the first knows only what the job's checkpoint and outputs hold.
+    Replaying into the same folder again delivers only what has not been delivered.
     """
-    feeds = [_Feed(table, sum(batches_per_run)) for table in tables]
+    feeds = [
+        _Feed(table, sum(batches_per_run), f"{out_dir}/replay/{place}")
+        for place, table in enumerate(tables)
+    ]
     spark = tables[0].sparkSession
     # Adaptive execution does not shrink a stream's shuffles, and every partition saves its state in
     # every micro-batch. A replay knows its size, so it uses no more partitions than that fills.
     needed = max(spark.sparkContext.defaultParallelism, 2 * sum(feed.n_files for feed in feeds))
     for n_batches in batches_per_run:
-        writer = job(*(feed.deliver(n_batches) for feed in feeds))
+        writer = job(*(feed.deliver(n_batches) for feed in feeds), out_dir=out_dir)
         with _at_most_partitions(spark, needed):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -53,24 +57,20 @@ def _at_most_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
 class _Feed:
     """A table cut into files, which are moved a few at a time to the folder that a stream reads."""
 
-    def __init__(self, table: DataFrame, n_batches: int) -> None:
-        self._spark = table.sparkSession
-        self._schema = table.schema
-        self._folder = storage.output_folder(self._spark, None, "replay")
+    def __init__(self, table: DataFrame, n_batches: int, folder: str) -> None:
+        self._spark, self._schema = table.sparkSession, table.schema
+        self._pending, self._arrived = f"{folder}/pending", f"{folder}/arrived"
         # About one file per input partition, so that a micro-batch is as parallel as the table.
         self._files_per_batch = table.rdd.getNumPartitions() // n_batches + 1
         self.n_files = n_batches * self._files_per_batch
-        table.repartition(self.n_files).write.parquet(f"{self._folder}/pending")
-        self._pending = iter(storage.list_names(self._spark, f"{self._folder}/pending"))
-        storage.make_folder(self._spark, f"{self._folder}/arrived")
+        if not storage.exists(self._spark, self._arrived):
+            table.repartition(self.n_files).write.parquet(self._pending)
+            storage.make_folder(self._spark, self._arrived)
 
     def deliver(self, n_batches: int) -> DataFrame:
         """Let further micro-batches arrive, and return the stream of all arrivals."""
-        for name in islice(self._pending, n_batches * self._files_per_batch):
-            storage.move(
-                self._spark, f"{self._folder}/pending/{name}", f"{self._folder}/arrived/{name}"
-            )
+        waiting = storage.list_names(self._spark, self._pending)
+        for name in waiting[: n_batches * self._files_per_batch]:
+            storage.move(self._spark, f"{self._pending}/{name}", f"{self._arrived}/{name}")
         reader = self._spark.readStream.schema(self._schema)
-        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(
-            f"{self._folder}/arrived"
-        )
+        return reader.option("maxFilesPerTrigger", self._files_per_batch).parquet(self._arrived)

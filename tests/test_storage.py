@@ -51,11 +51,13 @@ def test_changes_replace_rows_by_key_across_compaction(spark, out):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
-def test_a_replayed_version_changes_nothing(spark, out):
+def test_a_replayed_version_changes_nothing_and_none_can_be_skipped(spark, out):
     table = VersionedTable(spark, out)
     for version in (0, 1, 1):
         table.add(pairs(spark, (version, "x")), version)
     assert sorted(rows_of(table.read())) == [(0, "x"), (1, "x")]
+    with pytest.raises(ValueError, match="no version 2"):
+        table.add(pairs(spark, (3, "x")), 3)
 
 
 def test_a_write_that_fails_leaves_the_earlier_version_whole(spark, out):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rowferry import storage
 from rowferry.sinks.ledger import final_results, read_ledger
 from rowferry.sinks.scripted import ScriptedEndpoint, time_out
 from rowferry.sinks.versioned_table import VersionedTable
@@ -84,12 +85,13 @@ def test_a_late_export_never_overwrites_a_newer_one(spark, inbox, out):
     assert sorted(rows_of(quarantine.select("file_pos"))) == [(11,), (12,)]
 
 
-def test_a_note_is_released_once_and_never_before_its_lead(spark, inbox, out):
+@pytest.mark.parametrize("purge_every", [1, 50])
+def test_a_note_is_released_once_and_never_before_its_lead(spark, inbox, out, purge_every):
     notes, leads = inbox("lead_history"), inbox("lead_client")
     settled = lead_streams.settled_notes(spark, out)
 
     def newly_settled() -> list[tuple]:
-        drain(lead_streams.hold_orphan_notes(notes.stream, leads.stream, [""], out))
+        drain(lead_streams.hold_orphan_notes(notes.stream, leads.stream, [""], out, purge_every))
         changes = settled.changes(settled.latest_version())
         return sorted(rows_of(changes.select("file_pos", "note_state")))
 
@@ -100,7 +102,9 @@ def test_a_note_is_released_once_and_never_before_its_lead(spark, inbox, out):
     leads.put("crm_client_id", ("a",))
     notes.put("file_pos crm_lead_id", (4, "a"))
     assert newly_settled() == [(4, "released")]
-    assert rows_of(lead_streams.waiting_notes(spark, out).read().select("file_pos")) == [(2,)]
+    assert rows_of(lead_streams.waiting_notes(spark, out).select("file_pos")) == [(2,)]
+    leads.put("crm_client_id", ("b",))
+    assert newly_settled() == [(2, "released")]
 
 
 def test_a_run_goes_from_stopped_to_gaps_to_clean(spark, inbox, out):
@@ -124,3 +128,32 @@ def test_only_proposals_with_new_lines_are_listed_as_changed(spark, inbox, out):
         drain(line_streams.track_proposals(lines.stream, out))
     assert rows_of(table.changes(1)) == [("a", 2, 1, 5, "", "x")]
     assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("failing_table", ["batches", "runs"])
+def test_a_micro_batch_that_breaks_off_halfway_is_counted_once(
+    spark, inbox, out, monkeypatch, failing_table
+):
+    calls, write_note = inbox("call_log"), storage.write_note
+    calls.put("call_id batch_no first_pos run_id entity", (1, 0, 10, 1, "x"), (2, 1, 20, 1, "x"))
+
+    def write_and_fail(session, path, note):
+        write_note(session, path, note)
+        if f"/{failing_table}/" in path:
+            raise OSError("connection lost")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(storage, "write_note", write_and_fail)
+        drain(call_streams.track_runs(calls.stream, out))
+    calls.put("call_id batch_no first_pos run_id entity", (2, 1, 20, 1, "x"), (3, 1, 20, 1, "x"))
+    drain(call_streams.track_runs(calls.stream, out))
+
+    [run] = call_streams.run_table(spark, out).read().collect()
+    assert (run.n_calls, run.n_batches) == (3, 2)
+
+
+def test_a_replay_takes_three_micro_batches_and_can_be_repeated(spark, generated_dir, out):
+    for _ in range(2):
+        proposals = line_streams.stream_proposal_groups(spark, generated_dir, out)
+        assert sum(proposal.n_lines for proposal in proposals.collect()) == 8000
+        assert line_streams.proposal_table(spark, out).latest_version() == 2
