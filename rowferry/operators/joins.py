@@ -72,7 +72,8 @@ def _salted_join(
         table = table.hint("merge")
     if not hot:
         return rows.join(table, list(on), how)
-    is_hot = F.xxhash64(*on).isin(hot)
+    # Equal keys of different types, such as int and bigint, would hash differently.
+    is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(hot)
     own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(partitions))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
     repeated = table.withColumn(_SALT, F.explode(every_salt))

@@ -2,8 +2,9 @@
 
 The first run cleans, sorts and stores the records, which fixes every batch for good. They are
 then sent in waves: one Spark job of ``max_in_flight`` tasks for each stretch of rows, whose results
-go to the ledger before the next begins. No task sees more than its share of one wave, and a later
-run reads from the ledger where to go on. Delivery is at least once: see ``Call.key``.
+go to the ledger before the next begins. No task sees more than its share of one wave, and against a
+slow endpoint a wave takes several jobs. A later run reads from the ledger where to go on. Delivery
+is at least once: see ``Call.key``.
 
 An output folder holds::
 
@@ -220,16 +221,19 @@ class _StoredLoad:
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
 
+    def final(self, plan: _Plan, run_no: int) -> DataFrame:
+        """The final result of each record, once run ``run_no`` has settled them all."""
+        # Within a single run, the ledger has no more than that.
+        return self.ledger() if run_no == plan.run_no else final_results(self.ledger())
+
     def result(self, plan: _Plan, report: LoadReport) -> LoadResult:
-        ledger = self.ledger()
-        # Within a single run, the ledger has exactly one row per record.
-        results = ledger if report.run_no == plan.run_no else final_results(ledger)
-        records = plan.table.read(self.spark).join(results.drop("load", "entity"), "row_no", "left")
+        results = self.final(plan, report.run_no).drop("load", "entity")
+        records = plan.table.read(self.spark).join(results, "row_no", "left")
         if self.load.write_back:
             was_sent = F.col("batch_id").isNotNull()
             status = self.load.write_back.status(plan.extract(records), was_sent)
             records = records.withColumn("import_status", status)
-        return LoadResult(records, plan.order, ledger, report)
+        return LoadResult(records, plan.order, self.ledger(), report)
 
 
 @dataclass
@@ -286,7 +290,8 @@ class _Run(_StoredLoad):
         return plan
 
     def _finish(self, plan: _Plan) -> LoadResult:
-        n_results = self._send_waves(plan)
+        self._send_waves(plan)
+        n_results = self.final(plan, self.run_no).count()
         n_due = sum(wave.stop - wave.start for wave in plan.waves)
         if n_results != n_due:
             raise RuntimeError(f"{self.load.name} has {n_results} results for {n_due} records")
@@ -310,24 +315,23 @@ class _Run(_StoredLoad):
         log.info("%s finished: %s", self.load.name, report)
         return result
 
-    def _send_waves(self, plan: _Plan) -> int:
-        """Send every batch that has no settled result, and return the number of settled records."""
-        settled, n_results, next_row = None, 0, 0
-        if self.run_no != plan.run_no:
-            settled = final_results(self.ledger())
-            progress = settled.agg(F.count("*"), F.zeroifnull(F.max("row_no") + 1))
-            n_results, next_row = progress.first()
-
+    def _send_waves(self, plan: _Plan) -> None:
         # A wave begins only once those before it are settled, so at most one is partly done.
-        for start, stop, _ in (wave for wave in plan.waves if wave.stop >= next_row):
+        reached = 0
+        if self.run_no != plan.run_no:
+            reached = self.ledger().agg(F.max("row_no") + 1).first()[0] or 0
+        for start, stop, _ in (wave for wave in plan.waves if wave.stop >= reached):
             rows = plan.table.read_range(self.spark, start, stop)
-            if start < next_row:
-                rows = rows.join(settled.where(F.col("row_no") >= start), "row_no", "left_anti")
-            n_results += self._send_wave(plan, rows)
-            log.info("%s: %d results stored, up to row %d", self.load.name, n_results, stop)
-        return n_results
-
-    def _send_wave(self, plan: _Plan, rows: DataFrame) -> int:
+            is_done = start >= reached and self._send(plan, rows) == stop - start
+            while not is_done:
+                settled = self.ledger().where(F.col("settled") & (F.col("row_no") >= start))
+                rest = rows.join(settled, "row_no", "left_anti")
+                n_left = rest.count()
+                is_done = n_left == 0 or self._send(plan, rest) == n_left
+            log.info("%s is settled up to row %d", self.load.name, stop)
+
+    def _send(self, plan: _Plan, rows: DataFrame) -> int:
+        """Run one sending job, and return the number of records that it settled."""
         load = self.load
         batches = rows.withColumns(
             {

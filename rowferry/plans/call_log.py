@@ -74,7 +74,9 @@ def store_results(results: DataFrame, path: str) -> DataFrame:
     reader = spark.read.schema(new.schema)
     if storage.exists(spark, path):
         new = new.join(reader.parquet(path), ["call_id", *_ROW], "left_anti")
-    new.write.mode("append").partitionBy("entity").parquet(path)
+    # Appending in place would also publish whatever a crashed job left there, and so repeat it.
+    addition = len(storage.list_names(spark, path))
+    new.write.partitionBy("entity").parquet(f"{path}/addition={addition}")
     return reader.parquet(path).select(*RESULT_COLUMNS)
 
 

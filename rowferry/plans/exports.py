@@ -1,4 +1,7 @@
-"""Flattening the source database into the extracts that the new system imports."""
+"""Flattening the source database into the extracts that the new system imports.
+
+Where a job takes ``rules``, they are used instead of those in the ``migration_rule`` table.
+"""
 
 from __future__ import annotations
 
@@ -114,24 +117,25 @@ def classify_clients(spark: SparkSession, data_dir: str, rules: Rules | None = N
     In order: more than one room or a listed id makes a property; an organisation type a company;
     a venue type a property; the parent company flag a company. The rest are unknown.
     """
-    crm = Crm(spark, data_dir)
-    rules = rules or crm.rules
-    clients = typed_clients(crm).where(~is_individual(rules))
+    crm = Crm(spark, data_dir, rules)
+    clients = typed_clients(crm).where(~is_individual(crm.rules))
     return clients.select(
         "client_id",
         "property_type",
-        client_class(rules).alias("client_class"),
-        deciding_rule(rules).alias("rule_no"),
+        client_class(crm.rules).alias("client_class"),
+        deciding_rule(crm.rules).alias("rule_no"),
     )
 
 
-def export_properties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_properties(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules | None = None
+) -> DataFrame:
     """Flatten every live property that is not a prospect into 82 columns, sorted by status.
 
     A client appears once per lead source that shares its old key; ``legacy_key_fanout`` lists
     those keys. The rows are also written as CSV, in the text and under the headers of a load.
     """
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir, rules)
     rows, order = _property_rows(crm)
     export = number_rows(rows, order, "export_pos").select("export_pos", *PROPERTY_COLUMNS)
     texts = export.select(*as_texts(export, PROPERTY_COLUMNS)).toDF(*_property_headers(crm.rules))
@@ -163,16 +167,20 @@ def company_rows(crm: Crm) -> DataFrame:
     )
 
 
-def export_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_companies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules | None = None
+) -> DataFrame:
     """Produce the company extract, with recoded countries, and write it as CSV."""
-    export = checkpoint(company_rows(Crm(spark, data_dir)))
+    export = checkpoint(company_rows(Crm(spark, data_dir, rules)))
     write_csv(export, output_folder(spark, out_dir, "companies"), NULL_TEXT)
     return export
 
 
-def export_leads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_leads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules | None = None
+) -> DataFrame:
     """Produce the lead extract from prospects, sorted by their old type, and write it as CSV."""
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, data_dir, rules)
     prospects = typed_clients(crm).where(_is_live_prospect() & ~is_individual(crm.rules))
     lookups = [
         address_lookup(crm, "city", "zip", "country"),

@@ -55,11 +55,12 @@ class Delivery:
         retry_wait: Seconds between two tries.
         on_failure: After the last try, ``stop`` the run so that a restart sends the batch again,
             ``record`` the error on all its records and go on, or ``split`` it in halves until
-            only the records that break a call are left. A stop ends its own task at once, and the
-            run when the tasks beside it have sent their share.
+            only the records that break a call are left.
         max_call_rows: Larger batches are not sent. Their records get an error and the run goes on.
-        rows_per_task: About how many records a task sends before results are stored, and so the
-            most that the loss of an executor makes it send again.
+        rows_per_task: About how many records one task is given.
+        seconds_per_task: A task begins no new batch after this long; the rest go to the next task.
+            So results are stored about this often however slow the endpoint is, a lost executor
+            costs no more than this, and a stop reaches the other tasks within it.
     """
 
     max_in_flight: int = 1
@@ -68,6 +69,7 @@ class Delivery:
     on_failure: Literal["stop", "record", "split"] = "stop"
     max_call_rows: int | None = None
     rows_per_task: int = 100_000
+    seconds_per_task: float = 120.0
 
     def __post_init__(self) -> None:
         if self.on_failure not in ("stop", "record", "split"):
@@ -195,13 +197,15 @@ def _send_lane(
 def _lane_outcomes(
     connection: _Connection, delivery: Delivery, load_id: str, chunks: Iterable[pa.RecordBatch]
 ) -> Iterator[dict]:
-    """Send a lane's batches in turn, until they run out or a failed call stops the run."""
-    stopped = False
+    """Send a lane's batches in turn, until they or the time run out or a failed call stops it."""
+    deadline = time.monotonic() + delivery.seconds_per_task
+    is_over = False
     for batch in _whole_batches(chunks):
-        if stopped:
+        # The remaining input is still read, so that Spark can use this worker again.
+        if is_over:
             continue
         for outcome in _batch_outcomes(connection, delivery, load_id, batch):
-            stopped = not outcome["settled"]
+            is_over = not outcome["settled"] or time.monotonic() >= deadline
             yield outcome
 
 

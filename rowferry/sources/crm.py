@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +25,9 @@ EXTRACT_KEYS = {
 class Crm:
     """A folder that holds each table as ``<name>.parquet``, be that a file or a folder of them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, rules: Rules | None = None) -> None:
         self.spark = spark
+        self._rules = rules
         self._data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
 
@@ -38,11 +37,13 @@ class Crm:
             self._tables[name] = self.spark.read.parquet(self._path(name))
         return self._tables[name]
 
-    @cached_property
+    @property
     def rules(self) -> Rules:
-        """The settings in the ``migration_rule`` table."""
-        reader = self.spark.read.schema(RULE_SCHEMA)
-        return Rules.from_table(reader.parquet(self._path("migration_rule")))
+        """The rules that were given, or else those in the ``migration_rule`` table."""
+        if self._rules is None:
+            reader = self.spark.read.schema(RULE_SCHEMA)
+            self._rules = Rules.from_table(reader.parquet(self._path("migration_rule")))
+        return self._rules
 
     def is_missing(self, name: str) -> Column:
         """Whether a column's cell is null or one of the rules' null tokens."""

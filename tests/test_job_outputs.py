@@ -49,7 +49,7 @@ def test_preflight_splits_each_table_by_its_fatal_problems(spark, awkward_dir, o
 def test_writing_the_call_ledger_again_adds_no_rows(spark, awkward_dir, out):
     first = call_log.ledger_from_call_log(spark, awkward_dir, out).count()
     assert call_log.ledger_from_call_log(spark, awkward_dir, out).count() == first > 0
-    assert Path(out, "call_ledger", "entity=proposal").is_dir()
+    assert len(list(Path(out, "call_ledger").glob("*/entity=proposal"))) == 1
 
 
 def test_a_resend_adds_to_the_ledger_and_spares_settled_rows(spark, awkward_dir, tmp_path, out):

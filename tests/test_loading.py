@@ -62,6 +62,22 @@ def test_batches_go_one_at_a_time_in_order_across_waves(strict_spark, tmp_path,
     assert (report.n_read, report.n_results, report.n_batches) == (75, 72, 8)
 
 
+def test_a_slow_endpoint_has_its_results_stored_along_the_way(spark, tmp_path, out):
+    endpoint = Recorder(tmp_path)
+    outcome = run_load(counting(spark, 35), LOAD.with_settings(seconds_per_task=0), endpoint, out)
+    assert endpoint.batches("n") == [numbers(n, min(n + 10, 35)) for n in range(0, 35, 10)]
+    assert len(outcome.ledger.inputFiles()) == 4
+    assert results(outcome, "batch_pos") == [(n % 10,) for n in range(35)]
+
+
+def test_a_stop_reaches_the_other_tasks_when_their_time_is_up(spark, tmp_path, out):
+    endpoint = Recorder(tmp_path, ScriptedEndpoint(checks=[time_out(lambda c: c.batch_id == 2)]))
+    load = LOAD.with_settings(max_in_flight=2, seconds_per_task=0)
+    with pytest.raises(LoadStopped):
+        run_load(counting(spark, 200), load, endpoint, out)
+    assert sorted(call["batch_id"] for call in endpoint.calls()) == [0, 1, 2, 3]
+
+
 def test_parallel_results_stay_with_their_records(spark, tmp_path, out):
     endpoint = Recorder(tmp_path, ScriptedEndpoint(lambda record: {"status": record["n"]}), 0.05)
     outcome = run_load(counting(spark, 300), LOAD.with_settings(max_in_flight=3), endpoint, out)
@@ -159,6 +175,21 @@ def test_a_run_that_dies_is_resumed_without_its_source(spark, tmp_path, out):
     assert results(outcome, "run_no") == [(1,)] * 30 + [(2,)] * 30
 
 
+def test_results_that_a_crashed_run_left_uncommitted_do_no_harm(spark, out):
+    broken = ScriptedEndpoint(checks=[time_out(lambda call: call.batch_id == 3)])
+    with pytest.raises(LoadStopped):
+        run_load(counting(spark, 50), LOAD, broken, out)
+    # This is where a finished task's files wait for the job to commit. The next job publishes them.
+    waiting = Path(out, "ledger", "_temporary", "0", "task_1_0001_m_000000")
+    waiting.mkdir(parents=True)
+    Path(out, "ledger", "entity=thing").rename(waiting / "entity=thing")
+
+    outcome = resume_load(spark, LOAD.with_settings(seconds_per_task=0), ScriptedEndpoint(), out)
+
+    assert results(outcome, "n", "status") == [(n, "created") for n in range(50)]
+    assert results(outcome, "run_no")[::10] == [(2,), (1,), (1,), (2,), (2,)]
+
+
 def test_a_killed_task_repeats_only_its_wave_under_the_same_keys(spark, tmp_path, out):
     def die_once(call):
         if call.batch_id == 4 and not (tmp_path / "died").exists():

@@ -78,6 +78,12 @@ def test_hot_and_null_keys_are_spread_without_changing_the_join(wide_spark, how)
     assert largest_partition(joined) < 1500
 
 
+def test_a_hot_key_finds_its_match_of_a_wider_type(wide_spark):
+    rows = wide_spark.range(500).withColumn("key", (F.col("id") % 2).cast("int"))
+    table = wide_spark.range(2).toDF("key")
+    assert lookup_join(rows, table, ["key"], ["id"], "inner").count() == 500
+
+
 def test_joining_no_rows_finds_no_hot_keys(wide_spark):
     assert lookup_join(wide_spark.range(0), wide_spark.range(5), ["id"], ["id"]).isEmpty()
 
