@@ -101,7 +101,7 @@ def _run(options: argparse.Namespace) -> None:
 def _migrate(options: argparse.Namespace) -> None:
     config, endpoint = _read_config(options.config)
     loads = config.get("loads", dict.fromkeys(LOADS, {}))
-    folders = config["data_dir"], config["out_dir"]
+    folders = config.get("data_dir"), config["out_dir"]
     migrate(build_session(), *folders, endpoint, list(loads), loads).show(truncate=False)
 
 

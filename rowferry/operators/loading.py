@@ -119,17 +119,19 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """A finished load. Both frames read stored files, so using them sends nothing.
+    """A finished load. Its frames read stored files, so using them sends nothing.
 
     Attributes:
         records: Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
             Records that were skipped have nulls there.
         order: The columns of ``records`` that give each one's place in the input.
-        ledger: The load's results from all runs.
+        outcomes: The final results alone, read from the ledger without the records.
+        ledger: The load's results from all runs, including calls that stopped one.
     """
 
     records: DataFrame
     order: Sequence[str]
+    outcomes: DataFrame
     ledger: DataFrame
     report: LoadReport
 
@@ -221,19 +223,19 @@ class _StoredLoad:
     def ledger(self) -> DataFrame:
         return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
 
-    def final(self, plan: _Plan, run_no: int) -> DataFrame:
+    def outcomes(self, plan: _Plan, run_no: int) -> DataFrame:
         """The final result of each record, once run ``run_no`` has settled them all."""
         # Within a single run, the ledger has no more than that.
         return self.ledger() if run_no == plan.run_no else final_results(self.ledger())
 
     def result(self, plan: _Plan, report: LoadReport) -> LoadResult:
-        results = self.final(plan, report.run_no).drop("load", "entity")
-        records = plan.table.read(self.spark).join(results, "row_no", "left")
+        outcomes = self.outcomes(plan, report.run_no).drop("load", "entity")
+        records = plan.table.read(self.spark).join(outcomes, "row_no", "left")
         if self.load.write_back:
             was_sent = F.col("batch_id").isNotNull()
             status = self.load.write_back.status(plan.extract(records), was_sent)
             records = records.withColumn("import_status", status)
-        return LoadResult(records, plan.order, self.ledger(), report)
+        return LoadResult(records, plan.order, outcomes, self.ledger(), report)
 
 
 @dataclass
@@ -291,7 +293,7 @@ class _Run(_StoredLoad):
 
     def _finish(self, plan: _Plan) -> LoadResult:
         self._send_waves(plan)
-        n_results = self.final(plan, self.run_no).count()
+        n_results = self.outcomes(plan, self.run_no).count()
         n_due = sum(wave.stop - wave.start for wave in plan.waves)
         if n_results != n_due:
             raise RuntimeError(f"{self.load.name} has {n_results} results for {n_due} records")

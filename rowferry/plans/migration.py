@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +15,15 @@ from rowferry.functions.text import (
     strip_or_empty,
 )
 from rowferry.operators.batching import FileBatches, FixedBatches, GroupedBatches
-from rowferry.operators.frames import constant_rows
-from rowferry.operators.loading import Load, WriteBack, resume_load, run_load, start_run
+from rowferry.operators.frames import union_all
+from rowferry.operators.loading import Load, LoadResult, WriteBack, resume_load, run_load, start_run
 from rowferry.plans.exports import property_extract
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Endpoint
-from rowferry.sinks.ledger import final_results, read_ledger
 from rowferry.sources.crm import Crm
 from rowferry.sources.csv_files import read_csv
 from rowferry.sources.extract import Extract
+from rowferry.sources.rules import Rules
 from rowferry.storage import checkpoint
 
 AS_WRITTEN = (null_to_empty,)
@@ -79,17 +79,16 @@ LOADS = {
     )
 }
 
-# Entities that are loaded from an extract table, and those that come straight from the database.
-_EXTRACT_TABLES = {
-    "leads": "lead_client",
-    "lead_persons": "lead_person",
-    "lead_history": "lead_history",
-    "sale_orders": "proposal",
-    "order_lines": "proposal_line",
-}
-_DATABASE_TABLES = {
-    "addresses": ("crm_address", "address_id"),
-    "individuals": ("crm_person", "person_id"),
+# The loads that read tables. The others read the delivered files of their entity.
+_TABLE_SOURCES: dict[str, Callable[[Crm], Extract]] = {
+    "load_addresses": lambda crm: Extract.from_table(crm.table("crm_address"), ["address_id"]),
+    "load_properties": property_extract,
+    "load_individuals": lambda crm: Extract.from_table(crm.table("crm_person"), ["person_id"]),
+    "load_lead_clients": lambda crm: crm.raw_extract("lead_client"),
+    "load_lead_persons": lambda crm: crm.raw_extract("lead_person"),
+    "load_lead_history": lambda crm: crm.raw_extract("lead_history"),
+    "load_sale_orders": lambda crm: crm.raw_extract("proposal"),
+    "load_sale_order_lines": lambda crm: crm.raw_extract("proposal_line"),
 }
 
 
@@ -101,13 +100,8 @@ def load_source(crm: Crm, load: Load, csv_path: str | None = None) -> Extract:
     """
     if csv_path is not None:
         extract = Extract.from_records(checkpoint(read_csv(crm.spark, csv_path)))
-    elif load.entity == "properties":
-        extract = property_extract(crm)
-    elif load.entity in _DATABASE_TABLES:
-        table, key = _DATABASE_TABLES[load.entity]
-        extract = Extract.from_table(crm.table(table), [key])
-    elif load.entity in _EXTRACT_TABLES and not isinstance(load.batching, FileBatches):
-        extract = crm.raw_extract(_EXTRACT_TABLES[load.entity])
+    elif load.name in _TABLE_SOURCES:
+        extract = _TABLE_SOURCES[load.name](crm)
     else:
         extract = Extract.from_records(checkpoint(crm.file_records(load.entity)))
     return extract if load.entity == "order_lines" else extract.with_nulls(crm.rules.null_tokens)
@@ -115,7 +109,7 @@ def load_source(crm: Crm, load: Load, csv_path: str | None = None) -> Extract:
 
 def migrate(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None,
     out_dir: str,
     endpoint: Endpoint | Mapping[str, Endpoint],
     names: Sequence[str] = tuple(LOADS),
@@ -127,6 +121,8 @@ def migrate(
     loads and goes on where the stopped one left off.
 
     Args:
+        data_dir: The source tables. May be None if every load reads CSV; the default null tokens
+            then apply.
         endpoint: Where to send; or one endpoint per load name.
         settings: Per load name, a ``csv_path`` to read instead of the source tables and anything
             that ``Load.with_settings`` takes.
@@ -135,32 +131,35 @@ def migrate(
     unknown = sorted({*names, *settings} - LOADS.keys())
     if unknown:
         raise ValueError(f"unknown loads: {', '.join(unknown)}")
+    if not names:
+        raise ValueError("no load is named")
     steps = []
     for name in (name for name in LOADS if name in names):
         chosen = dict(settings.get(name, {}))
         csv_path = chosen.pop("csv_path", None)
+        if csv_path is None and data_dir is None:
+            raise ValueError(f"{name} needs a csv_path or a data_dir")
         target = endpoint[name] if isinstance(endpoint, Mapping) else endpoint
         steps.append((LOADS[name].with_settings(**chosen), csv_path, target))
 
-    crm = Crm(spark, data_dir)
+    crm = Crm(spark, "", Rules()) if data_dir is None else Crm(spark, data_dir)
     run_no = start_run(spark, out_dir)
-    finished = []
+    summaries = []
     for step_no, (load, csv_path, target) in enumerate(steps, 1):
         result = resume_load(spark, load, target, out_dir, run_no)
         if result is None:
             result = run_load(load_source(crm, load, csv_path), load, target, out_dir, run_no)
-        finished.append((step_no, load.name, result.report.run_no))
-    return _summary(spark, finished, out_dir)
+        summaries.append(_summary(step_no, load, result))
+    return union_all(summaries).orderBy("step_no")
 
 
-def _summary(spark: SparkSession, finished: list[tuple[int, str, int]], out_dir: str) -> DataFrame:
-    steps = constant_rows(spark, finished, step_no="int", job="string", run_no="int")
-    results = final_results(read_ledger(spark, out_dir))
-    counts = results.groupBy(F.col("load").alias("job")).agg(
+def _summary(step_no: int, load: Load, result: LoadResult) -> DataFrame:
+    return result.outcomes.agg(
+        F.lit(step_no).alias("step_no"),
+        F.lit(load.name).alias("job"),
+        F.lit(result.report.run_no).alias("run_no"),
         F.count("*").alias("n_records"),
         F.count_distinct("batch_id").alias("n_batches"),
         F.count_if(strip(F.col("status")) == "created").alias("n_created"),
         F.count_if(F.col("error") != "").alias("n_failed"),
     )
-    summary = steps.join(counts, "job", "left").fillna(0)
-    return summary.select(*steps.columns, *counts.columns[1:]).orderBy("step_no")

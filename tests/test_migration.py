@@ -60,6 +60,16 @@ def test_mistakes_are_refused_before_anything_is_sent(
     assert not endpoint.calls()
 
 
+def test_a_migration_can_run_on_csv_files_alone(spark, tmp_path, out):
+    contacts, endpoint = tmp_path / "contacts.csv", Recorder(tmp_path)
+    contacts.write_text("Name,Primary Contact Relationship\na,NULL\nb,Primary\nN/A,Billing\n")
+    with pytest.raises(ValueError, match="csv_path or a data_dir"):
+        migrate(spark, None, out, endpoint, ["load_lead_persons"])
+    settings = {"load_lead_persons": {"csv_path": str(contacts)}}
+    migrate(spark, None, out, endpoint, list(settings), settings)
+    assert endpoint.batches("Name") == [["", "b", "a"]]
+
+
 def test_properties_load_the_same_from_their_csv_as_from_the_tables(
     spark, generated_dir, tmp_path_factory, out
 ):
