@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is
 not so when the lookup side is itself an aggregate by the join key. These joins find the hot keys
 with a fixed-size sketch, spread their rows over all partitions, and repeat only their lookup rows.
-A lookup table within the session's broadcast threshold is broadcast instead, with no search.
+A lookup table that is found to be small is broadcast instead, with no search.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from rowferry.session import shuffle_partitions
 _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
 
+# About how much larger a table usually is in memory than in its files.
+_UNPACKING = 10
+
 
 class Lookup(NamedTuple):
     """One arm of a star join: the table, the columns it shares with the centre, the join type."""
@@ -59,17 +62,26 @@ def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[st
 
 
 def _is_small(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table is within the session's broadcast threshold, and unpacks to a safe size.
+
+    Spark estimates sizes from compressed files and can be far too low. So unless the estimate
+    leaves a wide margin, the table is measured.
+    """
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > threshold:
+        return False
+    if estimate * _UNPACKING <= threshold:
+        return True
+    measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return measured <= threshold * _UNPACKING
 
 
 def _salted_join(
     rows: DataFrame, lookup: Lookup, hot: list[int], spread_by: Sequence[str], partitions: int
 ) -> DataFrame:
-    table, on, how = lookup
-    if how == "inner":
-        # Otherwise Spark may broadcast ``rows``, whose size after an explode it underestimates.
-        table = table.hint("merge")
+    # Without the hint, Spark could still broadcast a side whose size it underestimates.
+    table, on, how = lookup.table.hint("merge"), lookup.on, lookup.how
     if not hot:
         return rows.join(table, list(on), how)
     # Equal keys of different types, such as int and bigint, would hash differently.

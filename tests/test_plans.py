@@ -2,10 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from rowferry.operators.joins import lookup_join
 from rowferry.operators.numbering import NumberedTable
 from rowferry.plans import exports, orders
 from rowferry.sources.crm import Crm
+from rowferry.storage import store
 
 
 def plan_of(frame, capsys) -> str:
@@ -55,3 +58,16 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, capsys):
 
     assert "BroadcastHashJoin" in plan_for(1000)
     assert "BroadcastHashJoin" not in plan_for(10**9)
+
+
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+
+    def plan_for(text_length: int) -> str:
+        rows = session.range(1000).coalesce(1).withColumn("text", F.lit("x" * text_length))
+        table = store(rows, str(tmp_path / str(text_length)))
+        return plan_of(lookup_join(session.range(10**6), table, ["id"], ["id"]), capsys)
+
+    assert "BroadcastHashJoin" in plan_for(10)
+    assert "BroadcastHashJoin" not in plan_for(1000)
