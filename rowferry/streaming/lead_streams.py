@@ -102,7 +102,7 @@ def hold_orphan_notes(
         .otherwise("waiting")
     )
 
-    def judge(some_notes: DataFrame, some_leads: DataFrame, how: str) -> DataFrame:
+    def label(some_notes: DataFrame, some_leads: DataFrame, how: str) -> DataFrame:
         linked = _by_lead(some_notes.select(*notes.columns), some_leads, how)
         return linked.select(*notes.columns, note_state.alias("note_state"))
 
@@ -113,11 +113,11 @@ def hold_orphan_notes(
         known_leads.add(new_leads, micro_batch)
 
         all_leads = known_leads.read(micro_batch)
-        fresh = checkpoint(judge(arrivals.where(F.col("is_lead").isNull()), all_leads, "left"))
+        fresh = checkpoint(label(arrivals.where(F.col("is_lead").isNull()), all_leads, "left"))
         must_wait = F.col("note_state") == "waiting"
         settled, held_before = fresh.where(~must_wait), held.read(micro_batch - 1)
         if held_before is not None:
-            settled = settled.union(judge(held_before, known_leads.changes(micro_batch), "inner"))
+            settled = settled.union(label(held_before, known_leads.changes(micro_batch), "inner"))
         settled_notes(spark, out_dir).add(settled, micro_batch)
 
         if held_before is not None and micro_batch % purge_every == 0:
