@@ -87,17 +87,29 @@ class NumberedTable:
 def rank_within(
     rows: DataFrame, keys: Sequence[str], position: str, name: str, slice_bits: int = 20
 ) -> DataFrame:
-    """Number each group's rows from 0 by an integer ``position`` that is unique in the group.
+    """Number each group's rows from 0 by an integer ``position`` that is unique in the group."""
+    return sum_before(rows, keys, position, F.lit(1), name, slice_bits)
 
-    Rows are ranked inside slices of ``2**slice_bits`` neighbouring positions and shifted by the
-    sizes of earlier slices, which are summed the same way if there are many. So no window sees
+
+def sum_before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    weight: Column,
+    name: str,
+    slice_bits: int = 20,
+) -> DataFrame:
+    """Sum ``weight`` over a group's earlier rows, by an integer ``position`` unique in the group.
+
+    Rows are summed inside slices of ``2**slice_bits`` neighbouring positions and shifted by the
+    totals of earlier slices, which are summed the same way if there are many. So no window sees
     more rows than a slice has positions, whatever the size of a group. Keys must not be null.
     """
     low, high = rows.agg(F.min(position), F.max(position)).first()
     span = 0 if low is None else high - low
-    weighted = rows.withColumn("_weight", F.lit(1))
-    ranked = _weight_before(weighted, list(keys), position, span, slice_bits)
-    return ranked.withColumnRenamed("_before", name)
+    weighted = rows.withColumn("_weight", weight)
+    summed = _weight_before(weighted, list(keys), position, span, slice_bits)
+    return summed.withColumnRenamed("_before", name)
 
 
 def _weight_before(
