@@ -3,8 +3,8 @@
 1. Built-in lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All voters vote on every document. A label model learns from the tally of the whole corpus how
    accurate each voter is and which ones echo each other.
-3. Its posterior labels train a logistic regression on the votes and on words and stems, which so
-   picks up abuse that no voter knew.
+3. Its posterior labels train a logistic regression on words, stems and the built-in votes, which
+   so picks up abuse that no voter knew.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,11 @@ log = logging.getLogger(__name__)
 # The tally has a row per combination of votes, so this bounds what is collected.
 MAX_VOTERS = 20
 
-_MINED_PRECISION = 0.8
-_FEATURE_PRECISION = 0.5
-
-# A term must be this much likelier under its own toxic share than under that of the corpus, in
-# nats. Chance gets about one term in ten thousand that far.
-_LEAST_EVIDENCE = math.log(1e4)
-
 _COPY_SHINGLE_WORDS = 5
-_EXAMPLES_PER_TASK = 4000
+_NEWTON_STEPS = 25
+
+# A term's texts must be this many times likelier under its own toxic share than the corpus's.
+_LEAST_ODDS = 300
 
 
 @dataclass(frozen=True)
@@ -74,7 +69,7 @@ class ToxicityModel:
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_chunks(batches):
                 margins = (self.features.of(texts) * self.weights).sum(axis=1) + self.intercept
-                yield pa.array(np.exp(-np.logaddexp(0, -margins)))
+                yield pa.array(_logistic(margins))
 
         # Spark would copy a deterministic function into each filter on its result and rerun it.
         return score.asNondeterministic()(text)
@@ -107,12 +102,13 @@ def fit_toxicity(
         seeds = F.broadcast(store(bounded_sample(given, "id", max_labelled)))
         texts = texts.join(seeds, "id", "left")
         examples = store(_examples(texts, docs.select(column(id_column)), max_unlabelled))
-        voters = [*voters, *_mined_voters(examples.select("text", "known").dropna())]
-        label_model = _fit_label_model(texts, voters)
+        panel = [*voters, *_mined_voters(examples.select("text", "known").dropna())]
+        label_model = _fit_label_model(texts, panel)
 
-        posterior = F.coalesce("known", _posterior(label_model, voters))
+        posterior = F.coalesce("known", _posterior(label_model, panel))
         taught = store(examples.select("text", posterior.alias("toxic")))
-        features = Features(voters, _telling_terms(taught, _FEATURE_PRECISION, limit=400))
+        # Shown the mined votes, the classifier would copy them instead of learning the terms.
+        features = Features(voters, _telling_terms(taught, precision=0.5, limit=400))
         return ToxicityModel(label_model, features, *_fit_classifier(taught, features))
 
 
@@ -154,7 +150,7 @@ def _examples(texts: DataFrame, ids: DataFrame, max_unlabelled: int) -> DataFram
 
 
 def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    terms = _telling_terms(labelled.toDF("text", "toxic"), _MINED_PRECISION, limit=2000)
+    terms = _telling_terms(labelled.toDF("text", "toxic"), precision=0.8, limit=2000)
     stems = [term for term in terms if term.endswith("*")]
     words = [term for term in terms if not term.endswith("*")]
     return [
@@ -165,7 +161,7 @@ def _mined_voters(labelled: DataFrame) -> list[Voter]:
 
 
 def _telling_terms(examples: DataFrame, precision: float, limit: int) -> list[str]:
-    """The terms with most evidence among those whose texts are ``toxic`` that often."""
+    """The terms with most evidence, among those whose texts are ``toxic`` at this precision."""
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,8 +178,9 @@ def _telling_terms(examples: DataFrame, precision: float, limit: int) -> list[st
     share = F.col("toxic") / F.col("n")
     surprises = (seen * F.log(seen / due) for seen, due in ((share, base), (1 - share, 1 - base)))
     evidence = F.col("n") * sum(F.coalesce(surprise, F.lit(0)) for surprise in surprises)
-    telling = terms.where((share >= max(precision, base)) & (evidence >= _LEAST_EVIDENCE))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(limit).collect()]
+    is_telling = (share >= max(precision, base)) & (evidence >= math.log(_LEAST_ODDS))
+    best = terms.where(is_telling).orderBy(F.round(evidence, 6).desc(), "term").limit(limit)
+    return [row.term for row in best.collect()]
 
 
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -214,7 +211,7 @@ def _posterior(model: LabelModel, voters: Sequence[Voter]) -> Column:
 
 
 def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A soft label is one row of each class, weighed by its chance."""
+    """Weights and intercept. Examples with equal features, as most are, are summed up first."""
 
     @F.arrow_udf("array<double>")
     def featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -222,16 +219,38 @@ def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray
             rows = features.of(texts)
             yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
-    n_examples, n_toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
-    if not n_examples or n_toxic < 0.5:
-        return np.zeros(len(features.voters) + len(features.terms)), -math.inf
-    rows = examples.select(featurize("text").alias("values"), "toxic")
-    rows = rows.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)).select(
-        array_to_vector("values").alias("features"),
-        F.posexplode(F.array(1 - F.col("toxic"), "toxic")).alias("label", "weight"),
-    )
-    learner = LogisticRegression(
-        weightCol="weight", regParam=1 / n_examples, standardization=False, maxIter=50, tol=1e-4
-    )
-    fitted = learner.fit(rows)
-    return fitted.coefficients.toArray(), fitted.intercept
+    alike = examples.select(featurize("text").alias("features"), "toxic").groupBy("features")
+    rows, counts, toxic = alike.agg(F.count("*"), F.sum("toxic")).toArrow().columns
+    n_features = len(features.voters) + len(features.terms)
+    if toxic.to_numpy().sum() < 0.5:
+        return np.zeros(n_features), -math.inf
+    matrix = pc.list_flatten(rows).to_numpy().reshape(-1, n_features)
+    *weights, intercept = _logistic_regression(matrix, counts.to_numpy(), toxic.to_numpy())
+    return np.array(weights), intercept
+
+
+def _logistic_regression(rows: np.ndarray, counts: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """Newton's method under a unit normal prior. The last weight is the nearly free intercept."""
+    rows = np.column_stack([rows, np.ones(len(rows))])
+    penalty = np.append(np.ones(rows.shape[1] - 1), 0.01)
+
+    def loss(weights: np.ndarray) -> float:
+        margins = rows @ weights
+        return counts @ np.logaddexp(0, margins) - hits @ margins + penalty @ weights**2 / 2
+
+    weights = np.zeros(rows.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = _logistic(rows @ weights)
+        slope = rows.T @ (counts * chances - hits) + penalty * weights
+        curvature = (rows.T * counts * chances * (1 - chances)) @ rows + np.diag(penalty)
+        step = np.linalg.solve(curvature, slope)
+        if slope @ step < 1e-8:
+            break
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights -= step
+    return weights
+
+
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))

@@ -1,7 +1,7 @@
 """Lexicons and patterns that each give a weak yes-or-silent vote on whether a text is toxic.
 
-A lexicon holds terms: lower-case words, and stems such as ``idiot*`` that stand for every word
-that starts with them.
+A lexicon holds terms: lower-case words, and stems of three to eight letters such as ``idiot*``,
+which stand for every longer word that starts with them.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ class Texts:
         distinct, lengths = distinct.cast(pa.string()), pc.utf8_length(distinct).to_numpy()
         terms, self._forms = [distinct], [np.arange(len(distinct))]
         for length in STEM_LENGTHS:
-            stems = pc.utf8_slice_codeunits(distinct.filter(lengths >= length), 0, length)
+            stems = pc.utf8_slice_codeunits(distinct.filter(lengths > length), 0, length)
             stems = stems.dictionary_encode()
             form = np.full(len(distinct), -1)
-            form[lengths >= length] = stems.indices.to_numpy() + sum(map(len, terms))
+            form[lengths > length] = stems.indices.to_numpy() + sum(map(len, terms))
             self._forms.append(form)
             terms.append(pc.binary_join_element_wise(stems.dictionary, "*", ""))
         self.terms = pa.concat_arrays(terms)
@@ -55,13 +55,13 @@ class Texts:
         np.add.at(counts, (texts, places), 1)
         return counts
 
-    def weigh_terms(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of ``terms``, the number of texts that have it and the sum of their weights."""
+    def weigh_terms(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``terms``, how many texts have it, and the sum of their labels."""
         n_terms = len(self.terms)
         texts, terms = self._occurrences(np.append(np.arange(n_terms), -1))
         pairs = np.sort(texts * n_terms + terms)
         texts, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_terms, 1))
-        sums = np.bincount(terms, weights[texts], n_terms).astype(float)
+        sums = np.bincount(terms, labels[texts], n_terms).astype(float)
         return np.bincount(terms, minlength=n_terms), sums
 
     def _places_in(self, vocabulary: Sequence[str]) -> np.ndarray:
@@ -106,11 +106,11 @@ class Pattern:
 Voter = Lexicon | Pattern
 
 # Everyday terms of abuse: English by kind, then German, French and Spanish.
-_INSULTS = "clown clowns cretin* dimwit* idiot* imbecil* jerk loser losers moron* scum scumbag*"
+_INSULTS = "clown cretin dimwit idiot idiot* imbecil* jerk loser losers moron moron* scum scumbag"
 _CONTEMPT = "brainless disgusting dumb filthy garbage pathetic stupid trash ugly vile worthless"
-_PROFANITY = "asshole* bastard* bitch* bullshit crap dickhead* fuck* motherfucker shit shitty"
+_PROFANITY = "asshol* bastard bitch bitch* bullshit crap dickhead fuck fuck* shit shitty"
 _GERMAN = "abschaum arschloch dummkopf mistkerl scheisse scheiße schlampe trottel vollidiot"
-_FRENCH = "abruti* connard* connasse* crétin* imbécile* merde ordure putain salaud* salope*"
+_FRENCH = "abrut* connard connasse crétin imbécil* merde ordure putain salaud salope"
 _SPANISH = "cabrón escoria estúpid* gilipollas imbécil imbéciles mierda pendej* puta subnormal"
 _ABUSE = " ".join([_INSULTS, _CONTEMPT, _PROFANITY, _GERMAN, _FRENCH, _SPANISH])
 _NAME_CALLING = "|".join(f"{_INSULTS} {_CONTEMPT}".replace("*", "").split())
