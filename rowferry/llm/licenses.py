@@ -33,11 +33,11 @@ _PUNCTUATION = r"[^a-z\n\p{L}\p{N}]+"
 _SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "authorised": "authorized",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "https": "http",
     "licence": "license",
     "organisation": "organization",
+    "owner": "holder",
     "programme": "program",
     "version": "v",
     "whilst": "while",
