@@ -41,7 +41,7 @@ _LEAST_ODDS = 300
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees: the votes, and the root of each term's uses per hundred words."""
+    """What the classifier sees: each term's uses per hundred words, and the share of yes votes."""
 
     voters: Sequence[Voter]
     terms: Sequence[str]
@@ -50,7 +50,7 @@ class Features:
         """A row of features for each text."""
         cut = Texts(texts)
         rates = 100 * cut.counts(self.terms) / np.maximum(cut.n_words, 100)[:, None]
-        return np.hstack([vote(self.voters, cut), np.sqrt(rates)])
+        return np.sqrt(np.column_stack([rates, vote(self.voters, cut).mean(axis=1)]))
 
 
 @dataclass(frozen=True)
@@ -221,7 +221,7 @@ def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray
 
     alike = examples.select(featurize("text").alias("features"), "toxic").groupBy("features")
     rows, counts, toxic = alike.agg(F.count("*"), F.sum("toxic")).toArrow().columns
-    n_features = len(features.voters) + len(features.terms)
+    n_features = len(features.terms) + 1
     if toxic.to_numpy().sum() < 0.5:
         return np.zeros(n_features), -math.inf
     matrix = pc.list_flatten(rows).to_numpy().reshape(-1, n_features)

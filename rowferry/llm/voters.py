@@ -124,8 +124,8 @@ BUILT_IN_VOTERS: tuple[Voter, ...] = (
     Lexicon("Spanish abuse", _SPANISH.split()),
     Lexicon("repeated abuse", _ABUSE.split(), min_hits=2),
     Lexicon("dense abuse", _ABUSE.split(), min_share=0.01),
-    Pattern("name calling", rf"(?i)\byou('re| are)? ((an?|so|such an?) )?({_NAME_CALLING})"),
-    Pattern("threat", r"(?i)\b(i|we)('ll| will|'m going to| am going to) (kill|hurt|beat) you\b"),
+    Pattern("name calling", rf"(?i)\byou(\Wre| are)? \W?((an?|so|such an?)\W+)?({_NAME_CALLING})"),
+    Pattern("threat", r"(?i)\b(i|we)(\Wll| will|(\Wm| am) going to) (kill|hurt|beat) you\b"),
     Pattern("dismissal", r"(?i)\b(shut up|go to hell|drop dead|kill yourself|nobody likes you)\b"),
     Pattern("masked swearing", r"(?i)\b(f[*#]+c?k|f\*{3}|sh[*!1]t|b[*!1]tch|a[$*]{2}hole)"),
     Pattern("shouting", r"([A-Z]{2,} ){2}[A-Z]{2,}!"),
