@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.operators.joins import lookup_join
+from rowferry.operators.joins import Lookup, lookup_join, star_join
 from rowferry.storage import store
 
 
@@ -72,16 +72,16 @@ def _jump_to_the_end(jumps: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes, map each ``node`` to the least node of its ``component``.
 
-    The least nodes themselves get no row. This is the alternating algorithm of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), which never adds to the number of edges.
+    The least nodes themselves get no row. Each pass connects, shortcuts and alters the edges, as in
+    Liu and Tarjan, "Simple Concurrent Connected Components Algorithms" (2019), and adds none.
     """
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     while True:
+        ends = edges.columns
+        edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         edges = store(edges.where(F.col("high") != F.col("low")).distinct())
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(store(_large_star(edges)))
+        edges = _move_to_parents(edges)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -91,19 +91,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's higher neighbours to its least neighbour, if that is lower than itself."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    handed = lookup_join(edges, least, ["low"], ["high"])
-    return handed.select("high", F.coalesce("least", "low").alias("low")).distinct()
+def _move_to_parents(edges: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their parents, which are their least lower neighbours.
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each node and all its lower neighbours to the least of them."""
-    tied = lookup_join(edges, _least_neighbours(edges), ["high"], ["low"])
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return tied.select(moved.alias("high"), F.col("least").alias("low"))
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    A node's edge to its own parent stays with it, and so comes to point at its grandparent.
+    """
+    parents = edges.groupBy("high").agg(F.min("low"))
+    lookups = [Lookup(parents.toDF(end, f"{end}_parent"), [end]) for end in ("high", "low")]
+    high, low, high_parent = F.col("high"), F.col("low"), F.col("high_parent")
+    return star_join(edges, lookups, ["high", "low"]).select(
+        F.when(low == high_parent, high).otherwise(high_parent).alias("high"),
+        F.coalesce("low_parent", low).alias("low"),
+    )
