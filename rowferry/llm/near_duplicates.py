@@ -87,10 +87,10 @@ def drop_near_duplicates(
     ids = groups.groupBy(column(id_column).alias("node"), "kept").count()
     verdicts = store(ids.dropna().where(~F.col("kept") | (F.col("count") > 1)))
     rows = pack(docs, node=column(id_column).cast("bigint"))
-    kept = rows.join(verdicts, "node", "left_anti")
+    kept = _by_node(rows, verdicts, "left_anti")
     repeated = verdicts.where("kept")
     if not repeated.isEmpty():
-        repeats = rows.join(repeated, "node", "left_semi")
+        repeats = _by_node(rows, repeated, "left_semi")
         kept = kept.unionByName(repeats.groupBy("node").agg(F.min("row").alias("row")))
     return unpack(kept)
 
@@ -100,17 +100,17 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is not the least of its own."""
     signatures = signatures.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-    copies, originals = _split_copies(signatures)
+    signatures = store(_with_first_holder(signatures))
+    is_copy = F.col("node") != F.col("first")
+    copies, originals = signatures.where(is_copy), signatures.where(~is_copy)
     members = store(_shared_buckets(originals))
-    candidates = texts.join(store(members.select("node").distinct()), "node", "left_semi")
-    candidates = store(candidates.distinct())
+    candidates = store(_by_node(texts, members.select("node").distinct(), "left_semi").distinct())
 
-    first_links = confirm(_first_tiles(members, block_weight).join(candidates, "node"), likeness)
-    components = connected_components(first_links.union(copies))
+    first_links = confirm(_by_node(_first_tiles(members, block_weight), candidates), likeness)
+    components = connected_components(first_links.union(copies.select("node", "first")))
 
     tiles = _covering_tiles(store(_with_component(members, components)), originals, block_weight)
-    close = store(screen(tiles, likeness))
-    merged = connected_components(confirm(close.join(candidates, "node"), likeness))
+    merged = connected_components(confirm(_by_node(screen(tiles, likeness), candidates), likeness))
 
     moved = lookup_join(components, merged.toDF("component", "least"), ["component"], ["node"])
     return moved.select("node", F.coalesce("least", "component").alias("component")).union(merged)
@@ -139,15 +139,10 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sign, _SIGNATURE)
 
 
-def _split_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges from each copy of a set to its first holder, and the signatures of those holders."""
-    sets = signatures.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    repeated = store(sets.where(F.col("n") > 1))
-    holders = signatures.select("digest", "node")
-    holders = lookup_join(holders, repeated, ["digest"], ["node"], "inner")
-    copies = store(holders.where(F.col("node") != F.col("first")))
-    originals = signatures.join(copies, ["node", "digest"], "left_anti")
-    return copies.select("node", "first"), originals
+def _with_first_holder(signatures: DataFrame) -> DataFrame:
+    """Add the ``first`` of the documents that have the very same set."""
+    sets = signatures.groupBy("digest").agg(F.min("node").alias("first"))
+    return lookup_join(signatures, sets, ["digest"], ["node"], "inner")
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -191,7 +186,7 @@ def _covering_tiles(members: DataFrame, signatures: DataFrame, block_weight: int
     divided = lookup_join(members, store(buckets.where(outer > 0)), ["bucket"], ["node"], "inner")
     is_inner = F.col("component") == F.col("largest")
     last_other = outer + F.when(is_inner, 0).otherwise(inner) - 1
-    placed = divided.join(signatures.select("node", "bands", "sketch"), "node").select(
+    placed = _by_node(divided, signatures.select("node", "bands", "sketch")).select(
         "*",
         F.when(is_inner, outer + _block(inner)).otherwise(_block(outer)).alias("own"),
         F.explode(F.sequence(F.lit(0), last_other)).alias("other"),
@@ -212,5 +207,10 @@ def _block(n_blocks: Column) -> Column:
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components, "node", "left")
+    joined = _by_node(rows, components, "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _by_node(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Both sides grow with the corpus, so neither may be broadcast on a mere estimate."""
+    return rows.join(table.hint("merge"), "node", how)
