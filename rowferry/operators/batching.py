@@ -15,6 +15,7 @@ from rowferry.functions.text import strip_or_empty
 from rowferry.operators.joins import lookup_join
 from rowferry.operators.numbering import number_rows, rank_within
 from rowferry.sources.extract import Extract
+from rowferry.storage import store
 
 
 class Wave(NamedTuple):
@@ -39,12 +40,16 @@ class Batching(ABC):
     def batch_id(self) -> Column:
         """The batch of a numbered record; null if it stays behind."""
 
+    def narrow(self, extract: Extract) -> tuple[Extract, int]:
+        """Leave out records that are not sent, where that saves work. Also gives the first row."""
+        return extract, 0
+
     def lane(self) -> Column:
         """An integer that is equal for batches that must not be in flight together."""
         return self.batch_id()
 
     def waves(self, rows: DataFrame, n_rows: int, wave_rows: int) -> list[Wave]:
-        """Divide the batches of the ``n_rows`` numbered rows into waves of about ``wave_rows``."""
+        """Divide the batches of rows numbered below ``n_rows`` into waves of some ``wave_rows``."""
         batches = rows.groupBy(self.batch_id()).agg(
             F.min("row_no").alias("start"), (F.max("row_no") + 1).alias("stop")
         )
@@ -80,16 +85,34 @@ class FixedBatches(Batching):
             raise ValueError("batch_size must be at least 1 and start at least 0")
 
     def arrange(self, extract: Extract) -> DataFrame:
+        rows, order = self._sortable(extract)
+        return rows.orderBy(*order).drop("_sort_cell")
+
+    def narrow(self, extract: Extract) -> tuple[Extract, int]:
+        """For a trial, rank the keys alone, so that only its own records are cleaned and sorted."""
+        if self.stop is None:
+            return extract, 0
+        rows, order = self._sortable(extract)
+        identity = F.struct(*extract.order)
+        ranked = number_rows(rows.drop("cells", "headers"), order)
+        wanted = ranked.where(F.col("row_no").between(self.start, self.stop - 1))
+        keys = store(wanted.select(identity.alias("_key")))
+        keyed = extract.rows.withColumn("_key", identity)
+        taken = lookup_join(keyed, keys, ["_key"], ["_key"], "left_semi").drop("_key")
+        return extract.with_rows(taken), self.start
+
+    def _sortable(self, extract: Extract) -> tuple[DataFrame, list[Column | str]]:
         rows, order = extract.rows, list(extract.order)
         if self.sort_by is not None:
             if not rows.where(~extract.has(self.sort_by)).isEmpty():
                 raise ValueError(f"the extract has no column {self.sort_by!r} to sort by")
-            order.insert(0, extract.cell(self.sort_by).asc_nulls_last())
+            rows = rows.withColumn("_sort_cell", extract.cell(self.sort_by))
+            order.insert(0, F.asc_nulls_last("_sort_cell"))
         if self.marker_column is not None:
             is_marked = extract.cell(self.marker_column).eqNullSafe(self.marker)
             rows = rows.withColumn("is_marked", is_marked)
             order.insert(0, F.desc("is_marked"))
-        return rows.orderBy(*order)
+        return rows, order
 
     def batch_id(self) -> Column:
         row_no = F.col("row_no")
@@ -102,7 +125,7 @@ class FixedBatches(Batching):
 
     def waves(self, rows: DataFrame, n_rows: int, wave_rows: int) -> list[Wave]:
         if self.marker_column is not None:
-            n_rows = rows.where(F.col("is_marked")).count()
+            n_rows = rows.where(F.col("is_marked")).agg(F.max("row_no") + 1).first()[0] or 0
         stop = n_rows if self.stop is None else min(self.stop, n_rows)
         step = max(wave_rows // self.batch_size, 1) * self.batch_size
         return [

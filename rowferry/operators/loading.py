@@ -15,6 +15,7 @@ An output folder holds::
     loads/<name>/quarantine-<run_no>   records that could not be read
     loads/<name>/refused-<run_no>      records that a splitting load could not get accepted
     loads/<name>/annotated-<run_no>    the extract with its status column, as CSV
+    loads/<name>/stop-<id>             left by a task that stopped a run, for the others to see
     loads/<name>/report.json           written last; marks the load as finished
 """
 
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
 
@@ -35,7 +36,7 @@ from rowferry.functions.text import Cleaner, null_to_empty, remove_control_chara
 from rowferry.operators.batching import Batching, FixedBatches, Wave
 from rowferry.operators.numbering import NumberedTable
 from rowferry.session import side_by_side
-from rowferry.sinks.bulk import Delivery, send_batches
+from rowferry.sinks.bulk import Delivery, Sending, send_batches
 from rowferry.sinks.csv_files import write_each_file, write_extract
 from rowferry.sinks.endpoint import Endpoint
 from rowferry.sinks.ledger import append_results, final_results, ledger_path, read_ledger
@@ -81,6 +82,9 @@ class Load:
         cleaning: Steps that every cell passes through.
         write_back: If set, the extract is written out again with a status column.
         null_as_false: Send cells that are still null after cleaning as boolean false.
+        headers: The header under which the target expects each column. Without it, records go
+            under the extract's own.
+        source: Names where the records come from, so that a rerun notices if that has changed.
     """
 
     name: str
@@ -90,6 +94,8 @@ class Load:
     batching: Batching = FixedBatches()
     write_back: WriteBack | None = None
     null_as_false: bool = False
+    headers: Mapping[str, str] | None = None
+    source: str = "an unnamed source"
 
     def with_settings(self, **settings) -> Load:
         """A copy with other values for any fields of the load, its batching or its delivery."""
@@ -123,7 +129,7 @@ class LoadResult:
 
     Attributes:
         records: Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
-            Records that were skipped have nulls there.
+            Skipped records have nulls there; a trial without write-back leaves them out.
         order: The columns of ``records`` that give each one's place in the input.
         outcomes: The final results alone, read from the ledger without the records.
         ledger: The load's results from all runs, including calls that stopped one.
@@ -137,12 +143,18 @@ class LoadResult:
 
 
 class LoadStopped(RuntimeError):
-    """A call failed and the load's settings say to stop. Finished results are in the ledger."""
+    """A login was refused in a task, or a call failed and the load's settings say to stop.
 
-    def __init__(self, load: str, batch_id: int, row_no: int, error: str) -> None:
-        super().__init__(f"{load} stopped at batch {batch_id} (row {row_no}): {error}")
+    Finished results are in the ledger. ``row_no`` is the first row of the failed call, and
+    ``resume_row`` the first without a result, which lies earlier if another task was behind.
+    """
+
+    def __init__(self, load: str, batch_id: int, row_no: int, error: str, resume_row: int) -> None:
+        stop = f"{load} stopped at batch {batch_id} (row {row_no}): {error}"
+        super().__init__(f"{stop}; resume from row {resume_row}")
         self.batch_id = batch_id
         self.row_no = row_no
+        self.resume_row = resume_row
 
 
 def start_run(spark: SparkSession, out_dir: str) -> int:
@@ -160,7 +172,7 @@ def run_load(
     """Send an extract, or resume the load if it has begun in ``out_dir`` before.
 
     A resumed load goes on with the records that its first run stored. To send corrected records,
-    start in a new folder from the row that ``LoadStopped`` names. ``run_no`` lets several loads
+    start in a new folder from the ``resume_row`` of ``LoadStopped``. ``run_no`` lets several loads
     share one number from ``start_run``.
     """
     run = _Run(extract.rows.sparkSession, load, out_dir, endpoint, run_no)
@@ -273,8 +285,12 @@ class _Run(_StoredLoad):
         with side_by_side(self.spark) as start:
             if extract.rejects is not None:
                 start(extract.rejects.write.parquet, self.path(f"quarantine-{self.run_no}"))
-            arranged = extract.with_rows(batching.arrange(extract)).clean(*self.load.cleaning)
-            table = NumberedTable.write(arranged.rows, self.path(f"records-{self.run_no}"))
+            extract, first_row = (extract, 0) if self.load.write_back else batching.narrow(extract)
+            extract = extract.with_rows(batching.arrange(extract)).clean(*self.load.cleaning)
+            if self.load.headers is not None:
+                extract = extract.with_headers(self.load.headers)
+            path = self.path(f"records-{self.run_no}")
+            table = NumberedTable.write(extract.rows, path, first_row)
 
         rows = table.read(self.spark)
         wave_rows = delivery.rows_per_task * delivery.max_in_flight
@@ -285,7 +301,7 @@ class _Run(_StoredLoad):
             order=extract.order,
             layout=extract.layout,
             table=table,
-            waves=batching.waves(rows, table.n_rows, wave_rows),
+            waves=batching.waves(rows, first_row + table.n_rows, wave_rows),
             n_groups=batching.count_groups(rows),
         )
         storage.write_note(self.spark, self.path("plan.json"), asdict(plan))
@@ -324,16 +340,19 @@ class _Run(_StoredLoad):
             reached = self.ledger().agg(F.max("row_no") + 1).first()[0] or 0
         for start, stop, _ in (wave for wave in plan.waves if wave.stop >= reached):
             rows = plan.table.read_range(self.spark, start, stop)
-            is_done = start >= reached and self._send(plan, rows) == stop - start
+            is_done = start >= reached and self._send(plan, rows, start) == stop - start
             while not is_done:
-                settled = self.ledger().where(F.col("settled") & (F.col("row_no") >= start))
-                rest = rows.join(settled, "row_no", "left_anti")
+                rest = self._unsettled(rows, start)
                 n_left = rest.count()
-                is_done = n_left == 0 or self._send(plan, rest) == n_left
+                is_done = n_left == 0 or self._send(plan, rest, start) == n_left
             log.info("%s is settled up to row %d", self.load.name, stop)
 
-    def _send(self, plan: _Plan, rows: DataFrame) -> int:
-        """Run one sending job, and return the number of records that it settled."""
+    def _unsettled(self, rows: DataFrame, start: int) -> DataFrame:
+        settled = self.ledger().where(F.col("settled") & (F.col("row_no") >= start))
+        return rows.join(settled, "row_no", "left_anti")
+
+    def _send(self, plan: _Plan, rows: DataFrame, start: int) -> int:
+        """Run one job on rows of the wave from ``start``, and return how many it settled."""
         load = self.load
         batches = rows.withColumns(
             {
@@ -343,7 +362,9 @@ class _Run(_StoredLoad):
             }
         )
         record = plan.extract(rows).record(load.null_as_false)
-        sent = send_batches(batches, record, self.endpoint, load.delivery, plan.load_id)
+        stop_uri = storage.full_uri(self.spark, self.path(f"stop-{uuid.uuid4().hex}"))
+        sending = Sending(self.endpoint, load.delivery, plan.load_id, stop_uri)
+        sent = send_batches(batches, record, sending)
         results = sent.withColumns({"load": F.lit(load.name), "run_no": F.lit(self.run_no)})
 
         written = Observation()
@@ -352,8 +373,19 @@ class _Run(_StoredLoad):
         append_results(results, self.out_dir)
         totals = written.get
         if totals["failure"] is not None:
-            raise LoadStopped(load.name, *totals["failure"])
+            resume_row = self._unsettled(rows, start).agg(F.min("row_no")).first()[0]
+            raise LoadStopped(load.name, *totals["failure"], resume_row)
         return totals["n"]
 
     def _terms(self) -> str:
-        return f"{self.load.batching} for {getattr(self.endpoint, 'target', 'an unnamed target')}"
+        """All that decides what is sent, in which calls, and where to."""
+        load = self.load
+        terms = {
+            "source": load.source,
+            "target": getattr(self.endpoint, "target", "an unnamed target"),
+            "batching": load.batching,
+            "cleaning": [getattr(step, "__name__", type(step).__name__) for step in load.cleaning],
+            "null_as_false": load.null_as_false,
+            "headers": load.headers and dict(sorted(load.headers.items())),
+        }
+        return ", ".join(f"{name} {value}" for name, value in terms.items())

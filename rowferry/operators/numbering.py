@@ -37,19 +37,21 @@ def number_rows(
 class NumberedTable:
     """Sorted rows stored as Parquet, whose numbers stay the same from one session to the next.
 
-    ``files`` holds the name, partition and row count of each file. All fields are plain JSON.
+    ``files`` holds the name, partition and row count of each file, and ``first_row`` is the number
+    that counting starts from. All fields are plain JSON.
     """
 
     path: str
     schema: dict
     files: Sequence[tuple[str, int, int]]
+    first_row: int = 0
 
     @classmethod
-    def write(cls, ordered: DataFrame, path: str) -> NumberedTable:
+    def write(cls, ordered: DataFrame, path: str, first_row: int = 0) -> NumberedTable:
         """Store the result of an ``orderBy`` in a new folder."""
         rows = _with_sequence(ordered)
         files = store(rows, path).groupBy("_metadata.file_name", _partition()).count().collect()
-        return cls(path, rows.schema.jsonValue(), [tuple(file) for file in files])
+        return cls(path, rows.schema.jsonValue(), [tuple(file) for file in files], first_row)
 
     @property
     def n_rows(self) -> int:
@@ -78,7 +80,8 @@ class NumberedTable:
         return _with_number(rows, first_rows, "row_no")
 
     def _first_rows(self) -> list[int]:
-        return _first_rows((partition, size) for _, partition, size in self.files)
+        offsets = _first_rows((partition, size) for _, partition, size in self.files)
+        return [self.first_row + offset for offset in offsets]
 
     def _scan(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(StructType.fromJson(self.schema)).parquet(*paths)

@@ -1,7 +1,7 @@
 """Sending batches to an endpoint from inside Spark tasks.
 
-This is the only place where Python runs on the executors. Records arrive as finished JSON, and a
-task holds one batch at a time.
+This is the only step of a load that runs Python on the executors. Records arrive as finished JSON,
+and a task holds one batch at a time.
 """
 
 from __future__ import annotations
@@ -12,18 +12,19 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 from itertools import groupby, islice, pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.operators.joins import lookup_join
-from rowferry.sinks.endpoint import Call, CallFailed, Endpoint, Record, Reply, Send
+from rowferry.sinks.endpoint import Call, CallFailed, Endpoint, LoginRefused, Record, Reply, Send
+from rowferry.sinks.redaction import redact_fault, without_secrets
+from rowferry.sinks.stop_flag import StopFlag
 
 LENGTH_MISMATCH = "reply length mismatch"
 
@@ -55,12 +56,12 @@ class Delivery:
         retry_wait: Seconds between two tries.
         on_failure: After the last try, ``stop`` the run so that a restart sends the batch again,
             ``record`` the error on all its records and go on, or ``split`` it in halves until
-            only the records that break a call are left.
+            only the records that break a call are left. A refused login always stops the run.
         max_call_rows: Larger batches are not sent. Their records get an error and the run goes on.
         rows_per_task: About how many records one task is given.
         seconds_per_task: A task begins no new batch after this long; the rest go to the next task.
-            So results are stored about this often however slow the endpoint is, a lost executor
-            costs no more than this, and a stop reaches the other tasks within it.
+            So results are stored about this often however slow the endpoint is, and a lost
+            executor costs no more than this.
     """
 
     max_in_flight: int = 1
@@ -78,17 +79,31 @@ class Delivery:
             raise ValueError("max_in_flight, max_attempts and rows_per_task must be at least 1")
 
 
-def send_batches(
-    rows: DataFrame, record: Column, endpoint: Endpoint, delivery: Delivery, load_id: str
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sending:
+    """What the tasks of one sending job share.
+
+    Attributes:
+        load_id: Starts the key of every call.
+        stop_uri: A path in shared storage that is still free, for the ``StopFlag``.
+    """
+
+    endpoint: Endpoint
+    delivery: Delivery
+    load_id: str
+    stop_uri: str
+
+
+def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
     """Plan the sending of each row's ``record`` map, and return a result for every row tried.
 
     ``rows`` has ``entity``, ``batch_id``, a ``row_no`` that counts through each batch without gaps,
     and an integer ``lane``. One task sends a lane's batches, in order. Every action on the result
     sends again, so write it once and read from there.
     """
+    delivery = sending.delivery
     if delivery.max_call_rows is None:
-        return _send(rows, record, endpoint, delivery, load_id)
+        return _send(rows, record, sending)
 
     # Oversized batches are failed where their rows lie, so they never gather in one task.
     sizes = rows.groupBy("batch_id").agg(
@@ -103,20 +118,22 @@ def send_batches(
         F.lit(0).alias("attempts"),
         F.lit(True).alias("settled"),
     )
-    sent = _send(sized.where(fits), record, endpoint, delivery, load_id)
+    sent = _send(sized.where(fits), record, sending)
     return sent.unionByName(oversized, allowMissingColumns=True)
 
 
-def _send(
-    rows: DataFrame, record: Column, endpoint: Endpoint, delivery: Delivery, load_id: str
-) -> DataFrame:
-    lanes = rows.repartitionById(
-        delivery.max_in_flight, F.pmod("lane", F.lit(delivery.max_in_flight)).cast("int")
-    )
+def _send(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
+    def send_lane(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        outcomes = _Lane(sending).outcomes(chunks)
+        while some := list(islice(outcomes, 100)):
+            yield pa.RecordBatch.from_pylist(some, _OUTCOME)
+
+    n_lanes = sending.delivery.max_in_flight
+    lanes = rows.repartitionById(n_lanes, F.pmod("lane", F.lit(n_lanes)).cast("int"))
     outcomes = (
         lanes.sortWithinPartitions("row_no")
         .select("entity", "batch_id", "row_no", F.to_json(record).alias("record"))
-        .mapInArrow(partial(_send_lane, endpoint, delivery, load_id), from_arrow_schema(_OUTCOME))
+        .mapInArrow(send_lane, from_arrow_schema(_OUTCOME))
     )
     return outcomes.select("*", F.posexplode("replies").alias("nth", "reply")).select(
         "entity",
@@ -153,96 +170,100 @@ class _Records(Sequence):
 
 
 class _Answer(NamedTuple):
-    replies: Sequence[Reply]
+    replies: Sequence[tuple[str | None, str | None]]
     attempts: int
-    failed: bool
+    failed: bool = False
+    stops_run: bool = False
 
 
-class _Connection:
-    """A task's link to the endpoint. It is opened anew after every failed call."""
+class _Lane:
+    """One task's sending. Its connection is opened anew after every failed call."""
 
-    def __init__(self, endpoint: Endpoint, delivery: Delivery) -> None:
-        self._endpoint = endpoint
-        self._delivery = delivery
+    def __init__(self, sending: Sending) -> None:
+        self._sending = sending
+        self._delivery = sending.delivery
+        self._stop_flag = StopFlag(sending.stop_uri)
         self._send: Send | None = None
 
-    def deliver(self, entity: str, batch_id: int, key: str, records: _Records) -> _Answer:
+    def outcomes(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        """Send the batches in turn, until they or the time run out or any lane stops the run."""
+        deadline = time.monotonic() + self._delivery.seconds_per_task
+        has_company = self._delivery.max_in_flight > 1
+        is_over = False
+        for batch in _whole_batches(chunks):
+            # The remaining input is still read, so that Spark can use this worker again.
+            is_over = is_over or (has_company and self._stop_flag.is_set())
+            if is_over:
+                continue
+            # A batch is sent again whole, so none of its halves is settled unless all are.
+            outcomes = list(self._batch_outcomes(batch))
+            settled = outcomes[-1]["settled"]
+            yield from ({**outcome, "settled": settled} for outcome in outcomes)
+            is_over = not settled or time.monotonic() >= deadline
+
+    def _batch_outcomes(self, batch: pa.Table) -> Iterator[dict]:
+        entity, batch_id, first_row = (values[0].as_py() for values in batch.columns[:3])
+        records = _Records(batch["record"])
+        waiting = deque([(0, len(records), 0)])
+        while waiting:
+            start, stop, earlier_attempts = waiting.popleft()
+            key = f"{self._sending.load_id}:{first_row + start}-{first_row + stop}"
+            sent_at = datetime.now(timezone.utc)
+            answer = self._deliver(entity, batch_id, key, records[start:stop])
+            attempts = earlier_attempts + answer.attempts
+            if answer.stops_run:
+                self._stop_flag.set()
+            elif answer.failed and self._delivery.on_failure == "split" and stop - start > 1:
+                middle = (start + stop + 1) // 2
+                waiting.extend([(start, middle, attempts), (middle, stop, attempts)])
+                continue
+            for offset in range(0, stop - start, _CHUNK_ROWS):
+                yield {
+                    "entity": entity,
+                    "batch_id": batch_id,
+                    "first_row": first_row + start + offset,
+                    "first_batch_pos": start + offset,
+                    "call_rows": stop - start,
+                    "attempts": attempts,
+                    "sent_at": sent_at,
+                    "settled": not answer.stops_run,
+                    "replies": answer.replies[offset : offset + _CHUNK_ROWS],
+                }
+            if answer.stops_run:
+                return
+
+    def _deliver(self, entity: str, batch_id: int, key: str, records: _Records) -> _Answer:
         for attempt in range(1, self._delivery.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self._delivery.retry_wait)
             try:
                 replies = self._call(Call(entity, batch_id, attempt, key, records))
-                return _Answer(replies, attempt, False)
             except Exception as failure:
                 self._send = None
-                fault = str(failure) or type(failure).__name__
-        return _Answer([{"error": fault}] * len(records), attempt, True)
+                fault = redact_fault(str(failure) or type(failure).__name__, records)
+                if isinstance(failure, LoginRefused):
+                    return _Answer([(None, fault)] * len(records), attempt - 1, True, True)
+            else:
+                return _Answer(_read(replies, records), attempt)
+        stops_run = self._delivery.on_failure == "stop"
+        return _Answer([(None, fault)] * len(records), attempt, True, stops_run)
 
     def _call(self, call: Call) -> Sequence[Reply]:
-        self._send = self._send or self._endpoint.connect()
+        self._send = self._send or self._sending.endpoint.connect()
         replies = self._send(call)
         if not isinstance(replies, (list, tuple)) or len(replies) != len(call.records):
             raise CallFailed(LENGTH_MISMATCH)
         return replies
 
 
-def _send_lane(
-    endpoint: Endpoint, delivery: Delivery, load_id: str, chunks: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    outcomes = _lane_outcomes(_Connection(endpoint, delivery), delivery, load_id, chunks)
-    while some := list(islice(outcomes, 100)):
-        yield pa.RecordBatch.from_pylist(some, _OUTCOME)
-
-
-def _lane_outcomes(
-    connection: _Connection, delivery: Delivery, load_id: str, chunks: Iterable[pa.RecordBatch]
-) -> Iterator[dict]:
-    """Send a lane's batches in turn, until they or the time run out or a failed call stops it."""
-    deadline = time.monotonic() + delivery.seconds_per_task
-    is_over = False
-    for batch in _whole_batches(chunks):
-        # The remaining input is still read, so that Spark can use this worker again.
-        if is_over:
-            continue
-        for outcome in _batch_outcomes(connection, delivery, load_id, batch):
-            is_over = not outcome["settled"] or time.monotonic() >= deadline
-            yield outcome
-
-
-def _batch_outcomes(
-    connection: _Connection, delivery: Delivery, load_id: str, batch: pa.Table
-) -> Iterator[dict]:
-    entity, batch_id, first_row = (values[0].as_py() for values in batch.columns[:3])
-    records = _Records(batch["record"])
-    waiting = deque([(0, len(records), 0)])
-    while waiting:
-        start, stop, earlier_attempts = waiting.popleft()
-        key = f"{load_id}:{first_row + start}-{first_row + stop}"
-        sent_at = datetime.now(timezone.utc)
-        answer = connection.deliver(entity, batch_id, key, records[start:stop])
-        attempts = earlier_attempts + answer.attempts
-        if answer.failed and delivery.on_failure == "split" and stop - start > 1:
-            middle = (start + stop + 1) // 2
-            waiting.extend([(start, middle, attempts), (middle, stop, attempts)])
-            continue
-        for offset in range(0, stop - start, _CHUNK_ROWS):
-            yield {
-                "entity": entity,
-                "batch_id": batch_id,
-                "first_row": first_row + start + offset,
-                "first_batch_pos": start + offset,
-                "call_rows": stop - start,
-                "attempts": attempts,
-                "sent_at": sent_at,
-                "settled": not (answer.failed and delivery.on_failure == "stop"),
-                "replies": list(map(_read, answer.replies[offset : offset + _CHUNK_ROWS])),
-            }
-
-
-def _read(reply: Reply) -> tuple[str | None, str | None]:
-    if not isinstance(reply, Mapping):
-        return None, None
-    return _text(reply.get("status")), _text(reply.get("error"))
+def _read(replies: Sequence[Reply], records: _Records) -> list[tuple[str | None, str | None]]:
+    """The status and the error of each reply."""
+    results = []
+    for place, reply in enumerate(replies):
+        reply = reply if isinstance(reply, Mapping) else {}
+        status, error = _text(reply.get("status")), _text(reply.get("error"))
+        results.append((status, error and without_secrets(error, [records[place]])))
+    return results
 
 
 def _text(value: object) -> str | None:

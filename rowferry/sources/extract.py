@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.casts import as_texts
 from rowferry.functions.columns import constant_array, distinct_names, table_form
+from rowferry.functions.csv_text import distinct_headers
 from rowferry.functions.text import Cleaner, missing_to_null
 from rowferry.operators.frames import collect_bounded
 
@@ -119,6 +120,22 @@ class Extract:
         layout = [header if at == index else name for at, name in enumerate(self.layout)]
         return replace(self, rows=rows, layout=layout if index >= 0 else [*layout, header])
 
+    def with_headers(self, headers: Mapping[str, str]) -> Extract:
+        """Put each column under its header, the second of a repeated ``X`` under ``X.1``.
+
+        A column that already bears one of these headers keeps it. Any other raises ``ValueError``.
+        """
+        names = self.all_headers()
+        known = {*headers, *distinct_names(list(headers.values()))}
+        if lacking := [name for name in names if name not in known]:
+            raise ValueError(f"no header is given for {', '.join(lacking)}")
+        renamed = [headers.get(name, name) for name in names]
+        if self.layout is not None:
+            return replace(self, layout=distinct_names(renamed))
+        by_name = F.map_from_arrays(constant_array(names), constant_array(renamed))
+        rows = self.rows.withColumn("headers", F.transform("headers", lambda name: by_name[name]))
+        return self.with_rows(rows.withColumn("headers", distinct_headers(F.col("headers"))))
+
     def all_headers(self) -> list[str]:
         """Every header that any record has, roughly in the order of the files' columns."""
         if self.layout is not None:

@@ -1,11 +1,13 @@
 """What the endpoint sees of a load, and what survives failures. All records are made up."""
 
 import os
+import time
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
 
+from rowferry import storage
 from rowferry.functions.text import strip
 from rowferry.operators.batching import FileBatches, FixedBatches, GroupedBatches
 from rowferry.operators.loading import Load, LoadStopped, WriteBack, resume_load, run_load
@@ -70,7 +72,30 @@ def test_a_slow_endpoint_has_its_results_stored_along_the_way(spark, tmp_path, o
     assert results(outcome, "batch_pos") == [(n % 10,) for n in range(35)]
 
 
-def test_a_stop_reaches_the_other_tasks_when_their_time_is_up(spark, tmp_path, out):
+def test_after_a_failure_each_other_task_begins_at_most_one_call(spark, tmp_path, out):
+    failing = ScriptedEndpoint(checks=[time_out(lambda call: call.batch_id == 0)])
+    endpoint = Recorder(tmp_path, failing, seconds_per_call=0.1)
+    with pytest.raises(LoadStopped):
+        run_load(counting(spark, 3000), LOAD.with_settings(max_in_flight=5), endpoint, f"{out} é")
+    [failed] = [call for call in endpoint.calls() if call["batch_id"] == 0]
+    lanes = [call["batch_id"] % 5 for call in endpoint.calls() if call["started"] > failed["ended"]]
+    assert len(lanes) == len(set(lanes))
+    assert len(endpoint.calls()) < 200
+
+
+def test_resuming_from_the_named_row_skips_nothing_that_a_slow_task_left(spark, out):
+    def slow_in_one_lane(call):
+        time.sleep(0 if call.batch_id % 2 else 2)
+
+    endpoint = ScriptedEndpoint(checks=[slow_in_one_lane, time_out(lambda c: c.batch_id == 19)])
+    with pytest.raises(LoadStopped, match="resume from row") as stop:
+        run_load(counting(spark, 300), LOAD.with_settings(max_in_flight=2), endpoint, out)
+    settled = {row.row_no for row in read_ledger(spark, out).where("settled").collect()}
+    assert stop.value.resume_row == min(set(range(300)) - settled) < stop.value.row_no == 190
+
+
+def test_where_tasks_cannot_see_the_store_they_stop_in_time(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(storage, "full_uri", lambda spark, path: f"elsewhere://{path}")
     endpoint = Recorder(tmp_path, ScriptedEndpoint(checks=[time_out(lambda c: c.batch_id == 2)]))
     load = LOAD.with_settings(max_in_flight=2, seconds_per_task=0)
     with pytest.raises(LoadStopped):
@@ -98,8 +123,16 @@ def test_reading_or_repeating_a_finished_load_sends_nothing(spark, tmp_path, out
 
 def test_a_trial_keeps_other_rows_from_the_endpoint(spark, tmp_path, out):
     endpoint = Recorder(tmp_path)
-    run_load(counting(spark, 50), LOAD.with_settings(start=15, stop=27), endpoint, out)
+    trial = run_load(counting(spark, 50), LOAD.with_settings(start=15, stop=27), endpoint, out)
     assert endpoint.batches("n") == [numbers(15, 25), numbers(25, 27)]
+    assert results(trial, "n", "row_no") == [(n, n) for n in range(15, 27)]
+
+
+def test_a_trial_counts_among_marked_rows_in_their_sending_order(strict_spark, tmp_path, out):
+    endpoint, extract = Recorder(tmp_path), from_csv(strict_spark, "n,m\nd,x\n,x\na,\nc,x\nb,x")
+    load = LOAD.with_settings(start=1, stop=9, sort_by="n", marker_column="m", marker="x")
+    run_load(extract, load, endpoint, out)
+    assert endpoint.batches("n") == [["c", "d", ""]]
 
 
 def test_retries_wait_keep_their_key_and_give_up(spark, tmp_path, out):
@@ -144,11 +177,14 @@ def test_a_restart_sends_only_what_is_not_settled(spark, tmp_path, out, lanes, f
     assert outcome.ledger.count() == 90
 
 
-def test_a_restart_refuses_other_batch_boundaries(spark, out):
+@pytest.mark.parametrize(
+    "change", [{"start": 1}, {"source": "other"}, {"cleaning": [strip]}, {"headers": {"n": "N"}}]
+)
+def test_a_restart_refuses_whatever_would_change_what_is_sent(spark, out, change):
     with pytest.raises(LoadStopped):
         run_load(counting(spark, 5), LOAD, Answering(lambda call: None), out)
     with pytest.raises(ValueError, match="new folder"):
-        run_load(counting(spark, 5), LOAD.with_settings(start=1), ScriptedEndpoint(), out)
+        run_load(counting(spark, 5), LOAD.with_settings(**change), ScriptedEndpoint(), out)
 
 
 def test_a_rehearsal_cannot_pass_for_the_real_load(spark, out):
@@ -213,6 +249,23 @@ def test_a_refused_login_stops_everything(spark, out):
     assert not Path(out).exists()
 
 
+@pytest.mark.parametrize("on_failure", ["record", "split"])
+def test_a_login_refused_only_in_tasks_settles_nothing(spark, tmp_path, out, on_failure):
+    submitter = os.getpid()
+
+    class OnlyHere:
+        def connect(self):
+            if os.getpid() != submitter:
+                raise LoginRefused("no password here")
+
+    load = LOAD.with_settings(on_failure=on_failure, max_in_flight=3, max_attempts=3)
+    with pytest.raises(LoadStopped, match="no password here; resume from row 0"):
+        run_load(counting(spark, 50), load, OnlyHere(), out)
+    assert read_ledger(spark, out).where("settled OR attempts > 0").isEmpty()
+    outcome = resume_load(spark, load, Recorder(tmp_path), out)
+    assert results(outcome, "status") == [("created",)] * 50
+
+
 def test_groups_stay_whole_and_in_first_seen_order(strict_spark, tmp_path, out):
     extract = from_csv(strict_spark, "n,Key\n0,B\n1,A\n2, B\n3,", "Key,n\nC,4\nA,5", "n\n6")
     endpoint = Recorder(tmp_path)
@@ -293,6 +346,21 @@ def test_the_ledger_is_divided_by_entity_and_holds_no_cells(spark, out):
     assert "swordfish" not in repr(spark.read.parquet(f"{out}/ledger").collect())
 
 
+def test_an_endpoint_that_echoes_its_request_leaves_no_secret(spark, out):
+    def echo(call):
+        if call.batch_id == 0:
+            return [{"error": f"too weak: {record['API Key']}"} for record in call.records]
+        raise ValueError(f"cannot import {list(call.records)}")
+
+    extract = from_csv(spark, "Name,API Key\nAnn Other,swordfish\nAn\tInn,ab")
+    with pytest.raises(LoadStopped) as stop:
+        run_load(extract, LOAD.with_settings(batch_size=1), Answering(echo), out)
+    fault = "cannot import [{'Name': '***', 'API Key': '***'}]"
+    assert fault in str(stop.value)
+    errors = rows_of(read_ledger(spark, out).select("error"))
+    assert sorted(errors) == [(fault,), ("too weak: ***",)]
+
+
 @pytest.mark.parametrize("setting", [{"size": 5}, {"batch_size": 0}, {"on_failure": "ignore"}])
 def test_bad_settings_are_refused(setting):
     with pytest.raises(ValueError):
