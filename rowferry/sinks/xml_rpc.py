@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from urllib.parse import urlsplit
 from xmlrpc import client
 
-from rowferry.sinks.endpoint import Call, CallFailed, LoginRefused, Reply, Send
+from rowferry.sinks.endpoint import Call, CallFailed, LoginRefused, Record, Reply, Send
 
 # The target's model and bulk import method for each entity.
 IMPORT_METHODS = {
@@ -26,6 +27,8 @@ IMPORT_METHODS = {
     "order_lines": ("sale.order", "import_proposal_catalog_items"),
 }
 
+_RECORDS_PER_WRITE = 100
+
 
 @dataclass(frozen=True)
 class XmlRpcEndpoint:
@@ -53,15 +56,18 @@ class XmlRpcEndpoint:
         password = os.environ.get(self.password_variable)
         if not password:
             raise LoginRefused(f"the environment variable {self.password_variable} is not set")
-        user_id = self._service("common").authenticate(self.database, self.user, password, {})
+        services, transport = f"{self.url.rstrip('/')}/xmlrpc/2", self.transport()
+        common = client.ServerProxy(f"{services}/common", transport, allow_none=True)
+        user_id = common.authenticate(self.database, self.user, password, {})
         if not user_id:
             raise LoginRefused(f"the target refused the login to {self.database}")
-        objects = self._service("object")
+        objects = urlsplit(f"{services}/object")
 
         def send(call: Call) -> list[Reply]:
-            arguments = (*self.methods[call.entity], [list(call.records)])
+            arguments = (self.database, user_id, password, *self.methods[call.entity])
+            request = _Request(arguments, call.records)
             try:
-                return objects.execute_kw(self.database, user_id, password, *arguments)
+                return transport.request(objects.netloc, objects.path, request)[0]
             except client.Fault as fault:
                 # A fault can quote the request, and its text goes into the ledger.
                 raise CallFailed(str(fault.faultString).replace(password, "***")) from None
@@ -81,6 +87,28 @@ class XmlRpcEndpoint:
 
         return TimedTransport()
 
-    def _service(self, name: str) -> client.ServerProxy:
-        address = f"{self.url.rstrip('/')}/xmlrpc/2/{name}"
-        return client.ServerProxy(address, self.transport(), allow_none=True)
+
+class _Request:
+    """The XML of an import call, written record by record while it is sent.
+
+    So a call of any size takes little memory. The price is a second pass, to announce its length.
+    """
+
+    def __init__(self, arguments: tuple, records: Sequence[Record]) -> None:
+        frame = client.dumps((*arguments, [[None]]), "execute_kw", allow_none=True)
+        self._head, _, self._tail = frame.rpartition("<value><nil/></value>")
+        self._records = records
+
+    def __iter__(self) -> Iterator[bytes]:
+        yield self._head.encode()
+        for some in batched(self._records, _RECORDS_PER_WRITE):
+            yield "".join(map(_as_value, some)).encode()
+        yield self._tail.encode()
+
+    def __len__(self) -> int:
+        return sum(map(len, self))
+
+
+def _as_value(record: Record) -> str:
+    parameters = client.dumps((record,), allow_none=True)
+    return parameters[parameters.index("<value>") : parameters.rindex("</param>")]
