@@ -24,7 +24,7 @@ from rowferry.sinks.endpoint import Endpoint, LoginRefused
 from rowferry.sources.csv_files import watch_folder
 from rowferry.sources.database import Database, snapshot_table
 from rowferry.sources.rules import DEFAULT_NULL_TOKENS
-from rowferry.streaming.file_streams import load_new_files
+from rowferry.streaming.file_streams import load_arriving_files
 
 # A JDBC URL can hold a password, so it is taken from the environment and not from an argument.
 _JDBC_URL = "ROWFERRY_JDBC_URL"
@@ -107,9 +107,9 @@ def _migrate(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     config, endpoint = _read_config(options.config)
-    files = watch_folder(build_session(), options.folder)
+    paths, encoding = watch_folder(build_session(), options.folder), config.get("encoding", "utf-8")
     null_tokens = config.get("null_tokens", DEFAULT_NULL_TOKENS)
-    writer = load_new_files(files, endpoint, null_tokens, config["out_dir"])
+    writer = load_arriving_files(paths, endpoint, null_tokens, config["out_dir"], encoding=encoding)
     trigger = {"availableNow": True} if options.once else {"processingTime": "1 minute"}
     writer.trigger(**trigger).start().awaitTermination()
 

@@ -8,6 +8,8 @@ No pattern backtracks, so matching takes linear time and no stack however long a
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rowferry.functions.casts import is_whole_match
 from rowferry.functions.text import null_to_empty
 
 _BYTE_ORDER_MARK = "\ufeff"
+_UNDEFINED = "\N{REPLACEMENT CHARACTER}"
 _QUOTED = r'(?:"(?>[^"]*)")'
 _UP_TO_COMMA = r"(?>[^,]*)"
 _RECORD = rf'(?:[^"\r\n]+|(?<![^,\n]){_QUOTED}++|"|\r(?!\n))++'
@@ -22,6 +25,19 @@ _CELL_AND_COMMA = rf"({_QUOTED}*+{_UP_TO_COMMA}),"
 _CLOSED_CELL = rf'{_QUOTED}*+(?!"){_UP_TO_COMMA}'
 
 
+def decode(raw: Column, encoding: str) -> Column:
+    """Bytes as text, from UTF-8 or a one-byte extension of ASCII; null if they are not valid."""
+    if codecs.lookup(encoding).name in ("utf-8", "utf-8-sig"):
+        return F.try_validate_utf8(raw.cast("string"))
+    decoders = (codecs.getincrementaldecoder(encoding)("replace") for _ in range(256))
+    meanings = [decoder.decode(bytes([code])) for code, decoder in enumerate(decoders)]
+    if meanings[:128] != list(map(chr, range(128))) or set(map(len, meanings)) != {1}:
+        raise ValueError(f"{encoding} is neither UTF-8 nor a one-byte extension of ASCII")
+    as_latin = F.decode(raw.cast("binary"), "ISO-8859-1")
+    text = F.translate(as_latin, "".join(map(chr, range(128, 256))), "".join(meanings[128:]))
+    return F.when(~text.contains(_UNDEFINED), text)
+
+
 def drop_byte_order_mark(text: Column) -> Column:
     """A file's text without a leading byte order mark."""
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -11,12 +11,13 @@ from rowferry.functions.casts import as_texts, parse_count, parse_date
 from rowferry.functions.columns import in_order
 from rowferry.functions.text import missing_to_null, null_to_empty, strip_or_empty, total_bytes
 from rowferry.operators.batching import FixedBatches
-from rowferry.operators.numbering import number_rows
+from rowferry.operators.joins import lookup_join
+from rowferry.operators.numbering import number_rows, sum_before
 from rowferry.sinks.csv_files import write_extract
 from rowferry.sources.crm import Crm
 from rowferry.sources.csv_files import parent_folder, read_csv
 from rowferry.sources.extract import Extract, cell_under
-from rowferry.storage import checkpoint, output_folder
+from rowferry.storage import checkpoint, output_folder, store
 
 # The column that each header of an order line file fills.
 ORDER_LINE_HEADERS = {
@@ -45,7 +46,11 @@ TYPED_CLIENT_COLUMNS = (
 
 
 def read_extract_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Read delivered CSV files of any layout into text records, with missing cells as null.
 
@@ -56,14 +61,19 @@ def read_extract_files(
     if csv_dir is None:
         records = crm.file_records()
     else:
-        records = read_csv(spark, csv_dir).withColumn("entity", parent_folder(F.col("file_path")))
+        records = read_csv(spark, csv_dir, encoding)
+        records = records.withColumn("entity", parent_folder(F.col("file_path")))
     extract = Extract.from_records(records).with_nulls(crm.rules.null_tokens)
     extract.rejects.write.parquet(f"{output_folder(spark, out_dir, 'extracts')}/quarantine")
     return extract.rows.select("file_id", "record_no", "entity", "headers", "cells")
 
 
 def read_order_line_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Read order line files as stripped text, saying whether a record is ok, short or long.
 
@@ -73,7 +83,7 @@ def read_order_line_files(
     if csv_dir is None:
         records = Crm(spark, data_dir).file_records("order_lines")
     else:
-        records = read_csv(spark, csv_dir)
+        records = read_csv(spark, csv_dir, encoding)
     folder = output_folder(spark, out_dir, "order-lines")
     Extract.from_records(records).rejects.write.parquet(f"{folder}/quarantine")
     surplus = F.size("cells") - F.size("headers")
@@ -121,9 +131,12 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     extract = Crm(spark, data_dir).raw_extract("lead_history")
     folder = output_folder(spark, out_dir, "history")
     write_extract(extract, folder)
-    written = checkpoint(read_csv(spark, folder).select("file_id", "record_no", "cells"))
-    return number_rows(written, ["file_id", "record_no"]).select(
-        "row_no", *(F.get("cells", place).alias(name) for place, name in enumerate(extract.layout))
+    written = read_csv(spark, folder)
+    sizes = checkpoint(written.groupBy("file_id").agg((F.max("record_no") + 1).alias("size")))
+    offsets = sum_before(sizes, [], "file_id", F.col("size"), "first_row")
+    return lookup_join(written, store(offsets), ["file_id"], ["record_no"]).select(
+        (F.col("first_row") + F.col("record_no")).alias("row_no"),
+        *(F.get("cells", place).alias(name) for place, name in enumerate(extract.layout)),
     )
 
 

@@ -24,12 +24,16 @@ class VersionedTable:
 
     Args:
         keys: The columns that identify a row. Without them, ``add`` only appends.
-        max_folders: With this many folders to read, ``add`` folds them into one.
+        max_folders: ``add`` folds this many changes into one folder, this many of those into
+            another, and so on. So the folders to read, and the times that a row is rewritten, grow
+            only with the logarithm of the number of versions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_folders: int = 100
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_folders: int = 16
     ) -> None:
+        if max_folders < 2:
+            raise ValueError("max_folders must be at least 2")
         self._spark = spark
         self._path = path
         self._keys = keys
@@ -52,24 +56,26 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the next version."""
-        self._commit(rows, self.latest_version() + 1 if version is None else version, [])
+        self._commit(rows, self.latest_version() + 1 if version is None else version, [], 1)
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add rows, which take the place of earlier rows with their key. Only they are written."""
         earlier = self._note(version - 1)
         if version > 0 and earlier is None:
             raise ValueError(f"{self._path} has no version {version - 1} to add to")
-        self._commit(rows, version, earlier["folders"] if earlier else [])
+        earlier = earlier or {"folders": [], "n_changes": 0}
+        self._commit(rows, version, earlier["folders"], earlier["n_changes"] + 1)
 
-    def _commit(self, rows: DataFrame, version: int, earlier: list[str]) -> None:
+    def _commit(self, rows: DataFrame, version: int, earlier: list[str], n_changes: int) -> None:
         # Even a replayed micro-batch is written: its stream saves state only as it is consumed.
         changes, schema = self._write(rows, version)
         if self._note(version) is not None:
             return
-        folders = [*earlier, changes]
-        if self._keys and len(folders) >= self._max_folders:
-            folders = [self._write(self._current(folders, schema), version)[0]]
-        note = {"folders": folders, "changes": changes, "schema": schema}
+        folders, unfolded, fold = [*earlier, changes], n_changes, self._max_folders
+        while unfolded % fold == 0:
+            folders[-fold:] = [self._write(self._current(folders[-fold:], schema), version)[0]]
+            unfolded //= fold
+        note = {"folders": folders, "changes": changes, "n_changes": n_changes, "schema": schema}
         storage.write_note(self._spark, self._note_path(version), note)
 
     def _write(self, rows: DataFrame, version: int) -> tuple[str, dict]:

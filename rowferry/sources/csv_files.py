@@ -6,22 +6,27 @@ its file), ``headers`` (the file's own, made distinct) and ``cells`` (as written
 
 from __future__ import annotations
 
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowferry.functions import csv_text
-from rowferry.operators.frames import collect_bounded
 from rowferry.operators.joins import lookup_join
+from rowferry.operators.numbering import number_rows
 from rowferry.storage import checkpoint
 
-# Files up to this size are read whole by one task, which takes a single pass.
+# Plain files up to this size are read whole by one task, which takes a single pass.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# A longer record is taken for the work of a stray quote.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 _RECORDS_PER_PIECE = 500
+_MAX_BROADCAST_FILES = 200_000
 
-# Spark holds the list of a scan's files in memory itself, and cannot plan one much larger.
-_MAX_FILES = 10_000_000
+# The endings by which Spark knows to decompress a file.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def with_headers(files: DataFrame) -> DataFrame:
@@ -32,57 +37,56 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 def parse_csv(files: DataFrame) -> DataFrame:
     """The records of a table that holds one whole file per ``csv_text``. Other columns stay."""
-    records = csv_text.split_records(csv_text.drop_byte_order_mark(F.col("csv_text")))
-    split = files.withColumn("_records", records).drop("csv_text")
-    cut = F.transform(
-        F.sequence(F.lit(0), F.size("_records") - 1, F.lit(_RECORDS_PER_PIECE)),
-        lambda place: F.struct(place, F.slice("_records", place + 1, _RECORDS_PER_PIECE)),
-    )
-    named = _with_headers(split, F.get("_records", 0))
-    pieces = named.select("*", F.inline(cut).alias("first_place", "piece")).drop("_records")
-    # A scan with a task per core or fewer takes as long as its longest file, so that is spread out.
-    # In a larger scan, no single cell can be a large share of the work.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return _records(pieces.repartition(cores) if files.rdd.getNumPartitions() <= cores else pieces)
+    return _records(_split_files(files))
 
 
 def read_csv(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str | Sequence[str],
+    encoding: str = "utf-8",
+    *,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """The records of a UTF-8 file, or of all files in a folder, each with its ``file_path``.
+    """The records of some files, or of all files in a folder, each with its ``file_path``.
 
-    ``file_id`` numbers the files in path order. A file larger than ``whole_file_bytes`` is read
-    by many tasks at once, even if its cells hold line breaks.
+    ``file_id`` numbers the files in path order. Files may be compressed. A plain one larger than
+    ``whole_file_bytes`` is read by many tasks at once, even if its cells hold line breaks, with the
+    same result. Reading fails, and names the file, if its bytes are not valid in ``encoding``, a
+    quoted cell is never closed, or a record is longer than ``max_record_bytes``.
     """
+    paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read.option("recursiveFileLookup", True)
-    found = reader.format("binaryFile").load(path).select("_metadata.file_path", "*")
-    sizes = dict(collect_bounded(found.select("file_path", "length"), _MAX_FILES, "files"))
-    listing = {"file_path": sorted(sizes), "file_id": range(len(sizes))}
-    ids = spark.createDataFrame(pa.table(listing), "file_path string, file_id bigint")
-
-    whole = found.where(F.col("length") <= whole_file_bytes).select(
-        "file_path", F.col("content").cast("string").alias("csv_text")
-    )
-    records = parse_csv(whole.join(ids, "file_path", "left"))
-    if max(sizes.values(), default=0) > whole_file_bytes:
-        lines = reader.text(path, lineSep="\n")
-        pieces = _cut_into_pieces(lines.where(F.col("_metadata.file_size") > whole_file_bytes))
-        records = records.unionByName(_parse_pieces(checkpoint(pieces), ids))
+    files = reader.format("binaryFile").load(paths)
+    file_path = F.col("_metadata.file_path")
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_whole = (F.col("_metadata.file_size") <= whole_file_bytes) & is_plain
+
+    def text_of(raw: str) -> Column:
+        invalid = _refusal(file_path, f"the text is not valid {encoding}")
+        return F.coalesce(csv_text.decode(F.col(raw), encoding), invalid)
+
+    ids = number_rows(files.select(file_path, is_whole.alias("is_whole")), ["file_path"], "file_id")
+    n_files, n_whole = ids.agg(F.count("*"), F.count_if("is_whole")).first()
+    ids = ids.drop("is_whole").hint("broadcast" if n_files <= _MAX_BROADCAST_FILES else "merge")
+
+    whole = files.where(is_whole).select(file_path, text_of("content").alias("csv_text"))
+    pieces = _split_files(whole.join(ids, "file_path", "left"))
+    if n_whole < n_files:
+        lines = reader.text(paths, lineSep="\n").where(~is_whole)
+        block = F.col("_metadata.file_block_start").alias("block")
+        lines = lines.select(file_path, block, text_of("value").alias("value"))
+        texts = checkpoint(_cut_into_pieces(lines, max_record_bytes))
+        pieces = pieces.unionByName(_split_pieces(texts, ids))
+    records = _records(pieces, max_record_bytes)
     return records.select("file_id", "file_path", "record_no", "headers", "cells")
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the files that appear in ``<path>/<entity>/``, each whole in ``csv_text``.
-
-    A cell holds at most 2 GB. Load anything larger with ``read_csv``.
-    """
+    """A stream of the ``path`` of each file that appears in ``<path>/<entity>/``."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema)
-    return reader.load(f"{path}/*", maxFilesPerTrigger=files_per_batch).select(
-        parent_folder(F.col("path")).alias("entity"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+    return reader.load(f"{path}/*", maxFilesPerTrigger=files_per_batch).select("path")
 
 
 def parent_folder(path: Column) -> Column:
@@ -95,13 +99,51 @@ def _with_headers(files: DataFrame, header: Column) -> DataFrame:
     return named.withColumn("headers", csv_text.distinct_headers(F.col("headers")))
 
 
-def _records(pieces: DataFrame) -> DataFrame:
-    """A row per record of each ``piece``, which starts at ``first_place``. The header's is 0."""
+def _split_files(files: DataFrame) -> DataFrame:
+    """Cut each ``csv_text`` into pieces of a few hundred records, with the file's headers."""
+    records = csv_text.split_records(csv_text.drop_byte_order_mark(F.col("csv_text")))
+    split = files.withColumn("_records", records).drop("csv_text")
+    cut = F.transform(
+        F.sequence(F.lit(0), F.size("_records") - 1, F.lit(_RECORDS_PER_PIECE)),
+        lambda place: F.struct(place, F.slice("_records", place + 1, _RECORDS_PER_PIECE)),
+    )
+    named = _with_headers(split, F.get("_records", 0))
+    pieces = named.select("*", F.inline(cut).alias("first_place", "piece")).drop("_records")
+    # A scan with a task per core or fewer takes as long as its longest file, so that is spread out.
+    # In a larger scan, no single cell can be a large share of the work.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(cores) if files.rdd.getNumPartitions() <= cores else pieces
+
+
+def _records(pieces: DataFrame, max_record_bytes: int | None = None) -> DataFrame:
+    """A row per record of each ``piece``, which starts at ``first_place``. The header's is 0.
+
+    With ``max_record_bytes``, longer records are refused, and so are unclosed quotes.
+    """
     records = pieces.select("*", F.posexplode_outer("piece").alias("_nth", "_record"))
-    record_no = F.col("first_place").cast("bigint") + F.col("_nth") - 1
-    body = records.withColumn("record_no", record_no).where(F.col("record_no") >= 0)
-    split = _with_cells(body, F.col("_record"), "cells")
-    return split.drop("piece", "first_place", "_nth", "_record")
+    record, record_no = F.col("_record"), F.col("first_place").cast("bigint") + F.col("_nth") - 1
+    is_wanted = record_no >= 0
+    if max_record_bytes is not None:
+        is_unclosed = record.contains('"') & csv_text.ends_inside_quotes(record)
+        is_wanted = (
+            F.when(is_unclosed, _never_closed(record_no))
+            .when(F.octet_length(record) > max_record_bytes, _too_long(record_no))
+            .otherwise(is_wanted)
+        )
+    body = records.where(is_wanted).withColumn("record_no", record_no)
+    return _with_cells(body, record, "cells").drop("piece", "first_place", "_nth", "_record")
+
+
+def _never_closed(record_no: Column) -> Column:
+    return _refusal(F.col("file_path"), "a quote in record %d is never closed", record_no)
+
+
+def _too_long(record_no: Column) -> Column:
+    return _refusal(F.col("file_path"), "record %d is too long; look for a stray quote", record_no)
+
+
+def _refusal(file_path: Column, reason: str, *details: Column) -> Column:
+    return F.raise_error(F.format_string(f"cannot read %s: {reason}", file_path, *details))
 
 
 def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
@@ -109,31 +151,33 @@ def _with_cells(rows: DataFrame, record: Column, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(csv_text.split_cells(record))))
 
 
-def _parse_pieces(pieces: DataFrame, ids: DataFrame) -> DataFrame:
-    files = with_headers(pieces.where(F.col("first_place") == 0)).select("file_path", "headers")
-    named = lookup_join(pieces, files.join(ids, "file_path"), ["file_path"], ["first_place"])
-    split = named.withColumn("piece", csv_text.split_records(F.col("csv_text")))
-    return _records(split.drop("csv_text"))
+def _split_pieces(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    first_texts = texts.where(F.col("first_place") == 0)
+    headed = _with_headers(first_texts, csv_text.first_record(F.col("csv_text")))
+    files = headed.select("file_path", "headers").join(ids, "file_path")
+    named = lookup_join(texts, files, ["file_path"], ["first_place"])
+    return named.withColumn("piece", csv_text.split_records(F.col("csv_text"))).drop("csv_text")
 
 
-def _cut_into_pieces(text: DataFrame) -> DataFrame:
+def _cut_into_pieces(text: DataFrame, max_record_bytes: int) -> DataFrame:
     """Regroup the lines of large files into texts of a few hundred whole records.
 
     A task that reads a block from the middle of a file cannot know whether it starts inside a
     quoted cell. So each block is traced under both assumptions, and chaining the blocks' summaries
-    settles which one holds and how many records came before.
+    settles which one holds and how many records came before. It also shows a quote that runs on
+    through whole blocks, before their lines are gathered.
     """
     line = F.col("value")
     has_quote = line.contains('"')
-    lines = text.select(
-        "value",
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
+    numbered = text.withColumn("line_no", F.monotonically_increasing_id())
+    in_block = _running(Window.partitionBy("file_path", "block").orderBy("line_no"))
+    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
+    unmarked = F.when(opens_file, csv_text.drop_byte_order_mark(line)).otherwise(line)
+    lines = numbered.withColumn("value", unmarked).select(
+        "*",
         (has_quote & csv_text.ends_inside_quotes(line)).alias("from_outside"),
         (~has_quote | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))).alias("from_inside"),
     )
-    in_block = _running(Window.partitionBy("file_path", "block").orderBy("line_no"))
     lines = _chain_quote_states(lines, in_block)
     has_text = ~line.isin("", "\r")
 
@@ -142,8 +186,9 @@ def _cut_into_pieces(text: DataFrame) -> DataFrame:
         F.max_by("from_inside", "line_no").alias("from_inside"),
         F.count_if(has_text & ~F.col("from_outside")).alias("ends_from_outside"),
         F.count_if(has_text & ~F.col("from_inside")).alias("ends_from_inside"),
+        F.sum(F.when(has_text, F.octet_length(line))).alias("n_bytes"),
     )
-    lines = lines.join(_block_starts(blocks), ["file_path", "block"])
+    lines = lines.join(_block_starts(blocks, max_record_bytes), ["file_path", "block"])
 
     inside = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
     ends_record = (has_text & ~inside).cast("bigint")
@@ -157,7 +202,7 @@ def _cut_into_pieces(text: DataFrame) -> DataFrame:
     )
 
 
-def _block_starts(blocks: DataFrame) -> DataFrame:
+def _block_starts(blocks: DataFrame, max_record_bytes: int) -> DataFrame:
     """Whether each block starts inside quotes, and how many records end before it."""
     in_file = Window.partitionBy("file_path").orderBy("block")
     chained = _chain_quote_states(blocks, _running(in_file))
@@ -165,9 +210,23 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     ends = F.when(F.col("starts_inside"), F.col("ends_from_inside")).otherwise(
         F.col("ends_from_outside")
     )
-    records_before = F.sum(ends).over(_running(in_file)) - ends
-    return started.select(
-        "file_path", "block", "starts_inside", records_before.alias("records_before")
+    counted = started.withColumns(
+        {
+            "records_before": F.sum(ends).over(_running(in_file)) - ends,
+            "ends": ends,
+            "is_last": F.lead("block").over(in_file).isNull(),
+        }
+    )
+    before = F.col("records_before")
+    unclosed = F.when(F.col("is_last") & F.col("from_outside"), before + F.col("ends") - 1)
+    unclosed = F.max(unclosed).over(Window.partitionBy("file_path"))
+    in_record = Window.partitionBy("file_path", before)
+    run_on = F.sum(F.when(F.col("ends") == 0, F.col("n_bytes"))).over(in_record)
+    checked = F.when(unclosed.isNotNull(), _never_closed(unclosed)).when(
+        run_on > max_record_bytes, _too_long(before - 1)
+    )
+    return counted.select(
+        "file_path", "block", "starts_inside", checked.otherwise(before).alias("records_before")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import Crm
-from rowferry.storage import output_folder
+from rowferry.storage import checkpoint, output_folder
 from rowferry.streaming.replay import replay
 from rowferry.streaming.writers import for_each_update
 
@@ -64,30 +64,42 @@ def track_runs(calls: DataFrame, out_dir: str) -> DataStreamWriter:
     """Keep each run's state, and the ``file_pos`` to resume it from.
 
     A batch is open while all its calls have failed. A run is ``clean`` without open batches,
-    ``stopped`` if its last batch is open, and otherwise has ``gaps``.
+    ``stopped`` if its last batch is open, and otherwise has ``gaps``. Totals live in the stream's
+    state, so a micro-batch reads back nothing but the batches that are open.
     """
     spark = calls.sparkSession
-    batch_table = VersionedTable(spark, f"{out_dir}/batches", [*_RUN, "batch_no"])
-    batches = (
-        calls.drop("replies")
-        .dropDuplicates(["call_id"])
-        .groupBy(*_RUN, "batch_no")
+    open_table = VersionedTable(spark, f"{out_dir}/open_batches")
+    calls = calls.drop("replies")
+
+    # Each call counts for its batch and, without a ``batch``, for its run.
+    for_both = F.explode(F.array("batch_no", F.lit(None)))
+    counted = calls.dropDuplicates(["call_id"]).withColumn("batch", for_both)
+    new_batches = calls.select(*_RUN, F.col("batch_no").alias("new_batch")).dropDuplicates()
+    totals = (
+        counted.unionByName(new_batches, allowMissingColumns=True)
+        .groupBy(*_RUN, "batch")
         .agg(
             F.min("sent_at").alias("started_at"),
             F.max("sent_at").alias("last_call_at"),
-            F.count("*").alias("n_calls"),
+            F.count("call_id").alias("n_calls"),
+            F.count("new_batch").alias("n_batches"),
+            F.max("batch_no").alias("last_batch"),
             F.min("first_pos").alias("first_pos"),
             F.bool_and(F.col("fault").isNotNull()).alias("is_open"),
         )
     )
 
     def store(changed: DataFrame, micro_batch: int) -> None:
-        batch_table.add(changed, micro_batch)
-        runs = _run_states(batch_table.read(micro_batch))
-        touched = batch_table.changes(micro_batch).select(*_RUN).distinct()
-        run_table(spark, out_dir).add(runs.join(touched, _RUN, "left_semi"), micro_batch)
+        changed, is_run = checkpoint(changed), F.col("batch").isNull()
+        now_open = changed.where(~is_run & F.col("is_open")).select(*_RUN, "batch", "first_pos")
+        if micro_batch > 0:
+            untouched = open_table.read(micro_batch - 1).join(changed, [*_RUN, "batch"], "anti")
+            now_open = now_open.unionByName(untouched)
+        open_table.replace(now_open.hint("rebalance"), micro_batch)
+        runs = _run_states(changed.where(is_run), open_table.read(micro_batch))
+        run_table(spark, out_dir).add(runs, micro_batch)
 
-    return for_each_update(batches, store, out_dir)
+    return for_each_update(totals, store, out_dir)
 
 
 def stream_run_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,19 +109,17 @@ def stream_run_state(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run_table(spark, folder).read()
 
 
-def _run_states(batches: DataFrame) -> DataFrame:
-    is_open = F.col("is_open")
-    run_state = (
-        F.when(~F.bool_or(is_open), "clean")
-        .when(F.max_by(is_open, "batch_no"), "stopped")
-        .otherwise("gaps")
+def _run_states(runs: DataFrame, open_batches: DataFrame) -> DataFrame:
+    backlogs = open_batches.groupBy(*_RUN).agg(
+        F.count("*").alias("n_open"),
+        F.min("first_pos").alias("resume_pos"),
+        F.max("batch").alias("last_open"),
     )
-    return batches.groupBy(*_RUN).agg(
-        F.min("started_at").alias("started_at"),
-        F.max("last_call_at").alias("last_call_at"),
-        F.sum("n_calls").alias("n_calls"),
-        F.count("*").alias("n_batches"),
-        F.count_if(is_open).alias("n_open_batches"),
-        F.min(F.when(is_open, F.col("first_pos"))).alias("resume_pos"),
-        run_state.alias("run_state"),
+    last_open = F.col("last_open")
+    state = F.when(last_open.isNull(), "clean").when(last_open == F.col("last_batch"), "stopped")
+    return runs.join(backlogs, _RUN, "left").select(
+        *(*_RUN, "started_at", "last_call_at", "n_calls", "n_batches"),
+        F.coalesce("n_open", F.lit(0)).alias("n_open_batches"),
+        "resume_pos",
+        state.otherwise("gaps").alias("run_state"),
     )

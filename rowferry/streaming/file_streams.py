@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowferry.functions.columns import quotient
 from rowferry.operators.batching import FileBatches
-from rowferry.operators.frames import union_all
-from rowferry.operators.loading import Load, read_load, run_load, start_run
+from rowferry.operators.joins import lookup_join
+from rowferry.operators.loading import Load, run_load, start_run
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Endpoint
 from rowferry.sinks.scripted import ScriptedEndpoint, require_key
+from rowferry.sinks.versioned_table import VersionedTable
 from rowferry.sources.crm import Crm
-from rowferry.sources.csv_files import parse_csv
+from rowferry.sources.csv_files import parent_folder, parse_csv, read_csv
 from rowferry.sources.extract import Extract
-from rowferry.storage import checkpoint, output_folder
+from rowferry.storage import checkpoint, output_folder, store
 from rowferry.streaming.replay import replay
 from rowferry.streaming.writers import for_each_update
 
@@ -37,28 +38,49 @@ def load_new_files(
 ) -> DataStreamWriter:
     """Load each file of a stream once, however often and however late it is delivered again.
 
-    Files are the same if their ``entity``, ``file_name`` and ``csv_text`` are; the stream remembers
-    a digest of each. Every micro-batch is a load of its own, and after a stop resumes like one.
+    Each delivery has its own ``file_id``. Files are the same if their ``entity``, ``file_name`` and
+    ``csv_text`` are; only a digest of these goes through the stream's state. Every micro-batch is a
+    load of its own, and after a stop resumes like one.
     """
-    run_no = start_run(files.sparkSession, out_dir)
+    send = _sender(files.sparkSession, endpoint, null_tokens, out_dir, load)
+    identity = F.sha2(F.to_json(F.struct("entity", "file_name", F.sha2("csv_text", 256))), 256)
+    digested = files.select("file_id", "entity", "file_name", "csv_text", identity.alias("digest"))
+    first_seen = digested.select("digest").dropDuplicates()
 
-    def send(new_files: DataFrame, micro_batch: int) -> None:
-        extract = Extract.from_records(checkpoint(parse_csv(new_files))).with_nulls(null_tokens)
-        run_load(extract, _load_of(micro_batch, load), endpoint, out_dir, run_no)
+    def send_new(updates: DataFrame, micro_batch: int) -> None:
+        updates, is_new = store(updates), F.bool_or(F.col("file_id").isNull())
+        firsts = updates.groupBy("digest").agg(F.when(is_new, F.min("file_id")).alias("file_id"))
+        chosen = store(firsts.select("file_id").dropna())
+        new = lookup_join(updates.drop("digest"), chosen, ["file_id"], ["file_id"], "left_semi")
+        send(parse_csv(new), micro_batch)
 
-    # Copies are made equal in every column, so it does not matter which one a retried task keeps.
-    identity = ["entity", "file_name", "digest"]
-    digest = F.sha2("csv_text", 256).alias("digest")
-    digested = files.select("entity", "file_name", "csv_text", digest)
-    new = digested.dropDuplicates(identity).withColumn("file_id", F.xxhash64(*identity))
-    return for_each_update(new.drop("digest"), send, out_dir)
+    both = digested.unionByName(first_seen, allowMissingColumns=True)
+    return for_each_update(both, send_new, out_dir)
 
 
-def sent_records(spark: SparkSession, out_dir: str, load: Load = FILE_LOAD) -> DataFrame | None:
-    """The records of all finished micro-batches, with their results; None before the first."""
-    results = (read_load(spark, _load_of(micro_batch, load), out_dir) for micro_batch in count())
-    records = [result.records for result in takewhile(bool, results)]
-    return union_all(records) if records else None
+def load_arriving_files(
+    paths: DataFrame,
+    endpoint: Endpoint,
+    null_tokens: Sequence[str],
+    out_dir: str,
+    load: Load = FILE_LOAD,
+    encoding: str = "utf-8",
+) -> DataStreamWriter:
+    """Load each file that ``watch_folder`` reports, of any size, under its folder's entity."""
+    send = _sender(paths.sparkSession, endpoint, null_tokens, out_dir, load)
+
+    def read_and_send(arrived: DataFrame, micro_batch: int) -> None:
+        # A trigger takes a bounded number of files. Their names must not be read as patterns.
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in arrived.collect()]
+        records = read_csv(paths.sparkSession, literal_paths, encoding)
+        send(records.withColumn("entity", parent_folder(F.col("file_path"))), micro_batch)
+
+    return for_each_update(paths, read_and_send, out_dir)
+
+
+def sent_records(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The records of all finished micro-batches with their results, a version per micro-batch."""
+    return VersionedTable(spark, f"{out_dir}/sent")
 
 
 def stream_load_new_files(
@@ -73,10 +95,19 @@ def stream_load_new_files(
     job = partial(load_new_files, endpoint=endpoint, null_tokens=crm.rules.null_tokens)
     replay([crm.table("extract_file")], job, folder, batches_per_run=(2, 1, 0))
     batch_in_file = quotient(F.col("file_row"), FILE_LOAD.batching.batch_size).alias("batch_id")
-    return sent_records(spark, folder).select(
-        "entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"
-    )
+    columns = ["entity", "file_name", "record_no", batch_in_file, "cells", "status", "error"]
+    return sent_records(spark, folder).read().select(*columns)
+
+
+def _sender(
+    spark: SparkSession, endpoint: Endpoint, null_tokens: Sequence[str], out_dir: str, load: Load
+) -> Callable[[DataFrame, int], None]:
+    run_no = start_run(spark, out_dir)
 
+    def send(records: DataFrame, micro_batch: int) -> None:
+        extract = Extract.from_records(checkpoint(records)).with_nulls(null_tokens)
+        own_load = load.with_settings(name=f"{load.name}-{micro_batch}")
+        result = run_load(extract, own_load, endpoint, out_dir, run_no)
+        sent_records(spark, out_dir).add(result.records, micro_batch)
 
-def _load_of(micro_batch: int, load: Load) -> Load:
-    return load.with_settings(name=f"{load.name}-{micro_batch}")
+    return send

@@ -75,9 +75,9 @@ def settled_notes(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 def waiting_notes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The notes that ``hold_orphan_notes`` still holds, as of its latest micro-batch."""
-    held, known_leads = _state_tables(spark, out_dir)
+    held, freed = _state_tables(spark, out_dir)
     version = held.latest_version()
-    return _by_lead(held.read(version), known_leads.read(version), "left_anti")
+    return _by_lead(held.read(version), freed.read(version), "left_anti")
 
 
 def hold_orphan_notes(
@@ -89,45 +89,51 @@ def hold_orphan_notes(
 ) -> DataStreamWriter:
     """Release each note once, as soon as its lead has arrived, however long that takes.
 
-    A note's ``note_state`` is ``released``, ``waiting``, or ``rejected`` if it names no lead. Held
-    notes are kept in a table: a join of two streams without a time limit would keep every note in
-    its state for good, and all notes of one lead in one partition. A lead is new only once, so the
-    notes it frees can stay there until the table is rewritten, every ``purge_every`` micro-batches.
+    A note's ``note_state`` is ``released``, ``waiting``, or ``rejected`` if it names no lead. The
+    stream's state has two counts per lead id. Held notes are kept in a table: a join of two streams
+    without a time limit would keep every note for good, and all notes of one lead in one partition.
+    That table is read only when a lead arrives that notes wait for. Freed notes stay in it until it
+    is rewritten, every ``purge_every`` micro-batches, so its size follows the backlog.
     """
     spark = notes.sparkSession
-    held, known_leads = _state_tables(spark, out_dir)
+    held, freed = _state_tables(spark, out_dir)
+    lead_ids = leads.selectExpr(f"{_KEY} AS crm_lead_id", "'lead' AS _kind")
+    arrivals = notes.withColumn("_kind", F.lit("note"))
+    arrivals = arrivals.unionByName(lead_ids, allowMissingColumns=True)
+    tallies = _tally(arrivals).withColumn("_kind", F.lit("tally"))
     note_state = (
         F.when(is_missing(F.col("crm_lead_id"), null_tokens), "rejected")
-        .when(F.col("is_lead"), "released")
+        .when(F.col("n_leads") > 0, "released")
         .otherwise("waiting")
     )
 
-    def label(some_notes: DataFrame, some_leads: DataFrame, how: str) -> DataFrame:
-        linked = _by_lead(some_notes.select(*notes.columns), some_leads, how)
-        return linked.select(*notes.columns, note_state.alias("note_state"))
-
-    def store(arrivals: DataFrame, micro_batch: int) -> None:
-        new_leads = arrivals.where(F.col("is_lead")).select("crm_lead_id", "is_lead").distinct()
-        if micro_batch > 0:
-            new_leads = new_leads.subtract(known_leads.read(micro_batch - 1))
-        known_leads.add(new_leads, micro_batch)
-
-        all_leads = known_leads.read(micro_batch)
-        fresh = checkpoint(label(arrivals.where(F.col("is_lead").isNull()), all_leads, "left"))
+    def store(updates: DataFrame, micro_batch: int) -> None:
+        updates = checkpoint(updates)
+        totals = updates.where("_kind = 'tally'").select("crm_lead_id", "n_leads", "n_notes")
+        fresh = _by_lead(updates.where("_kind = 'note'").select(*notes.columns), totals, "left")
+        fresh = checkpoint(fresh.select(*notes.columns, note_state.alias("note_state")))
         must_wait = F.col("note_state") == "waiting"
-        settled, held_before = fresh.where(~must_wait), held.read(micro_batch - 1)
-        if held_before is not None:
-            settled = settled.union(label(held_before, known_leads.changes(micro_batch), "inner"))
+        settled, waiting = fresh.where(~must_wait), fresh.where(must_wait)
+
+        # A lead frees notes if all its rows, but not all its notes, came in this micro-batch.
+        new = _tally(updates).toDF("crm_lead_id", "new_leads", "new_notes").where("new_leads > 0")
+        frees = (F.col("n_leads") == F.col("new_leads")) & (F.col("n_notes") > F.col("new_notes"))
+        freeing = totals.join(new, "crm_lead_id").where(frees).select("crm_lead_id")
+        is_purge = micro_batch > 0 and micro_batch % purge_every == 0
+        (freed.replace if is_purge else freed.add)(freeing, micro_batch)
+        if not freed.changes(micro_batch).isEmpty():
+            released = _by_lead(held.read(micro_batch - 1), freed.changes(micro_batch), "left_semi")
+            settled = settled.unionByName(released.withColumn("note_state", F.lit("released")))
         settled_notes(spark, out_dir).add(settled, micro_batch)
 
-        if held_before is not None and micro_batch % purge_every == 0:
-            still_held = _by_lead(held_before, all_leads, "left_anti")
-            held.replace(fresh.where(must_wait).unionByName(still_held), micro_batch)
+        if is_purge:
+            gone = freed.read(micro_batch - 1).union(freed.changes(micro_batch))
+            still_held = _by_lead(held.read(micro_batch - 1), gone, "left_anti")
+            held.replace(waiting.unionByName(still_held).hint("rebalance"), micro_batch)
         else:
-            held.add(fresh.where(must_wait), micro_batch)
+            held.add(waiting, micro_batch)
 
-    lead_ids = leads.select(F.col(_KEY).alias("crm_lead_id"), F.lit(True).alias("is_lead")).dropna()
-    return for_each_update(notes.unionByName(lead_ids, allowMissingColumns=True), store, out_dir)
+    return for_each_update(arrivals.unionByName(tallies, allowMissingColumns=True), store, out_dir)
 
 
 def stream_hold_orphan_notes(
@@ -142,8 +148,13 @@ def stream_hold_orphan_notes(
 
 
 def _state_tables(spark: SparkSession, out_dir: str) -> tuple[VersionedTable, VersionedTable]:
-    """The notes that have had to wait, and the ids of the leads that have arrived."""
-    return VersionedTable(spark, f"{out_dir}/held"), VersionedTable(spark, f"{out_dir}/lead_ids")
+    """The notes that have had to wait, and the leads that have freed some of them since."""
+    return VersionedTable(spark, f"{out_dir}/held"), VersionedTable(spark, f"{out_dir}/freed")
+
+
+def _tally(arrivals: DataFrame) -> DataFrame:
+    counts = (F.count_if(F.col("_kind") == kind).alias(f"n_{kind}s") for kind in ("lead", "note"))
+    return arrivals.groupBy("crm_lead_id").agg(*counts)
 
 
 def _by_lead(notes: DataFrame, leads: DataFrame, how: str) -> DataFrame:

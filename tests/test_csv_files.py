@@ -1,6 +1,7 @@
 """Reading and writing CSV, checked against Python's own reader. All texts are made up."""
 
 import csv
+import gzip
 import io
 from random import Random
 
@@ -98,6 +99,44 @@ def test_a_large_file_is_read_by_many_tasks(strict_spark, tmp_path):
     assert found[-1] == (1, 0, ["h"], ["1"])
 
 
+@pytest.fixture(params=["small", "large", "compressed"])
+def read_bytes(request, spark, tmp_path):
+    """Read a file of some bytes as a small, a large or a compressed one."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+
+    def read(content: bytes, *encoding: str) -> list[tuple]:
+        is_packed = request.param == "compressed"
+        file = tmp_path / ("export.csv.gz" if is_packed else "export.csv")
+        file.write_bytes(gzip.compress(content) if is_packed else content)
+        limits = {"whole_file_bytes": 1 if request.param == "large" else 10**6}
+        records = read_csv(session, str(file), *encoding, max_record_bytes=2000, **limits)
+        return sorted(rows_of(records.select("record_no", "headers", "cells")))
+
+    return read
+
+
+def test_a_file_reads_alike_at_every_size(read_bytes):
+    text = '"a\nb",c\r\nCafé,"€,\n"\n\nend'
+    expected = [(0, ["a\nb", "c"], ["Café", "€,\n"]), (1, ["a\nb", "c"], ["end"])]
+    assert read_bytes(text.encode("utf-8-sig")) == expected
+    assert read_bytes(text.encode("cp1252"), "cp1252") == expected
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [
+        (b"h\nCaf\xe9\n", "the text is not valid utf-8"),
+        (b'h\na\n"b\n' + b"c\n" * 3000, "a quote in record 1 is never closed"),
+        (b'h\na\n"b\n' + b"c\n" * 3000 + b'd"\ne\n', "record 1 is too long"),
+    ],
+    ids=["bytes", "unclosed", "stray"],
+)
+def test_an_unreadable_file_is_refused_alike_at_every_size(read_bytes, content, reason):
+    with pytest.raises(Exception, match=f"cannot read .*export.csv.*: {reason}"):
+        read_bytes(content)
+
+
 def test_a_folder_gives_the_same_records_as_the_table(spark, awkward_dir, tmp_path):
     for file in spark.read.parquet(f"{awkward_dir}/extract_file.parquet").collect():
         (tmp_path / file.entity).mkdir(exist_ok=True)

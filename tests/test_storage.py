@@ -51,6 +51,15 @@ def test_changes_replace_rows_by_key_across_compaction(spark, out):
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
 
 
+def test_a_table_without_keys_is_folded_in_tiers(spark, out):
+    table, n_folders = VersionedTable(spark, out, max_folders=2), []
+    for version in range(8):
+        table.add(pairs(spark, (version, "x")), version)
+        n_folders.append(len({file.rpartition("/")[0] for file in table.read().inputFiles()}))
+    assert n_folders == [1, 1, 2, 1, 2, 2, 3, 1]
+    assert sorted(rows_of(table.read())) == [(n, "x") for n in range(8)]
+
+
 def test_a_replayed_version_changes_nothing_and_none_can_be_skipped(spark, out):
     table = VersionedTable(spark, out)
     for version in (0, 1, 1):

@@ -56,7 +56,7 @@ def test_a_file_is_sent_once_despite_a_failure_and_a_second_delivery(spark, inbo
     run()
 
     assert Recorder(tmp_path).batches("n") == [["1"], ["2"], ["2"], ["3"], ["4"]]
-    sent = file_streams.sent_records(spark, out, load)
+    sent = file_streams.sent_records(spark, out).read()
     assert sorted(rows_of(sent.select("cells", "status"))) == [([n], "created") for n in "1234"]
     settled = final_results(read_ledger(spark, out)).groupBy("entity").count()
     assert dict(rows_of(settled)) == {"leads": 3, "companies": 1}
@@ -67,9 +67,9 @@ def test_files_dropped_into_a_folder_are_loaded_under_their_entity(strict_spark,
     endpoint, landing = Recorder(tmp_path), tmp_path / "landing"
     for entity, text in (("leads", "\ufeffn\r\n1\r\n2"), ("companies", "n\n3")):
         (landing / entity).mkdir(parents=True)
-        (landing / entity / "export 1.csv").write_bytes(text.encode())
+        (landing / entity / "export [1] 5%.csv").write_bytes(text.encode())
         files = watch_folder(strict_spark, str(landing))
-        drain(file_streams.load_new_files(files, endpoint, [""], out))
+        drain(file_streams.load_arriving_files(files, endpoint, [""], out))
     assert endpoint.batches("n") == [["1", "2"], ["3"]]
     assert [call["entity"] for call in endpoint.calls()] == ["leads", "companies"]
 
@@ -107,6 +107,31 @@ def test_a_note_is_released_once_and_never_before_its_lead(spark, inbox, out, pu
     assert newly_settled() == [(2, "released")]
 
 
+def test_what_a_micro_batch_reads_back_does_not_grow_with_the_history(
+    spark, inbox, out, monkeypatch
+):
+    notes, leads, calls = inbox("lead_history"), inbox("lead_client"), inbox("call_log")
+    read, rows_read = VersionedTable.read, []
+
+    def counting_read(table, version=None):
+        rows = read(table, version)
+        rows_read[-1] += rows.count()
+        return rows
+
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionedTable, "read", counting_read)
+        for n in range(7):
+            rows_read.append(0)
+            notes.put("file_pos crm_lead_id", (n, f"lead {n + 1}"))
+            leads.put("crm_client_id", (f"lead {n}",))
+            attempts = (2 * n, n, None, 1, "x"), (2 * n + 1, n + 1, "timed out", 1, "x")
+            calls.put("call_id batch_no fault run_id entity", *attempts)
+            drain(lead_streams.hold_orphan_notes(notes.stream, leads.stream, [""], f"{out}/a", 2))
+            drain(call_streams.track_runs(calls.stream, f"{out}/b"))
+    assert rows_read[5:] == rows_read[3:5]
+    assert lead_streams.settled_notes(spark, f"{out}/a").read().count() == 6
+
+
 def test_a_run_goes_from_stopped_to_gaps_to_clean(spark, inbox, out):
     calls = inbox("call_log")
 
@@ -130,7 +155,7 @@ def test_only_proposals_with_new_lines_are_listed_as_changed(spark, inbox, out):
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize("failing_table", ["batches", "runs"])
+@pytest.mark.parametrize("failing_table", ["open_batches", "runs"])
 def test_a_micro_batch_that_breaks_off_halfway_is_counted_once(
     spark, inbox, out, monkeypatch, failing_table
 ):
