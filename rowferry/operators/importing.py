@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from rowferry.functions.text import remove_control_characters, strip
 from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
 from rowferry.sources.extract import Extract
-from rowferry.storage import store
+from rowferry.storage import checkpoint, store
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,17 @@ class Field:
 
 @dataclass(frozen=True)
 class ImportRule:
-    """How one entity's records become the rows of its table.
+    """How the records of one source become rows of a table.
 
     Attributes:
-        parents: The entities in whose ``id`` the field ``parent_id`` must be found, if it is given.
-        key: The fields by which records are matched. A later record replaces an earlier one.
+        key_headers: The cells that make up a row's ``id``, in upper case. A later record with the
+            same id replaces an earlier one. Without any, each record is known by its position.
+        parent_header: The cell with the ``parent_id``, which must be known if it is given.
     """
 
     fields: Sequence[Field]
-    parents: Sequence[str] = ()
-    key: Sequence[str] = ("id",)
+    key_headers: Sequence[str] = ()
+    parent_header: str | None = None
 
 
 class Imported(NamedTuple):
@@ -56,63 +58,91 @@ class Imported(NamedTuple):
 
 
 def validate(extract: Extract, rule: ImportRule) -> DataFrame:
-    """Each record's typed fields, its ``position``, and an ``error`` for its first bad field."""
-    cells = F.array(*(extract.cell(field.header) for field in rule.fields))
-    tidied = F.transform(cells, lambda cell: strip(remove_control_characters(cell)))
-    given = extract.rows.select(F.struct(*extract.order).alias("position"), tidied.alias("texts"))
-
-    values, errors = [], []
-    for place, field in enumerate(rule.fields):
-        cell = F.col("texts")[place]
-        text = F.when(cell != "", cell).otherwise(field.default)
-        values.append((field.parse(text) if field.parse else text).alias(field.name))
-        if field.required or field.name in rule.key:
-            errors.append(F.when(text.isNull(), f"missing {field.name}"))
+    """Each record's ``id``, ``parent_id``, typed fields and ``position``.
+
+    A record with a bad field, or one that the extract rejected, also has an ``error`` that names
+    the first fault and its cells as they were read in ``record``.
+    """
+    named = [*(field.header for field in rule.fields), *rule.key_headers, rule.parent_header]
+    headers = [header for header in dict.fromkeys(named) if header is not None]
+    cells = F.array(*map(extract.cell, headers)).cast("array<string>")
+    tidied = F.transform(cells, lambda c: F.nullif(strip(remove_control_characters(c)), F.lit("")))
+    position = F.struct(*extract.order).alias("position")
+    given = extract.rows.select(position, "cells", tidied.alias("texts"))
+
+    def text(header: str | None) -> Column:
+        place = -1 if header is None else headers.index(header)
+        return F.get("texts", place)
+
+    key = map(text, rule.key_headers) if rule.key_headers else [F.to_json("position")]
+    values = [
+        F.upper(F.concat_ws("/", *key)).alias("id"),
+        F.upper(text(rule.parent_header)).alias("parent_id"),
+    ]
+    errors = [F.when(text(header).isNull(), "missing key") for header in rule.key_headers]
+    for field in rule.fields:
+        filled = F.coalesce(text(field.header), F.lit(field.default))
+        value = field.parse(filled) if field.parse else filled
+        values.append(value.alias(field.name))
+        if field.required:
+            errors.append(F.when(filled.isNull(), f"missing {field.name}"))
         if field.parse:
-            is_invalid = text.isNotNull() & F.col(field.name).isNull()
-            errors.append(F.when(is_invalid, f"invalid {field.name}"))
-    return given.select("*", *values).withColumn("error", F.coalesce(*errors)).drop("texts")
+            errors.append(F.when(filled.isNotNull() & value.isNull(), f"invalid {field.name}"))
+    error = F.coalesce(*errors, F.lit(None).cast("string"))
+    judged = given.select(*values, "position", error.alias("error"), F.col("cells").alias("record"))
+    judged = judged.withColumn("record", F.when(F.col("error").isNotNull(), F.col("record")))
+    if extract.rejects is None:
+        return judged
+    too_long = F.lit("more cells than headers").alias("error"), F.col("cells").alias("record")
+    return judged.unionByName(extract.rejects.select(position, *too_long), allowMissingColumns=True)
 
 
 def import_records(
-    records: DataFrame, rule: ImportRule, parents: Sequence[DataFrame], out_dir: str
+    sources: Sequence[DataFrame], parents: Sequence[DataFrame], out_dir: str
 ) -> Imported:
     """Write validated records to ``table``, or with their error to ``quarantine``.
 
-    A record whose parent is in none of the ``parents`` tables is refused too. A row's ``n_records``
-    counts the records that were merged into it. ``records`` is read several times.
+    The sources have the same fields, and later ones replace earlier ones. A record whose parent is
+    in none of the ``parents`` tables is refused too. A row's ``n_records`` counts the records that
+    were merged into it.
     """
+    position = F.col("position")
+    placed = (
+        rows.withColumn("position", F.struct(F.lit(source_no).alias("source_no"), position))
+        for source_no, rows in enumerate(sources)
+    )
+    records = checkpoint(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed))
+    row = F.struct(*records.drop("position", "error", "record").columns)
     if parents:
         ids = union_all(table.selectExpr("id AS parent_id") for table in parents)
-        known = ids.distinct().withColumn("has_parent", F.lit(True))
-        is_orphan = F.col("parent_id").isNotNull() & F.col("has_parent").isNull()
+        known = ids.distinct().withColumn("_has_parent", F.lit(True))
+        is_orphan = F.col("parent_id").isNotNull() & F.col("_has_parent").isNull()
         records = (
             lookup_join(records, known, ["parent_id"], ["position"])
             .withColumn("error", F.coalesce("error", F.when(is_orphan, "parent not found")))
-            .drop("has_parent")
+            .drop("_has_parent")
         )
     refused = store(records.where(F.col("error").isNotNull()), f"{out_dir}/quarantine")
-
-    row = F.struct(*(field.name for field in rule.fields))
     merged = (
         records.where(F.col("error").isNull())
-        .groupBy(*rule.key)
-        .agg(F.max_by(row, "position").alias("row"), F.count("*").alias("n_records"))
+        .groupBy("id")
+        .agg(F.max_by(row, position).alias("row"), F.count("*").alias("n_records"))
         .select("row.*", "n_records")
     )
     return Imported(store(merged, f"{out_dir}/table"), refused)
 
 
-def overview(imported: Imported, rule: ImportRule) -> DataFrame:
+def overview(imported: Imported) -> DataFrame:
     """A table's rows and refused records, in columns that are the same for every entity.
 
     ``status`` is ``created``, ``updated`` if a later record replaced the first, or ``refused``.
     """
-    status = F.when(F.col("n_records") > 1, "updated").otherwise("created")
-    stored = imported.table.withColumn("status", status)
-    refused = imported.refused.withColumns({"status": F.lit("refused"), "n_records": F.lit(1)})
-    return stored.unionByName(refused, allowMissingColumns=True).select(
-        F.concat_ws("/", *rule.key).alias("record_key"),
-        *("status", "error", "n_records"),
-        F.to_json(F.struct(*(field.name for field in rule.fields))).alias("fields"),
+    n_records = F.col("n_records")
+    status = F.when(n_records > 1, "updated").when(n_records == 1, "created").otherwise("refused")
+    return imported.table.unionByName(imported.refused, allowMissingColumns=True).select(
+        F.col("id").alias("record_key"),
+        status.alias("status"),
+        "error",
+        F.coalesce(n_records, F.lit(1)).alias("n_records"),
+        F.to_json(F.struct(*imported.table.drop("id", "n_records").columns)).alias("fields"),
     )

@@ -234,7 +234,9 @@ def resend_unsettled(crm: Crm, entity: str, endpoint: Endpoint, out_dir: str) ->
         .where(F.coalesce("n_accepted", F.lit(0)) == 0)
         .select("file_pos", "cells", F.coalesce("outcome", F.lit("not_sent")).alias("reason"))
     )
-    load = LOGGED_LOADS[entity].with_settings(name=f"resend_{entity}", cleaning=XML_SAFE)
+    load = LOGGED_LOADS[entity].with_settings(
+        name=f"resend_{entity}", cleaning=XML_SAFE, headers=crm.layouts.get(entity)
+    )
     records = run_load(extract.with_rows(unsettled), load, endpoint, out_dir).records
 
     last_call, last_run = crm.table("call_log").agg(F.max("call_id"), F.max("run_id")).first()

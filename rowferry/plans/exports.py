@@ -5,6 +5,8 @@ Where a job takes ``rules``, they are used instead of those in the ``migration_r
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,12 @@ PROPERTY_PAGES = {
 }
 PROPERTY_COLUMNS = [name for page in PROPERTY_PAGES.values() for name in page.split()]
 
+_ADDRESS = "address1 address2 city state_code zip country".split()
+_LEAD_COLUMNS = """company_name salesperson management_company city zip country company_vs_property
+    crm_property_type new_property_type new_company_type""".split()
+_CONTACT_COLUMNS = """crm_person_id crm_lead_id first_name last_name email job_position phone city
+    country contact_relationship""".split()
+
 # The class that each classification rule gives, in the order in which the rules are tried.
 CLASS_BY_RULE = ["Property", "Property", "Company", "Property", "Company", "Unknown"]
 
@@ -95,15 +103,20 @@ def lookup_rows(crm: Crm, lookup: str) -> DataFrame:
     return crm.table("crm_type").where(F.col("lookup_name") == lookup)
 
 
-def type_lookup(crm: Crm, name: str) -> Lookup:
-    """The text behind a client's ``<name>_id``, as a column ``name``."""
-    names = lookup_rows(crm, name).selectExpr(f"type_id AS {name}_id", f"type_name AS {name}")
-    return Lookup(names, [f"{name}_id"])
+def with_type_names(crm: Crm, clients: DataFrame, *lookups: str) -> DataFrame:
+    """Add the text behind each ``<lookup>_id``, as a column named like the lookup.
+
+    Every join is to all of ``crm_type``, so that Spark reads and broadcasts it only once.
+    """
+    names = crm.table("crm_type").select(_type_key(F.col("lookup_name"), "type_id"), "type_name")
+    keys = {f"{lookup}_key": _type_key(F.lit(lookup), f"{lookup}_id") for lookup in lookups}
+    arms = [Lookup(names.toDF(key, lookup), [key]) for key, lookup in zip(keys, lookups)]
+    return star_join(clients.withColumns(keys), arms, ["client_id"]).drop(*keys)
 
 
 def typed_clients(crm: Crm) -> DataFrame:
     """All clients with their raw ``property_type``, which is null if they have none."""
-    return star_join(crm.table("crm_client"), [type_lookup(crm, "property_type")], ["client_id"])
+    return with_type_names(crm, crm.table("crm_client"), "property_type")
 
 
 def address_lookup(crm: Crm, *columns: str) -> Lookup:
@@ -180,48 +193,95 @@ def export_leads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules | None = None
 ) -> DataFrame:
     """Produce the lead extract from prospects, sorted by their old type, and write it as CSV."""
-    crm = Crm(spark, data_dir, rules)
+    leads = _lead_rows(Crm(spark, data_dir, rules)).select("client_id", *_LEAD_COLUMNS)
+    numbered = number_rows(leads, [fold(F.col("crm_property_type")), "client_id"], "export_pos")
+    write_csv(numbered.drop("export_pos"), output_folder(spark, out_dir, "leads"), NULL_TEXT)
+    return numbered.select("client_id", "export_pos", *_LEAD_COLUMNS)
+
+
+def lead_extract(crm: Crm, columns: Iterable[str]) -> Extract:
+    """The lead export as records of any columns. One that the source lacks is null."""
+    sources = lookup_rows(crm, "lead_source").groupBy(F.col("old_type_id").alias("lead_source_id"))
+    first_sources = sources.agg(F.min_by("type_name", "type_id").alias("lead_source"))
+    leads = with_type_names(crm, _lead_rows(crm), "client_status", "brand", "sub_brand")
+    leads = lookup_join(leads, first_sources, ["lead_source_id"], ["client_id"]).withColumns(
+        {
+            "crm_client_id": F.col("client_id"),
+            "salesperson_id": F.col("account_manager_id"),
+            "lead_status": F.lit("New"),
+            "crm_status": F.col("client_status"),
+            "street": F.col("address1"),
+            "street2": F.col("address2"),
+            "phone_number": F.col("phone"),
+            "property_id": F.coalesce("custom_id", "import_id"),
+            "type_order": fold(F.col("crm_property_type")),
+        }
+    )
+    return _in_columns(leads, ["type_order", "client_id"], list(columns))
+
+
+def export_lead_contacts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Produce the extract of people at prospects, their roles in one cell, and write it as CSV."""
+    export = checkpoint(_contact_rows(Crm(spark, data_dir)).select(*_CONTACT_COLUMNS))
+    write_csv(export, output_folder(spark, out_dir, "lead-contacts"), NULL_TEXT)
+    return export
+
+
+def contact_extract(crm: Crm, columns: Iterable[str]) -> Extract:
+    """The contact export as records of any columns, sorted by role with those without one last."""
+    roles = F.col("contact_relationship")
+    contacts = _contact_rows(crm).select(
+        *(*_CONTACT_COLUMNS, "birthday", "mobile", "internal_notes", "state_code"),
+        F.col("address1").alias("street_1"),
+        F.col("address2").alias("street_2"),
+        roles.alias("primary_contact_relationship"),
+        (roles == "").alias("has_no_role"),
+    )
+    order = ["has_no_role", "contact_relationship", "crm_person_id"]
+    return _in_columns(contacts, order, list(columns))
+
+
+def _in_columns(rows: DataFrame, order: list[str], names: list[str]) -> Extract:
+    absent = {name: F.lit(None).cast("string") for name in names if name not in rows.columns}
+    return Extract.from_table(rows.withColumns(absent), order, names)
+
+
+def _lead_rows(crm: Crm) -> DataFrame:
+    """Live prospects with their own columns, their address and the ``_LEAD_COLUMNS``."""
     prospects = typed_clients(crm).where(_is_live_prospect() & ~is_individual(crm.rules))
     lookups = [
-        address_lookup(crm, "city", "zip", "country"),
+        address_lookup(crm, *_ADDRESS),
         _manager_lookup(crm),
         _management_company_lookup(crm),
     ]
     classified = prospects.withColumn("client_class", client_class(crm.rules))
-    leads = star_join(classified, lookups, ["client_id"]).select(
-        "client_id",
-        F.col("client_name").alias("company_name"),
-        _manager_name().alias("salesperson"),
-        *("management_company", "city", "zip", "country"),
-        F.col("client_class").alias("company_vs_property"),
-        F.col("property_type").alias("crm_property_type"),
-        _new_type(crm.rules).alias("new_property_type"),
-        _company_type(crm.rules).alias("new_company_type"),
+    return star_join(classified, lookups, ["client_id"]).withColumns(
+        {
+            "company_name": F.col("client_name"),
+            "salesperson": _manager_name(),
+            "company_vs_property": F.col("client_class"),
+            "crm_property_type": F.col("property_type"),
+            "new_property_type": _new_type(crm.rules),
+            "new_company_type": _company_type(crm.rules),
+        }
     )
-    numbered = number_rows(leads, [fold(F.col("crm_property_type")), "client_id"], "export_pos")
-    write_csv(numbered.drop("export_pos"), output_folder(spark, out_dir, "leads"), NULL_TEXT)
-    return numbered.select("client_id", "export_pos", *leads.columns[1:])
 
 
-def export_lead_contacts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Produce the extract of people at prospects, their roles in one cell, and write it as CSV."""
-    crm = Crm(spark, data_dir)
+def _contact_rows(crm: Crm) -> DataFrame:
+    """People at live prospects with their own columns, its address and the ``_CONTACT_COLUMNS``."""
     prospects = crm.table("crm_client").where(_is_live_prospect()).select("client_id", "address_id")
-    located = star_join(prospects, [address_lookup(crm, "city", "country")], ["client_id"])
+    located = star_join(prospects, [address_lookup(crm, *_ADDRESS)], ["client_id"])
     people = lookup_join(crm.table("crm_person"), located, ["client_id"], ["person_id"], "inner")
     roles = {role: F.col(f"is_{role.lower()}") for role in ("Primary", "Billing", "Technical")}
-    export = checkpoint(
-        people.select(
-            F.col("person_id").alias("crm_person_id"),
-            F.col("client_id").alias("crm_lead_id"),
-            *("first_name", "last_name", "email", "job_position", "phone", "city", "country"),
-            join_labels(roles).alias("contact_relationship"),
-        )
+    return people.withColumns(
+        {
+            "crm_person_id": F.col("person_id"),
+            "crm_lead_id": F.col("client_id"),
+            "contact_relationship": join_labels(roles),
+        }
     )
-    write_csv(export, output_folder(spark, out_dir, "lead-contacts"), NULL_TEXT)
-    return export
 
 
 def _property_rows(crm: Crm) -> tuple[DataFrame, list[str]]:
@@ -230,12 +290,12 @@ def _property_rows(crm: Crm) -> tuple[DataFrame, list[str]]:
         F.col("old_type_id").alias("lead_source_id"), F.col("type_id").alias("lead_source_no")
     )
     lookups = [
-        address_lookup(crm, "address1", "address2", "city", "state_code", "zip", "country"),
+        address_lookup(crm, *_ADDRESS),
         _manager_lookup(crm),
         Lookup(lead_sources, ["lead_source_id"]),
-        *(type_lookup(crm, name) for name in TYPE_LOOKUPS),
     ]
-    joined = star_join(_exported(crm, "Property"), lookups, ["client_id"])
+    properties = with_type_names(crm, _exported(crm, "Property"), *TYPE_LOOKUPS)
+    joined = star_join(properties, lookups, ["client_id"])
     never_null = ("brand", "sub_brand", "tv_server", "pms")
     derived = {
         "property_type": _new_type(crm.rules),
@@ -251,6 +311,10 @@ def _property_rows(crm: Crm) -> tuple[DataFrame, list[str]]:
     return rows, ["status_order", "client_id", "lead_source_no"]
 
 
+def _type_key(lookup: Column, type_id: str) -> Column:
+    return F.concat(lookup, F.lit(":"), F.col(type_id).cast("string"))
+
+
 def _property_headers(rules: Rules) -> list[str]:
     return [rules.export_headers.get(name, name) for name in PROPERTY_COLUMNS]
 

@@ -23,7 +23,8 @@ def _recoded(value: str, rule_set: str, form: Form = folded) -> str:
         THEN {_rule(value, rule_set, "to_value", form)} ELSE {value} END"""
 
 
-def _type_name(lookup: str) -> str:
+def type_name(lookup: str) -> str:
+    """The text behind a client's ``<lookup>_id``."""
     return f"""(SELECT type_name FROM crm_type
         WHERE lookup_name = '{lookup}' AND type_id = {lookup}_id)"""
 
@@ -71,16 +72,16 @@ FROM clients WHERE rule_no IS NOT NULL"""
 PROPERTY_EXPORT_SQL = f"""{_CLIENTS},
 properties AS (
     SELECT live.*,
-           {_type_name("client_status")} AS client_status,
-           coalesce({_type_name("brand")}, '') AS brand,
-           coalesce({_type_name("sub_brand")}, '') AS sub_brand,
-           coalesce({_type_name("tv_server")}, '') AS tv_server,
-           coalesce({_type_name("pms")}, '') AS pms,
-           {_type_name("tv_service")} AS tv_service,
-           {_type_name("stb_model")} AS stb_model,
-           {_type_name("remote_model")} AS remote_model,
-           {_type_name("tent_card")} AS tent_card,
-           {_type_name("wifi_system")} AS wifi_system,
+           {type_name("client_status")} AS client_status,
+           coalesce({type_name("brand")}, '') AS brand,
+           coalesce({type_name("sub_brand")}, '') AS sub_brand,
+           coalesce({type_name("tv_server")}, '') AS tv_server,
+           coalesce({type_name("pms")}, '') AS pms,
+           {type_name("tv_service")} AS tv_service,
+           {type_name("stb_model")} AS stb_model,
+           {type_name("remote_model")} AS remote_model,
+           {type_name("tent_card")} AS tent_card,
+           {type_name("wifi_system")} AS wifi_system,
            if(rtrim(legal_name, ' ') <> '', legal_name, client_name) AS contract_holder,
            coalesce(custom_id, import_id) AS property_code,
            CASE WHEN rtrim(tent_toll_free, ' ') <> '' THEN tent_toll_free

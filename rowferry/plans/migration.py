@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from rowferry.operators.loading import Load, LoadResult, WriteBack, resume_load,
 from rowferry.plans.exports import property_extract
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Endpoint
-from rowferry.sources.crm import Crm
+from rowferry.sources.crm import EXTRACT_KEYS, Crm
 from rowferry.sources.csv_files import read_csv
 from rowferry.sources.extract import Extract
 from rowferry.sources.rules import Rules
@@ -79,32 +80,72 @@ LOADS = {
     )
 }
 
-# The loads that read tables. The others read the delivered files of their entity.
-_TABLE_SOURCES: dict[str, Callable[[Crm], Extract]] = {
-    "load_addresses": lambda crm: Extract.from_table(crm.table("crm_address"), ["address_id"]),
-    "load_properties": property_extract,
-    "load_individuals": lambda crm: Extract.from_table(crm.table("crm_person"), ["person_id"]),
-    "load_lead_clients": lambda crm: crm.raw_extract("lead_client"),
-    "load_lead_persons": lambda crm: crm.raw_extract("lead_person"),
-    "load_lead_history": lambda crm: crm.raw_extract("lead_history"),
-    "load_sale_orders": lambda crm: crm.raw_extract("proposal"),
-    "load_sale_order_lines": lambda crm: crm.raw_extract("proposal_line"),
+# The loads that read one table. Properties are exported, and the rest read their entity's files.
+SOURCE_TABLES = {
+    "load_addresses": "crm_address",
+    "load_individuals": "crm_person",
+    "load_lead_clients": "lead_client",
+    "load_lead_persons": "lead_person",
+    "load_sale_orders": "proposal",
+    "load_sale_order_lines": "proposal_line",
+    "load_lead_history": "lead_history",
 }
 
 
-def load_source(crm: Crm, load: Load, csv_path: str | None = None) -> Extract:
-    """The records of a load, from the source tables or else from a CSV file or folder.
-
-    Order lines are taken literally. In all other entities the null tokens mean a missing cell.
-    Files are parsed at once, because a load passes over their records several times.
-    """
-    if csv_path is not None:
-        extract = Extract.from_records(checkpoint(read_csv(crm.spark, csv_path)))
-    elif load.name in _TABLE_SOURCES:
-        extract = _TABLE_SOURCES[load.name](crm)
-    else:
-        extract = Extract.from_records(checkpoint(crm.file_records(load.entity)))
-    return extract if load.entity == "order_lines" else extract.with_nulls(crm.rules.null_tokens)
+@dataclass(frozen=True)
+class Step:
+    """A load with its source: the tables of ``crm``, or else a CSV file or folder."""
+
+    crm: Crm
+    load: Load
+    csv_path: str | None = None
+    encoding: str = "utf-8"
+
+    @classmethod
+    def of(
+        cls, crm: Crm, name: str, csv_path: str | None = None, encoding: str = "utf-8", **settings
+    ) -> Step:
+        """One of ``LOADS``, with anything changed that ``Load.with_settings`` takes.
+
+        Unless ``headers`` are given, a table is sent under those of the layout of its name.
+        """
+        if csv_path is None:
+            usual = {"source": crm.data_dir}
+            if name in SOURCE_TABLES:
+                usual["headers"] = crm.layouts.get(SOURCE_TABLES[name])
+        else:
+            usual = {"source": f"{csv_path} in {encoding}"}
+        return cls(crm, LOADS[name].with_settings(**{**usual, **settings}), csv_path, encoding)
+
+    def extract(self) -> Extract:
+        """The records to load. Files are parsed at once, as a load passes over them several times.
+
+        Order lines are taken literally. In all other entities the null tokens mean a missing cell.
+        """
+        crm, entity = self.crm, self.load.entity
+        if self.csv_path is not None:
+            records = read_csv(crm.spark, self.csv_path, self.encoding)
+            extract = Extract.from_records(checkpoint(records))
+        elif self.load.name in SOURCE_TABLES:
+            extract = table_extract(crm, SOURCE_TABLES[self.load.name])
+        elif entity == "properties":
+            extract = property_extract(crm)
+        else:
+            extract = Extract.from_records(checkpoint(crm.file_records(entity)))
+        return extract if entity == "order_lines" else extract.with_nulls(crm.rules.null_tokens)
+
+    def run(self, endpoint: Endpoint, out_dir: str, run_no: int | None = None) -> LoadResult:
+        """Resume the load if it has begun in ``out_dir``; only otherwise is the source read."""
+        resumed = resume_load(self.crm.spark, self.load, endpoint, out_dir, run_no)
+        return resumed or run_load(self.extract(), self.load, endpoint, out_dir, run_no)
+
+
+def table_extract(crm: Crm, name: str) -> Extract:
+    """An extract table in file order, or a database table in the order of its first column."""
+    table = crm.table(name)
+    if name in EXTRACT_KEYS:
+        return crm.raw_extract(name)
+    return Extract.from_table(table, table.columns[:1])
 
 
 def migrate(
@@ -124,8 +165,8 @@ def migrate(
         data_dir: The source tables. May be None if every load reads CSV; the default null tokens
             then apply.
         endpoint: Where to send; or one endpoint per load name.
-        settings: Per load name, a ``csv_path`` to read instead of the source tables and anything
-            that ``Load.with_settings`` takes.
+        settings: Per load name, a ``csv_path`` to read instead of the source tables, its
+            ``encoding``, and anything that ``Load.with_settings`` takes.
     """
     settings = settings or {}
     unknown = sorted({*names, *settings} - LOADS.keys())
@@ -133,23 +174,19 @@ def migrate(
         raise ValueError(f"unknown loads: {', '.join(unknown)}")
     if not names:
         raise ValueError("no load is named")
-    steps = []
-    for name in (name for name in LOADS if name in names):
-        chosen = dict(settings.get(name, {}))
-        csv_path = chosen.pop("csv_path", None)
-        if csv_path is None and data_dir is None:
+    for name in names:
+        if data_dir is None and settings.get(name, {}).get("csv_path") is None:
             raise ValueError(f"{name} needs a csv_path or a data_dir")
-        target = endpoint[name] if isinstance(endpoint, Mapping) else endpoint
-        steps.append((LOADS[name].with_settings(**chosen), csv_path, target))
-
     crm = Crm(spark, "", Rules()) if data_dir is None else Crm(spark, data_dir)
+    steps = [Step.of(crm, name, **settings.get(name, {})) for name in LOADS if name in names]
+    endpoints = endpoint if isinstance(endpoint, Mapping) else dict.fromkeys(names, endpoint)
+    targets = [endpoints[step.load.name] for step in steps]
+
     run_no = start_run(spark, out_dir)
-    summaries = []
-    for step_no, (load, csv_path, target) in enumerate(steps, 1):
-        result = resume_load(spark, load, target, out_dir, run_no)
-        if result is None:
-            result = run_load(load_source(crm, load, csv_path), load, target, out_dir, run_no)
-        summaries.append(_summary(step_no, load, result))
+    summaries = [
+        _summary(step_no, step.load, step.run(target, out_dir, run_no))
+        for step_no, (step, target) in enumerate(zip(steps, targets), 1)
+    ]
     return union_all(summaries).orderBy("step_no")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowferry.operators.frames import stack
 from rowferry.operators.loading import LoadResult, LoadStopped, resume_load, run_load
 from rowferry.plans.call_log import resend_unsettled
-from rowferry.plans.migration import LOADS, load_source, migrate
+from rowferry.plans.migration import Step, migrate
 from rowferry.sinks.endpoint import Endpoint, LoginRefused, Record, Reply, Send
 from rowferry.sinks.scripted import (
     ScriptedEndpoint,
@@ -74,24 +74,18 @@ SCRIPTS: dict[str, Endpoint] = {
 
 
 def rehearse(
-    crm: Crm,
-    name: str,
-    out_dir: str | None = None,
-    endpoint: Endpoint | None = None,
-    csv_path: str | None = None,
-    **settings,
+    crm: Crm, name: str, out_dir: str | None = None, endpoint: Endpoint | None = None, **settings
 ) -> LoadResult:
     """Run one load. These arguments are the ``options`` that the jobs below pass on.
 
     Args:
         out_dir: Where to keep the ledger and all else; by default a new folder in shared storage.
-        endpoint: Where to send, instead of to the load's script.
-        csv_path: A header CSV file or folder to read, instead of the source tables.
-        settings: Anything that ``Load.with_settings`` takes, such as a ``start`` offset.
+        endpoint: Where to send instead of to the load's script, with the usual wait before retries.
+        settings: Anything that ``Step.of`` takes, such as a ``csv_path`` or a ``start`` offset.
     """
-    load = LOADS[name].with_settings(**{"retry_wait": 0, **settings})
-    folder = output_folder(crm.spark, out_dir, name)
-    return run_load(load_source(crm, load, csv_path), load, endpoint or SCRIPTS[name], folder)
+    if endpoint is None:
+        endpoint, settings = SCRIPTS[name], {"retry_wait": 0, **settings}
+    return Step.of(crm, name, **settings).run(endpoint, output_folder(crm.spark, out_dir, name))
 
 
 def load_companies(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -213,8 +207,8 @@ def restart_after_failed_call(
     The result shows which run delivered each row and how many calls carried it.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "restart")
-    load = LOADS["load_lead_clients"].with_settings(max_in_flight=1)
-    extract = load_source(crm, load)
+    step = Step.of(crm, "load_lead_clients", max_in_flight=1)
+    load, extract = step.load, step.extract()
     n_batches = len(range(0, extract.rows.count(), load.batching.batch_size))
     failing = ScriptedEndpoint(checks=[time_out(lambda call: call.batch_id == n_batches // 2)])
     try:

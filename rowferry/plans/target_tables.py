@@ -1,19 +1,21 @@
 """Building the new system's tables directly, for a target that can take tables instead of calls.
 
-The target does not publish its rules. Those here follow the errors that it has been seen to give
-(a name is required, an e-mail must look like one, a note needs its lead). Edit them to suit.
+The ``import_rule`` table lists every source of every entity, parents first, with the headers of its
+key, its required cells, its default and its parent.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import Future
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.casts import is_whole_match, parse_amount, parse_count, parse_date
-from rowferry.operators.frames import stack
+from rowferry.functions.columns import distinct_names
+from rowferry.operators.frames import collect_bounded, stack
 from rowferry.operators.importing import (
     Field,
     Imported,
@@ -22,11 +24,12 @@ from rowferry.operators.importing import (
     overview,
     validate,
 )
-from rowferry.plans.exports import PROPERTY_COLUMNS, company_rows
-from rowferry.plans.migration import LOADS, load_source
+from rowferry.plans.exports import company_rows, property_extract
+from rowferry.plans.migration import table_extract
 from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
 from rowferry.sources.extract import Extract
+from rowferry.sources.rules import MAX_RULES
 from rowferry.storage import checkpoint, output_folder
 
 
@@ -34,213 +37,91 @@ def _email(text: Column) -> Column:
     return F.when(is_whole_match(text, r"[^@\s]++@[^@\s.]++(?:\.[^@\s.]++)++"), F.lower(text))
 
 
-def _flag(text: Column) -> Column:
-    return text.try_cast("boolean")
-
-
-def _id(header: str) -> Field:
-    return Field("id", header, F.upper)
-
-
-def _parent(header: str, required: bool = True) -> Field:
-    return Field("parent_id", header, F.upper, required=required)
-
-
-_CLIENTS = ("companies", "properties")
-
-# One rule per bulk import method, parents before their children.
-IMPORT_RULES = {
-    "companies": ImportRule(
-        [
-            _id("CRM Client Id"),
-            Field("name", "Company Name", required=True),
-            Field("phone", "Phone Number"),
-            Field("street", "Street"),
-            Field("city", "City"),
-            Field("zip", "Zip"),
-            Field("country", "Country"),
-        ]
-    ),
-    "properties": ImportRule(
-        [
-            _id("client_id"),
-            Field("name", "client_name", required=True),
-            Field("status", "client_status", default="Active"),
-            Field("property_type", "property_type"),
-            Field("rooms", "number_of_rooms", parse_count),
-            Field("contract_holder", "contract_holder"),
-            Field("account_manager", "account_manager"),
-            Field("brand", "brand"),
-            Field("street", "address1"),
-            Field("city", "city"),
-            Field("zip", "zip"),
-            Field("country", "country"),
-        ]
-    ),
-    "leads": ImportRule(
-        [
-            _id("CRM Client Id"),
-            Field("name", "Company Name", required=True),
-            Field("email", "Email", _email),
-            Field("rooms", "Number of Rooms", parse_count),
-            Field("stage", "Lead Status", default="New"),
-            Field("lead_class", "Company vs Property", default="Unknown"),
-            Field("salesperson", "Salesperson"),
-            Field("phone", "Phone Number"),
-            Field("city", "City"),
-            Field("country", "Country"),
-        ]
-    ),
-    "addresses": ImportRule(
-        [
-            _id("address_id"),
-            _parent("client_id", required=False),
-            Field("kind", "address_kind", default="Main"),
-            Field("street", "address1"),
-            Field("street2", "address2"),
-            Field("city", "city", required=True),
-            Field("state", "state_code"),
-            Field("zip", "zip"),
-            Field("country", "country"),
-        ],
-        _CLIENTS,
-    ),
-    "individuals": ImportRule(
-        [
-            _id("person_id"),
-            _parent("client_id", required=False),
-            Field("first_name", "first_name"),
-            Field("last_name", "last_name", required=True),
-            Field("email", "email", _email),
-            Field("job_position", "job_position"),
-            Field("birthday", "birthday", parse_date),
-            Field("is_primary", "is_primary", _flag, default="False"),
-        ],
-        _CLIENTS,
-    ),
-    "opportunities": ImportRule(
-        [
-            _id("CRM Opportunity ID"),
-            _parent("CRM Client Id"),
-            Field("name", "Opportunity Name", required=True),
-            Field("stage", "Stage", default="New"),
-            Field("expected_revenue", "Expected Revenue", parse_amount, default="0"),
-            Field("probability", "Probability", parse_amount),
-            Field("expected_close", "Expected Close Date", parse_date),
-            Field("notes", "Notes"),
-        ],
-        _CLIENTS,
-    ),
-    "site_surveys": ImportRule(
-        [
-            _id("CRM Survey ID"),
-            _parent("CRM Client Id"),
-            Field("visited_on", "Survey Date", parse_date),
-            Field("floors", "Floors", parse_count),
-            Field("has_wired_ports", "Wired Ports?", _flag, default="False"),
-            Field("wall_type", "Ceiling / Wall Type"),
-            Field("notes", "Notes"),
-            Field("further_notes", "Notes.1"),
-        ],
-        ["properties"],
-    ),
-    "lead_persons": ImportRule(
-        [
-            _id("CRM Person ID"),
-            _parent("CRM Lead ID"),
-            Field("first_name", "First Name"),
-            Field("last_name", "Last Name"),
-            Field("email", "Email", _email),
-            Field("job_position", "Job Position"),
-            Field("roles", "Primary Contact Relationship", lambda text: F.split(text, " *, *")),
-        ],
-        ["leads"],
-    ),
-    "lead_services": ImportRule(
-        [
-            _parent("CRM Lead ID"),
-            Field("service", "Service"),
-            Field("added_on", "Added Date", parse_date),
-            Field("comment", "Comment"),
-        ],
-        ["leads"],
-        key=("parent_id", "service"),
-    ),
-    "lead_history": ImportRule(
-        [
-            _id("CRM History ID"),
-            _parent("CRM Lead ID"),
-            Field("activity", "Activity Type", default="Note"),
-            Field("noted_on", "Note Date", parse_date),
-            Field("note", "Note", required=True),
-        ],
-        ["leads"],
-    ),
-    "sale_orders": ImportRule(
-        [
-            _id("CRM Proposal ID"),
-            _parent("CRM Client Id"),
-            Field("number", "Proposal Number"),
-            Field("stage", "Stage", default="Quote"),
-            Field("ordered_on", "Proposal Date", parse_date),
-            Field("total", "Total Amount", parse_amount),
-            Field("notes", "Notes"),
-        ],
-        _CLIENTS,
-    ),
-    "order_lines": ImportRule(
-        [
-            _id("CRM Line ID"),
-            _parent("CRM Proposal ID"),
-            Field("section", "Section Name"),
-            Field("catalog_code", "Catalog Code"),
-            Field("description", "Description"),
-            Field("quantity", "Quantity", parse_amount, default="1"),
-            Field("unit_price", "Unit Price", parse_amount, default="0"),
-        ],
-        ["sale_orders"],
-    ),
+# How the fields that the target does not keep as plain text are read, by a pattern of their names.
+FIELD_TYPES = {
+    r"email": _email,
+    r"(total_)?number_of_\w+|floors": parse_count,
+    r"\w+_date|birthday": parse_date,
+    r"expected_revenue|probability|total_amount|quantity|unit_price": parse_amount,
+    r"(primary|billing|technical)_contact|has_\w+": lambda text: text.try_cast("boolean"),
+    r"primary_contact_relationship": lambda text: F.split(text, " *, *"),
 }
 
+_RESERVED_NAMES = ["id", "parent_id", "position", "error", "record", "n_records"]
+
 
 def apply_target_import_rules(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import all twelve entities into typed tables whose links all resolve.
+    """Import every source of every entity into typed tables whose links all resolve.
 
-    Each entity gets a ``table`` and a ``quarantine`` in a folder of its name. The result shows all
-    their rows together, each with its ``status``, its ``error`` and its ``fields`` as JSON.
+    Each entity gets a ``table``, with a field for every column that any of its sources has, and a
+    ``quarantine`` in a folder of its name. Every record read ends up in one of the two. The result
+    shows all their rows together, each with its ``status``, ``error`` and ``fields`` as JSON.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "target")
+    sources = _sources_by_entity(crm)
     imports: dict[str, Future[Imported]] = {}
 
     def import_entity(entity: str) -> Imported:
-        rule = IMPORT_RULES[entity]
-        records = checkpoint(validate(_source(crm, entity), rule))
-        parents = [imports[parent].result().table for parent in rule.parents]
-        return import_records(records, rule, parents, f"{folder}/{entity}")
+        extracts = [_extract(crm, source) for source in sources[entity]]
+        headers = [header for extract in extracts for header in extract.all_headers()]
+        ruled = [h for s in sources[entity] for h in (*s.required_headers, s.default_header) if h]
+        fields = _fields(headers + ruled)
+        records = [validate(e, _rule(s, fields)) for s, e in zip(sources[entity], extracts)]
+        parents = {parent for source in sources[entity] for parent in source.parent_entities}
+        tables = [imports[parent].result().table for parent in sorted(parents)]
+        return import_records(records, tables, f"{folder}/{entity}")
 
     with side_by_side(spark) as start:
-        for entity in IMPORT_RULES:
+        for entity in sources:
             imports[entity] = start(import_entity, entity)
-    tables = {name: overview(imports[name].result(), rule) for name, rule in IMPORT_RULES.items()}
-    return stack(tables, "entity")
-
-
-def _source(crm: Crm, entity: str) -> Extract:
-    extract = load_source(crm, next(load for load in LOADS.values() if load.entity == entity))
-    if entity == "properties":
-        return replace(extract, layout=PROPERTY_COLUMNS)
-    if entity == "companies":
-        return _with_exported_companies(crm, extract)
-    return extract
-
-
-def _with_exported_companies(crm: Crm, files: Extract) -> Extract:
-    """Put the companies of the source database before those that were delivered as files."""
-    columns = ("client_id", "company_name", "phone", "address1", "city", "zip", "country")
-    headers = [field.header for field in IMPORT_RULES["companies"].fields]
-    exported = Extract.from_table(company_rows(crm), ["client_id"], columns, headers)
-    rows = exported.with_nulls(crm.rules.null_tokens).rows.withColumn("headers", exported.headers)
-    both = rows.unionByName(files.rows, allowMissingColumns=True)
-    return Extract(both, [*files.order, *exported.order])
+    return stack({entity: overview(done.result()) for entity, done in imports.items()}, "entity")
+
+
+def _sources_by_entity(crm: Crm) -> dict[str, list[Row]]:
+    rules = collect_bounded(crm.table("import_rule"), MAX_RULES, "import rules")
+    if not rules:
+        raise ValueError("import_rule lists no source")
+    sources: dict[str, list[Row]] = {}
+    for rule in sorted(rules, key=lambda rule: rule.rule_id):
+        sources.setdefault(rule.entity, []).append(rule)
+        earlier = list(sources)[: list(sources).index(rule.entity)]
+        if not set(rule.parent_entities) <= set(earlier):
+            raise ValueError(f"the parents of {rule.entity} must be listed before it")
+    return sources
+
+
+def _extract(crm: Crm, source: Row) -> Extract:
+    """A source's records under their display headers, with missing cells as null."""
+    match source.source_kind, source.source_name:
+        case "files", entity:
+            extract = Extract.from_records(checkpoint(crm.file_records(entity)))
+        case "table", table:
+            extract = table_extract(crm, table).with_headers(crm.layout(table))
+        case "query", "export_properties":
+            extract = property_extract(crm)
+        case "query", "export_companies" as layout:
+            companies = Extract.from_table(company_rows(crm), ["client_id"])
+            extract = companies.with_headers(crm.layout(layout))
+        case kind, name:
+            raise ValueError(f"there is no source {name} of kind {kind}")
+    return extract.with_nulls(crm.rules.null_tokens)
+
+
+def _fields(headers: list[str]) -> list[Field]:
+    headers = list(dict.fromkeys(headers))
+    plain = ["_".join(re.findall(r"[a-z0-9]+", header.lower())) or "field" for header in headers]
+    fields = []
+    for header, name in zip(headers, distinct_names(_RESERVED_NAMES + plain)[-len(plain) :]):
+        parsers = (parse for names, parse in FIELD_TYPES.items() if re.fullmatch(names, name))
+        fields.append(Field(name.replace(".", "__"), header, next(parsers, None)))
+    return fields
+
+
+def _rule(source: Row, fields: list[Field]) -> ImportRule:
+    def ruled(field: Field) -> Field:
+        default = source.default_value if field.header == source.default_header else None
+        return replace(field, default=default, required=field.header in source.required_headers)
+
+    return ImportRule(list(map(ruled, fields)), source.key_headers, source.parent_header)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from rowferry.functions.columns import table_form
@@ -37,6 +37,24 @@ class ScriptedEndpoint:
         return [self.answer(record) for record in call.records]
 
 
+@dataclass(frozen=True)
+class FieldCheckingEndpoint:
+    """Takes only records with exactly their entity's ``fields``, the first of them filled."""
+
+    fields: Mapping[str, Sequence[str]]
+    target: str = "a rehearsal"
+
+    def connect(self) -> Send:
+        """There is nothing to log in to."""
+        return lambda call: [self._answer(call.entity, record) for record in call.records]
+
+    def _answer(self, entity: str, record: Record) -> Reply:
+        headers = self.fields[entity]
+        if record.keys() != set(headers):
+            return {"error": "unknown field"}
+        return {"status": "created"} if record[headers[0]] else {"error": "missing key"}
+
+
 def require_key(status: str = "created") -> Answer:
     """Refuse records whose first cell is empty."""
     accepted, refused = {"status": status}, {"error": "missing key"}

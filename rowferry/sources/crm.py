@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import is_missing
-from rowferry.operators.frames import string_columns
+from rowferry.operators.frames import collect_bounded, string_columns
 from rowferry.operators.merge import latest_per_key
 from rowferry.sources.csv_files import parse_csv
 from rowferry.sources.extract import Extract
-from rowferry.sources.rules import RULE_SCHEMA, Rules
+from rowferry.sources.rules import MAX_RULES, RULE_SCHEMA, Rules
+from rowferry.storage import exists
 
 # The extracts that are stored as rows, each with the column that identifies its records.
 EXTRACT_KEYS = {
@@ -21,6 +24,8 @@ EXTRACT_KEYS = {
     "proposal_line": "crm_line_id",
 }
 
+_HEADER_SCHEMA = "header_id bigint, layout string, column_name string, header string"
+
 
 class Crm:
     """A folder that holds each table as ``<name>.parquet``, be that a file or a folder of them."""
@@ -28,7 +33,7 @@ class Crm:
     def __init__(self, spark: SparkSession, data_dir: str, rules: Rules | None = None) -> None:
         self.spark = spark
         self._rules = rules
-        self._data_dir = data_dir
+        self.data_dir = data_dir
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -45,6 +50,25 @@ class Crm:
             self._rules = Rules.from_table(reader.parquet(self._path("migration_rule")))
         return self._rules
 
+    @cached_property
+    def layouts(self) -> dict[str, dict[str, str]]:
+        """Each layout's columns in order, with the headers that the target knows them by.
+
+        They come from the ``display_header`` table; a folder without it has no layouts.
+        """
+        path, layouts = self._path("display_header"), {}
+        if exists(self.spark, path):
+            table = self.spark.read.schema(_HEADER_SCHEMA).parquet(path)
+            for _, layout, name, header in sorted(collect_bounded(table, MAX_RULES, "headers")):
+                layouts.setdefault(layout, {}).setdefault(name, header)
+        return layouts
+
+    def layout(self, name: str) -> dict[str, str]:
+        """One of the ``layouts``, which must exist."""
+        if name not in self.layouts:
+            raise ValueError(f"display_header has no layout {name}")
+        return self.layouts[name]
+
     def is_missing(self, name: str) -> Column:
         """Whether a column's cell is null or one of the rules' null tokens."""
         return is_missing(F.col(name), self.rules.null_tokens)
@@ -74,4 +98,4 @@ class Crm:
         return latest_per_key(records, ["crm_client_id"], ["file_pos"])
 
     def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return f"{self.data_dir}/{name}.parquet"

@@ -18,6 +18,8 @@ from tests.support import SESSION_SETTINGS
 
 cloudpickle.register_pickle_by_value(tests)
 
+SETTINGS_TABLES = ["display_header", "import_rule"]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,17 +52,25 @@ def generated_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def schemas(data_root) -> dict[str, pa.Schema]:
-    return {name: pq.read_schema(data_root / "sf0.001" / f"{name}.parquet") for name in TABLES}
+    names = [*TABLES, *SETTINGS_TABLES]
+    return {name: pq.read_schema(data_root / "sf0.001" / f"{name}.parquet") for name in names}
 
 
 @pytest.fixture(scope="session")
-def make_tables(tmp_path_factory, schemas):
-    """Write a folder of tables from lists of dicts. Other tables are empty, other cells null."""
+def make_tables(tmp_path_factory, data_root, schemas):
+    """Write a folder of tables from lists of dicts, with other cells null.
+
+    Other tables are empty, except for the target's settings.
+    """
+    settings = {
+        name: pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist()
+        for name in SETTINGS_TABLES
+    }
 
     def make(**rows: list[dict]) -> str:
         folder = tmp_path_factory.mktemp("tables")
         for name, schema in schemas.items():
-            table = pa.Table.from_pylist(rows.get(name, []), schema)
+            table = pa.Table.from_pylist({**settings, **rows}.get(name, []), schema)
             pq.write_table(table, folder / f"{name}.parquet")
         return str(folder)
 

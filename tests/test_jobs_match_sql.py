@@ -12,6 +12,8 @@ from rowferry.plans import (
     exports_sql,
     extracts,
     extracts_sql,
+    headed_loads,
+    headed_loads_sql,
     identities,
     identities_sql,
     leads,
@@ -80,6 +82,9 @@ STATEMENTS = {
     rehearsals.resend_unsettled_orders: rehearsals_sql.UNSETTLED_ORDER_LOAD_SQL,
     rehearsals.isolate_poison_records: rehearsals_sql.POISON_ISOLATION_SQL,
     call_log.ledger_from_call_log: call_log_sql.CALL_LEDGER_SQL,
+    headed_loads.migrate_prospects: headed_loads_sql.PROSPECT_LOAD_SQL,
+    headed_loads.migrate_prospect_contacts: headed_loads_sql.PROSPECT_CONTACT_LOAD_SQL,
+    headed_loads.migrate_tables_by_header: headed_loads_sql.FIELD_TOTALS_SQL,
     call_log.results_by_batch: call_log_sql.BATCH_RESULTS_SQL,
     call_log.attach_logged_results: call_log_sql.LOGGED_STATUSES_SQL,
     call_log.reconcile_loads: call_log_sql.LOAD_RECONCILIATION_SQL,

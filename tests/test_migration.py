@@ -4,6 +4,7 @@ import json
 import re
 from dataclasses import dataclass
 from pathlib import Path
+from types import SimpleNamespace
 from xmlrpc import client
 
 import pytest
@@ -68,6 +69,9 @@ def test_a_migration_can_run_on_csv_files_alone(spark, tmp_path, out):
     settings = {"load_lead_persons": {"csv_path": str(contacts)}}
     migrate(spark, None, out, endpoint, list(settings), settings)
     assert endpoint.batches("Name") == [["", "b", "a"]]
+    settings["load_lead_persons"]["csv_path"] = str(tmp_path / "newer.csv")
+    with pytest.raises(ValueError, match="contacts.csv.*new folder"):
+        migrate(spark, None, out, endpoint, list(settings), settings)
 
 
 def test_properties_load_the_same_from_their_csv_as_from_the_tables(
@@ -136,7 +140,9 @@ class Loopback(client.Transport):
     """Answers requests inside the process, after parsing their XML as a server would."""
 
     def request(self, host, handler, request_body, verbose=False):
-        arguments, method = client.loads(request_body)
+        sent = request_body if isinstance(request_body, bytes) else b"".join(request_body)
+        assert len(sent) == len(request_body)
+        arguments, method = client.loads(sent)
         if (handler, method) == ("/xmlrpc/2/common", "authenticate"):
             return (arguments[2] == PASSWORD and 7,)
         _, user_id, password, model, action, [records] = arguments
@@ -166,6 +172,23 @@ def test_each_entity_goes_to_its_import_method(erp):
     ]
 
 
+def test_a_large_call_is_written_to_the_connection_in_small_pieces(erp, monkeypatch):
+    records, writes = [{"Name": f"<é{n}>", "Fax": None} for n in range(5000)], []
+    send = erp.connect()
+
+    def over_http(transport, host, handler, body):
+        transport.make_connection(host).sock = SimpleNamespace(sendall=writes.append)
+        transport.send_request(host, handler, body, False)
+        return ([],)
+
+    monkeypatch.setattr(Loopback, "request", over_http)
+    send(Call("companies", 0, 1, "key", records))
+    head, body = b"".join(writes).split(b"\r\n\r\n", 1)
+    assert f"Content-Length: {len(body)}" in head.decode()
+    assert client.loads(body)[0][-1] == [records]
+    assert max(map(len, writes)) < len(body) / 40
+
+
 def test_the_password_stays_out_of_errors(erp):
     with pytest.raises(CallFailed) as failure:
         erp.connect()(Call("companies", 0, 1, "key", []))
