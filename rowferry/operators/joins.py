@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.session import shuffle_partitions
+from rowferry.storage import store
 
 _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
+_AXES = ["_down", "_across"]
 
 # About how much larger a table usually is in memory than in its files.
 _UNPACKING = 10
@@ -61,6 +63,28 @@ def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[st
     return rows
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str, max_side: int = 1000) -> DataFrame:
+    """An inner join in which both sides may have many rows of one key. Each is read twice.
+
+    Such a key can be small in bytes and huge in pairs. If it has more than ``max_side`` squared,
+    its pairs are cut into a grid of cells of about that size, which are spread over the tasks.
+    """
+    sizes = [rows.groupBy(key).agg(F.count("*").alias(n)) for rows, n in zip((left, right), _AXES)]
+    crowded = sizes[0].join(sizes[1], key).where(F.col(_AXES[0]) > max_side**2 / F.col(_AXES[1]))
+    grids = store(crowded.select(key, *(F.ceil(F.col(n) / max_side).alias(n) for n in _AXES)))
+    if grids.isEmpty():
+        return left.join(right, key)
+
+    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        gridded = lookup_join(rows, grids, [key], rows.columns).fillna(1, _AXES)
+        placed = gridded.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return repeated.repartition(shuffle_partitions(rows.sparkSession), key, *_AXES)
+
+    cells = place(left, *_AXES).join(place(right, *_AXES[::-1]).hint("merge"), [key, *_AXES])
+    return cells.drop(*_AXES)
+
+
 def _is_small(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast threshold, and unpacks to a safe size.
 

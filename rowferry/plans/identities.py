@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.text import strip
 from rowferry.operators.graphs import connected_components, trace_roots
-from rowferry.operators.joins import lookup_join
+from rowferry.operators.joins import grid_join, lookup_join
 from rowferry.operators.similarity import near_pairs
 from rowferry.sources.crm import Crm
 from rowferry.storage import checkpoint
@@ -81,10 +81,11 @@ def match_leads_to_clients(
     is_long_enough = F.length("text") >= min_length
     leads = crm.leads("company_name").select("crm_client_id", form("company_name"))
     leads = checkpoint(leads.where(is_long_enough))
-    clients = crm.table("crm_client").select("client_id", form("client_name")).where(is_long_enough)
+    clients = crm.table("crm_client").select("client_id", form("client_name"))
+    clients = checkpoint(clients.where(is_long_enough))
 
     pairs = near_pairs(leads, clients, max_distance).withColumnRenamed("left_text", "text")
     matched = lookup_join(leads, pairs, ["text"], ["crm_client_id"], "inner")
     by_name = matched.select("crm_client_id", "distance", F.col("right_text").alias("text"))
-    # Either side can be hot here. Both come straight from a shuffle, so Spark splits them itself.
-    return by_name.join(clients, "text").select("crm_client_id", "client_id", "distance")
+    matches = grid_join(checkpoint(by_name), clients, "text")
+    return matches.select("crm_client_id", "client_id", "distance")

@@ -109,7 +109,7 @@ def sample_leads_for_staging(
     )
     taken, out_of = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
     is_drawn = (F.col("row_no") - F.col("first_row")) * out_of < F.col("stratum_size") * taken
-    drawn = lookup_join(shuffled, strata, ["stratum"], ["row_no"]).where(is_drawn)
+    drawn = lookup_join(shuffled, store(strata), ["stratum"], ["row_no"]).where(is_drawn)
     sample = checkpoint(drawn.select("crm_client_id", "stratum", "stratum_size", "file_pos"))
 
     lead_ids = sample.select(F.col("crm_client_id").alias("crm_lead_id"))

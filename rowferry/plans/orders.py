@@ -14,7 +14,7 @@ from rowferry.operators.merge import latest_per_key
 from rowferry.operators.numbering import number_rows, rank_within
 from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
-from rowferry.storage import output_folder
+from rowferry.storage import output_folder, store
 
 # The batch number of proposals that are too large to send.
 HELD_BACK = -1
@@ -81,7 +81,8 @@ def plan_grouped_batches(
     planned = number_rows(groups, [is_held, "first_pos"]).withColumn("batch_id", batch_id)
 
     folder = output_folder(spark, out_dir, "batch-plan")
-    held = lookup_join(lines, planned.where(is_held), ["proposal_key"], ["file_pos"], "left_semi")
+    held_groups = store(planned.where(is_held).select("proposal_key"))
+    held = lookup_join(lines, held_groups, ["proposal_key"], ["file_pos"], "left_semi")
     with side_by_side(spark) as start:
         start(planned.drop("row_no").write.parquet, f"{folder}/groups")
         start(held.select(*table.columns).write.parquet, f"{folder}/quarantine")

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from rowferry.operators.joins import lookup_join
+from rowferry.operators.joins import grid_join, lookup_join
 from rowferry.operators.numbering import NumberedTable
 from rowferry.plans import exports, orders
 from rowferry.sources.crm import Crm
@@ -33,6 +33,30 @@ def test_export_filters_reach_the_scan(spark, generated_dir, capsys):
     assert re.search(r"PushedFilters: .*EqualTo\(is_deleted,0\).*EqualTo\(is_prospect,0\)", plan)
 
 
+def test_the_type_lookups_share_one_broadcast(spark, generated_dir):
+    rows = exports.property_extract(Crm(spark, generated_dir)).rows
+    rows.collect()
+    final_plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == len(exports.TYPE_LOOKUPS)
+
+
+def test_the_lines_of_held_groups_are_found_without_a_shuffle(spark, generated_dir, monkeypatch):
+    session, joins = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    monkeypatch.setattr(orders, "lookup_join", lambda *a: joins.append(lookup_join(*a)) or joins[0])
+    orders.plan_grouped_batches(session, generated_dir)
+    assert "hashpartitioning" not in joins[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread(spark):
+    left, right = (spark.range(400).selectExpr("greatest(id, 299) key", f"id {n}") for n in "ab")
+    pairs = grid_join(left, right, "key", max_side=30)
+    assert sorted(pairs.select("a", "b").collect()) == sorted(
+        left.join(right, "key").select("a", "b").collect()
+    )
+    assert pairs.groupBy(F.spark_partition_id()).count().where("count > 25000").isEmpty()
+
+
 def test_files_of_other_entities_are_skipped_and_the_rest_split_once(spark, generated_dir, capsys):
     plan = plan_of(Crm(spark, generated_dir).file_extract("companies").rows, capsys)
     assert "EqualTo(entity,companies)" in plan
