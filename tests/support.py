@@ -33,6 +33,16 @@ _SPARK_TYPES = {
 }
 
 
+def table(columns: str, *rows: tuple) -> list[dict]:
+    """Rows under the names in ``columns``. A short row leaves the last ones out."""
+    return [dict(zip(columns.split(), row)) for row in rows]
+
+
+def extract(columns: str, *rows: tuple) -> list[dict]:
+    """Rows at the file positions 0, 10, 20 and so on."""
+    return table(f"file_pos {columns}", *((10 * n, *row) for n, row in enumerate(rows)))
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and Spark types, and the rows, of a statement over a folder of tables."""
     with duckdb.connect() as database:

@@ -5,16 +5,7 @@ from decimal import Decimal
 
 from rowferry.plans import call_log, exports, identities, orders, profiles
 from rowferry.sources.rules import Rules
-from tests.support import rows_of
-
-
-def table(columns: str, *rows: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in rows]
-
-
-def extract(columns: str, *rows: tuple) -> list[dict]:
-    """Rows at the file positions 0, 10, 20 and so on."""
-    return table(f"file_pos {columns}", *((10 * n, *row) for n, row in enumerate(rows)))
+from tests.support import extract, rows_of, table
 
 
 def test_classification_tries_its_rules_in_order(spark, make_tables):
