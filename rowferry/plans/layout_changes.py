@@ -13,9 +13,11 @@ from rowferry.sources.extract import Extract
 from rowferry.sources.rules import DEFAULT_NULL_TOKENS
 from rowferry.storage import checkpoint
 
-# The extract tables that follow the lead files: the leads themselves under new column names, and
-# then their contacts, which repeat some of the leads' columns.
-_LEAD_TABLES = ("lead_client", "lead_person")
+# The extract tables with their entities. The leads' table is the newest layout of the lead files.
+_TABLES = {"lead_client": "leads", "lead_person": "lead_persons"}
+
+# Contacts have no older layout. They are only compared with the leads, for columns that look alike.
+_ACROSS_ENTITIES = ("lead_persons", "lead_client", "lead_person")
 
 
 def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,7 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each layout is compared with the one of its entity that first appeared just before it. A file
     layout is named by its entity, its width and a digest of its headers; a table by its own name.
+    Across entities nothing is renamed: a contact column is ``alike`` a lead's or ``unrelated``.
     """
     crm = Crm(spark, data_dir)
     digest = F.left(F.sha2(F.to_json("headers"), 256), F.lit(12))
@@ -32,7 +35,7 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     file_layouts = files.groupBy("entity", "layout", "headers").agg(
         F.min("exported_at").alias("first_seen")
     )
-    tables = (("leads", name, no) for no, name in enumerate(_LEAD_TABLES))
+    tables = ((entity, name, no) for no, (name, entity) in enumerate(_TABLES.items()))
     table_layouts = constant_rows(spark, tables, entity="string", layout="string", table_no="int")
     by_age = Window.partitionBy("entity").orderBy("table_no", "first_seen", "layout")
     layouts = checkpoint(
@@ -45,11 +48,16 @@ def match_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         # A layout whose files are all empty still has its column names.
         layouts.select("layout", F.explode("headers").alias("column"), F.lit("").alias("cell")),
         _cells(Extract.from_records(parse_csv(files)), F.col("layout")),
-        *(_cells(crm.raw_extract(name), F.lit(name)) for name in _LEAD_TABLES),
+        *(_cells(crm.raw_extract(name), F.lit(name)) for name in _TABLES),
     ]
     pairs = layouts.selectExpr("entity", "old_layout", "layout AS new_layout").dropna()
-    return match_columns(union_all(cells), pairs).select(
-        *("entity", "old_layout", "new_layout", "new_column", "old_column", "verdict", "score"),
+    across = constant_rows(spark, [_ACROSS_ENTITIES], **dict.fromkeys(pairs.columns, "string"))
+    likeness = F.nvl2("old_column", F.lit("alike"), F.lit("unrelated"))
+    is_across = F.col("new_layout") == _ACROSS_ENTITIES[-1]
+    return match_columns(union_all(cells), pairs.union(across)).select(
+        *("entity", "old_layout", "new_layout", "new_column", "old_column"),
+        F.when(is_across, likeness).otherwise(F.col("verdict")).alias("verdict"),
+        "score",
         *("name_likeness", "value_likeness", "shape_likeness"),
     )
 

@@ -1,61 +1,85 @@
-"""Turning the free-text network fields of a client into records of their own."""
+"""Turning the free-text network fields that technicians type into records of their own."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions import ip_addresses
 from rowferry.functions.text import is_missing, strip
 from rowferry.sources.crm import Crm
 from rowferry.sources.rules import DEFAULT_NULL_TOKENS
 
-# Entries end at a semicolon or line break. In the device list, a line without a colon goes on
-# from the one before, as people wrap long locations.
-_ENTRY_BREAKS = {
-    "device_locations": r";|[\r\n](?=[^:;\r\n]++:)",
-    "ip_info": r"[;\r\n]",
-    "isp_info": r"[;\r\n]",
-}
+NETWORK_FIELDS = ("device_locations", "ip_info", "isp_info")
+
+# A line that starts with "and" goes on with the entry before it.
+_RUN_ON = r"(?i)[\r\n]++(?=\h*+and\h)"
+_ENTRY_BREAK = r"[;\r\n]"
+_SPACING = r"[\x00-\x20\h\x{200B}]+"
 
-_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-_PREFIX = r"(?:3[0-2]|[12]?[0-9])"
-_IPV4 = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?:/{_PREFIX})?(?!\.?[0-9])"
-_LABELLED = r"([^:]*+):?(.*)"
+# A label ends at the first colon, unless that colon lies within an IPv6 address.
+_LABEL = r"\A(?!\p{XDigit}{0,4}:\p{XDigit}{0,4}:)([^:]*+):"
 
+# What the labels, and the words of entries without one, say about an entry's kind.
+_MASK_LABEL = r"(?i)mask"
+_PROVIDER_LABEL = r"(?i)\b(isp|provider|carrier)\z"
+_PHONE_LABEL = r"(?i)\b(support|phone|tel|hotline)\b"
+_ACCOUNT_LABEL = r"(?i)\b(account|acct|circuit)\b"
+_REMARK = r"(?i)\A(ask|call|check|contact|see|no|none|not|unknown|tbd|todo)\b"
 
-def network_records(clients: DataFrame) -> DataFrame:
-    """One row per device, IPv4 address and provider that a client's network fields name.
+
+def network_records(sheets: DataFrame, keys: Sequence[str] = ("client_id",)) -> DataFrame:
+    """One row per thing that the ``NETWORK_FIELDS`` name, beside the ``keys`` of its source row.
 
     ``record_kind`` says which columns are filled: a ``device`` has its ``location`` if one is
-    given, an ``address`` its ``prefix_length``, and a ``provider`` only its name. Text that fits
-    no pattern stays as ``unparsed``, and ``entry`` always has the words that a row came from.
+    given; an IPv4 or IPv6 ``address`` its ``prefix_length`` if one is given, and a ``netmask``
+    always; a ``provider`` its name; a ``support_phone`` or ``account`` its ``number``. Remarks and
+    invalid addresses or masks stay ``unparsed``. ``entry`` has the words that a row came from, and
+    ``label`` those before a colon.
     """
-    fields = clients.unpivot("client_id", list(_ENTRY_BREAKS), "source_column", "text")
-    source, entry = F.col("source_column"), F.col("entry")
-    entries = F.coalesce(
-        *(F.when(source == name, F.split("text", breaks)) for name, breaks in _ENTRY_BREAKS.items())
-    )
-    tidied = F.transform(entries, lambda text: strip(F.regexp_replace(text, r"[\x00-\x20]+", " ")))
-    present = F.filter(tidied, lambda text: ~is_missing(text, DEFAULT_NULL_TOKENS))
-    listed = fields.select("client_id", source, F.posexplode(present).alias("entry_no", "entry"))
-
-    addresses = F.when(source == "ip_info", F.regexp_extract_all(entry, F.lit(_IPV4), 0))
-    found = listed.select("*", F.posexplode_outer(addresses).alias("item_no", "network"))
-    parsed = found.withColumns(
+    source, label, value = F.col("source_column"), F.col("label"), F.col("value")
+    entries = _entries(sheets, keys).withColumns(
         {
-            "item_no": F.coalesce("item_no", F.lit(0)),
-            "device": F.when(source == "device_locations", _part(entry, _LABELLED, 1)),
-            "location": F.when(source == "device_locations", _part(entry, _LABELLED, 2)),
-            "address": F.substring_index("network", "/", 1),
-            "prefix_length": F.regexp_extract("network", "/(.*)", 1).try_cast("int"),
-            "provider": F.when(source == "isp_info", _part(entry, r"\A(\p{L}[^,:(]*+)(?!:)", 1)),
+            "label": _filled(F.regexp_extract("entry", _LABEL, 1)),
+            "value": _filled(F.regexp_replace("entry", _LABEL, "")),
         }
     )
-    kinds = (F.when(F.col(kind).isNotNull(), kind) for kind in ("device", "address", "provider"))
-    return parsed.select(
-        *("client_id", "source_column", "entry_no", "item_no"),
-        F.coalesce(*kinds, F.lit("unparsed")).alias("record_kind"),
-        *("device", "location", "address", "prefix_length", "provider", "entry"),
+    networks = F.when(source == "ip_info", ip_addresses.find_all(value))
+    found = entries.select("*", F.posexplode_outer(networks).alias("item_no", "network"))
+
+    address = F.lower(F.substring_index("network", "/", 1))
+    mask_length = ip_addresses.netmask_length(address)
+    is_bad_mask = F.coalesce(label.rlike(_MASK_LABEL), F.lit(False)) | address.startswith("255.")
+    is_name = value.rlike(r"\A[\p{L}\p{N}].*\p{L}") & ~value.rlike(_REMARK)
+    on_isp, has_digit = source == "isp_info", value.rlike(r"\d")
+    kind = (
+        F.when(mask_length.isNotNull(), "netmask")
+        .when(~is_bad_mask, "address")
+        .when((source == "device_locations") & F.nvl2(label, value.isNotNull(), is_name), "device")
+        .when(on_isp & label.rlike(_PHONE_LABEL) & has_digit, "support_phone")
+        .when(on_isp & label.rlike(_ACCOUNT_LABEL) & has_digit, "account")
+        .when(on_isp & (label.isNull() | label.rlike(_PROVIDER_LABEL)) & is_name, "provider")
+        .otherwise("unparsed")
+    )
+
+    def only_for(kinds: str, content: Column) -> Column:
+        return F.when(F.col("record_kind").isin(*kinds.split()), content)
+
+    prefix_length = F.coalesce(mask_length, F.regexp_extract("network", "/(.*)", 1).try_cast("int"))
+    return found.withColumn("record_kind", kind).select(
+        *(*keys, "source_column", "entry_no"),
+        F.coalesce("item_no", F.lit(0)).alias("item_no"),
+        "record_kind",
+        only_for("device", F.coalesce(label, value)).alias("device"),
+        only_for("device", F.when(label.isNotNull(), value)).alias("location"),
+        only_for("address netmask", address).alias("address"),
+        only_for("address netmask", prefix_length).alias("prefix_length"),
+        only_for("provider", F.trim(F.regexp_extract(value, r"[^,(]*", 0))).alias("provider"),
+        only_for("support_phone account", value).alias("number"),
+        "label",
+        "entry",
     )
 
 
@@ -64,5 +88,18 @@ def parse_network_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_records(Crm(spark, data_dir).table("crm_client"))
 
 
-def _part(entry: Column, pattern: str, group: int) -> Column:
-    return F.nullif(F.trim(F.regexp_extract(entry, pattern, group)), F.lit(""))
+def parse_network_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the technicians' network sheets, of which a client can have many, into records."""
+    return network_records(Crm(spark, data_dir).table("network_sheet"), ["sheet_id", "client_id"])
+
+
+def _entries(sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fields = sheets.unpivot(list(keys), list(NETWORK_FIELDS), "source_column", "text")
+    entries = F.split(F.regexp_replace("text", _RUN_ON, " "), _ENTRY_BREAK)
+    tidied = F.transform(entries, lambda text: strip(F.regexp_replace(text, _SPACING, " ")))
+    present = F.filter(tidied, lambda text: ~is_missing(text, DEFAULT_NULL_TOKENS))
+    return fields.select(*keys, "source_column", F.posexplode(present).alias("entry_no", "entry"))
+
+
+def _filled(text: Column) -> Column:
+    return F.nullif(F.trim(text), F.lit(""))

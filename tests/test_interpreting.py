@@ -1,47 +1,72 @@
 """Jobs that interpret free text, column names and import rules. All rows here are made up."""
 
 from collections import Counter
+from ipaddress import ip_interface
 
+import pyarrow.parquet as pq
 import pytest
 
 from rowferry.functions.casts import parse_count
 from rowferry.operators.importing import Field, ImportRule, import_records, overview, validate
+from rowferry.plans.exports import company_rows, property_extract
 from rowferry.plans.layout_changes import match_renamed_columns
-from rowferry.plans.network_notes import network_records, parse_network_notes
-from rowferry.plans.target_tables import IMPORT_RULES, apply_target_import_rules
+from rowferry.plans.network_notes import network_records, parse_network_notes, parse_network_sheets
+from rowferry.plans.target_tables import apply_target_import_rules
 from rowferry.sources.crm import Crm
 from rowferry.sources.extract import Extract
 from tests.support import assert_scales, rows_of
 
 
 def test_network_fields_become_devices_addresses_and_providers(spark):
+    fields = [
+        "switch: roof\r\nand attic\r\nmodem: rack B: top; spare router\nhub\nsee binder;",
+        "WAN 192.0.2.8/29 gw 192.0.2.9.\n192.0.2.256\nDHCP;192.0.2.1/33;subnet:255.255.255.248\r"
+        "Mask: 255.0.255.0; 2001:DB8::a:1f/64;DNS:2001:db8::1;2001:db8::1::2",
+        "Example Telecom (fibre), ask for Sam\naccount: 42;ISP : Other Net;Support: 555-0100\n"
+        "call before noon;ISP:",
+    ]
     clients = spark.createDataFrame(
-        [
-            (
-                "a",
-                "switch: roof\r\nand attic\r\nmodem: rack 2; spare router;",
-                "WAN 192.0.2.8/29 gw 192.0.2.9.\n192.0.2.256\nDHCP",
-                "Example Telecom (fibre), ask for Sam\naccount: 42",
-            ),
-            ("b", " ", "N/A", None),
-        ],
+        [("a", *fields), ("b", " ", "N/A", None)],
         "client_id string, device_locations string, ip_info string, isp_info string",
     )
     records = network_records(clients).orderBy("source_column", "entry_no", "item_no")
-    found = [tuple(filter(None, row[4:-1])) for row in rows_of(records)]
-    assert found == [
+    assert [tuple(filter(None, row[4:-2])) for row in rows_of(records)] == [
         ("device", "switch", "roof and attic"),
-        ("device", "modem", "rack 2"),
+        ("device", "modem", "rack B: top"),
         ("device", "spare router"),
+        ("device", "hub"),
+        ("unparsed",),
         ("address", "192.0.2.8", 29),
         ("address", "192.0.2.9"),
+        *[("unparsed",)] * 3,
+        ("netmask", "255.255.255.248", 29),
         ("unparsed",),
+        ("address", "2001:db8::a:1f", 64),
+        ("address", "2001:db8::1"),
         ("unparsed",),
         ("provider", "Example Telecom"),
-        ("unparsed",),
+        ("account", "42"),
+        ("provider", "Other Net"),
+        ("support_phone", "555-0100"),
+        *[("unparsed",)] * 2,
     ]
 
 
+def test_a_sheet_entry_is_an_address_just_if_python_reads_it_as_one(spark, generated_dir):
+    def is_valid(text: str) -> bool:
+        try:
+            return bool(ip_interface(text.strip()))
+        except ValueError:
+            return False
+
+    entries = parse_network_sheets(spark, generated_dir).where("source_column = 'ip_info'")
+    kinds = {
+        (is_valid(row.entry.split(":", 1)[1] if row.label else row.entry), row.record_kind)
+        for row in entries.where("entry NOT LIKE '%255.%'").collect()
+    }
+    assert kinds == {(True, "address"), (False, "unparsed")}
+
+
 def test_every_filled_network_field_gives_a_record(spark, generated_dir):
     fields = ("device_locations", "ip_info", "isp_info")
     clients = Crm(spark, generated_dir).table("crm_client").select("client_id", *fields)
@@ -73,6 +98,8 @@ def test_lead_columns_are_traced_to_their_file_headers(spark, generated_dir):
 
     assert len(matches) == 33
     assert sum(map(is_right, matches)) >= 31
+    contacts = result.where("new_layout = 'lead_person'").select("entity", "verdict")
+    assert set(rows_of(contacts)) == {("lead_persons", "alike"), ("lead_persons", "unrelated")}
 
 
 def test_verdicts_tell_renamed_from_reworked_and_new(spark, make_tables):
@@ -97,13 +124,7 @@ def test_verdicts_tell_renamed_from_reworked_and_new(spark, make_tables):
 
 
 def test_records_are_matched_defaulted_and_validated(spark, out):
-    rule = ImportRule(
-        [
-            Field("id", "key"),
-            Field("parent_id", "owner"),
-            Field("rooms", "rooms", parse_count, default="1"),
-        ]
-    )
+    rule = ImportRule([Field("rooms", "rooms", parse_count, default="1")], ["key"], "owner")
     rows = [
         ("a", "p", "5"),
         (" a ", None, " "),
@@ -114,37 +135,41 @@ def test_records_are_matched_defaulted_and_validated(spark, out):
     ]
     numbered = [(n, *row) for n, row in enumerate(rows)]
     table = spark.createDataFrame(numbered, ["n", "key", "owner", "rooms"])
-    parents = spark.createDataFrame([("p",), ("p",)], "id string")
-    records = validate(Extract.from_table(table, ["n"]), rule)
-    imported = import_records(records, rule, [parents], out)
-    assert sorted(rows_of(imported.table)) == [("a", None, 1, 2), ("c", "p", 120, 1)]
-    assert sorted(rows_of(overview(imported, rule).select("record_key", "status", "error"))) == [
-        ("", "refused", "missing id"),
-        ("a", "refused", "invalid rooms"),
-        ("a", "updated", None),
-        ("b", "refused", "parent not found"),
-        ("c", "created", None),
+    parents = spark.createDataFrame([("P",), ("P",)], "id string")
+    imported = import_records([validate(Extract.from_table(table, ["n"]), rule)], [parents], out)
+    assert sorted(rows_of(imported.table)) == [("A", None, 1, 2), ("C", "P", 120, 1)]
+    assert sorted(rows_of(overview(imported).select("record_key", "status", "error"))) == [
+        ("", "refused", "missing key"),
+        ("A", "refused", "invalid rooms"),
+        ("A", "updated", None),
+        ("B", "refused", "parent not found"),
+        ("C", "created", None),
     ]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 3
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert quarantine.count() == 3
+    assert quarantine.where("error = 'invalid rooms'").first().record == ["2", "a", "p", "many"]
 
 
-@pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir"])
-def test_target_tables_have_unique_keys_and_no_orphans(request, spark, out, tables):
+@pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir", "empty_dir"])
+def test_every_record_and_column_reaches_a_table_or_its_quarantine(request, spark, out, tables):
     data_dir = request.getfixturevalue(tables)
-    result = apply_target_import_rules(spark, data_dir, out)
-    outcomes = rows_of(result.select("entity", "status", "n_records"))
-    stored = {name: spark.read.parquet(f"{out}/{name}/table").collect() for name in IMPORT_RULES}
-    for entity, rule in IMPORT_RULES.items():
-        keys = {tuple(row[name] for name in rule.key) for row in stored[entity]}
-        accepted = sum(name == entity and status != "refused" for name, status, _ in outcomes)
-        assert len(keys) == len(stored[entity]) == accepted
-        if rule.parents:
-            known = {row.id for parent in rule.parents for row in stored[parent]}
-            assert {row.parent_id for row in stored[entity]} <= {None, *known}
-
-    judged = Counter()
-    for entity, _, n_records in outcomes:
-        judged[entity] += n_records
-    sources = {"leads": "lead_client", "addresses": "crm_address", "order_lines": "proposal_line"}
-    for entity, table in sources.items():
-        assert judged[entity] == Crm(spark, data_dir).table(table).count()
+    crm, result = Crm(spark, data_dir), apply_target_import_rules(spark, data_dir, out)
+    judged = dict(rows_of(result.groupBy("entity").sum("n_records")))
+    sources = crm.table("import_rule").collect()
+    stored = {s.entity: pq.read_table(f"{out}/{s.entity}/table").to_pydict() for s in sources}
+    sizes = Counter(dict(rows_of(crm.file_records().groupBy("entity").count())))
+    sizes["export_companies"] = company_rows(crm).count()
+    sizes["export_properties"] = property_extract(crm).rows.count()
+
+    read = Counter()
+    for source in sources:
+        name, table = source.source_name, stored[source.entity]
+        is_table = source.source_kind == "table"
+        read[source.entity] += crm.table(name).count() if is_table else sizes[name]
+        assert len(set(table["id"])) == len(table["id"])
+        known = {key for parent in source.parent_entities for key in stored[parent]["id"]}
+        assert set(table["parent_id"]) <= {None, *known}
+    assert len(stored) == 12 and judged == +read
+    n_fields = {entity: len(table) - 3 for entity, table in stored.items()}
+    assert [n_fields[name] for name in ("properties", "lead_persons")] == [82, 19]
+    assert n_fields["lead_clients"] >= 33 and "note" in stored["sale_order_lines"]
