@@ -64,7 +64,8 @@ FROM layouts LEFT JOIN (
     SELECT column_name, {_CLEANING.get(table, as_written)("text")} AS cell
     FROM tokens, (UNPIVOT (SELECT {as_text("COLUMNS(*)")} AS '\\0' FROM {table})
         ON COLUMNS(*) INTO NAME column_name VALUE text)) USING (column_name)
-WHERE layout = '{table}' GROUP BY header_id, column_name, header"""
+WHERE layout = '{table}' AND column_name IN (SELECT column_name FROM (DESCRIBE {table}))
+GROUP BY header_id, column_name, header"""
 
 
 FIELD_TOTALS_SQL = f"WITH {_LAYOUTS} FROM ({for_each(SOURCE_TABLES, _field_totals)})"
