@@ -7,7 +7,7 @@ there is that prefix's plus one. A prefix that cuts a word marks its last token
 is the same choice made among the marked tokens.
 
 The recurrence looks back only as far as a token can reach. Its states therefore recur across words,
-and each step is worked out once and then looked up.
+and each step is worked out once. All words of a batch then advance abreast, a character at a time.
 """
 
 from __future__ import annotations
@@ -16,23 +16,27 @@ import json
 import marshal
 import re
 import unicodedata
-from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from rowferry.llm.words import Ragged, bounds_of
+
 # The kind of tokenizer that is understood: how it normalises a text and cuts it into pieces.
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _HALF_CONTRACTIONS = ("'r", "'v", "'l")
 _PIECES = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
-# No character below this one combines with what stands before it.
-_FIRST_COMBINING = chr(0x300)
+# No character below this one combines with what stands before it. Above it marks do, and Hangul
+# vowels and final consonants.
+_FIRST_COMBINING = 0x300
+_HANGUL_ENDINGS = range(0x1161, 0x11C3)
 
 # A character that is not a mark composes with at most this many before it.
 _CLUSTER_CONTEXT = 3
@@ -42,7 +46,8 @@ _CANONICAL = 2
 
 _MAX_STATES = 1 << 19
 _MAX_REMEMBERED = 1 << 18
-_LONGEST_REMEMBERED_WORD = 32
+_LONGEST_WORD_ABREAST = 64
+_CODE_POINTS = 1 << 21
 
 # The places where the last token may begin: the symbols since, and the token and count before.
 _Starts = tuple[tuple[str, str, int], ...]
@@ -96,37 +101,65 @@ class PrefixCounter:
 
         self._joining = _Memo(self._joins)
         self._neighbours = _Memo(self._are_neighbours)
-        self._words = _Memo(self._word_gains)
         self._forget_steps()
 
-    def table(self, text: str) -> np.ndarray:
-        """The count of ``text[:i]`` for every ``i`` from 0 to the length of the text."""
-        known, compute = self._words, self._word_gains
-        gains = [
-            known[word] if len(word) <= _LONGEST_REMEMBERED_WORD else compute(word)
-            for word in text.replace("\n", " ").split(" ")
-        ]
-        nothing = bytes(4)
-        return np.frombuffer(nothing + nothing.join(gains), np.int32).cumsum(dtype=np.int32)
-
-    def _word_gains(self, word: str) -> bytes:
+    def tables(self, texts: Sequence[str]) -> Ragged:
+        """For each text, the count of ``text[:i]`` for every ``i`` from 0 to its length."""
+        if self._n_steps > 3 * _MAX_STATES or len(self._states) > _MAX_STATES:
+            self._forget_steps()
+        # The space before each text stands for its empty prefix.
+        joined = "".join(f" {text}" for text in texts)
+        codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
+        starts = np.flatnonzero((codes == ord(" ")) | (codes == ord("\n"))) + 1
+        ends = np.append(starts, len(codes) + 1)[1:] - 1
+
+        alone = ends - starts > _LONGEST_WORD_ABREAST
+        alone[np.searchsorted(starts, self._irregular_places(joined, codes), "right") - 1] = True
+        gains = self._gains_abreast(codes, starts[~alone], ends[~alone])
+        for start, end in zip(starts[alone].tolist(), ends[alone].tolist()):
+            gains[start:end] = self._word_gains(joined[start:end])
+
+        sizes = np.array([len(text) + 1 for text in texts], np.int64)
+        totals, bounds = gains.cumsum(out=gains), bounds_of(sizes)
+        return Ragged(totals - np.repeat(totals[bounds[:-1]], sizes), bounds)
+
+    def _irregular_places(self, text: str, codes: np.ndarray) -> np.ndarray:
+        """Where a special token starts, or a character may combine with the one before it."""
+        high = np.flatnonzero(codes >= _FIRST_COMBINING)
+        combining = [code for code in np.unique(codes[high]).tolist() if _may_combine(code)]
+        specials = [special.start() for special in self._special.finditer(text)]
+        return np.append(high[np.isin(codes[high], combining)], np.array(specials, np.int64))
+
+    def _gains_abreast(self, codes: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Step through many words at once, looking up each distinct step of a turn only once."""
+        gains, states = np.zeros(len(codes), np.int32), np.zeros(len(places), np.int64)
+        while (going := places < ends).any():
+            places, ends, states = places[going], ends[going], states[going]
+            moves = pa.array(states * _CODE_POINTS + codes[places]).dictionary_encode()
+            origins, letters = np.divmod(moves.dictionary.to_numpy(), _CODE_POINTS)
+            steps = map(self._steps.__getitem__, map(chr, letters.tolist()))
+            reached = [by_state[origin] for by_state, origin in zip(steps, origins.tolist())]
+            own_move = moves.indices.to_numpy()
+            gains[places] = np.array([self._last_gain[state] for state in reached])[own_move]
+            places, states = places + 1, np.array(reached)[own_move]
+        return gains
+
+    def _word_gains(self, word: str) -> list[int]:
         """What each character adds to the count. Until it is complete, a special token is text."""
         gains, done = [], 0
         while special := self._special.search(word, done):
             gains += self._text_gains(word[done : special.end() - 1])
             gains.append(1 - sum(gains[special.start() :]))
             done = special.end()
-        return array("i", gains + self._text_gains(word[done:])).tobytes()
+        return gains + self._text_gains(word[done:])
 
     def _text_gains(self, text: str) -> list[int]:
         """Step through a text. A combining mark takes the last step again, with the mark."""
-        if self._n_steps > 3 * _MAX_STATES or len(self._states) > _MAX_STATES:
-            self._forget_steps()
         gains, steps, last_gain = [], self._steps, self._last_gain
         anchor = state = 0
         cluster = ""
         for char in text:
-            if char >= _FIRST_COMBINING and self._joining[cluster[-_CLUSTER_CONTEXT:] + char]:
+            if ord(char) >= _FIRST_COMBINING and self._joining[cluster[-_CLUSTER_CONTEXT:] + char]:
                 cluster, counted = cluster + char, last_gain[state]
                 state = steps[cluster][anchor]
                 gains.append(last_gain[state] - counted)
@@ -220,6 +253,11 @@ class PrefixCounter:
         return run, pieces[0][0]
 
 
+def _may_combine(code: int) -> bool:
+    """A character that Python does not know yet may be a mark to the library."""
+    return code in _HANGUL_ENDINGS or unicodedata.category(chr(code)) in ("Mn", "Mc", "Cn")
+
+
 def _require_supported(settings: dict) -> None:
     normalizers = (settings["normalizer"] or {}).get("normalizers", [])
     splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,13 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import column
 from rowferry.llm.prefix_counter import PrefixCounter
 from rowferry.llm.rows import pack, unpack
-from rowferry.llm.words import bounds_of, text_chunks
+from rowferry.llm.words import text_chunks
 
 _MAX_TOKENIZER_BYTES = 64 << 20
 
+# The more words advance together, the more of their steps are the same.
+_CHUNK_BYTES = 3 << 20
+
 
 def with_prefix_counts(
     docs: DataFrame, tokenizer_path: str | Path, *, text_column: str = "text"
@@ -43,10 +45,9 @@ def with_prefix_counts(
         if "counter" not in shared.value:
             shared.value["counter"] = PrefixCounter(shared.value["definition"])
         counter = shared.value["counter"]
-        for texts in text_chunks(batches):
-            tables = [counter.table(text or "") for text in texts.to_pylist()]
-            offsets = bounds_of(np.array([len(table) for table in tables]))
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(tables))
+        for texts in text_chunks(batches, _CHUNK_BYTES):
+            tables = counter.tables(texts.fill_null("").to_pylist())
+            yield pa.ListArray.from_arrays(tables.bounds, tables.values)
 
     # Spark would copy a deterministic function into each filter on its result, and run it again.
     counted = pack(docs, table=tabulate.asNondeterministic()(column(text_column)))
