@@ -12,18 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 
 # What is assumed of a voter before any votes are seen: its chances to stay silent and to fire, on
-# a negative and on a positive document. This weighs as one document of each class.
+# a negative and on a positive document. In each of its tables, this weighs as one document.
 _ASSUMED = np.array([[0.99, 0.01], [0.7, 0.3]])
 _PASSES = 50
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``pairs[y, i, a, j, b]`` is the chance that voter i says a and voter j says b in class y."""
+    """``seen[y, i, a, j, b]`` documents of class y had voter i say a and voter j say b."""
 
-    class_shares: np.ndarray
-    pairs: np.ndarray
-    parents: np.ndarray
+    seen: np.ndarray
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> LabelModel:
@@ -35,54 +33,59 @@ class LabelModel:
         is_known = ~np.isnan(known)
         scale = max(1.0, counts[~is_known].sum() / max(counts[is_known].sum(), 1))
         weights = counts * np.where(is_known, scale, 1.0)
+        n_voters = votes.shape[1]
+        said = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
         guess = 1 - 0.5 ** votes.sum(axis=1)
         for _ in range(_PASSES):
             positive = np.where(is_known, known, guess)
-            model = cls._estimate(votes, np.stack([1 - positive, positive]) * weights)
+            by_class = np.stack([1 - positive, positive]) * weights
+            seen = (said.T * by_class[:, None, :]) @ said
+            model = cls(seen.reshape(2, n_voters, 2, n_voters, 2))
             guess = model.posterior(votes)
         return model
 
     @property
     def firing_rates(self) -> np.ndarray:
         """Each voter's accuracy: row 0 is its rate of false alarms, and row 1 its recall."""
-        return np.einsum("yiaia->yia", self.pairs)[:, :, 1]
+        return np.einsum("yiaia->yia", self._pairs)[:, :, 1]
 
     @property
     def correlations(self) -> np.ndarray:
         """The correlation of every two voters within each class."""
         rates = self.firing_rates
         spread = np.sqrt(rates * (1 - rates))
-        covariance = self.pairs[:, :, 1, :, 1] - rates[:, :, None] * rates[:, None, :]
+        covariance = self._pairs[:, :, 1, :, 1] - rates[:, :, None] * rates[:, None, :]
         return covariance / (spread[:, :, None] * spread[:, None, :])
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of the positive class for each row of votes."""
-        said, voters = votes.astype(int), np.arange(len(self.parents))
-        parent_said = said[:, self.parents]
-        together = np.log(self.pairs[:, self.parents, parent_said, voters, said])
-        given = np.log(self.pairs[:, self.parents, parent_said, self.parents, parent_said])
-        # Voter 0 is the root and its own parent, so nothing is given for it.
-        joint = np.log(self.class_shares)[:, None] + together.sum(2) - given[:, :, 1:].sum(2)
+        parents = _strongest_tree(self._mutual_information())
+        said, voters = votes.astype(int), np.arange(len(parents))
+        parent_said = said[:, parents]
+        together = self.seen[:, parents, parent_said, voters, said] + _ASSUMED[:, said]
+        # Voter 0 is the root and its own parent. Its counts bring in the sizes of the classes.
+        given = self.seen[:, parents, parent_said, parents, parent_said][:, :, 1:] + 1
+        joint = np.log(together).sum(axis=2) - np.log(given).sum(axis=2)
         return np.exp(joint[1] - np.logaddexp(*joint))
 
-    @classmethod
-    def _estimate(cls, votes: np.ndarray, weights: np.ndarray) -> LabelModel:
-        n_voters = votes.shape[1]
-        said = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
-        seen = ((said.T * weights[:, None, :]) @ said).reshape(2, n_voters, 2, n_voters, 2)
-        same = np.eye(n_voters)
+    @property
+    def _class_sizes(self) -> np.ndarray:
+        return self.seen[:, 0, :, 0, :].sum(axis=(1, 2)) + 1
+
+    @property
+    def _pairs(self) -> np.ndarray:
+        """``seen`` as smoothed chances within each class."""
+        same = np.eye(self.seen.shape[1])
         assumed = np.einsum("ya,yb,ij->yiajb", _ASSUMED, _ASSUMED, 1 - same)
         assumed += np.einsum("ya,ab,ij->yiajb", _ASSUMED, np.eye(2), same)
-        totals = weights.sum(axis=1) + 1
-        shares, pairs = totals / totals.sum(), (seen + assumed) / totals.reshape(2, 1, 1, 1, 1)
-        return cls(shares, pairs, _strongest_tree(_mutual_information(shares, pairs)))
-
-
-def _mutual_information(class_shares: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """What each voter says about each other one beyond what the class does."""
-    alone = np.einsum("yiaia->yia", pairs)
-    lift = np.where(pairs > 0, pairs / np.einsum("yia,yjb->yiajb", alone, alone), 1)
-    return np.einsum("y,yiajb->ij", class_shares, pairs * np.log(lift))
+        return (self.seen + assumed) / self._class_sizes.reshape(2, 1, 1, 1, 1)
+
+    def _mutual_information(self) -> np.ndarray:
+        """What each voter says about each other one beyond what the class does."""
+        pairs = self._pairs
+        alone = np.einsum("yiaia->yia", pairs)
+        lift = np.where(pairs > 0, pairs / np.einsum("yia,yjb->yiajb", alone, alone), 1)
+        return np.einsum("y,yiajb->ij", self._class_sizes, pairs * np.log(lift))
 
 
 def _strongest_tree(strength: np.ndarray) -> np.ndarray:

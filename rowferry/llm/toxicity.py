@@ -3,8 +3,7 @@
 1. Built-in lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All voters vote on every document. A label model learns from the tally of the whole corpus how
    accurate each voter is and which ones echo each other.
-3. Its posterior labels train a logistic regression on words, stems and the built-in votes, which
-   so picks up abuse that no voter knew.
+3. Its posterior labels train a logistic regression on words, stems and the built-in votes.
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ _LEAST_ODDS = 300
 
 @dataclass(frozen=True)
 class Features:
-    """What the classifier sees: each term's uses per hundred words, and the share of yes votes."""
+    """What the classifier sees: each term's uses per hundred words, and the yes votes."""
 
     voters: Sequence[Voter]
     terms: Sequence[str]
@@ -50,7 +49,7 @@ class Features:
         """A row of features for each text."""
         cut = Texts(texts)
         rates = 100 * cut.counts(self.terms) / np.maximum(cut.n_words, 100)[:, None]
-        return np.sqrt(np.column_stack([rates, vote(self.voters, cut).mean(axis=1)]))
+        return np.column_stack([np.sqrt(rates), vote(self.voters, cut).sum(axis=1)])
 
 
 @dataclass(frozen=True)
