@@ -81,7 +81,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that share a kept id, the one that sorts first stays.
+    Of rows that share a kept id, one stays, and the same one in every run.
     """
     groups = near_duplicate_groups(docs, likeness, id_column=id_column, text_column=text_column)
     ids = groups.groupBy(column(id_column).alias("node"), "kept").count()
@@ -91,7 +91,8 @@ def drop_near_duplicates(
     repeated = verdicts.where("kept")
     if not repeated.isEmpty():
         repeats = _by_node(rows, repeated, "left_semi")
-        kept = kept.unionByName(repeats.groupBy("node").agg(F.min("row").alias("row")))
+        one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.unionByName(repeats.groupBy("node").agg(one))
     return unpack(kept)
 
 
