@@ -7,6 +7,8 @@ reads it, so a lost executor costs at most part of one stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.llm.decontamination import drop_contaminated
@@ -14,8 +16,9 @@ from rowferry.llm.jobs import N_SHARDS, SOURCE_WEIGHTS, read_table, toxicity_mod
 from rowferry.llm.mixing import cyclic_weights, mix_sources
 from rowferry.llm.near_duplicates import drop_near_duplicates
 from rowferry.llm.odd_sketches import Likeness
-from rowferry.llm.sharding import assign_shards
+from rowferry.llm.sharding import assign_shards, write_shards
 from rowferry.llm.toxicity import drop_toxic
+from rowferry.session import build_session
 from rowferry.storage import output_folder, store
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, and write the result shard by shard to ``<out_dir>/shards``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("out_dir", help="a new folder")
+    options = parser.parse_args(arguments)
+    sharded = run(build_session(), options.data_dir, options.out_dir)
+    write_shards(sharded, f"{options.out_dir}/shards")
+
+
+if __name__ == "__main__":
+    main()
