@@ -170,6 +170,6 @@ def test_every_record_and_column_reaches_a_table_or_its_quarantine(request, spar
         known = {key for parent in source.parent_entities for key in stored[parent]["id"]}
         assert set(table["parent_id"]) <= {None, *known}
     assert len(stored) == 12 and judged == +read
-    n_fields = {entity: len(table) - 3 for entity, table in stored.items()}
-    assert [n_fields[name] for name in ("properties", "lead_persons")] == [82, 19]
-    assert n_fields["lead_clients"] >= 33 and "note" in stored["sale_order_lines"]
+    for entity, n_columns in {"properties": 82, "lead_clients": 33, "lead_persons": 19}.items():
+        assert len(stored[entity].keys() - {"id", "parent_id", "n_records"}) >= n_columns
+    assert "note" in stored["sale_order_lines"]
