@@ -3,7 +3,8 @@
 1. Built-in lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All voters vote on every document. A label model learns from the tally of the whole corpus how
    accurate each voter is and which ones echo each other.
-3. Its posterior labels train a logistic regression on words, stems and the built-in votes.
+3. Its posterior labels train a logistic regression on words, stems and the built-in votes, which
+   so picks up abuse that no voter knew.
 """
 
 from __future__ import annotations
@@ -92,7 +93,8 @@ def fit_toxicity(
     wins among those of one id. If no example looks toxic, as in an empty corpus, every score is 0.
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    if labels is None:
+    only_votes = labels is None
+    if only_votes:
         labels = docs.select(column(id_column), F.lit(0).alias("toxic")).limit(0)
     given = labels.select(column(id_column).alias("id"), F.col("toxic").cast("double")).dropna()
     given = given.groupBy("id").agg(F.max("toxic").alias("known"))
@@ -108,7 +110,7 @@ def fit_toxicity(
         taught = store(examples.select("text", posterior.alias("toxic")))
         # Shown the mined votes, the classifier would copy them instead of learning the terms.
         features = Features(voters, _telling_terms(taught, precision=0.5, limit=400))
-        return ToxicityModel(label_model, features, *_fit_classifier(taught, features))
+        return ToxicityModel(label_model, features, *_fit_classifier(taught, features, only_votes))
 
 
 def score_toxicity(
@@ -209,8 +211,14 @@ def _posterior(model: LabelModel, voters: Sequence[Voter]) -> Column:
     return posterior("text")
 
 
-def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray, float]:
-    """Weights and intercept. Examples with equal features, as most are, are summed up first."""
+def _fit_classifier(
+    examples: DataFrame, features: Features, apart: bool
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept. Examples with equal features, as most are, are summed up first.
+
+    Labels that come from the votes alone leave the terms nothing to explain. So then an example's
+    terms and its votes are shown ``apart``.
+    """
 
     @F.arrow_udf("array<double>")
     def featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -224,7 +232,12 @@ def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray
     if toxic.to_numpy().sum() < 0.5:
         return np.zeros(n_features), -math.inf
     matrix = pc.list_flatten(rows).to_numpy().reshape(-1, n_features)
-    *weights, intercept = _logistic_regression(matrix, counts.to_numpy(), toxic.to_numpy())
+    counts, toxic = counts.to_numpy(), toxic.to_numpy()
+    if apart:
+        is_vote, voted = np.arange(n_features) == n_features - 1, matrix[:, -1] > 0
+        matrix = np.vstack([matrix * ~is_vote, matrix[voted] * is_vote])
+        counts, toxic = np.append(counts, counts[voted]), np.append(toxic, toxic[voted])
+    *weights, intercept = _logistic_regression(matrix, counts, toxic)
     return np.array(weights), intercept
 
 

@@ -60,7 +60,7 @@ def test_without_labels_the_classifier_heeds_the_voters_and_learns_new_words(spa
     assert [predicted for *_, predicted in scored] == [1, 1] + [0] * 2 * len(ODD_TEXTS)
     assert sorted(rows_of(drop_toxic(docs, model))) == rows_of(docs)[2:]
     new_word, other_word = evaluate(spark, model.score, ["grolf " * 30, "kalo " * 30])
-    assert new_word > other_word
+    assert new_word > 20 * other_word
 
 
 def test_some_labels_teach_the_abuse_of_another_language(strict_spark):
