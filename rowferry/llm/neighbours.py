@@ -148,12 +148,13 @@ class VectorIndex:
         """The best ``k`` in each query's first ``visits`` leaves, or more if they hold too few."""
         if k < 1:
             raise ValueError("k must be positive")
-        probes = store(self._probes(queries, k, visits))
+        n_tasks = shuffle_partitions(queries.sparkSession)
+        # A query is small in bytes but takes a walk through the tree, so even a few are spread.
+        probes = store(self._probes(queries.repartition(n_tasks), k, visits))
         n_blocks = F.ceil(F.count("*") / self.cell_rows).alias("n_blocks")
         visited = store(probes.groupBy("cell").agg(n_blocks))
         own_block = F.pmod(F.xxhash64("cell", "id"), "n_blocks")
         every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        n_tasks = shuffle_partitions(queries.sparkSession)
         query_blocks, cells = (
             lookup_join(rows, visited, ["cell"], ["id"], "inner")
             .select(*rows.columns, block.alias("block"))
