@@ -2,8 +2,8 @@
 
 With its labels reversed, a host is a prefix of all its subdomains, and all keys with one prefix
 form an interval of the sort order. Such intervals nest or lie apart, so a sweep over sorted
-intervals and URLs only has to keep a stack of the open ones. Neither side is broadcast, and a busy
-host is spread over as many ranges as it fills.
+intervals and URLs only has to keep a stack of the open ones. The sweep broadcasts neither side,
+and a busy host is spread over as many ranges as it fills.
 """
 
 from __future__ import annotations

@@ -68,6 +68,8 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path, out)
         {"doc_id": doc_id, "text": text, "source": rng.choice(["a", "b", "b", None]), "key": "mine"}
         for doc_id, text in enumerate(texts)
     ]
+    docs[3]["doc_id"] = None
+    docs[texts.index(clean[0], 1)] = docs[0]
     folder = write_tables(tmp_path, documents=docs, benchmark=[{"item_id": 1, "text": question}])
     corpus_pipeline.main([folder, out])
     shards = spark.read.parquet(f"{out}/shards").collect()
