@@ -69,8 +69,8 @@ def plan_mix(
 
     Adds or replaces ``size``, ``source_size``, ``target`` and ``copies``. Null is a source like
     any other. A row of null or no size gets no copies. Rows whose quality is null, NaN or not
-    positive are drawn last. The draw depends on the seed, the id and the text, so reruns agree,
-    and rows that repeat all of these are taken or left together.
+    positive are drawn last. The draw depends on the seed, the id and the text, so reruns agree.
+    Rows that repeat all of these are drawn one after another, for as long as the target has room.
     """
     text = column(text_column)
     size = count_words(text) if size is None else size.cast("bigint")
@@ -84,10 +84,14 @@ def plan_mix(
         key=exponential / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY)),
     )
     keyed = store(rows.select("source", "key", "size"))
-    sources = _with_last_key(keyed, store(_targets(keyed, weights, budget, max_epochs)))
-    drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    sources = store(_with_last_key(keyed, store(_targets(keyed, weights, budget, max_epochs))))
+    placed = lookup_join(rows, sources, ["source"], ["id"])
+    placed = placed.withColumn("drawn", F.col("key") <= F.col("last_key"))
+    if not sources.where(F.col("room").isNotNull()).isEmpty():
+        placed = _split_ties(placed)
+    drawn = F.when(F.col("drawn"), 1).otherwise(0)
     return unpack(
-        lookup_join(rows, store(sources), ["source"], ["id"]),
+        placed,
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
@@ -155,10 +159,32 @@ def _targets(
 
 
 def _with_last_key(keyed: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add the key up to which a source's documents come nearest to its remainder."""
-    ordered = number_rows(keyed, ["source", "key", "size"])
-    summed = sum_before(ordered, ["source"], "row_no", F.col("size"), "before", _SLICE_BITS)
+    """Add the key up to which a source's documents come nearest to its remainder.
+
+    If several rows have that key and not all of them fit, ``room`` is what is left for them.
+    """
+    size, n_rows, left = F.col("size"), F.col("n_rows"), F.col("remainder") - F.col("before")
+    by_key = keyed.groupBy("source", "key")
+    draws = by_key.agg(F.sum(size).alias("size"), F.count("*").alias("n_rows"))
+    summed = _with_size_before(draws, "key")
     budgeted = lookup_join(summed, targets.select("source", "remainder"), ["source"], ["row_no"])
-    taken = budgeted.where(F.col("before") + F.col("size") / 2 < F.col("remainder"))
-    last_keys = taken.groupBy("source").agg(F.max("key").alias("last_key"))
-    return targets.join(last_keys, "source", "left")
+    room = F.when((n_rows > 1) & (size > left), left)
+    last = F.max(F.struct(F.col("key").alias("last_key"), room.alias("room"))).alias("last")
+    last_keys = budgeted.where(size / n_rows / 2 < left).groupBy("source").agg(last)
+    return targets.join(last_keys.select("source", "last.*"), "source", "left")
+
+
+def _split_ties(placed: DataFrame) -> DataFrame:
+    """Of the rows that share a source's last key, leave ``drawn`` only as many as have room."""
+    is_tied = F.col("room").isNotNull() & (F.col("key") == F.col("last_key"))
+    # The serial number lets the sort spread equal rows. Stored, it is the same after a retry.
+    tied = store(placed.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
+    summed = _with_size_before(tied, F.xxhash64(F.to_json("row")), "serial")
+    split = summed.withColumn("drawn", F.col("before") + F.col("size") / 2 < F.col("room"))
+    return placed.where(~is_tied).unionByName(split.select(placed.columns))
+
+
+def _with_size_before(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add the size of all that comes ``before`` each row within its source."""
+    ordered = number_rows(rows, ["source", *order])
+    return sum_before(ordered, ["source"], "row_no", F.col("size"), "before", _SLICE_BITS)

@@ -50,6 +50,18 @@ def test_documents_are_drawn_in_proportion_to_quality_and_alike_in_every_run(spa
     assert 3.2 < by_quality[1] / by_quality[0] < 4.8
 
 
+def test_a_much_repeated_row_is_taken_only_as_often_as_the_target_allows(strict_spark):
+    rows = [(None, "a", "w w", note % 7) for note in range(3000)] + [(1, "b", "w", 0)] * 40
+    docs = strict_spark.createDataFrame(rows, f"{SCHEMA}, note int")
+    weights = cyclic_weights(docs, [49, 1])
+    plans = [plan_mix(table, weights, budget=2500) for table in (docs, docs.repartition(3))]
+    assert not runs_python(plans[0])
+    first, second = (Counter(rows_of(plan.select("source", "copies", "note"))) for plan in plans)
+    assert first == second
+    by_copies = Counter((source, copies) for source, copies, _ in first.elements())
+    assert by_copies == {("a", 1): 1225, ("a", 0): 1775, ("b", 2): 10, ("b", 1): 30}
+
+
 def test_odd_rows_keep_their_columns_and_empty_texts_are_left_out(spark):
     rng = random.Random(0)
     rows = [(rng.choice([None, 1]), None, text) for text in ODD_TEXTS * 2]
