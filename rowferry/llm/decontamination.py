@@ -13,7 +13,7 @@ from rowferry.functions.columns import column
 from rowferry.llm.rows import pack, unpack
 from rowferry.llm.winnowing import ItemIndex, fingerprints, item_fingerprints
 from rowferry.llm.words import NOT_ALPHANUMERIC, Ragged, hash_words, text_chunks, text_slices
-from rowferry.operators.joins import lookup_join
+from rowferry.operators.joins import Lookup, lookup_join, star_join
 from rowferry.storage import store
 
 _WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -131,9 +131,12 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, window: int) -> DataFram
             found = {"digest": digests.take(spans[:, 0]), "span": _span_structs(spans, item_ids)}
             yield pa.record_batch(found)
 
-    item_hashes = winnow(items, True).toDF("hash", "item").distinct()
-    pairs = winnow(texts, False).distinct().join(item_hashes, "hash").drop("hash").distinct()
-    hits = pairs.join(items.toDF("item_id", "item_text", "item"), "item").join(texts, "digest")
+    # Any key can be hot: a much-quoted passage, its item, or a text that quotes many items.
+    item_hashes = store(winnow(items, True).toDF("hash", "item").distinct())
+    matches = lookup_join(store(winnow(texts, False)), item_hashes, ["hash"], ["digest"], "inner")
+    quoted = items.toDF("item_id", "item_text", "item")
+    sides = [Lookup(quoted, ["item"]), Lookup(texts, ["digest"])]
+    hits = star_join(store(matches.drop("hash").distinct()), sides, ["digest", "item"])
     spans = hits.mapInArrow(extend, f"digest binary, span {_span_type(items)}")
     by_text = spans.groupBy("digest").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     return lookup_join(rows, store(by_text), ["digest"], ["row"]).select(

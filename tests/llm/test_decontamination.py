@@ -4,10 +4,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from rowferry.llm import decontamination
 from rowferry.llm.decontamination import drop_contaminated, mark_contamination
 from rowferry.llm.winnowing import ItemIndex, fingerprints
 from rowferry.llm.words import NOT_ALPHANUMERIC, hash_words
+from rowferry.operators.joins import star_join
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -79,6 +82,25 @@ def test_marks_equal_those_of_trying_every_window(strict_spark, limit):
     assert sorted(rows_of(marked.drop("text", "spans"))) == expected
 
 
+def test_a_much_quoted_item_is_spread_over_the_tasks(strict_spark, monkeypatch):
+    rng = random.Random(2)
+    question = invented_words(rng, 15)
+    texts = [" ".join(invented_words(rng, 5) + question) for _ in range(600)]
+    items = [(7, " ".join(question))]
+    benchmark = strict_spark.createDataFrame(items, "item_id bigint, text string")
+    rows_per_task = []
+
+    def watched_join(*arguments):
+        hits = star_join(*arguments)
+        rows_per_task.extend(n for _, n in hits.groupBy(F.spark_partition_id()).count().collect())
+        return hits
+
+    monkeypatch.setattr(decontamination, "star_join", watched_join)
+    marked = mark_contamination(documents(strict_spark, texts), benchmark, max_broadcast_bytes=0)
+    assert rows_of(marked.select("item_ids", "n_hit")) == [([7], 15)] * 600
+    assert sum(rows_per_task) == 600 and max(rows_per_task) < 300
+
+
 @BOTH_JOINS
 def test_an_empty_benchmark_drops_nothing(spark, limit):
     docs = with_clashing_columns(documents(spark, ["a", "a", None]))
