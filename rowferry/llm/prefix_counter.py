@@ -19,6 +19,7 @@ import unicodedata
 from collections.abc import Callable, Hashable, Sequence
 from functools import partial
 from itertools import pairwise
+from os.path import commonprefix
 from typing import Any
 
 import numpy as np
@@ -41,6 +42,9 @@ _HANGUL_ENDINGS = range(0x1161, 0x11C3)
 # A character that is not a mark composes with at most this many before it.
 _CLUSTER_CONTEXT = 3
 
+# A letter and its marks are remembered as one step up to this length.
+_LONGEST_STEP = 4
+
 # This version of the marshal format writes equal values as equal bytes.
 _CANONICAL = 2
 
@@ -155,19 +159,38 @@ class PrefixCounter:
 
     def _text_gains(self, text: str) -> list[int]:
         """Step through a text. A combining mark takes the last step again, with the mark."""
-        gains, steps, last_gain = [], self._steps, self._last_gain
+        gains, steps, last_gain, joining = [], self._steps, self._last_gain, self._joining
         anchor = state = 0
         cluster = ""
         for char in text:
-            if ord(char) >= _FIRST_COMBINING and self._joining[cluster[-_CLUSTER_CONTEXT:] + char]:
-                cluster, counted = cluster + char, last_gain[state]
-                state = steps[cluster][anchor]
-                gains.append(last_gain[state] - counted)
-            else:
+            if ord(char) < _FIRST_COMBINING or not joining[cluster[-_CLUSTER_CONTEXT:] + char]:
                 anchor, cluster, state = state, char, steps[char][state]
                 gains.append(last_gain[state])
+                continue
+            if len(cluster) <= 1:
+                counted, written, trail = last_gain[state], "", [(anchor, 0)]
+            cluster += char
+            if len(cluster) <= _LONGEST_STEP:
+                state = steps[cluster][anchor]
+                total = last_gain[state]
+            else:
+                before, written = written, self._normalize(cluster)
+                state, total = self._retrace(trail, before, written)
+            gains.append(total - counted)
+            counted = total
         return gains
 
+    def _retrace(self, trail: list[tuple[int, int]], before: str, after: str) -> tuple[int, int]:
+        """Update the state and count at each prefix of a normal form, from where it has changed."""
+        kept = len(before if after.startswith(before) else commonprefix([before, after]))
+        del trail[kept + 1 :]
+        state, total = trail[-1]
+        for char in after[kept:]:
+            state = self._steps[char][state]
+            total += self._last_gain[state]
+            trail.append((state, total))
+        return state, total
+
     def _joins(self, text: str) -> bool:
         """Whether the last character can change how those before it are normalised."""
         if unicodedata.combining(unicodedata.normalize("NFD", text[-1])[0]):

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,6 +28,9 @@ TRICKY = [
     *map(chr, (0x1C, 0x85, 0x2000, 0xF73, 0x4E2D, 0x1F600)),
 ]
 
+# Combining marks of several classes, some of which compose with letters or fall apart.
+MARKS = "".join(map(chr, (0x301, 0x302, 0x307, 0x313, 0x323, 0x338, 0x344, 0x345, 0xE49, 0xF73)))
+
 
 @pytest.fixture(scope="module")
 def counter():
@@ -47,6 +51,24 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, count, texts):
         assert list(tables[place]) == [count(text[:end]) for end in range(len(text) + 1)]
 
 
+@settings(deadline=None, max_examples=200)
+@given(base=st.sampled_from(["", "'", "<", *"aEİαΩส"]), marks=st.text(MARKS, min_size=4))
+def test_every_prefix_of_a_stack_of_marks_counts_as_if_encoded_alone(counter, count, base, marks):
+    text = f"{base}{marks}s{marks}"
+    assert list(counter.tables([text])[0]) == [count(text[:end]) for end in range(len(text) + 1)]
+
+
+def test_a_tall_stack_of_marks_takes_little_memory(counter, count):
+    text = "a" + MARKS[0] * 2000
+    tracemalloc.start()
+    try:
+        table = counter.tables([text])[0]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert table[-1] == count(text) and peak < 16 << 20
+
+
 def test_forgetting_steps_changes_no_count(counter, count, monkeypatch):
     monkeypatch.setattr(prefix_counter, "_MAX_STATES", 5)
     text = "Unforgettable counts, recomputed whenever memory's short"
