@@ -32,6 +32,10 @@ log = logging.getLogger(__name__)
 _WIDENING = 1.1
 _STANDARD_ERRORS = 2
 
+_LEAST_SAMPLE = 20_000
+_SAMPLE_PER_ROOT = 64
+_MOST_SAMPLED_VALUES = 1 << 24
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -69,6 +73,15 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return usable.groupBy("id").agg(F.min(vector).cast("array<double>").alias("vector"))
 
 
+def tree_sample_size(n_rows: int, dimensions: int) -> int:
+    """How many vectors to fit a tree on: 20,000, or more for a large table, up to 128 MB of them.
+
+    Growing with the root of the table balances the walk through the tree and the scan of a leaf.
+    """
+    wanted = _SAMPLE_PER_ROOT * math.isqrt(n_rows)
+    return max(_LEAST_SAMPLE, min(wanted, _MOST_SAMPLED_VALUES // dimensions))
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """A tree, and stored ``rows`` with the ``leaf`` and ``cell`` of each ``id`` and ``vector``.
@@ -86,15 +99,20 @@ class VectorIndex:
         cls,
         vectors: DataFrame,
         *,
-        sample_size: int = 20_000,
+        sample_size: int | None = None,
         branching: int = 32,
         leaf_size: int = 24,
         cell_rows: int = 2048,
         seed: int = 0,
     ) -> VectorIndex:
-        """Index ``usable_vectors``. The tree sees at most ``sample_size``, ``leaf_size`` a leaf."""
+        """Index ``usable_vectors``. The tree sees at most ``sample_size``, ``leaf_size`` a leaf.
+
+        The sample defaults to ``tree_sample_size``, so a larger table gets more leaves.
+        """
         vectors = store(vectors)
-        dimensions = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
+        commonest = F.coalesce(F.mode(F.size("vector"), deterministic=True), F.lit(1))
+        n_rows, dimensions = vectors.agg(F.count("*"), commonest).first()
+        sample_size = sample_size or tree_sample_size(n_rows, dimensions)
         vectors = vectors.where(F.size("vector") == dimensions)
         sample = bounded_sample(vectors, "id", sample_size, seed).toArrow()["vector"]
         tree = KMeansTree.fit(_directions(sample, dimensions), branching, leaf_size, seed)

@@ -2,7 +2,12 @@ import numpy as np
 import pytest
 
 from rowferry.llm.kmeans_tree import KMeansTree
-from rowferry.llm.neighbours import VectorIndex, nearest_neighbours, usable_vectors
+from rowferry.llm.neighbours import (
+    VectorIndex,
+    nearest_neighbours,
+    tree_sample_size,
+    usable_vectors,
+)
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of
 
@@ -18,6 +23,11 @@ def test_the_traversal_reaches_every_leaf_once():
     assert set(tree.leaves_of(points)) <= set(leaves)
 
 
+def test_the_sample_grows_with_the_root_of_the_table_up_to_its_bound():
+    sizes = [tree_sample_size(n_rows, 64) for n_rows in (0, 10**6, 4 * 10**6, 10**12)]
+    assert sizes == [20_000, 64_000, 128_000, (128 << 20) // (64 * 8)]
+
+
 def test_a_calibrated_search_reaches_its_recall_and_a_full_one_is_exact(strict_spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(20, 12))[rng.integers(20, size=3000)] + rng.normal(size=(3000, 12))
