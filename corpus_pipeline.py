@@ -17,9 +17,10 @@ from rowferry.llm.mixing import cyclic_weights, mix_sources
 from rowferry.llm.near_duplicates import drop_near_duplicates
 from rowferry.llm.odd_sketches import Likeness
 from rowferry.llm.sharding import assign_shards, write_shards
+from rowferry.llm.stages import run_stages
 from rowferry.llm.toxicity import drop_toxic
 from rowferry.session import build_session
-from rowferry.storage import output_folder, store
+from rowferry.storage import output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,20 +60,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, leaving each result in ``<out_dir>/<stage>``.
 
-    Extra columns are carried along, and an empty table gives an empty result.
+    Stages that an earlier run finished in ``out_dir`` are skipped. Extra columns are carried
+    along, and an empty table gives an empty result.
     """
-    out_dir = output_folder(spark, out_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
-    return docs
+    return run_stages(docs, STAGES, sf_dir, output_folder(spark, out_dir, "corpus"))
 
 
 def main(arguments: list[str] | None = None) -> None:
     """Run the pipeline, and write the result shard by shard to ``<out_dir>/shards``."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
-    parser.add_argument("out_dir", help="a new folder")
+    parser.add_argument("out_dir", help="a new folder, or that of a run which stopped in a stage")
     options = parser.parse_args(arguments)
     sharded = run(build_session(), options.data_dir, options.out_dir)
     write_shards(sharded, f"{options.out_dir}/shards")
