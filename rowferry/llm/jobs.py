@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowferry.llm.decontamination import mark_contamination
 from rowferry.llm.licenses import scan_licenses
-from rowferry.llm.mixing import cyclic_weights, plan_mix
+from rowferry.llm.mixing import cyclic_weights, measure_texts, plan_mix
 from rowferry.llm.near_duplicates import near_duplicate_groups
 from rowferry.llm.neighbours import nearest_neighbours
 from rowferry.llm.odd_sketches import Likeness
@@ -20,6 +20,7 @@ from rowferry.llm.token_counts import with_prefix_counts
 from rowferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rowferry.llm.url_rules import judge_urls
 from rowferry.operators.frames import constant_rows
+from rowferry.storage import store
 
 N_SHARDS = 24
 
@@ -70,7 +71,10 @@ def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS)
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Mix the sources to their weights, and say how many words are ``taken`` from each document."""
     docs = read_table(spark, data_dir, "documents")
-    planned = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), seed=seed)
+    measures = measure_texts(F.col("doc_id"), F.col("text"), seed)
+    measured = store(docs.withColumns(measures).select("doc_id", "source", *measures))
+    weights = cyclic_weights(measured, SOURCE_WEIGHTS)
+    planned = plan_mix(measured, weights, **{name: F.col(name) for name in measures})
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 

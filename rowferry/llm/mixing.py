@@ -36,6 +36,12 @@ def prose_quality(text: Column) -> Column:
     return fresh_lines * (1 - F.try_divide(symbols, F.length(text)))
 
 
+def measure_texts(doc_id: Column, text: Column, seed: int = 0) -> dict[str, Column]:
+    """All that ``plan_mix`` needs of a text. Store these to plan mixes without reading it again."""
+    draw = uniform(seed, doc_id, text)
+    return {"size": count_words(text), "quality": prose_quality(text), "draw": draw}
+
+
 def cyclic_weights(
     docs: DataFrame, cycle: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
@@ -52,6 +58,7 @@ def plan_mix(
     *,
     size: Column | None = None,
     quality: Column | None = None,
+    draw: Column | None = None,
     budget: int | None = None,
     max_epochs: int = 3,
     seed: int = 0,
@@ -65,17 +72,17 @@ def plan_mix(
     budget, by default the size of the corpus, is shared by weight. No source gives more than
     ``max_epochs`` times its size, and what it cannot give is shared among the others. A source's
     target is met with complete epochs and then with whole documents in key order, to within half
-    a document. ``size`` defaults to ``count_words`` and ``quality`` to ``prose_quality``.
+    a document. ``size``, ``quality`` and the uniform ``draw`` default to ``measure_texts``.
 
     Adds or replaces ``size``, ``source_size``, ``target`` and ``copies``. Null is a source like
     any other. A row of null or no size gets no copies. Rows whose quality is null, NaN or not
     positive are drawn last. The draw depends on the seed, the id and the text, so reruns agree.
     Rows that repeat all of these are drawn one after another, for as long as the target has room.
     """
-    text = column(text_column)
-    size = count_words(text) if size is None else size.cast("bigint")
-    quality = prose_quality(text) if quality is None else quality.cast("double")
-    exponential = -F.log(uniform(seed, column(id_column), text))
+    usual = measure_texts(column(id_column), column(text_column), seed)
+    size = usual["size"] if size is None else size.cast("bigint")
+    quality = usual["quality"] if quality is None else quality.cast("double")
+    exponential = -F.log(usual["draw"] if draw is None else draw)
     rows = pack(
         docs,
         id=column(id_column),
@@ -109,7 +116,8 @@ def mix_sources(
     **settings: Column | int,
 ) -> DataFrame:
     """The mix itself: each row as often as ``plan_mix`` says, with unchanged columns."""
-    measures = {name: settings.pop(name) for name in ("size", "quality") if name in settings}
+    given = [name for name in ("size", "quality", "draw") if name in settings]
+    measures = {name: settings.pop(name) for name in given}
     rows = pack(
         docs,
         doc_id=column(id_column),

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rowferry.llm.jobs import SOURCE_WEIGHTS, read_table, source_mix
 from rowferry.llm.mixing import count_words, cyclic_weights, mix_sources, plan_mix, prose_quality
 from tests.llm.support import ODD_TEXTS, runs_python, with_clashing_columns
 from tests.support import evaluate, rows_of
@@ -72,6 +73,14 @@ def test_odd_rows_keep_their_columns_and_empty_texts_are_left_out(spark):
     assert Counter(rows_of(mixed)) == Counter(with_words)
 
 
+def test_a_plan_from_stored_measures_equals_one_from_the_texts(spark, generated_dir):
+    docs = read_table(spark, generated_dir, "documents")
+    from_texts = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), seed=7)
+    plans = (from_texts, source_mix(spark, generated_dir, seed=7))
+    first, second = (sorted(rows_of(plan.select("doc_id", "size", "copies"))) for plan in plans)
+    assert first == second
+
+
 def test_sizes_and_qualities(spark):
     assert evaluate(spark, count_words, [None, " ", "a\x0bb\xa0c\r\nd"]) == [0, 0, 3]
     assert evaluate(spark, prose_quality, ["ab", "a\na", "a1", ""]) == [1, 0.5, 0.5, None]
