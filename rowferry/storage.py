@@ -1,7 +1,8 @@
 """Shared folders, checkpoints and the small JSON notes in which jobs record their progress.
 
 Files are reached through the session's Hadoop file system, so a path may name anything that Spark
-itself can write to. Nothing here removes or overwrites a file.
+itself can write to. Nothing here overwrites a file, and only ``temporary_folder`` removes any: the
+folder that it has just made.
 """
 
 from __future__ import annotations
@@ -9,11 +10,15 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
@@ -49,7 +54,35 @@ def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` if the caller named one, else a new path in shared storage."""
-    return out_dir or f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+    if out_dir:
+        return out_dir
+    return f"{_scratch_folder.get() or checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name in ``parent``, and remove it again when the block is left."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block is left, all that this thread stores in it without naming a path.
+
+    Whatever is to outlive the block must be written to a path that was chosen outside it.
+    """
+    with temporary_folder(spark, checkpoint_root(spark)) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -88,6 +121,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of a partitioned table, if it is there, to the same places in another."""
+    names = list_names(spark, source)
+    if names:
+        make_folder(spark, target)
+    for name in names:
+        (move_files if "=" in name else move)(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Publish a new JSON file. Readers see all of it or nothing."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

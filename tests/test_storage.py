@@ -117,3 +117,17 @@ def test_a_snapshot_that_lacks_rows_is_refused(spark, embedded, out, monkeypatch
 def test_a_connection_does_not_show_its_password():
     # The credentials are made up for the test.
     assert "secret" not in repr(database.Database("jdbc:x;password=secret", {"password": "secret"}))
+
+
+def test_scratch_tables_are_released_and_nothing_else_is(spark):
+    before = storage.store(spark.range(1))
+    result_path = storage.output_folder(spark, None, "result")
+    with pytest.raises(ZeroDivisionError), storage.scratch_tables(spark):
+        outer = storage.store(spark.range(2))
+        with storage.scratch_tables(spark):
+            inner = storage.store(spark.range(3))
+        assert not storage.exists(spark, inner.inputFiles()[0])
+        result = storage.store(outer, result_path)
+        raise ZeroDivisionError
+    assert not storage.exists(spark, outer.inputFiles()[0])
+    assert (before.count(), result.count(), storage.store(spark.range(4)).count()) == (1, 2, 4)
