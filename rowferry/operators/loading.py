@@ -9,6 +9,7 @@ is at least once: see ``Call.key``.
 An output folder holds::
 
     ledger/entity=<entity>/load=<name> results of all loads and runs
+    faults/entity=<entity>/load=<name> the masked text of every failed call, which results link to
     runs/<run_no>                      one note per run
     loads/<name>/plan.json             where the stored records are, and the waves
     loads/<name>/records-<run_no>      the records as they are sent
@@ -39,7 +40,17 @@ from rowferry.session import side_by_side
 from rowferry.sinks.bulk import Delivery, Sending, send_batches
 from rowferry.sinks.csv_files import write_each_file, write_extract
 from rowferry.sinks.endpoint import Endpoint
-from rowferry.sinks.ledger import append_results, final_results, ledger_path, read_ledger
+from rowferry.sinks.ledger import (
+    FAULTS,
+    LEDGER,
+    append_results,
+    create_tables,
+    final_results,
+    read_faults,
+    read_stored_results,
+    with_faults,
+)
+from rowferry.sinks.redaction import Masking
 from rowferry.sources.extract import Extract
 
 log = logging.getLogger(__name__)
@@ -85,6 +96,7 @@ class Load:
         headers: The header under which the target expects each column. Without it, records go
             under the extract's own.
         source: Names where the records come from, so that a rerun notices if that has changed.
+        masking: How cells are kept out of the stored errors and faults.
     """
 
     name: str
@@ -96,19 +108,20 @@ class Load:
     null_as_false: bool = False
     headers: Mapping[str, str] | None = None
     source: str = "an unnamed source"
+    masking: Masking = Masking()
 
     def with_settings(self, **settings) -> Load:
-        """A copy with other values for any fields of the load, its batching or its delivery."""
+        """A copy with other values for fields of the load, its batching, delivery or masking."""
 
         def take(part):
             names = {field.name for field in fields(part)} & settings.keys()
             return replace(part, **{name: settings.pop(name) for name in names})
 
         load = take(self)
-        load = replace(load, batching=take(load.batching), delivery=take(load.delivery))
+        parts = {name: take(getattr(load, name)) for name in ("batching", "delivery", "masking")}
         if settings:
             raise ValueError(f"{self.name} has no setting {', '.join(sorted(settings))}")
-        return load
+        return replace(load, **parts)
 
 
 @dataclass(frozen=True)
@@ -127,19 +140,43 @@ class LoadReport:
 class LoadResult:
     """A finished load. Its frames read stored files, so using them sends nothing.
 
+    In the ``stored_`` frames, a record of a failed call has a ``fault_id`` and no ``error``. The
+    properties of the same names fill in the fault.
+
     Attributes:
-        records: Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
-            Skipped records have nulls there; a trial without write-back leaves them out.
         order: The columns of ``records`` that give each one's place in the input.
-        outcomes: The final results alone, read from the ledger without the records.
-        ledger: The load's results from all runs, including calls that stopped one.
+        faults: The whole, masked text of each of the load's failed calls, from all runs.
+        import_status: How a load with write-back derives each record's status cell.
     """
 
-    records: DataFrame
     order: Sequence[str]
-    outcomes: DataFrame
-    ledger: DataFrame
     report: LoadReport
+    faults: DataFrame
+    stored_records: DataFrame
+    stored_outcomes: DataFrame
+    stored_ledger: DataFrame
+    import_status: Column | None
+
+    @property
+    def records(self) -> DataFrame:
+        """Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
+
+        Skipped records have nulls there; a trial without write-back leaves them out.
+        """
+        records = with_faults(self.stored_records, self.faults)
+        if self.import_status is None:
+            return records
+        return records.withColumn("import_status", self.import_status)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """The final results alone, read from the ledger without the records."""
+        return with_faults(self.stored_outcomes, self.faults)
+
+    @property
+    def ledger(self) -> DataFrame:
+        """The load's results from all runs, including calls that stopped one."""
+        return with_faults(self.stored_ledger, self.faults)
 
 
 class LoadStopped(RuntimeError):
@@ -162,7 +199,7 @@ def start_run(spark: SparkSession, out_dir: str) -> int:
     run_no = max(map(int, storage.list_names(spark, f"{out_dir}/runs")), default=0) + 1
     started = {"started_at": datetime.now(timezone.utc).isoformat()}
     storage.write_note(spark, f"{out_dir}/runs/{run_no}", started)
-    storage.make_folder(spark, ledger_path(out_dir))
+    create_tables(spark, out_dir)
     return run_no
 
 
@@ -233,7 +270,7 @@ class _StoredLoad:
         return None if note is None else self.result(self.plan(), LoadReport(**note))
 
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.out_dir).where(F.col("load") == self.load.name)
+        return read_stored_results(self.spark, self.out_dir).where(F.col("load") == self.load.name)
 
     def outcomes(self, plan: _Plan, run_no: int) -> DataFrame:
         """The final result of each record, once run ``run_no`` has settled them all."""
@@ -243,11 +280,16 @@ class _StoredLoad:
     def result(self, plan: _Plan, report: LoadReport) -> LoadResult:
         outcomes = self.outcomes(plan, report.run_no).drop("load", "entity")
         records = plan.table.read(self.spark).join(outcomes, "row_no", "left")
-        if self.load.write_back:
-            was_sent = F.col("batch_id").isNotNull()
-            status = self.load.write_back.status(plan.extract(records), was_sent)
-            records = records.withColumn("import_status", status)
-        return LoadResult(records, plan.order, outcomes, self.ledger(), report)
+        write_back, was_sent = self.load.write_back, F.col("batch_id").isNotNull()
+        return LoadResult(
+            order=plan.order,
+            report=report,
+            faults=read_faults(self.spark, self.out_dir).where(F.col("load") == self.load.name),
+            stored_records=records,
+            stored_outcomes=outcomes,
+            stored_ledger=self.ledger(),
+            import_status=write_back and write_back.status(plan.extract(records), was_sent),
+        )
 
 
 @dataclass
@@ -363,13 +405,18 @@ class _Run(_StoredLoad):
         )
         record = plan.extract(rows).record(load.null_as_false)
         stop_uri = storage.full_uri(self.spark, self.path(f"stop-{uuid.uuid4().hex}"))
-        sending = Sending(self.endpoint, load.delivery, plan.load_id, stop_uri)
+        sending = Sending(
+            self.endpoint, load.delivery, load.masking, plan.load_id, self.run_no, stop_uri
+        )
         sent = send_batches(batches, record, sending)
         results = sent.withColumns({"load": F.lit(load.name), "run_no": F.lit(self.run_no)})
 
-        written = Observation()
-        failure = F.when(~F.col("settled"), F.struct("batch_id", "row_no", "error"))
-        results = results.observe(written, F.count("*").alias("n"), F.min(failure).alias("failure"))
+        written, stops_run = Observation(), (F.col("table") == FAULTS) & ~F.col("settled")
+        results = results.observe(
+            written,
+            F.count_if(F.col("table") == LEDGER).alias("n"),
+            F.min(F.when(stops_run, F.struct("batch_id", "row_no", "error"))).alias("failure"),
+        )
         append_results(results, self.out_dir)
         totals = written.get
         if totals["failure"] is not None:

@@ -20,9 +20,8 @@ from rowferry.operators.loading import WriteBack, run_load
 from rowferry.operators.numbering import number_rows
 from rowferry.plans.migration import LOADS, XML_SAFE
 from rowferry.session import side_by_side
-from rowferry.sinks.bulk import LENGTH_MISMATCH
 from rowferry.sinks.csv_files import write_extract
-from rowferry.sinks.endpoint import Endpoint
+from rowferry.sinks.endpoint import LENGTH_MISMATCH, Endpoint
 from rowferry.sources.crm import Crm
 
 # The extract tables that the log speaks of, each with the load that sends it.

@@ -191,12 +191,12 @@ def migrate(
 
 
 def _summary(step_no: int, load: Load, result: LoadResult) -> DataFrame:
-    return result.outcomes.agg(
+    return result.stored_outcomes.agg(
         F.lit(step_no).alias("step_no"),
         F.lit(load.name).alias("job"),
         F.lit(result.report.run_no).alias("run_no"),
         F.count("*").alias("n_records"),
         F.count_distinct("batch_id").alias("n_batches"),
         F.count_if(strip(F.col("status")) == "created").alias("n_created"),
-        F.count_if(F.col("error") != "").alias("n_failed"),
+        F.count_if((F.col("error") != "") | F.col("fault_id").isNotNull()).alias("n_failed"),
     )

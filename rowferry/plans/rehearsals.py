@@ -218,8 +218,9 @@ def restart_after_failed_call(
     resume_load(spark, load, ScriptedEndpoint(), folder)
     result = resume_load(spark, load, ScriptedEndpoint(), folder)
 
-    calls = result.ledger.groupBy("row_no").agg(F.sum("attempts").cast("int").alias("times_sent"))
-    records = result.records.join(calls, "row_no")
+    times_sent = F.sum("attempts").cast("int").alias("times_sent")
+    calls = result.stored_ledger.groupBy("row_no").agg(times_sent)
+    records = result.stored_records.join(calls, "row_no")
     return records.select("file_pos", "batch_id", "run_no", "times_sent")
 
 

@@ -22,17 +22,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowferry.operators.joins import lookup_join
-from rowferry.sinks.endpoint import Call, CallFailed, Endpoint, LoginRefused, Record, Reply, Send
-from rowferry.sinks.redaction import redact_fault, without_secrets
+from rowferry.sinks.endpoint import (
+    LENGTH_MISMATCH,
+    Call,
+    CallFailed,
+    Endpoint,
+    LoginRefused,
+    Record,
+    Reply,
+    Send,
+)
+from rowferry.sinks.ledger import FAULTS, LEDGER
+from rowferry.sinks.redaction import Masking
 from rowferry.sinks.stop_flag import StopFlag
 
-LENGTH_MISMATCH = "reply length mismatch"
-
 _CHUNK_ROWS = 1000
 
-# What a task reports about a stretch of consecutive records that shared their last call.
+# What a task reports about a stretch of consecutive records that shared their last call. A fault is
+# reported in the same form, as the only reply.
 _OUTCOME = pa.schema(
     {
+        "table": pa.string(),
         "entity": pa.string(),
         "batch_id": pa.int64(),
         "first_row": pa.int64(),
@@ -41,6 +51,7 @@ _OUTCOME = pa.schema(
         "attempts": pa.int32(),
         "sent_at": pa.timestamp("us", "UTC"),
         "settled": pa.bool_(),
+        "fault_id": pa.string(),
         "replies": pa.list_(pa.struct({"status": pa.string(), "error": pa.string()})),
     }
 )
@@ -90,12 +101,17 @@ class Sending:
 
     endpoint: Endpoint
     delivery: Delivery
+    masking: Masking
     load_id: str
+    run_no: int
     stop_uri: str
 
 
 def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
-    """Plan the sending of each row's ``record`` map, and return a result for every row tried.
+    """Plan the sending of each row's ``record`` map, and return what there is to keep of it.
+
+    That is a result for every row tried and a fault for every failed call, each with the ``table``
+    that it belongs in. Cells are masked before any error text leaves its task.
 
     ``rows`` has ``entity``, ``batch_id``, a ``row_no`` that counts through each batch without gaps,
     and an integer ``lane``. One task sends a lane's batches, in order. Every action on the result
@@ -112,6 +128,7 @@ def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame
     sized = lookup_join(rows, sizes, ["batch_id"], ["row_no"])
     fits = F.col("call_rows") <= delivery.max_call_rows
     oversized = sized.where(~fits).select(
+        F.lit(LEDGER).alias("table"),
         *("entity", "row_no", "batch_id", "call_rows"),
         (F.col("row_no") - F.col("first_row")).alias("batch_pos"),
         F.lit(f"over {delivery.max_call_rows} rows in one call").alias("error"),
@@ -136,12 +153,14 @@ def _send(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
         .mapInArrow(send_lane, from_arrow_schema(_OUTCOME))
     )
     return outcomes.select("*", F.posexplode("replies").alias("nth", "reply")).select(
+        "table",
         "entity",
         (F.col("first_row") + F.col("nth")).alias("row_no"),
         "batch_id",
         (F.col("first_batch_pos") + F.col("nth")).alias("batch_pos"),
         "reply.status",
         "reply.error",
+        "fault_id",
         "attempts",
         "call_rows",
         "sent_at",
@@ -169,10 +188,18 @@ class _Records(Sequence):
             yield from json.loads(f"[{','.join(texts)}]")
 
 
+class _Fault(NamedTuple):
+    fault_id: str
+    sent_at: datetime
+    text: str
+
+
 class _Answer(NamedTuple):
-    replies: Sequence[tuple[str | None, str | None]]
+    """How all attempts at one call went. It has no ``replies`` if the last one failed too."""
+
+    replies: Sequence[tuple[str | None, str | None]] | None
+    faults: Sequence[_Fault]
     attempts: int
-    failed: bool = False
     stops_run: bool = False
 
 
@@ -198,7 +225,8 @@ class _Lane:
             # A batch is sent again whole, so none of its halves is settled unless all are.
             outcomes = list(self._batch_outcomes(batch))
             settled = outcomes[-1]["settled"]
-            yield from ({**outcome, "settled": settled} for outcome in outcomes)
+            for outcome in outcomes:
+                yield {**outcome, "settled": settled} if outcome["table"] == LEDGER else outcome
             is_over = not settled or time.monotonic() >= deadline
 
     def _batch_outcomes(self, batch: pa.Table) -> Iterator[dict]:
@@ -210,43 +238,45 @@ class _Lane:
             key = f"{self._sending.load_id}:{first_row + start}-{first_row + stop}"
             sent_at = datetime.now(timezone.utc)
             answer = self._deliver(entity, batch_id, key, records[start:stop])
-            attempts = earlier_attempts + answer.attempts
+            attempts, failed = earlier_attempts + answer.attempts, answer.replies is None
+            call = {
+                "entity": entity,
+                "batch_id": batch_id,
+                "first_row": first_row + start,
+                "first_batch_pos": start,
+                "call_rows": stop - start,
+            }
             if answer.stops_run:
                 self._stop_flag.set()
-            elif answer.failed and self._delivery.on_failure == "split" and stop - start > 1:
+            yield from _fault_outcomes(call, answer)
+            can_split = self._delivery.on_failure == "split" and stop - start > 1
+            if failed and can_split and not answer.stops_run:
                 middle = (start + stop + 1) // 2
                 waiting.extend([(start, middle, attempts), (middle, stop, attempts)])
                 continue
-            for offset in range(0, stop - start, _CHUNK_ROWS):
-                yield {
-                    "entity": entity,
-                    "batch_id": batch_id,
-                    "first_row": first_row + start + offset,
-                    "first_batch_pos": start + offset,
-                    "call_rows": stop - start,
-                    "attempts": attempts,
-                    "sent_at": sent_at,
-                    "settled": not answer.stops_run,
-                    "replies": answer.replies[offset : offset + _CHUNK_ROWS],
-                }
+            yield from _record_outcomes({**call, "attempts": attempts, "sent_at": sent_at}, answer)
             if answer.stops_run:
                 return
 
     def _deliver(self, entity: str, batch_id: int, key: str, records: _Records) -> _Answer:
+        masking, faults = self._sending.masking, []
         for attempt in range(1, self._delivery.max_attempts + 1):
             if attempt > 1:
                 time.sleep(self._delivery.retry_wait)
+            sent_at = datetime.now(timezone.utc)
             try:
                 replies = self._call(Call(entity, batch_id, attempt, key, records))
             except Exception as failure:
-                self._send = None
-                fault = redact_fault(str(failure) or type(failure).__name__, records)
-                if isinstance(failure, LoginRefused):
-                    return _Answer([(None, fault)] * len(records), attempt - 1, True, True)
+                said, is_locked_out = _reason(failure), isinstance(failure, LoginRefused)
             else:
-                return _Answer(_read(replies, records), attempt)
-        stops_run = self._delivery.on_failure == "stop"
-        return _Answer([(None, fault)] * len(records), attempt, True, stops_run)
+                return _Answer(_read(replies, records, masking), faults, attempt)
+            # Outside the handler, no error of this task's own can carry the fault into a log.
+            self._send = None
+            fault_id = f"{key}:{self._sending.run_no}.{attempt}"
+            faults.append(_Fault(fault_id, sent_at, masking.apply(said, records)))
+            if is_locked_out:
+                return _Answer(None, faults, attempt - 1, stops_run=True)
+        return _Answer(None, faults, attempt, stops_run=self._delivery.on_failure == "stop")
 
     def _call(self, call: Call) -> Sequence[Reply]:
         self._send = self._send or self._sending.endpoint.connect()
@@ -256,19 +286,55 @@ class _Lane:
         return replies
 
 
-def _read(replies: Sequence[Reply], records: _Records) -> list[tuple[str | None, str | None]]:
-    """The status and the error of each reply."""
+def _fault_outcomes(call: dict, answer: _Answer) -> Iterator[dict]:
+    """A report of each failed attempt. Only the one that stops the run is not ``settled``."""
+    for attempt, fault in enumerate(answer.faults, 1):
+        yield {
+            **call,
+            "table": FAULTS,
+            "attempts": attempt,
+            "sent_at": fault.sent_at,
+            "settled": not answer.stops_run or attempt < len(answer.faults),
+            "fault_id": fault.fault_id,
+            "replies": [(None, fault.text)],
+        }
+
+
+def _record_outcomes(call: dict, answer: _Answer) -> Iterator[dict]:
+    """Reports that give each record of a call its reply, or a link to the last fault."""
+    replies = answer.replies or [(None, None)] * call["call_rows"]
+    for offset in range(0, len(replies), _CHUNK_ROWS):
+        yield {
+            **call,
+            "table": LEDGER,
+            "first_row": call["first_row"] + offset,
+            "first_batch_pos": call["first_batch_pos"] + offset,
+            "settled": not answer.stops_run,
+            "fault_id": None if answer.replies else answer.faults[-1].fault_id,
+            "replies": replies[offset : offset + _CHUNK_ROWS],
+        }
+
+
+def _read(
+    replies: Sequence[Reply], records: _Records, masking: Masking
+) -> list[tuple[str | None, str | None]]:
+    """The status and the masked error of each reply."""
     results = []
     for place, reply in enumerate(replies):
         reply = reply if isinstance(reply, Mapping) else {}
         status, error = _text(reply.get("status")), _text(reply.get("error"))
-        results.append((status, error and without_secrets(error, [records[place]])))
+        results.append((status, error and masking.apply(error, records[place : place + 1])))
     return results
 
 
+def _reason(failure: Exception) -> str:
+    return _text(failure) or type(failure).__name__
+
+
 def _text(value: object) -> str | None:
+    """A value as text that can be stored: half of a surrogate pair becomes a question mark."""
     # Targets without a null of their own answer False for "nothing".
-    return None if value is None or value is False else str(value)
+    return None if value is None or value is False else str(value).encode(errors="replace").decode()
 
 
 def _whole_batches(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -9,6 +9,9 @@ from typing import Protocol
 Record = dict[str, str | bool]
 Reply = Mapping[str, object] | None
 
+# The fault of a call that is not answered with one reply per record.
+LENGTH_MISMATCH = "reply length mismatch"
+
 
 @dataclass(frozen=True)
 class Call:

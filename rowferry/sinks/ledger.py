@@ -1,34 +1,74 @@
-"""The ledger: what became of every record that a load has sent. It holds no cell values."""
+"""What became of every record that a load has sent, and why each failed call failed.
+
+The ledger has a row per record and the table of faults a row per failed call. A fault can be as
+long as the request that it quotes, so it is stored once, and the records link to it. Neither table
+holds cell values.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry import storage
+from rowferry.operators.joins import lookup_join
 from rowferry.operators.merge import latest_per_key
 
 # A record is known by its load and ``row_no``. ``attempts`` counts the calls that carried it in
 # that run and ``call_rows`` is the size of the last. It is not ``settled`` if its call stopped the
-# run; the next run then adds another row for it.
+# run; the next run then adds another row for it. If its last call failed, it has a ``fault_id``.
+# A fault is stored in the same columns, as the error of its call's first record.
 LEDGER_SCHEMA = (
     "run_no int, row_no bigint, batch_id bigint, batch_pos bigint, status string, error string, "
-    "attempts int, call_rows bigint, sent_at timestamp, settled boolean, entity string, load string"
+    "fault_id string, attempts int, call_rows bigint, sent_at timestamp, settled boolean, "
+    "entity string, load string"
 )
 
+# The two tables, in the order in which they are published, so that no link ever dangles.
+FAULTS, LEDGER = "faults", "ledger"
+
 
-def ledger_path(out_dir: str) -> str:
-    """Where the loads that share an output folder keep their one ledger."""
-    return f"{out_dir}/ledger"
+def create_tables(spark: SparkSession, out_dir: str) -> None:
+    """Make sure of the two tables that all loads of an output folder share."""
+    for table in (FAULTS, LEDGER):
+        storage.make_folder(spark, f"{out_dir}/{table}")
 
 
 def append_results(results: DataFrame, out_dir: str) -> None:
-    """Add results to the ledger, divided by entity and load."""
-    results.write.mode("append").partitionBy("entity", "load").parquet(ledger_path(out_dir))
+    """Add each row to the ``table`` that it names, divided by entity and load.
+
+    Computing ``results`` makes calls. So one job writes both tables, and their files are moved.
+    """
+    spark = results.sparkSession
+    with storage.temporary_folder(spark, out_dir) as draft:
+        results.write.partitionBy("table", "entity", "load").parquet(f"{draft}/results")
+        for table in (FAULTS, LEDGER):
+            storage.move_files(spark, f"{draft}/results/table={table}", f"{out_dir}/{table}")
+
+
+def read_stored_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ledger as it is stored: an ``error`` is a record's own, and faults are only linked."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/{LEDGER}")
+
+
+def read_faults(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The whole, masked ``fault`` of every failed call, even if a later attempt got through."""
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/{FAULTS}")
+    names = {"row_no": "first_row", "attempts": "attempt", "error": "fault"}
+    return stored.drop("batch_pos", "status", "settled").withColumnsRenamed(names)
+
+
+def with_faults(results: DataFrame, faults: DataFrame) -> DataFrame:
+    """Give each record of a failed call the fault as its ``error``. Do this last: it adds bulk."""
+    if not faults.inputFiles():
+        return results
+    linked = lookup_join(results, faults.select("fault_id", "fault"), ["fault_id"], ["row_no"])
+    return linked.withColumn("error", F.coalesce("fault", "error")).drop("fault")
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All results of all runs so far."""
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(out_dir))
+    """All results of all runs so far, with every record's own error or its call's fault."""
+    return with_faults(read_stored_results(spark, out_dir), read_faults(spark, out_dir))
 
 
 def final_results(ledger: DataFrame) -> DataFrame:

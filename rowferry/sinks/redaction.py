@@ -1,56 +1,130 @@
-"""Keeping cell values out of the error texts that go into ledgers and logs."""
+"""Keeping cell values out of the error texts that go into ledgers and logs.
+
+A target may quote any part of a request, in any wording. So nothing is parsed: all cells go into an
+Aho-Corasick automaton, which finds their occurrences in one pass over the text.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched
 from xml.sax.saxutils import escape
 
-from rowferry.sinks.endpoint import Record
+import ahocorasick
+
+from rowferry.sinks.endpoint import LENGTH_MISMATCH, Record
 
 MASK = "***"
 
+# What import methods and connections answer word for word, whatever the records hold.
+STOCK_MESSAGES = (
+    "bad character",
+    "lead not found",
+    "missing city",
+    "missing key",
+    "missing name",
+    "missing proposal",
+    "timed out",
+    "unknown field",
+    LENGTH_MISMATCH,
+)
+
 _SECRET_HEADER = re.compile(r"pass(word|phrase)|secret|token|api.?key", re.IGNORECASE)
+_ALWAYS_VERBATIM = re.compile(r"[\w .,:;/@()+-]*", re.ASCII)
+_DELIMITERS = ("''", '""', "><")
 
-# Shorter values turn up in any sentence, so they are masked only between quotes or tags.
+# Shorter values turn up in any sentence.
 _TELLING_LENGTH = 4
-_LONGEST_FAULT = 4000
 
+# An automaton holds the beginnings of this many values, so a call of any size takes bounded memory.
+_VALUES_PER_PASS = 20_000
+_BEGINNING = 48
 
-def without_secrets(text: str, records: Sequence[Record]) -> str:
-    """Mask the records' passwords, tokens and keys, which are known by their headers."""
-    headers = [header for header in records[0] if _SECRET_HEADER.search(header)]
-    return _mask(text, (record[header] for header in headers for record in records))
+# A text to look for, and how many characters at each of its ends are only context.
+_Sought = tuple[str, int]
 
 
-def redact_fault(text: str, records: Sequence[Record]) -> str:
-    """The reason why a call failed, without secrets, and cut to its two ends if it is long.
-
-    A fault that names a header is taken to quote the request, and loses all other cells too.
-    """
-    text = without_secrets(text, records)
-    if len(text) > _LONGEST_FAULT:
-        text = f"{text[: _LONGEST_FAULT // 2]} ... {text[-_LONGEST_FAULT // 2 :]}"
-    if any(re.search(_standing_alone(header), text) for header in records[0] if header):
-        text = _mask(text, (cell for record in records for cell in record.values()))
-    return text
+@dataclass(frozen=True)
+class Masking:
+    """Which parts of an error text give way to ``***``. Nothing else is changed or cut.
 
+    Every exact occurrence of a cell of four or more characters is covered, overlapping ones too,
+    and each unbroken covered stretch becomes one mask.
 
-def _mask(text: str, values: Iterable[str | bool | None]) -> str:
-    quoted = {form for value in values if value for form in _spellings(value) if form in text}
-    for form in sorted(quoted, key=len, reverse=True):
-        text = re.sub(_standing_alone(form), MASK, text)
-    return text
-
-
-def _spellings(value: str) -> set[str]:
-    """A value as it is, and as Python, JSON and XML would write it."""
-    as_json = (json.dumps(value, ensure_ascii=only_ascii)[1:-1] for only_ascii in (True, False))
-    return {value, repr(value)[1:-1], *as_json, escape(value)}
-
+    Attributes:
+        exact_only: Leave it at that. Otherwise a cell is also found stripped, or escaped as Python,
+            JSON or XML would write it; a shorter one between quotes or tags; and a short password,
+            token or key, known by its header, wherever it stands.
+        stock_messages: Whole texts that are known to quote nothing, and so stay as they are.
+    """
 
-def _standing_alone(value: str) -> str:
-    if len(value.strip()) < _TELLING_LENGTH:
-        return rf"""(?<=['">]){re.escape(value)}(?=['"<])"""
-    return rf"(?<!\w){re.escape(value)}(?!\w)"
+    exact_only: bool = False
+    stock_messages: Sequence[str] = STOCK_MESSAGES
+
+    def apply(self, text: str, records: Iterable[Record]) -> str:
+        """The text without the cells of these records, each of which has its own headers."""
+        if text in self.stock_messages:
+            return text
+        ends: dict[int, int] = {}
+        for some in batched(self._sought(records, len(text)), _VALUES_PER_PASS):
+            for start, end in _occurrences(text, set(some)):
+                ends[start] = max(end, ends.get(start, end))
+        return _masked(text, sorted(ends.items()))
+
+    def _sought(self, records: Iterable[Record], longest: int) -> Iterator[_Sought]:
+        for record in records:
+            for header, cell in record.items():
+                if not isinstance(cell, str) or not cell:
+                    continue
+                for form in [cell] if self.exact_only else _spellings(cell):
+                    if len(form) > longest:
+                        continue
+                    if len(form) >= _TELLING_LENGTH:
+                        yield form, 0
+                    elif not self.exact_only:
+                        yield from _short_forms(header, form)
+
+
+def _spellings(cell: str) -> set[str]:
+    forms = {cell, cell.strip()} if cell.strip() else set()
+    if not _ALWAYS_VERBATIM.fullmatch(cell):
+        for plain in list(forms):
+            forms |= {repr(plain)[1:-1], escape(plain), json.dumps(plain)[1:-1]}
+            forms.add(json.dumps(plain, ensure_ascii=False)[1:-1])
+    return forms
+
+
+def _short_forms(header: str, value: str) -> list[_Sought]:
+    if _SECRET_HEADER.search(header):
+        return [(value, 0)]
+    return [(before + value + after, 1) for before, after in _DELIMITERS]
+
+
+def _occurrences(text: str, sought: Iterable[_Sought]) -> Iterator[tuple[int, int]]:
+    """The start and end of every occurrence, less its context."""
+    by_beginning = defaultdict(list)
+    for value, context in sought:
+        by_beginning[value[:_BEGINNING]].append((value, context))
+    automaton = ahocorasick.Automaton()
+    for beginning, values in by_beginning.items():
+        automaton.add_word(beginning, (len(beginning), values))
+    automaton.make_automaton()
+    for last, (length, values) in automaton.iter(text):
+        start = last + 1 - length
+        for value, context in values:
+            if text.startswith(value, start):
+                yield start + context, start + len(value) - context
+
+
+def _masked(text: str, spans: Iterable[tuple[int, int]]) -> str:
+    """Put one mask for each run of spans that touch or overlap. They come sorted by start."""
+    kept, reached = [], 0
+    for start, end in spans:
+        if start > reached or not kept:
+            kept.append(text[reached:start])
+        reached = max(reached, end)
+    return MASK.join([*kept, text[reached:]])

@@ -12,6 +12,8 @@ from rowferry.plans import (
     exports_sql,
     extracts,
     extracts_sql,
+    faults,
+    faults_sql,
     headed_loads,
     headed_loads_sql,
     identities,
@@ -82,6 +84,7 @@ STATEMENTS = {
     rehearsals.resend_unsettled_orders: rehearsals_sql.UNSETTLED_ORDER_LOAD_SQL,
     rehearsals.isolate_poison_records: rehearsals_sql.POISON_ISOLATION_SQL,
     call_log.ledger_from_call_log: call_log_sql.CALL_LEDGER_SQL,
+    faults.log_load_faults: faults_sql.FAULT_LOG_SQL,
     headed_loads.migrate_prospects: headed_loads_sql.PROSPECT_LOAD_SQL,
     headed_loads.migrate_prospect_contacts: headed_loads_sql.PROSPECT_CONTACT_LOAD_SQL,
     headed_loads.migrate_tables_by_header: headed_loads_sql.FIELD_TOTALS_SQL,

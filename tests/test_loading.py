@@ -215,15 +215,16 @@ def test_results_that_a_crashed_run_left_uncommitted_do_no_harm(spark, out):
     broken = ScriptedEndpoint(checks=[time_out(lambda call: call.batch_id == 3)])
     with pytest.raises(LoadStopped):
         run_load(counting(spark, 50), LOAD, broken, out)
-    # This is where a finished task's files wait for the job to commit. The next job publishes them.
-    waiting = Path(out, "ledger", "_temporary", "0", "task_1_0001_m_000000")
+    # This is what a crash leaves after the faults are published and before the results are.
+    waiting = Path(out, "scratch-0", "results", "table=ledger")
     waiting.mkdir(parents=True)
     Path(out, "ledger", "entity=thing").rename(waiting / "entity=thing")
 
     outcome = resume_load(spark, LOAD.with_settings(seconds_per_task=0), ScriptedEndpoint(), out)
 
-    assert results(outcome, "n", "status") == [(n, "created") for n in range(50)]
-    assert results(outcome, "run_no")[::10] == [(2,), (1,), (1,), (2,), (2,)]
+    assert results(outcome, "n", "status", "run_no") == [(n, "created", 2) for n in range(50)]
+    assert rows_of(outcome.faults.select("run_no", "fault")) == [(1, "timed out")]
+    assert list(Path(out).glob("scratch-*")) == [Path(out, "scratch-0")]
 
 
 def test_a_killed_task_repeats_only_its_wave_under_the_same_keys(spark, tmp_path, out):
