@@ -9,12 +9,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm.byte_pairs import Vocabulary, encode_texts
+from rowferry.llm.chat_audit import audit_text_conversations
 from rowferry.llm.decontamination import mark_contamination
 from rowferry.llm.licenses import scan_licenses
+from rowferry.llm.merkle import Manifest, proof_siblings
 from rowferry.llm.mixing import cyclic_weights, measure_texts, plan_mix
 from rowferry.llm.near_duplicates import near_duplicate_groups
 from rowferry.llm.neighbours import nearest_neighbours
 from rowferry.llm.odd_sketches import Likeness
+from rowferry.llm.periodic_runs import mark_runs, most_repeated
 from rowferry.llm.sharding import assign_shards
 from rowferry.llm.token_counts import with_prefix_counts
 from rowferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -24,6 +28,9 @@ from rowferry.storage import store
 
 N_SHARDS = 24
 
+# What a manifest vouches for.
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -128,9 +135,8 @@ def token_lengths(
 
     The tokenizer defaults to ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_prefix_counts(docs, path).select(
+    return with_prefix_counts(docs, tokenizer_path or _usual_tokenizer()).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -138,6 +144,71 @@ def token_lengths(
     )
 
 
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, with digests to hold against another tokenizer's.
+
+    The tokenizer defaults to that of ``token_lengths``.
+    """
+    vocabulary = Vocabulary.read(tokenizer_path or _usual_tokenizer())
+    docs, ids = read_table(spark, data_dir, "documents"), F.col("token_ids")
+    return encode_texts(docs.select("doc_id", "text"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+    )
+
+
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and read checksums of its turns and its loss mask back."""
+    return audit_text_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_manifest(docs: DataFrame, path: str | None = None) -> Manifest:
+    """Build the Merkle manifest of some documents, with a subroot for each language."""
+    return Manifest.build(docs, DOCUMENT_FIELDS, path)
+
+
+def verification_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Hold documents against a manifest. Each proof is given as the digest of its siblings."""
+    proof = F.sha2(F.array_join(proof_siblings(F.col("proof")), ""), 256).alias("proof_sha256")
+    verified = manifest.verify(docs)
+    return verified.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def document_proofs(
+    spark: SparkSession, data_dir: str, manifest_path: str | None = None
+) -> DataFrame:
+    """Prove every document against a stored manifest, or else against one that is built now."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = Manifest.read(spark, manifest_path) if manifest_path else document_manifest(docs)
+    return verification_report(manifest, docs)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and its collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    marked = mark_runs(docs.select("doc_id", "text"))
+    return marked.withColumn("best", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the stretches in which each document repeats itself."""
+    return run_report(read_table(spark, data_dir, "documents"))
+
+
 def url_verdicts(
     spark: SparkSession, data_dir: str, rules: Sequence[Sequence[str]] = URL_RULES
 ) -> DataFrame:
@@ -145,3 +216,7 @@ def url_verdicts(
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     policy = constant_rows(spark, rules, verdict="string", host="string", path="string")
     return judge_urls(pages, policy).drop("url")
+
+
+def _usual_tokenizer() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.session import shuffle_partitions
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that releases its shuffles, what each unfinished block found the setting to be.
+_releasing: dict[SparkSession, list[str]] = {}
+_releasing_lock = threading.Lock()
+
 
 def pack(rows: DataFrame, /, **working: Column) -> DataFrame:
     """Put the caller's columns into one struct, ``row``, where no working column can clash."""
@@ -41,12 +50,49 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int = 0) -> Data
     return rows.where(draw <= share).orderBy(draw).limit(limit)
 
 
+def map_groups(
+    rows: DataFrame, key: str, order: str, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to many whole groups at a time, where most are too small to be worth a call.
+
+    The ``key`` is an integer, and its groups must be of bounded size. Each comes in ``order``.
+    """
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _whole_groups(batches, key):
+            yield from work(groups).to_batches()
+
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return dealt.sortWithinPartitions(key, order).mapInArrow(apply, schema)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, for steps that store results."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Have Spark free each action's shuffle files when it ends, for steps that store results.
+
+    The setting belongs to the session. Of blocks that overlap, the last to end restores it.
+    """
+    with _releasing_lock:
+        _releasing.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _releasing_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _releasing[spark].pop())
+            if not _releasing[spark]:
+                del _releasing[spark]
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Cut sorted batches anew, holding back the last group of each until it is complete."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or (held and held[-1][key][0].as_py() != keys[-1]):
+            yield pa.Table.from_batches([*held, batch[:last_start]])
+            held = []
+        held.append(batch[last_start:])
+    if held:
+        yield pa.Table.from_batches(held)
