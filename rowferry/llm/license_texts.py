@@ -1,9 +1,62 @@
-"""The built-in catalogue: short licence texts, standard headers and one-line notices."""
+"""The built-in catalogue: licences, their headers and notices, and how each begins and ends."""
 
 from __future__ import annotations
 
 from itertools import product
 
+RESERVATION = "All rights reserved"
+
+# A passage's first words, the most letters that may follow, and each of the ways in which it ends.
+Passage = tuple[str, int, *tuple[str, ...]]
+
+# The body of each family of licences. This only cuts a candidate out; its digest decides.
+BODIES: list[Passage] = [
+    ("Permission is hereby granted, free of charge", 1500, "dealings in the Software"),
+    ("Permission to use, copy, modify", 1000, "performance of this software"),
+    ("Redistribution and use in source and binary forms", 2000, "possibility of such damage"),
+    ("This software is provided 'as-is', without", 1000, "from any source distribution"),
+    ("This is free and unencumbered software", 1500, "dealings in the Software"),
+    ("The intent of this document is to state", 6000, "fitness for a particular purpose"),
+    ("The laws of most jurisdictions", 6000, "this CC0 or use of the Work"),
+    ("License shall mean the terms and conditions", 9000, "such warranty or additional liability"),
+    ("Commercial Use means distribution", 20_000, "in the file described in Exhibit A"),
+    ("Contributor means each individual or legal", 13_000, "of this License must be attached"),
+    (
+        "Everyone is permitted to copy and distribute verbatim copies",
+        30_000,
+        "other party has been advised of the possibility of such damages",
+        "in return for a fee",
+        "choose that version for the Library",
+        "ever published (not as a draft) by the Free Software Foundation",
+        "provided the MMC is eligible for relicensing",
+    ),
+]
+
+# What stands before or after a body without adding terms: addresses, disclaimers and appendices.
+SURROUNDINGS: list[Passage] = [
+    ("Franklin St", 40, "USA"),
+    ("Temple Place", 40, "USA"),
+    ("Mass Ave", 40, "USA"),
+    ("http://", 10, "fsf.org", "gnu.org/licenses", "apache.org/licenses"),
+    ("Creative Commons Corporation is not a law firm", 500, "works provided hereunder"),
+    ("For more information, please", 50, "unlicense.org", "publicdomain/zero"),
+    ("Appendix: How to apply the Apache License", 1200, "limitations under the License"),
+    ("Licensed under the Apache License", 500, "limitations under the License"),
+    ("How to apply these terms", 3000, "instead of this License", "there is to it", "lgpl.html"),
+    ("Addendum: How to use this License", 1500, "permit their use in free software"),
+    ("Exhibit A - Source Code Form License Notice", 1000, "defined by the Mozilla Public License"),
+    ("Exhibit A - Mozilla Public License", 2000, "Source Code for Your Modifications"),
+]
+
+TITLE_WORDS = [
+    *"Apache Artistic Boost BSD CC0 Expat GNU ISC MIT Mozilla Unlicense zlib".split(),
+    *"Affero Clause Code Commons Creative Documentation Free General Legal Lesser Library".split(),
+    *"License Modified New Public Revised Simplified Software The Universal Version Zero".split(),
+    *"January February June August November 17th Appendix Definitions Preamble End".split(),
+    *("End of terms and conditions", "Statement of Purpose", "SPDX-License-Identifier"),
+    "Terms and conditions for use, reproduction, and distribution",
+]
+
 # The published wording of short licences and of the headers that longer ones prescribe.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -28,6 +81,17 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution."""
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions
@@ -59,7 +123,7 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
 terms of the GNU {kind} Public License as published by the Free Software Foundation, either version
 {version} of the License, or (at your option) any later version."""
 
@@ -67,42 +131,82 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+
+def _gnu_grants(kind: str, version: str) -> list[str]:
+    works = ("program", "library", "file")
+    return [_GNU_GRANT.format(work=work, kind=kind, version=version) for work in works]
+
+
 _TEXTS = {
-    "AGPL-3.0-or-later": [_GNU_GRANT.format(kind="Affero General", version=3)],
+    "AGPL-3.0-or-later": _gnu_grants("Affero General", "3"),
     "Apache-2.0": [_APACHE_GRANT, f"{_APACHE_GRANT}\n{_APACHE_REST}"],
     "BSD-2-Clause": [f"{_BSD_CONDITIONS}\n{_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{_BSD_CONDITIONS}\n{_BSD_NO_ENDORSEMENT}\n{_BSD_DISCLAIMER}"],
-    "GPL-2.0-or-later": [_GNU_GRANT.format(kind="General", version=2)],
-    "GPL-3.0-or-later": [_GNU_GRANT.format(kind="General", version=3)],
-    "ISC": [_ISC],
-    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
-    "MIT": [_MIT, f"The MIT License (MIT)\n{_MIT}"],
+    "GPL-2.0-or-later": _gnu_grants("General", "2"),
+    "GPL-3.0-or-later": _gnu_grants("General", "3"),
+    "ISC": [_ISC, _ISC.replace("and/or", "and")],
+    "LGPL-2.1-or-later": _gnu_grants("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": _gnu_grants("Lesser General", "3"),
+    "LicenseRef-All-Rights-Reserved": [RESERVATION],
+    "MIT": [_MIT, _MIT.replace("notice shall", "notice (including the next paragraph) shall")],
     "MPL-2.0": [_MOZILLA_HEADER],
+    "Zlib": [_ZLIB],
+}
+
+# Longer licences are known by what ``digest_catalogue`` gives for their published texts.
+_DIGESTS = {
+    "0BSD": "f846c4694ecf8c9b5528fbf08f61984b7a1bf035a4f1c018e085f5c8cf38cb43",
+    "Apache-2.0": "bddb254ef7adc3779b84339bdedc0db360ce8dceca50539b9f1a460baae02e1a",
+    "Artistic-1.0-Perl": "4db720e94d70722b9afc23b240ac5e8ba96a7f96e32ec886b347a34ee5b9c645",
+    "BSL-1.0": "142fdde1ccecdef1679187e535d95087f327ac49deb7d78b7c0103387a55dcd5",
+    "CC0-1.0": "d726c280bb8c39a5a51247140eb06d9daa8f3975bd7aa632f3f70f87feed9636",
+    "GFDL-1.2": "242cd5f8a4fd9146916aa437d7bde4198b6a63ad65cbbce66cccc5d2888de7ca",
+    "GFDL-1.3": "8988dd117f1f00d020f424acbf5e192b12bf8adbb11a0965e3ad74c4fe368fb2",
+    "GPL-1.0": "a63141a14e5775b3fb0e6d3a4af1c21a349e8e21e634ab0d966e78fbe3f9c473",
+    "GPL-2.0": "5ed634f76f61c8e1faafa53a89bcc2b56c5651f5798c7957eb83914d4c13d2db",
+    "GPL-3.0": "4f1c015a4a2ad5f2dd014536a737790972ec18df1e231eae3694c16736db1ec3",
+    "LGPL-2.0": "5d92fba1c8edb7404d0b5c683b410f4866411ecabdd4ab4ec2eb3c0c3d0f7ca0",
+    "LGPL-2.1": "a65b974bcc57e2eb91217538109cbc830c7a84208e8e72b7011b14ad99aa4dba",
+    "LGPL-3.0": "81e34eff7144699711a27abaafe9a3faf7488b0ed87f3c30cbfc344d019d6d65",
+    "MPL-1.1": "47f32c7afd08b43a8b5e73151b247ff904dd1b037b4300aa4130aade98ffd6fd",
+    "MPL-2.0": "a597271d8ea802e220dea4bb69db0c9ddc6e1dcb8ac9062761dd9289bb98e70b",
+    "Unlicense": "347e8bb3b488ccbc4e890d68c22af58044d89415fe1a8525acfa6e2b288904bc",
 }
 
 # Each licence by its SPDX id: what its terms allow, and the name that it goes by besides the id.
 _LICENSES = {
+    "0BSD": ("permissive", "Zero-Clause BSD"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3"),
     "AGPL-3.0-or-later": ("copyleft", "GNU Affero General Public License, version 3 or later"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0"),
+    "Artistic-1.0-Perl": ("permissive", "Artistic License"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD"),
+    "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("permissive", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2"),
     "GPL-2.0-or-later": ("copyleft", "GNU General Public License, version 2 or later"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3"),
     "GPL-3.0-or-later": ("copyleft", "GNU General Public License, version 3 or later"),
     "ISC": ("permissive", "ISC"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
+    "LGPL-2.1-or-later": ("copyleft", "GNU Lesser General Public License, version 2.1 or later"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3"),
+    "LGPL-3.0-or-later": ("copyleft", "GNU Lesser General Public License, version 3 or later"),
     "LicenseRef-All-Rights-Reserved": ("restricted", "proprietary"),
     "MIT": ("permissive", "MIT"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0"),
     "Unlicense": ("permissive", "Unlicense"),
+    "Zlib": ("permissive", "zlib"),
 }
 
 # A notice is one choice from each of these, with a licence's id or name before the last.
@@ -111,6 +215,13 @@ _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 _ENDINGS = ("", "license")
 
+NOTICE_OPENINGS = (*filter(None, _SUBJECTS), *_VERBS, "This program", "This Source", "SPDX")
+
+
+def known_digests() -> list[tuple[str, str, str]]:
+    """Rows of licence id, terms, and the digest of the licence's body."""
+    return [(name, _LICENSES[name][0], digest) for name, digest in _DIGESTS.items()]
+
 
 def known_licenses() -> list[tuple[str, str, str]]:
     """Rows of licence id, terms, and one text that stands for the licence."""

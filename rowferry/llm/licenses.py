@@ -1,16 +1,17 @@
 """Recognising licences by the digest of their canonical wording.
 
-Texts are normalised in the spirit of the SPDX matching guidelines and hash-joined to a catalogue.
-A match means that the wording is the licence's, in full; one changed word means no match.
+Texts are normalised, hashed, and joined to a catalogue of digests. A match means that the wording
+is the licence's, in full; one changed word means no match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column
-from rowferry.llm.license_texts import known_licenses
+from rowferry.llm.license_texts import known_digests, known_licenses
+from rowferry.llm.license_wording import with_wording
 from rowferry.operators.frames import constant_rows
 from rowferry.operators.joins import lookup_join
 from rowferry.storage import store
@@ -20,34 +21,21 @@ TERMS = ("permissive", "copyleft", "restricted")
 
 _MAX_BROADCAST_WORDINGS = 100_000
 
-# A copyright statement, with the reservation of rights that often follows it, or the number of a
-# list item. Either may stand behind comment signs. A wrapped line of a licence that merely starts
-# with the word "copyright" is no statement.
-_MARGIN = r"[^\p{L}\p{N}\n]{0,16}?"
-_COPYRIGHT = r"(?:copyright\h*(?:\(c\)|©|\d{4})|\(c\)\h*\d{4}|©)[^\n]*+"
-_RESERVATION = rf"(?:\n{_MARGIN}all rights reserved)?"
-_NOT_WORDING = rf"\n{_MARGIN}(?:{_COPYRIGHT}{_RESERVATION}|\d{{1,2}}[.)]\h)"
-_PUNCTUATION = r"[^a-z\n\p{L}\p{N}]+"
-
-# Spellings that mean the same in a licence, as they read without spaces and punctuation.
-_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "authorised": "authorized",
-    "favour": "favor",
-    "https": "http",
-    "licence": "license",
-    "organisation": "organization",
-    "owner": "holder",
-    "programme": "program",
-    "version": "v",
-    "whilst": "while",
-}
-
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """Common licences as ``license_id``, ``terms`` and ``text``. Add rows to recognise more."""
-    rows = known_licenses()
-    return constant_rows(spark, rows, license_id="string", terms="string", text="string")
+    """Common licences as ``license_id``, ``terms`` and ``digest``. Add rows to recognise more."""
+    names = {"license_id": "string", "terms": "string"}
+    short = digest_catalogue(constant_rows(spark, known_licenses(), **names, text="string"))
+    return short.union(constant_rows(spark, known_digests(), **names, digest="string"))
+
+
+def digest_catalogue(licenses: DataFrame) -> DataFrame:
+    """Turn ``license_id``, ``terms`` and ``text`` into catalogue rows, if there is any wording."""
+    worded = with_wording(licenses.select("license_id", "terms", "text"))
+    # Unlike a filter, this is not pushed down, where it would repeat every step of the wording.
+    wordings = F.explode(F.array_remove(F.array("whole"), "")).alias("wording")
+    known = worded.select("license_id", "terms", wordings)
+    return known.select("license_id", "terms", F.sha2("wording", 256).alias("digest"))
 
 
 def scan_licenses(
@@ -57,62 +45,57 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Look up each entire text in a catalogue, and each entire paragraph and line of it.
+    """Look up each entire text in a catalogue, and each entire licence, paragraph and line in it.
 
     Returns the id, the canonical ``digest`` of the text, ``is_license`` if the whole text is one,
-    the sorted ``licenses`` found at any level, and the strictest of their ``terms``, or null.
-    Case, spacing, punctuation, list numbers, copyright lines and equivalent spellings are ignored.
+    the sorted ``licenses`` that it is or carries, and the strictest of their ``terms``, or null.
+    "All rights reserved" after a copyright statement or before a grant counts only where nothing
+    else is found. See ``license_wording`` for what is ignored.
 
-    A null text is empty, and an empty one matches nothing. Repeated rows and rows without an id
-    each get a result; rows with the same id and digest get the same. Other columns are ignored.
+    A catalogue has ``license_id``, ``terms``, and a ``digest`` or a ``text``. Of licences with one
+    wording, the least id is reported.
+
+    A null text is empty, and an empty one matches nothing. A text of any length is read whole, and
+    an empty table gives no rows. Repeated rows and rows without an id each get a result; rows with
+    the same id and digest get the same. Other columns are ignored.
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("license_id", "terms", _joined(_canonical_lines("text")).alias("unit"))
-    known = known.where(F.col("unit") != "").withColumn("unit", _digest(F.col("unit")))
-    known = store(known.groupBy("unit").agg(F.min(F.struct("license_id", "terms")).alias("known")))
-
-    whole = _joined(F.col("lines"))
-    paragraphs = F.split(_joined(F.replace("lines", F.lit("\n\n"), F.lit(" "))), " ")
-    units = F.array_distinct(F.concat(F.array(whole), paragraphs, F.split("lines", "\n")))
-    texts = docs.select(
-        column(id_column).alias("id"), _canonical_lines(text_column).alias("lines")
-    ).select("id", _digest(whole).alias("digest"), units.alias("units"))
-    units = texts.select("id", "digest", F.posexplode_outer("units").alias("place", "unit"))
-    is_whole, is_known = F.col("place") == 0, F.col("known").isNotNull()
-    unit_digest = F.when(is_whole, F.col("digest")).otherwise(_digest(F.col("unit")))
-    units = units.withColumn("unit", unit_digest)
+    catalogue = digest_catalogue(catalogue) if "text" in catalogue.columns else catalogue
+    by_wording = catalogue.groupBy(F.col("digest").alias("unit"))
+    known = store(by_wording.agg(F.min(F.struct("license_id", "terms")).alias("known")))
+
+    texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    worded = with_wording(texts).select(
+        "id",
+        F.sha2("whole", 256).alias("digest"),
+        F.concat(F.array(F.lit(""), "reservation"), "parts").alias("units"),
+    )
+    is_whole, is_part, is_known = F.col("place") == 0, F.col("place") > 1, F.isnotnull("known")
+    units = worded.select("id", "digest", F.posexplode_outer("units").alias("place", "unit"))
+    units = units.withColumn("unit", F.when(is_whole, units.digest).otherwise(F.sha2("unit", 256)))
     if known.count() <= _MAX_BROADCAST_WORDINGS:
         looked_up = units.join(F.broadcast(known), "unit", "left")
     else:
         looked_up = lookup_join(units, known, ["unit"], ["id"])
 
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("known.terms"))
-    found = looked_up.where(is_whole | is_known).groupBy("id", "digest")
-    found = found.agg(
+    by_text = looked_up.where(is_whole | is_known).groupBy("id", "digest")
+    by_text = by_text.agg(
         F.count_if(is_whole).alias("n_rows"),
-        F.bool_or(is_whole & is_known).alias("is_license"),
-        F.sort_array(F.collect_set("known.license_id")).alias("licenses"),
-        F.max_by("known.terms", strictness).alias("terms"),
+        F.collect_set(F.when(is_whole, F.col("known"))).alias("as_whole"),
+        F.collect_set(F.when(is_part, F.col("known"))).alias("in_parts"),
+        F.collect_set("known").alias("anywhere"),
     )
-    return found.withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
-        F.col("id").alias(id_column), "digest", "is_license", "licenses", "terms"
+    # A licence's own sample notices and reservations say nothing more about it.
+    is_license = F.size("as_whole") > 0
+    found = (
+        F.when(is_license, F.col("as_whole"))
+        .when(F.size("in_parts") > 0, F.col("in_parts"))
+        .otherwise(F.col("anywhere"))
+    )
+    return by_text.withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
+        F.col("id").alias(id_column),
+        "digest",
+        is_license.alias("is_license"),
+        F.sort_array(F.array_distinct(found["license_id"])).alias("licenses"),
+        F.get(F.array_intersect(F.lit(list(TERMS[::-1])), found["terms"]), 0).alias("terms"),
     )
-
-
-def _canonical_lines(name: str) -> Column:
-    """The letters and digits of a text's wording, with its line feeds."""
-    text = F.concat(F.lit("\n"), F.lower(F.coalesce(column(name), F.lit(""))))
-    for written, meant in {"\r\n": "\n", "\r": "\n", "&": "and"}.items():
-        text = F.replace(text, F.lit(written), F.lit(meant))
-    text = F.regexp_replace(F.regexp_replace(text, _NOT_WORDING, "\n"), _PUNCTUATION, "")
-    for written, meant in _SPELLINGS.items():
-        text = F.replace(text, F.lit(written), F.lit(meant))
-    return text
-
-
-def _joined(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
-
-
-def _digest(text: Column) -> Column:
-    return F.sha2(text, 256)

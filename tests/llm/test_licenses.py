@@ -1,16 +1,56 @@
 """The copyright holders here are made up for the tests."""
 
+import re
 import textwrap
+from hashlib import sha256
+from importlib.metadata import files
+from pathlib import Path
 
 import pytest
 
 from rowferry.llm import licenses
 from rowferry.llm.license_texts import known_licenses
+from rowferry.llm.license_wording import SPELLINGS
 from rowferry.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, documents, runs_python, with_clashing_columns
 from tests.support import rows_of
 
 NOTHING = (False, [], None)
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The licences that Debian and its relatives install, with their ids and terms.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic-1.0-Perl", "permissive"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "permissive"),
+    **{name: (name, "copyleft") for name in "GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: (f"{name}.0", "copyleft") for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()},
+}
+
+
+def plain_digest(text: str) -> str:
+    """Normalise a text without copyright statements word by word."""
+    kept, after_stop = [], True
+    for word in text.lower().split():
+        for written, meant in SPELLINGS.items():
+            word = word.replace(written, meant)
+        letters = "".join(filter(str.isalnum, word))
+        if after_stop and re.fullmatch(r"\W*(\d\d?|[a-h])[.)]", word):
+            after_stop = False
+            continue
+        kept.append(letters)
+        after_stop = word[-1] in ".:;" or (after_stop and not letters)
+    return sha256("".join(kept).encode()).hexdigest()
+
+
+def findings(spark, texts) -> list[tuple]:
+    return [row[1:] for row in sorted(rows_of(scan_licenses(documents(spark, list(texts)))))]
+
+
+def one_line(text: str) -> str:
+    return " ".join(text.split())
 
 
 def wording(license_id: str) -> str:
@@ -23,6 +63,8 @@ def test_layout_and_spelling_do_not_matter_but_every_word_does(strict_spark, mon
     mit, bsd = wording("MIT"), wording("BSD-3-Clause")
     commented = textwrap.indent(textwrap.fill(mit.upper(), 33), " * ").replace("\n", "\r\n")
     bulleted = bsd.replace("1.", "*").replace("2.", "*").replace("HOLDER OR", "OWNER OR")
+    named = bsd.replace("the copyright holder", "Acme, Inc.").replace("THE COPYRIGHT", "ACME")
+    spaced, is_bsd = named.replace(".\n", ".\n\n"), (True, ["BSD-3-Clause"], "permissive")
     cases = {
         f"MIT Licence\n\n// Copyright (c) 2031 Nobody\n{commented}": (True, ["MIT"], "permissive"),
         f"© Acme & Co\nAll rights reserved.\n\n{bulleted}": (True, ["BSD-3-Clause"], "permissive"),
@@ -35,6 +77,15 @@ def test_layout_and_spelling_do_not_matter_but_every_word_does(strict_spark, mon
         "# SPDX-License-Identifier: GPL-3.0-or-later": (True, ["GPL-3.0-or-later"], "copyleft"),
         mit.replace("free of charge", "for a fee"): NOTHING,
         "This is not released under the MIT License.": NOTHING,
+        f"MIT License Copyright 2031 A. Nobody {one_line(mit)}": (True, ["MIT"], "permissive"),
+        "© 2031 Acme Inc. Licensed under CC BY-NC 4.0.": (True, ["CC-BY-NC-4.0"], "restricted"),
+        f"Copyright (c) 2031 Acme\n\nAll rights reserved.\n\n{named}": is_bsd,
+        f"# Copyright The Acme Authors\n# All rights reserved.\n{named}": is_bsd,
+        f"x = 1\n# (c) 2031 Acme. All rights reserved.\n{spaced}\nx = 2": (False, *is_bsd[1:]),
+        "News.\nCopyright 2031 Acme. All rights reserved.": (False, [RESERVED], "restricted"),
+        f"{mit}\n\nPhoto by Acme.\nAll rights reserved.": (False, [RESERVED, "MIT"], "restricted"),
+        f"Not for commercial use.\n{mit}": (False, ["MIT"], "permissive"),
+        "Everyone is permitted to copy and distribute verbatim copies" + "a𐐀" * 20_000: NOTHING,
         **dict.fromkeys(ODD_TEXTS, NOTHING),
     }
     scanned = scan_licenses(documents(strict_spark, list(cases)))
@@ -44,9 +95,33 @@ def test_layout_and_spelling_do_not_matter_but_every_word_does(strict_spark, mon
 
 def test_an_own_catalogue_repeated_rows_and_empty_tables(spark):
     entries = [("House", "restricted", "House rules apply."), ("Blank", "permissive", "...")]
+    entries += [("Same wording", "permissive", "© 2031 Acme. House rules apply!")]
     catalogue = spark.createDataFrame(entries, "license_id string, terms string, text string")
     rows = [(1, "HOUSE-RULES apply"), (1, "HOUSE-RULES apply"), (None, ""), (None, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string"))
     found = scan_licenses(docs, catalogue).select("licenses", "doc_id")
     assert sorted(rows_of(found)) == [([], None), ([], None), (["House"], 1), (["House"], 1)]
     assert scan_licenses(docs.limit(0), catalogue).isEmpty()
+
+
+@pytest.mark.skipif(not (SYSTEM_FOLDER / "CC0-1.0").exists(), reason="no system licence texts")
+def test_published_licences_match_whole_with_or_without_appendix_and_line_breaks(spark):
+    texts = [(SYSTEM_FOLDER / name).read_text() for name in SYSTEM_LICENSES]
+    bare = [re.split("END OF TERMS|ADDENDUM:|EXHIBIT A|Exhibit A - ", text)[0] for text in texts]
+    expected = [(True, [license_id], terms) for license_id, terms in SYSTEM_LICENSES.values()]
+    gpl = (SYSTEM_FOLDER / "GPL-3").read_text()
+    altered = [gpl.replace("60 days", "6 days"), f"{texts[0]}\nYou may not sell the software."]
+
+    found = findings(spark, [*texts, *bare, *map(one_line, texts), *altered, gpl])
+    assert [row[1:] for row in found[:-3]] == expected * 3
+    assert "GPL-3.0" not in found[-3][2]
+    assert found[-2][1:] == (False, ["Apache-2.0"], "permissive")
+    assert found[-1][0] == plain_digest(gpl[gpl.index("Everyone is") : gpl.index("END OF TERMS")])
+
+
+def test_bundled_licences_are_found_and_other_texts_digest_as_by_hand(spark):
+    bundle = next(file for file in files("pyarrow") if file.name == "LICENSE.txt").read_text()
+    prose = ["Two things: 1. a known error; (b) R&D, whilst it lasts.", *filter(None, ODD_TEXTS)]
+    (_, is_license, carried, _), *others = findings(spark, [bundle, *prose])
+    assert not is_license and {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MIT"} <= set(carried)
+    assert [digest for digest, *_ in others] == list(map(plain_digest, prose))
