@@ -19,20 +19,17 @@ import unicodedata
 from collections.abc import Callable, Hashable, Sequence
 from functools import partial
 from itertools import pairwise
-from os.path import commonprefix
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from rowferry.llm.mark_stacks import MarkStack, classed_parts
+from rowferry.llm.tokenizer_files import CONTRACTIONS, marks_word_ends, merge_pairs
 from rowferry.llm.words import Ragged, bounds_of
 
-# The kind of tokenizer that is understood: how it normalises a text and cuts it into pieces.
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 _HALF_CONTRACTIONS = ("'r", "'v", "'l")
-_PIECES = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-_NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 # No character below this one combines with what stands before it. Above it marks do, and Hangul
 # vowels and final consonants.
@@ -87,10 +84,10 @@ class PrefixCounter:
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
-        _require_supported(settings)
+        if not marks_word_ends(settings):
+            raise ValueError("only a lower-casing byte BPE with word-end marks is supported")
         model = settings["model"]
-        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
+        self._ranks = {pair: rank for rank, pair in enumerate(merge_pairs(settings))}
         self._word_end = model["end_of_word_suffix"]
         self._tokens = set(model["vocab"])
         bodies = {token.removesuffix(self._word_end) for token in self._tokens}
@@ -103,6 +100,7 @@ class PrefixCounter:
         self._normalize = tokenizer.normalizer.normalize_str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
 
+        self._parts = _Memo(classed_parts)
         self._joining = _Memo(self._joins)
         self._neighbours = _Memo(self._are_neighbours)
         self._forget_steps()
@@ -168,32 +166,26 @@ class PrefixCounter:
                 gains.append(last_gain[state])
                 continue
             if len(cluster) <= 1:
-                counted, written, trail = last_gain[state], "", [(anchor, 0)]
-            cluster += char
-            if len(cluster) <= _LONGEST_STEP:
-                state = steps[cluster][anchor]
+                counted, stack = last_gain[state], None
+            if len(cluster) < _LONGEST_STEP:
+                state = steps[cluster + char][anchor]
                 total = last_gain[state]
             else:
-                before, written = written, self._normalize(cluster)
-                state, total = self._retrace(trail, before, written)
+                stack = stack or MarkStack(cluster, self._normalize, self._parts.__getitem__)
+                stack.add(char)
+                state, total = stack.walk(anchor, self._take_step)
+            cluster = (cluster + char)[-_LONGEST_STEP:]
             gains.append(total - counted)
             counted = total
         return gains
 
-    def _retrace(self, trail: list[tuple[int, int]], before: str, after: str) -> tuple[int, int]:
-        """Update the state and count at each prefix of a normal form, from where it has changed."""
-        kept = len(before if after.startswith(before) else commonprefix([before, after]))
-        del trail[kept + 1 :]
-        state, total = trail[-1]
-        for char in after[kept:]:
-            state = self._steps[char][state]
-            total += self._last_gain[state]
-            trail.append((state, total))
-        return state, total
+    def _take_step(self, state: int, char: str) -> tuple[int, int]:
+        state = self._steps[char][state]
+        return state, self._last_gain[state]
 
     def _joins(self, text: str) -> bool:
         """Whether the last character can change how those before it are normalised."""
-        if unicodedata.combining(unicodedata.normalize("NFD", text[-1])[0]):
+        if self._parts[text[-1]][0][1]:
             return True
         apart = self._normalize(text[:-1]) + self._normalize(text[-1])
         return not text[-1].isspace() and self._normalize(text) != apart
@@ -229,7 +221,7 @@ class PrefixCounter:
         continues = run != "" and run == open_run
         if not continues:
             starts = (("", "", 0),)
-        if opening + char in _CONTRACTIONS:
+        if opening + char in CONTRACTIONS:
             run, symbols, starts = "", opening + char, (("", "", before_opening),)
         if opening + char in _HALF_CONTRACTIONS:
             opening += char
@@ -279,15 +271,3 @@ class PrefixCounter:
 def _may_combine(code: int) -> bool:
     """A character that Python does not know yet may be a mark to the library."""
     return code in _HANGUL_ENDINGS or unicodedata.category(chr(code)) in ("Mn", "Mc", "Cn")
-
-
-def _require_supported(settings: dict) -> None:
-    normalizers = (settings["normalizer"] or {}).get("normalizers", [])
-    splitters = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-    if (
-        not settings["model"].get("end_of_word_suffix")
-        or [step["type"] for step in normalizers] != _NORMALIZERS
-        or [step["type"] for step in splitters] != ["Split", "ByteLevel"]
-        or splitters[0]["pattern"] != {"Regex": _PIECES}
-    ):
-        raise ValueError("only a lower-casing byte BPE with word-end marks is supported")

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import column
 from rowferry.llm.prefix_counter import PrefixCounter
 from rowferry.llm.rows import pack, unpack
+from rowferry.llm.tokenizer_files import read_definition
 from rowferry.llm.words import text_chunks
 
-_MAX_TOKENIZER_BYTES = 64 << 20
-
 # The more words advance together, the more of their steps are the same.
 _CHUNK_BYTES = 3 << 20
 
@@ -27,15 +26,13 @@ def with_prefix_counts(
 
     ``prefix_tokens[i]`` is the exact number of tokens of the first ``i`` code points, encoded on
     their own. It can be stored, and the functions below then answer from it alone. A null text is
-    empty, with the table ``[0]``; repeated rows are each counted.
+    empty, with the table ``[0]``; repeated rows are each counted, and an empty table stays empty.
+    Texts, words and stacks of combining marks of any length are counted whole, in linear time.
 
     The tokenizer file is read where the job is submitted and sent to the executors. See
     ``PrefixCounter`` for the kind that is understood.
     """
-    path = Path(tokenizer_path)
-    if path.stat().st_size > _MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} is too large to be a tokenizer")
-    definition = path.read_text(encoding="utf-8")
+    definition = read_definition(tokenizer_path)
     PrefixCounter(definition)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 

@@ -1,4 +1,6 @@
 import os
+import random
+import time
 import tracemalloc
 from pathlib import Path
 
@@ -69,6 +71,23 @@ def test_a_tall_stack_of_marks_takes_little_memory(counter, count):
     assert table[-1] == count(text) and peak < 16 << 20
 
 
+@pytest.mark.parametrize("base", ["", "'", *"aÉİαส", "\N{HANGUL CHOSEONG KIYEOK}"])
+def test_every_prefix_of_a_stack_with_queues_counts_as_if_encoded_alone(counter, count, base):
+    rng = random.Random(base)
+    stacks = ("".join(rng.choices(rng.sample(MARKS, n), k=120)) for n in (1, 2, 4, 10))
+    # The library's tables are older than the first of these marks; the second never moves.
+    text = base + f"{chr(0x1AC1)}{chr(0x34F)}{base}".join(stacks)
+    assert list(counter.tables([text])[0]) == [count(text[:end]) for end in range(len(text) + 1)]
+
+
+@pytest.mark.parametrize("marks", [MARKS[0], MARKS], ids=["one mark", "mixed classes"])
+def test_a_hundred_thousand_marks_count_exactly_in_seconds(counter, count, marks):
+    text, started = "a" + "".join(random.Random(0).choices(marks, k=100_000)), time.process_time()
+    table = counter.tables([text])[0]
+    assert time.process_time() - started < 15
+    assert all(table[end] == count(text[:end]) for end in (777, 50_000, len(text)))
+
+
 def test_forgetting_steps_changes_no_count(counter, count, monkeypatch):
     monkeypatch.setattr(prefix_counter, "_MAX_STATES", 5)
     text = "Unforgettable counts, recomputed whenever memory's short"
