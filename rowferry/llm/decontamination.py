@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column
-from rowferry.llm.rows import pack, unpack
+from rowferry.llm.rows import pack, row_hash, unpack
 from rowferry.llm.winnowing import ItemIndex, fingerprints, item_fingerprints
 from rowferry.llm.words import NOT_ALPHANUMERIC, Ragged, hash_words, text_chunks, text_slices
 from rowferry.operators.joins import Lookup, lookup_join, star_join
@@ -40,7 +40,8 @@ def mark_contamination(
     - ``contaminated``: some words are hit, and at least ``percent`` of them.
 
     A null text has no words, on either side. Items that share an id count as one; an item without
-    one marks words but is not in ``item_ids``. Repeated rows are each marked alike.
+    one marks words but is not in ``item_ids``. Repeated rows are each marked alike. Texts of any
+    length are searched whole. No documents give no rows, and an empty benchmark marks nothing.
 
     A benchmark that measures up to ``max_broadcast_bytes`` is joined inside the scan, and the
     corpus is not shuffled. A larger one is joined by a shuffle, with the same result.
@@ -139,7 +140,8 @@ def _join_by_shuffle(rows: DataFrame, items: DataFrame, window: int) -> DataFram
     hits = star_join(store(matches.drop("hash").distinct()), sides, ["digest", "item"])
     spans = hits.mapInArrow(extend, f"digest binary, span {_span_type(items)}")
     by_text = spans.groupBy("digest").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    return lookup_join(rows, store(by_text), ["digest"], ["row"]).select(
+    rows = rows.withColumn("content", row_hash())
+    return lookup_join(rows, store(by_text), ["digest"], ["content"]).select(
         "row", _count_words().alias("n_words"), F.coalesce("spans", F.array()).alias("spans")
     )
 

@@ -12,9 +12,9 @@ can cost, and climbs that have met with the same hash, as those of intact rows d
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -257,7 +257,7 @@ def _build(nodes: pa.Table, level: int, n_levels: int) -> pa.Table:
         made.append(pa.table([node, hashes, parent, left, right], _LINKS.split()[::2]))
 
         pairs = zip(hashes.filter(~is_right).to_pylist(), right.filter(~is_right).to_pylist())
-        joined = [hashlib.sha256((one + (two or b"")).hex().encode()).digest() for one, two in pairs]
+        joined = [sha256((one + (two or b"")).hex().encode()).digest() for one, two in pairs]
         own = [values[~is_right] for values in (tree, size, top, parent)]
         nodes = pa.table([*own, pa.array(joined, hashes.type)], nodes.column_names[:5])
         is_top = (parent == top)[~is_right]

@@ -35,6 +35,11 @@ def unpack(packed: DataFrame, /, **results: Column) -> DataFrame:
     )
 
 
+def row_hash() -> Column:
+    """A hash of what ``pack`` put away. It goes through JSON, as Spark cannot hash a map."""
+    return F.xxhash64(F.to_json("row"))
+
+
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A draw from (0, 1] that depends only on the seed and the values, so retries repeat it."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 1) / float(1 << 53)

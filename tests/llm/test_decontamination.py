@@ -107,3 +107,13 @@ def test_an_empty_benchmark_drops_nothing(spark, limit):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     kept = drop_contaminated(docs, benchmark, max_broadcast_bytes=limit)
     assert sorted(rows_of(kept)) == rows_of(docs)
+
+
+@pytest.mark.parametrize("limit", [16 << 20, 0], ids=["in the scan", "shuffled"])
+def test_a_map_column_is_carried_past_a_hot_text(strict_spark, limit):
+    docs = documents(strict_spark, ["the question"] * 40 + ["other"])
+    docs = docs.withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    items = strict_spark.createDataFrame([(1, "The question?")], "item_id bigint, text string")
+    kept = drop_contaminated(docs, items, max_broadcast_bytes=limit)
+    assert rows_of(kept) == [(40, "other", [("id", 40)])]
+    assert drop_contaminated(docs.limit(0), items, max_broadcast_bytes=limit).isEmpty()
