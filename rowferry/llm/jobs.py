@@ -60,14 +60,17 @@ def similar_embeddings(
 def shard_manifest(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Shuffle the documents into shards, and list each one's place, stored size and checksum.
 
-    The size includes an 8-byte id. The shards are even in ``rows``, which is their ``law``. Adding
-    a shard deals all rows anew, so there is no ``grown_shard``.
+    The size includes an 8-byte id, and a null text has the checksum 0, like an empty one. The
+    shards are even in ``rows``, which is their ``law``. Adding a shard deals all rows anew, so
+    there is no ``grown_shard``. The texts are read once, and none is shuffled or stored.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return assign_shards(docs, n_shards).select(
+    measured = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 8).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return assign_shards(store(measured), n_shards).select(
+        *measured.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

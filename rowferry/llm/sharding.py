@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column, quotient
-from rowferry.llm.rows import pack, unpack
+from rowferry.llm.rows import pack, row_hash, unpack
 from rowferry.llm.words import GOLDEN, mix
 from rowferry.operators.numbering import NumberedTable
 from rowferry.storage import output_folder
@@ -72,13 +72,15 @@ def assign_shards(
     Rows are numbered by id, and the numbers are permuted and dealt to the shards in turn. So the
     shards differ by at most one row, slots run from 0 without gaps, and the result does not depend
     on how the input is partitioned. Null ids come first, and rows that share an id are ordered by
-    a hash of their content. Repeated rows each get a place of their own.
+    a hash of their content. Repeated rows each get a place of their own, whatever the length of
+    their texts, and an empty table stays empty. All columns are sorted along, so leave out those
+    that are not needed.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
     spark = rows.sparkSession
     packed = pack(rows, id=column(id_column))
-    ordered = packed.withColumn("content", F.xxhash64(F.to_json("row"))).orderBy("id", "content")
+    ordered = packed.withColumn("content", row_hash()).orderBy("id", "content")
     numbered = NumberedTable.write(ordered.select("row"), output_folder(spark, None, "numbered"))
     permutation = FeistelPermutation(numbered.n_rows, seed)
 

@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -5,11 +6,45 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rowferry.llm.jobs import shard_manifest
 from rowferry.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import rows_of
 
 
+def scrambled(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value %= 1 << 64
+        value = (value ^ value >> shift) * factor % (1 << 64)
+    return value ^ value >> 31
+
+
+def place_by_hand(number: int, size: int, seed: int = 0) -> int:
+    """The Feistel network with cycle walking, in whole numbers, for one row."""
+    half = next(1 << bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, half)
+    for turn in range(1, 9):
+        key = scrambled(scrambled(seed) + turn * 0x9E3779B97F4A7C15)
+        left, right = right, left ^ scrambled(right + key) % half
+    place = right * half + left
+    return place if place < size else place_by_hand(place, size, seed)
+
+
+def test_the_manifest_equals_one_made_row_by_row_and_stores_no_text(spark, generated_dir):
+    docs = pq.read_table(f"{generated_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    expected = []
+    for number, doc in enumerate(docs):
+        data, (slot, shard) = doc["text"].encode(), divmod(place_by_hand(number, len(docs)), 24)
+        expected.append((doc["doc_id"], len(data) + 8, zlib.crc32(data), "rows", shard, slot, None))
+    manifest = shard_manifest(spark, generated_dir)
+    assert sorted(rows_of(manifest)) == expected
+    assert "string" not in spark.read.parquet(*manifest.inputFiles()).schema.simpleString()
+
+
+def test_an_empty_table_has_no_places(spark):
+    assert assign_shards(documents(spark, []), 24).isEmpty()
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, numbers = FeistelPermutation(size, seed=-3), np.arange(size)
