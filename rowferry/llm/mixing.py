@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column, constant_array
-from rowferry.llm.rows import pack, uniform, unpack
+from rowferry.llm.rows import pack, row_hash, uniform, unpack
 from rowferry.operators.joins import lookup_join
 from rowferry.operators.numbering import number_rows, sum_before
 from rowferry.storage import store
@@ -78,6 +78,7 @@ def plan_mix(
     any other. A row of null or no size gets no copies. Rows whose quality is null, NaN or not
     positive are drawn last. The draw depends on the seed, the id and the text, so reruns agree.
     Rows that repeat all of these are drawn one after another, for as long as the target has room.
+    A text of any length is measured and taken whole, and an empty table stays empty.
     """
     usual = measure_texts(column(id_column), column(text_column), seed)
     size = usual["size"] if size is None else size.cast("bigint")
@@ -115,16 +116,13 @@ def mix_sources(
     source_column: str = "source",
     **settings: Column | int,
 ) -> DataFrame:
-    """The mix itself: each row as often as ``plan_mix`` says, with unchanged columns."""
-    given = [name for name in ("size", "quality", "draw") if name in settings]
-    measures = {name: settings.pop(name) for name in given}
-    rows = pack(
-        docs,
-        doc_id=column(id_column),
-        text=column(text_column),
-        source=column(source_column),
-        **measures,
-    )
+    """The mix itself: each row as often as ``plan_mix`` says, with unchanged columns.
+
+    Measuring costs far more than reading, so the rows are stored once with their measures.
+    """
+    usual = measure_texts(column(id_column), column(text_column), settings.pop("seed", 0))
+    measures = {name: settings.pop(name, measure) for name, measure in usual.items()}
+    rows = store(pack(docs, doc_id=column(id_column), source=column(source_column), **measures))
     planned = plan_mix(rows, weights, **{name: F.col(name) for name in measures}, **settings)
     return unpack(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
@@ -187,7 +185,7 @@ def _split_ties(placed: DataFrame) -> DataFrame:
     is_tied = F.col("room").isNotNull() & (F.col("key") == F.col("last_key"))
     # The serial number lets the sort spread equal rows. Stored, it is the same after a retry.
     tied = store(placed.where(is_tied).withColumn("serial", F.monotonically_increasing_id()))
-    summed = _with_size_before(tied, F.xxhash64(F.to_json("row")), "serial")
+    summed = _with_size_before(tied, row_hash(), "serial")
     split = summed.withColumn("drawn", F.col("before") + F.col("size") / 2 < F.col("room"))
     return placed.where(~is_tied).unionByName(split.select(placed.columns))
 

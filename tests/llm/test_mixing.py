@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -38,6 +39,30 @@ def test_capped_sources_pass_their_share_on_and_targets_are_met(strict_spark):
         assert {row["copies"] for row in own} <= {epochs, min(epochs + 1, 3)}
 
 
+def test_copies_equal_those_of_sorting_the_keys_and_summing_by_hand(spark):
+    rng, shares = random.Random(1), {"a": 0.5, "b": 0.3, "c": 0.2}
+    rows = [
+        (doc_id, rng.choice("abbcc"), rng.randint(1, 90), rng.uniform(0.1, 1), rng.random())
+        for doc_id in range(3000)
+    ]
+    total, expected = sum(row[2] for row in rows), {}
+    for source, share in shares.items():
+        own = sorted((-math.log(u) / q, size, at) for at, s, size, q, u in rows if s == source)
+        epochs, left = divmod(share * total, sum(size for _, size, _ in own))
+        for _, size, doc_id in own:
+            expected[doc_id], left = epochs + (size / 2 < left), left - size
+
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "n", "q", "u"])
+    weights = spark.createDataFrame(list(shares.items()), ["source", "weight"])
+    planned = plan_mix(docs, weights, size=F.col("n"), quality=F.col("q"), draw=F.col("u"))
+    assert dict(rows_of(planned.select("doc_id", "copies"))) == expected
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    assert mix_sources(docs, cyclic_weights(docs, [1])).isEmpty()
+
+
 def test_documents_are_drawn_in_proportion_to_quality_and_alike_in_every_run(spark):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'s' AS source", "'w' AS text")
     settings = {"quality": F.get(F.lit([1.0, 4.0, float("nan")]), docs.doc_id % 3), "budget": 1000}
