@@ -51,14 +51,15 @@ def unescape(text: Column) -> Column:
 
 
 class PartVisitor(ABC):
-    """Turns each type of part into a value. A part of a null or unknown type counts as text."""
+    """Turns each type of part into a value."""
 
     def visit(self, part: Column) -> Column:
-        """The value of a part of any type."""
+        """The value of any part. One of a null or unknown type is text unless it has a ``uri``."""
         return (
             F.when(part["type"] == "image", self.image(part))
             .when(part["type"] == "audio", self.audio(part))
             .when(part["type"] == "document", self.document(part))
+            .when(~part["type"].eqNullSafe("text") & part["uri"].isNotNull(), self.other(part))
             .otherwise(self.text(part))
         )
 
@@ -78,12 +79,17 @@ class PartVisitor(ABC):
     def document(self, part: Column) -> Column:
         """The value of a part with ``uri`` and ``pages``."""
 
+    @abstractmethod
+    def other(self, part: Column) -> Column:
+        """The value of a part of any other type that has a ``uri``, such as a video."""
+
 
 @dataclass(frozen=True)
 class Placeholders(PartVisitor):
     """Flattens a part to its ``text`` and ``attachment``, with the tokens a model expands it to.
 
-    A size that is missing, not positive or not finite counts as one patch, token or page.
+    A size that is missing, not positive or not finite counts as one patch, token or page. An
+    attachment of an unknown type keeps its type and its place, and counts as one token.
     """
 
     patch_pixels: int = 28
@@ -105,9 +111,12 @@ class Placeholders(PartVisitor):
         n_tokens = self._units(part["pages"]) * self.tokens_per_page
         return self._placeholder("document", part, n_tokens)
 
+    def other(self, part: Column) -> Column:
+        return self._placeholder("attachment", part, F.lit(1).cast("bigint"))
+
     def _placeholder(self, kind: str, part: Column, n_tokens: Column) -> Column:
         attachment = F.struct(
-            F.lit(kind).alias("type"), part["uri"].alias("uri"), n_tokens.alias("n_tokens")
+            part["type"].alias("type"), part["uri"].alias("uri"), n_tokens.alias("n_tokens")
         )
         return self._flat(F.lit(f"<|{kind}|>"), attachment)
 
@@ -130,13 +139,13 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``content_part``.
 
     Returns a row per ``conv_id`` and ``page``, of ``n_pages``. A page holds up to ``page_turns``
-    turns, so a conversation of any length is formatted by many tasks and no row grows without
-    bound. It has ``n_turns``, the ``text``, the ``loss_spans`` (``start`` and ``end`` in code
-    points from 0) of what ``trained_role`` says, the ``attachments`` and ``attachment_tokens``.
+    whole turns, however long each is, so a conversation of many turns is formatted by many tasks.
+    It has ``n_turns``, the ``text``, the ``loss_spans`` (``start`` and ``end`` in code points from
+    0) of what ``trained_role`` says, the ``attachments`` and ``attachment_tokens``.
 
     Turns are ordered by number, null last, and then by role and content; repeated rows are all
     kept. A null role, part or text is empty. Rows without an id form one conversation. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no pages.
     """
     if page_turns < 1:
         raise ValueError("page_turns must be positive")

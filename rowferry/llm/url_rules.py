@@ -40,7 +40,7 @@ def judge_urls(
     the path on to ``?`` or ``#``. A null URL, or one without ``://``, has both empty. A rule with
     a null path fits every path, and one with a null host nothing. Repeated rows are each judged,
     and columns named like the added ones are replaced. All columns travel through the sorts, so
-    leave out large ones.
+    leave out large ones. No pages give no rows, and no rules the default for all.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

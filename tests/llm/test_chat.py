@@ -42,6 +42,15 @@ def test_parts_become_placeholders_with_attachments_in_order(spark):
     assert page.attachment_tokens == 554
 
 
+def test_a_part_of_an_unknown_type_keeps_its_attachment_or_its_text(spark):
+    parts = [{"type": "video", "uri": "leap.mp4"}, {"type": "aside", "text": "!"}, {"uri": "x.bin"}]
+    turns = spark.createDataFrame([(1, 0, "user", parts)], TURNS)
+    (page,) = format_conversations(turns).collect()
+    assert page.text == "<|im_start|>user<|im_sep|><|attachment|>!<|attachment|><|im_end|>\n"
+    assert page.attachments == [("video", "leap.mp4", 1), (None, "x.bin", 1)]
+    assert format_conversations(turns.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("page_turns", [1000, 4])
 def test_hostile_turns_read_back_unchanged(strict_spark, page_turns):
     rng = random.Random(0)
