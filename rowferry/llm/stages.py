@@ -1,49 +1,108 @@
-"""Running the stages of a corpus job so that it can be stopped and started again."""
+"""Running the stages of a corpus job so that it can be stopped, changed and started again."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.storage import exists, full_uri, read_note, store, write_note
+from rowferry.functions.columns import column
+from rowferry.llm.rows import pack, row_hash
+from rowferry.storage import exists, full_uri, read_note, scratch_tables, store, write_note
 
 log = logging.getLogger(__name__)
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+class Stage(NamedTuple):
+    """One step of a job. A plain pair of name and function will do too.
+
+    Attributes:
+        apply: Takes the session, the previous stage's result and the folder of tables.
+        tables: The other tables of that folder which it reads.
+        settings: Whatever else decides its result. It is compared by its ``repr``.
+        write: Stores the result as Parquet at a new path.
+        folder: What that path is called, if not like the stage.
+    """
+
+    name: str
+    apply: Callable[[SparkSession, DataFrame, str], DataFrame]
+    tables: Sequence[str] = ()
+    settings: object = None
+    write: Callable[[DataFrame, str], object] = store
+    folder: str | None = None
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A table's columns, size and summed row hashes. Order and file layout make no difference."""
+    n_rows, total = pack(rows).agg(F.count("*"), F.sum(row_hash().cast("decimal(38,0)"))).first()
+    return f"{n_rows} rows of {rows.schema.simpleString()}, summing to {total or 0}"
 
 
 def run_stages(
-    docs: DataFrame, stages: Sequence[tuple[str, Stage]], data_dir: str, out_dir: str
+    docs: DataFrame,
+    stages: Sequence[Stage | tuple],
+    data_dir: str,
+    out_dir: str,
+    *,
+    recompute: bool = False,
 ) -> DataFrame:
     """Apply each stage to the stored result of the one before, and return the last result.
 
-    A stage is written to ``<out_dir>/<name>``, and then ``<name>.json`` records the folder and its
-    number of rows. A later run skips the stages that have such a record. It leaves what a broken
-    attempt wrote untouched, and writes to ``<name>-2`` and so on instead.
+    A stage is written to its folder in ``out_dir``. Then the scratch tables that it made are
+    released, and ``<name>.json`` records the folder, its number of rows, and a fingerprint of all
+    that went into it. A later run skips the stages whose record still holds. It leaves what a
+    broken attempt wrote untouched, and writes to ``<folder>-2`` and so on instead.
 
-    An ``out_dir`` belongs to one ``data_dir``, one number of documents and one order of stages;
-    anything else is refused. Changed settings of a stage are not noticed, and need a new folder.
+    If the documents, a stage's tables or settings, or the order of stages have changed, the run is
+    refused. With ``recompute``, the first stage that is affected and those after it are run again
+    into new folders, and recorded in ``<name>-2.json`` and so on.
     """
     spark = docs.sparkSession
-    origin = {"data_dir": full_uri(spark, data_dir), "documents": docs.count(), "stages": []}
-    for name, stage in stages:
-        origin["stages"].append(name)
-        record = read_note(spark, f"{out_dir}/{name}.json")
+    upstream = {"data_dir": full_uri(spark, data_dir), "documents": fingerprint(docs)}
+    for stage in (Stage(*given) for given in stages):
+        inputs = {**upstream, "settings": repr(stage.settings)}
+        for table in stage.tables:
+            inputs[table] = fingerprint(spark.read.parquet(f"{data_dir}/{table}.parquet"))
+        record = _earlier_record(spark, f"{out_dir}/{stage.name}", inputs, recompute)
         if record is None:
-            folder = _unused_name(spark, out_dir, name)
-            written = store(stage(spark, docs, data_dir), f"{out_dir}/{folder}")
-            record = {"origin": origin, "folder": folder, "rows": written.count()}
-            write_note(spark, f"{out_dir}/{name}.json", record)
-        elif record["origin"] != origin:
-            raise ValueError(f"{out_dir} was made from {record['origin']}; use a new folder")
-        log.info("%s: %d rows", name, record["rows"])
-        docs = spark.read.parquet(f"{out_dir}/{record['folder']}")
+            folder = _unused(spark, out_dir, stage.folder or stage.name)
+            with scratch_tables(spark):
+                result = stage.apply(spark, docs, data_dir)
+                stage.write(result, f"{out_dir}/{folder}")
+            record = {"inputs": inputs, "folder": folder, "schema": result.schema.jsonValue()}
+            record["rows"] = _read(spark, out_dir, record).count()
+            write_note(spark, f"{out_dir}/{_unused(spark, out_dir, stage.name, '.json')}", record)
+        log.info("%s: %d rows in %s/%s", stage.name, record["rows"], out_dir, record["folder"])
+        docs, upstream = _read(spark, out_dir, record), {"previous stage": record["folder"]}
     return docs
 
 
-def _unused_name(spark: SparkSession, parent: str, name: str) -> str:
-    names = (f"{name}-{attempt}" if attempt > 1 else name for attempt in count(1))
-    return next(free for free in names if not exists(spark, f"{parent}/{free}"))
+def _earlier_record(spark: SparkSession, stem: str, inputs: dict, recompute: bool) -> dict | None:
+    """The record of a stage that ran on these very inputs, if there is one."""
+    records = list(takewhile(bool, (read_note(spark, path) for path in _numbered(stem, ".json"))))
+    same = next((record for record in records if record.get("inputs") == inputs), None)
+    if records and same is None and not recompute:
+        differences = inputs.items() ^ records[-1].get("inputs", {}).items()
+        changed = sorted({name for name, _ in differences})
+        problem = f"{', '.join(changed)} changed since {stem} was made"
+        raise ValueError(f"{problem}; ask to recompute, or use a new folder")
+    return same
+
+
+def _read(spark: SparkSession, out_dir: str, record: dict) -> DataFrame:
+    schema = StructType.fromJson(record["schema"])
+    stored = spark.read.schema(schema).parquet(f"{out_dir}/{record['folder']}")
+    return stored.select(*map(column, schema.names))
+
+
+def _unused(spark: SparkSession, parent: str, stem: str, ending: str = "") -> str:
+    return next(name for name in _numbered(stem, ending) if not exists(spark, f"{parent}/{name}"))
+
+
+def _numbered(stem: str, ending: str) -> Iterator[str]:
+    return (f"{stem}-{number}{ending}" if number > 1 else stem + ending for number in count(1))

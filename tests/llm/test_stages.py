@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.llm.stages import run_stages
+from rowferry.llm.rows import releasing_shuffles
+from rowferry.llm.stages import Stage, fingerprint, run_stages
+from rowferry.storage import exists, store
 from tests.llm.support import documents
 from tests.support import rows_of
 
@@ -43,7 +45,66 @@ def test_a_folder_belongs_to_one_corpus_and_one_order_of_stages(spark, tmp_path,
     for changed in [
         (docs, stages, f"{data_dir}/other"),
         (docs.limit(1), stages, data_dir),
+        (documents(spark, ["b", "a"]), stages, data_dir),
+        (docs, [stages[0], Stage(*stages[1], settings=5)], data_dir),
         (docs, stages[::-1], data_dir),
     ]:
         with pytest.raises(ValueError, match="use a new folder"):
             run_stages(*changed, out)
+
+
+def test_a_changed_table_is_refused_or_recomputed_from_its_stage_on(spark, tmp_path, out):
+    def ban(spark, docs, data_dir):
+        return docs.join(spark.read.parquet(f"{data_dir}/banned.parquet"), "text", "left_anti")
+
+    def run(first, banned: str, **options) -> list[tuple]:
+        documents(spark, [banned]).write.parquet(f"{tmp_path}/banned.parquet", "overwrite")
+        stages = [("first", first), Stage("ban", ban, ["banned"]), ("last", capitalise)]
+        docs = documents(spark, ["a", "b"])
+        return rows_of(run_stages(docs, stages, str(tmp_path), out, **options).select("text"))
+
+    assert run(keep_texts, "a") == [("B",)]
+    with pytest.raises(ValueError, match="^banned changed"):
+        run(break_down, "b")
+    assert run(break_down, "b", recompute=True) == run(break_down, "b") == [("A",)]
+    folders = sorted(path.name for path in Path(out).iterdir() if path.is_dir())
+    assert folders == ["ban", "ban-2", "first", "last", "last-2"]
+
+
+def test_a_broken_write_is_done_again_and_scratch_tables_are_released(spark, tmp_path, out):
+    docs, scratch = store(documents(spark, ["a", "b"])), []
+
+    def copy(spark, docs, data_dir):
+        scratch.append(store(docs))
+        return scratch[-1]
+
+    def by_id(rows, path):
+        rows.write.partitionBy("doc_id").parquet(path)
+        if len(scratch) == 1:
+            raise OSError("made up for the test")
+
+    stages = [Stage("only", copy, write=by_id, folder="parts")]
+    with pytest.raises(OSError):
+        run_stages(docs, stages, str(tmp_path), out)
+    assert sorted(rows_of(run_stages(docs, stages, str(tmp_path), out))) == sorted(rows_of(docs))
+    assert Path(out, "parts-2", "doc_id=1").exists()
+    assert not [file for table in scratch for file in table.inputFiles() if exists(spark, file)]
+
+
+def test_a_fingerprint_sees_content_and_not_layout(spark):
+    def of(*rows: tuple) -> str:
+        return fingerprint(spark.createDataFrame(rows, "a string, b string, c map<string,int>"))
+
+    one, other = ("x", None, {"k": 1}), (None, "x", {"k": 1})
+    assert of(one, other) == of(other, one)
+    assert len({of(), of(one), of(other), of(one, one), of(other, other)}) == 5
+
+
+def test_overlapping_blocks_leave_the_release_of_shuffles_as_it_was(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = releasing_shuffles(session), releasing_shuffles(session)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "false"
