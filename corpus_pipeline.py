@@ -3,11 +3,15 @@
 Toxic documents, near copies and documents that repeat the benchmark are dropped. The rest is mixed
 to the source weights and dealt into shards. Each stage is written as Parquet before the next one
 reads it, so a lost executor costs at most part of one stage.
+
+Every stage reads texts of any length whole, carries extra columns of any name and type along, and
+passes an empty table through.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,34 +21,52 @@ from rowferry.llm.mixing import cyclic_weights, mix_sources
 from rowferry.llm.near_duplicates import drop_near_duplicates
 from rowferry.llm.odd_sketches import Likeness
 from rowferry.llm.sharding import assign_shards, write_shards
-from rowferry.llm.stages import run_stages
+from rowferry.llm.stages import Stage, run_stages
 from rowferry.llm.toxicity import drop_toxic
 from rowferry.session import build_session
 from rowferry.storage import output_folder
 
+NEAR_COPIES = Likeness(shingle_words=5, percent=80)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from these documents rejects. Null texts score as empty ones."""
+    """Drop what a model learnt from these documents rejects.
+
+    Null texts score as empty ones, repeated rows share their fate, and a score right at the
+    threshold is rejected.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies. Rows without words or without an id all stay."""
-    return drop_near_duplicates(docs, Likeness(shingle_words=5, percent=80))
+    """Keep one row of each group of near copies: that of the least id, once if it is repeated.
+
+    Rows without words or without an id all stay.
+    """
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth of their words in benchmark passages. Null texts stay."""
+    """Drop documents with a twentieth of their words, or more, in benchmark passages.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or leave it out, as those without words are."""
+    """Repeat each document up to three times, or leave it out, as those without words are.
+
+    Null is a source. Rows that tie in the draw are taken for as long as their source has room.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` and a ``slot``. Each repeat of a document gets a place of its own."""
+    """Add a ``shard`` and a ``slot``, in place of any columns of those names.
+
+    Each repeat of a document gets a place of its own. Rows of one id, or none, go by their content.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
@@ -56,25 +78,39 @@ STAGES = [
     ("sharding", deal_into_shards),
 ]
 
+# What each stage depends on besides its documents, and how it is written.
+_STAGE_DETAILS = {
+    "toxicity": {"tables": ["labels"]},
+    "near_duplicates": {"settings": NEAR_COPIES},
+    "decontamination": {"tables": ["benchmark"]},
+    "mixing": {"settings": SOURCE_WEIGHTS},
+    "sharding": {"settings": N_SHARDS, "write": write_shards, "folder": "shards"},
+}
+
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, leaving each result in ``<out_dir>/<stage>``.
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, recompute: bool = False
+) -> DataFrame:
+    """Apply all stages to the folder's documents, leaving each result in ``out_dir``.
 
-    Stages that an earlier run finished in ``out_dir`` are skipped. Extra columns are carried
-    along, and an empty table gives an empty result.
+    Stages that an earlier run finished there are skipped. If their inputs have changed since, the
+    run is refused, or with ``recompute`` goes on from the first stage that is affected.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    return run_stages(docs, STAGES, sf_dir, output_folder(spark, out_dir, "corpus"))
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir, "corpus")
+    stages = [Stage(name, apply, **_STAGE_DETAILS.get(name, {})) for name, apply in STAGES]
+    return run_stages(docs, stages, sf_dir, folder, recompute=recompute)
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run the pipeline, and write the result shard by shard to ``<out_dir>/shards``."""
+    """Run the pipeline, and log where each stage's result is. The last is written by shard."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet")
-    parser.add_argument("out_dir", help="a new folder, or that of a run which stopped in a stage")
+    parser.add_argument("out_dir", help="a new folder, or that of an earlier run")
+    parser.add_argument("--recompute", action="store_true", help="redo stages with changed inputs")
     options = parser.parse_args(arguments)
-    sharded = run(build_session(), options.data_dir, options.out_dir)
-    write_shards(sharded, f"{options.out_dir}/shards")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rowferry").setLevel(logging.INFO)
+    run(build_session(), options.data_dir, options.out_dir, options.recompute)
 
 
 if __name__ == "__main__":
