@@ -3,8 +3,12 @@
 1. Built-in lexicons and patterns are joined by lexicons mined from whatever labels there are.
 2. All voters vote on every document. A label model learns from the tally of the whole corpus how
    accurate each voter is and which ones echo each other.
-3. Its posterior labels train a logistic regression on words, stems and the built-in votes, which
-   so picks up abuse that no voter knew.
+3. Its posterior labels train a logistic regression on hashed words and stems and the built-in
+   votes, which so picks up abuse that no voter knew.
+
+Every term is a feature. The regression is kept sparse by grafting (Perkins, Lacker and Theiler,
+2003): Spark sums the gradient of all terms, and each one whose gradient is beyond chance, however
+many those are, has its weight set free.
 """
 
 from __future__ import annotations
@@ -12,45 +16,72 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column
 from rowferry.llm.label_model import LabelModel
 from rowferry.llm.rows import bounded_sample, pack, releasing_shuffles, unpack
+from rowferry.llm.sparse_logistic import fit_logistic, in_grains, logistic
 from rowferry.llm.voters import BUILT_IN_VOTERS, Lexicon, Texts, Voter, vote
 from rowferry.llm.words import WHITE_SPACE, hash_grams, hash_words, text_chunks, text_slices
-from rowferry.storage import store
+from rowferry.storage import scratch_tables, store
 
 log = logging.getLogger(__name__)
 
 # The tally has a row per combination of votes, so this bounds what is collected.
 MAX_VOTERS = 20
 
+# A model goes to every task. One that would need more terms than this is refused, never cut.
+MAX_TERMS = 4_000_000
+
 _COPY_SHINGLE_WORDS = 5
-_NEWTON_STEPS = 25
 
-# A term's texts must be this many times likelier under its own toxic share than the corpus's.
+# A term's texts must be this many times likelier under their own toxic share than the model's.
 _LEAST_ODDS = 300
 
+# Once the plainest abuse is explained, terms stand out that were too rare to do so at first.
+_GRAFTINGS = 2
+
+# Where the weights of the intercept, the number of yes votes and the first term are.
+_INTERCEPT, _VOTES, _FIRST_TERM = range(3)
+
 
 @dataclass(frozen=True)
-class Features:
-    """What the classifier sees: each term's uses per hundred words, and the yes votes."""
+class Classifier:
+    """Weighs the yes votes, and the root of each hashed term's uses per hundred words."""
 
     voters: Sequence[Voter]
-    terms: Sequence[str]
+    terms: np.ndarray
+    weights: np.ndarray
 
-    def of(self, texts: pa.Array) -> np.ndarray:
-        """A row of features for each text."""
-        cut = Texts(texts)
-        rates = 100 * cut.counts(self.terms) / np.maximum(cut.n_words, 100)[:, None]
-        return np.column_stack([np.sqrt(rates), vote(self.voters, cut).sum(axis=1)])
+    @classmethod
+    def constant(cls, chance: float) -> Classifier:
+        """One that gives every text the same chance."""
+        with np.errstate(divide="ignore"):
+            intercept = np.log(chance) - np.log1p(-chance)
+        return cls((), np.zeros(0, np.int64), np.array([intercept, 0]))
+
+    def term_features(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each term that a text has: the text, the place of its weight, and its value."""
+        owners, places, n_uses = texts.counts(self.terms)
+        rates = 100 * n_uses / np.maximum(texts.n_words, 100)[owners]
+        return owners, places + _FIRST_TERM, np.sqrt(rates)
+
+    def n_votes(self, texts: Texts) -> np.ndarray:
+        """How many voters fire on each text."""
+        return sum((voter.fires(texts) for voter in self.voters), np.zeros(len(texts.raw)))
+
+    def chances(self, texts: Texts) -> np.ndarray:
+        """The chance that each text is toxic."""
+        owners, places, values = self.term_features(texts)
+        by_terms = np.bincount(owners, values * self.weights[places], len(texts.raw))
+        by_votes = self.weights[_VOTES] * self.n_votes(texts)
+        return logistic(self.weights[_INTERCEPT] + by_votes + by_terms)
 
 
 @dataclass(frozen=True)
@@ -58,9 +89,7 @@ class ToxicityModel:
     """A linear classifier that reads nothing but the text, and the label model that taught it."""
 
     label_model: LabelModel
-    features: Features
-    weights: np.ndarray
-    intercept: float
+    classifier: Classifier
 
     def score(self, text: Column) -> Column:
         """The chance that a whole text is toxic. A null text is scored as an empty one."""
@@ -68,8 +97,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_chunks(batches):
-                margins = (self.features.of(texts) * self.weights).sum(axis=1) + self.intercept
-                yield pa.array(_logistic(margins))
+                yield pa.array(self.classifier.chances(Texts(texts)))
 
         # Spark would copy a deterministic function into each filter on its result and rerun it.
         return score.asNondeterministic()(text)
@@ -90,33 +118,42 @@ def fit_toxicity(
     The label model is fitted on the votes of all documents. Lexicons are mined from, and the
     classifier is fitted on, at most ``max_labelled`` labelled and ``max_unlabelled`` other ids,
     among which copies of a text count once. Labels without an id or value are ignored, and toxic
-    wins among those of one id. If no example looks toxic, as in an empty corpus, every score is 0.
+    wins among those of one id. Labels that are all toxic or all clean say nothing of the voters,
+    and only teach the classifier. If no example looks toxic, as in an empty corpus, all score 0.
     """
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    only_votes = labels is None
-    if only_votes:
+    if labels is None:
         labels = docs.select(column(id_column), F.lit(0).alias("toxic")).limit(0)
     given = labels.select(column(id_column).alias("id"), F.col("toxic").cast("double")).dropna()
     given = given.groupBy("id").agg(F.max("toxic").alias("known"))
 
-    with releasing_shuffles(docs.sparkSession):
+    with scratch_tables(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         seeds = F.broadcast(store(bounded_sample(given, "id", max_labelled)))
         texts = texts.join(seeds, "id", "left")
         examples = store(_examples(texts, docs.select(column(id_column)), max_unlabelled))
-        panel = [*voters, *_mined_voters(examples.select("text", "known").dropna())]
+        labelled = examples.select("text", F.col("known").alias("toxic")).dropna()
+        n_toxic, n_labelled = _count_toxic(labelled)
+        only_votes = n_toxic in (0, n_labelled)
+        if only_votes:
+            panel, texts = voters, texts.withColumn("known", F.lit(None).cast("double"))
+        else:
+            panel = [*voters, *_mined_voters(labelled, n_toxic / n_labelled)]
         label_model = _fit_label_model(texts, panel)
 
         posterior = F.coalesce("known", _posterior(label_model, panel))
         taught = store(examples.select("text", posterior.alias("toxic")))
         # Shown the mined votes, the classifier would copy them instead of learning the terms.
-        features = Features(voters, _telling_terms(taught, precision=0.5, limit=400))
-        return ToxicityModel(label_model, features, *_fit_classifier(taught, features, only_votes))
+        return ToxicityModel(label_model, _fit_classifier(taught, voters, only_votes))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.3, text_column: str = "text"
 ) -> DataFrame:
-    """Add or replace each row's ``score`` and ``predicted``, which is 1 from ``threshold`` on."""
+    """Add or replace each row's ``score`` and ``predicted``, which is 1 from ``threshold`` on.
+
+    A score depends on the whole text alone, so repeated rows score alike, and a null text like an
+    empty one. An empty table stays empty.
+    """
     scored = pack(docs, score=model.score(column(text_column)))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
 
@@ -150,38 +187,39 @@ def _examples(texts: DataFrame, ids: DataFrame, max_unlabelled: int) -> DataFram
     return copies.agg(F.max(F.struct("known", "text")).alias("example")).select("example.*")
 
 
-def _mined_voters(labelled: DataFrame) -> list[Voter]:
-    terms = _telling_terms(labelled.toDF("text", "toxic"), precision=0.8, limit=2000)
-    stems = [term for term in terms if term.endswith("*")]
-    words = [term for term in terms if not term.endswith("*")]
+def _mined_voters(labelled: DataFrame, base_rate: float) -> list[Voter]:
+    terms = _telling_terms(labelled, Classifier.constant(base_rate), precision=0.8)
     return [
-        Lexicon("mined words", words, min_hits=2, min_share=0.005),
-        Lexicon("mined stems", stems, min_hits=2, min_share=0.005),
+        Lexicon("mined words", terms[terms % 2 == 0], min_hits=2, min_share=0.005),
+        Lexicon("mined stems", terms[terms % 2 == 1], min_hits=2, min_share=0.005),
         Lexicon("dense mined terms", terms, min_hits=2, min_share=0.01),
     ]
 
 
-def _telling_terms(examples: DataFrame, precision: float, limit: int) -> list[str]:
-    """The terms with most evidence, among those whose texts are ``toxic`` at this precision."""
+def _telling_terms(examples: DataFrame, classifier: Classifier, precision: float) -> np.ndarray:
+    """All terms whose texts are ``toxic`` at this precision, and more so than is yet explained."""
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                cut = Texts(batch["text"][part])
-                n_texts, toxic = cut.weigh_terms(batch["toxic"][part].to_numpy())
-                yield pa.record_batch({"term": cut.terms, "n": n_texts, "toxic": toxic})
-
-    base = examples.agg(F.avg("toxic")).first()[0]
-    if not base or base >= 1:
-        return []
-    partial = examples.mapInArrow(weigh, "term string, n bigint, toxic double")
-    terms = partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    share = F.col("toxic") / F.col("n")
-    surprises = (seen * F.log(seen / due) for seen, due in ((share, base), (1 - share, 1 - base)))
-    evidence = F.col("n") * sum(F.coalesce(surprise, F.lit(0)) for surprise in surprises)
-    is_telling = (share >= max(precision, base)) & (evidence >= math.log(_LEAST_ODDS))
-    best = terms.where(is_telling).orderBy(F.round(evidence, 6).desc(), "term").limit(limit)
-    return [row.term for row in best.collect()]
+        for toxic, texts in _cut(batches):
+            owners, terms, _ = texts.counts(texts.terms)
+            labels = (np.ones(len(toxic)), toxic, classifier.chances(texts))
+            sums = (np.bincount(terms, in_grains(label)[owners]).astype(float) for label in labels)
+            yield pa.record_batch([texts.terms, *sums], ["term", "n", "toxic", "due"])
+
+    partial = examples.mapInArrow(weigh, "term bigint, n double, toxic double, due double")
+    terms = partial.groupBy("term").sum("n", "toxic", "due").toDF(*partial.columns)
+    share, base = F.col("toxic") / F.col("n"), F.col("due") / F.col("n")
+    surprises = (
+        F.zeroifnull(seen * F.log(seen / F.greatest(due, F.lit(1e-9))))
+        for seen, due in ((share, base), (1 - share, 1 - base))
+    )
+    is_evident = F.col("n") * sum(surprises) >= math.log(_LEAST_ODDS)
+    # However surprising a single text is, that says nothing of any one of its terms.
+    telling = terms.where(is_evident & (share >= precision) & (share > base) & (terms.toxic > 1.5))
+    found = store(telling.select("term"))
+    if found.count() > MAX_TERMS:
+        raise ValueError(f"more than {MAX_TERMS} terms tell toxic texts apart; fit on fewer texts")
+    return np.setdiff1d(found.toArrow()["term"].to_numpy(), classifier.terms)
 
 
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -211,58 +249,58 @@ def _posterior(model: LabelModel, voters: Sequence[Voter]) -> Column:
     return posterior("text")
 
 
-def _fit_classifier(
-    examples: DataFrame, features: Features, apart: bool
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept. Examples with equal features, as most are, are summed up first.
+def _fit_classifier(examples: DataFrame, voters: Sequence[Voter], apart: bool) -> Classifier:
+    """Graft terms and fit their weights under a unit normal prior. The intercept is nearly free."""
+    n_toxic, n_examples = _count_toxic(examples)
+    if n_toxic < 0.5:
+        return Classifier.constant(0)
+    classifier = Classifier.constant(n_toxic / (n_examples + 1))
+    for grafting in range(_GRAFTINGS):
+        new_terms = _telling_terms(examples, classifier, precision=0.5)
+        if grafting and not len(new_terms):
+            break
+        start = np.append(classifier.weights, np.zeros(len(new_terms)))
+        classifier = Classifier(voters, np.append(classifier.terms, new_terms), start)
+        penalties = np.where(np.arange(len(start)) == _INTERCEPT, 0.01, 1)
+        rows = store(_feature_rows(examples, classifier, apart))
+        classifier = replace(classifier, weights=fit_logistic(rows, start, penalties))
+    return classifier
+
+
+def _feature_rows(examples: DataFrame, classifier: Classifier, apart: bool) -> DataFrame:
+    """The examples as sparse rows. Those with equal features, as most are, are summed up.
 
     Labels that come from the votes alone leave the terms nothing to explain. So then an example's
     terms and its votes are shown ``apart``.
     """
 
-    @F.arrow_udf("array<double>")
-    def featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_chunks(batches):
-            rows = features.of(texts)
-            yield pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-
-    alike = examples.select(featurize("text").alias("features"), "toxic").groupBy("features")
-    rows, counts, toxic = alike.agg(F.count("*"), F.sum("toxic")).toArrow().columns
-    n_features = len(features.terms) + 1
-    if toxic.to_numpy().sum() < 0.5:
-        return np.zeros(n_features), -math.inf
-    matrix = pc.list_flatten(rows).to_numpy().reshape(-1, n_features)
-    counts, toxic = counts.to_numpy(), toxic.to_numpy()
+    def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for toxic, texts in _cut(batches):
+            owners, *entries = classifier.term_features(texts)
+            offsets = np.searchsorted(owners, np.arange(len(toxic) + 1))
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
+            fields = [*lists, classifier.n_votes(texts), in_grains(toxic)]
+            yield pa.record_batch(fields, ["places", "rates", "votes", "toxic"])
+
+    schema = "places array<bigint>, rates array<double>, votes double, toxic double"
+    rows = examples.mapInArrow(featurize, schema)
     if apart:
-        is_vote, voted = np.arange(n_features) == n_features - 1, matrix[:, -1] > 0
-        matrix = np.vstack([matrix * ~is_vote, matrix[voted] * is_vote])
-        counts, toxic = np.append(counts, counts[voted]), np.append(toxic, toxic[voted])
-    *weights, intercept = _logistic_regression(matrix, counts, toxic)
-    return np.array(weights), intercept
-
-
-def _logistic_regression(rows: np.ndarray, counts: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """Newton's method under a unit normal prior. The last weight is the nearly free intercept."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    penalty = np.append(np.ones(rows.shape[1] - 1), 0.01)
-
-    def loss(weights: np.ndarray) -> float:
-        margins = rows @ weights
-        return counts @ np.logaddexp(0, margins) - hits @ margins + penalty @ weights**2 / 2
-
-    weights = np.zeros(rows.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chances = _logistic(rows @ weights)
-        slope = rows.T @ (counts * chances - hits) + penalty * weights
-        curvature = (rows.T * counts * chances * (1 - chances)) @ rows + np.diag(penalty)
-        step = np.linalg.solve(curvature, slope)
-        if slope @ step < 1e-8:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
+        rows = store(rows)
+        voted = rows.where("votes > 0").withColumns({"places": F.array(), "rates": F.array()})
+        rows = rows.withColumn("votes", F.lit(0.0)).union(voted)
+    alike = rows.groupBy(
+        F.concat(F.lit([_INTERCEPT, _VOTES]), "places").alias("columns"),
+        F.concat(F.array(F.lit(1.0), "votes"), "rates").alias("values"),
+    )
+    return alike.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+
+
+def _count_toxic(examples: DataFrame) -> tuple[float, int]:
+    """The sum of the labels, in decimals so that its order makes no difference, and their count."""
+    n_toxic, n = examples.agg(F.sum(F.col("toxic").cast("decimal(9,8)")), F.count("*")).first()
+    return float(n_toxic or 0), n
 
 
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Texts]]:
+    parts = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return ((part["toxic"].to_numpy(), Texts(part["text"])) for part in parts)

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rowferry.llm.words import NOT_ALPHANUMERIC, split_words
+from rowferry.llm.words import NOT_ALPHANUMERIC, Ragged, bounds_of, count_up, mix, split_words
 
 STEM_LENGTHS = range(3, 9)
 
@@ -21,8 +22,15 @@ STEM_LENGTHS = range(3, 9)
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3011}]"
 
 
+def term_hashes(terms: Sequence[str]) -> np.ndarray:
+    """The 64-bit hash by which each term is known. Those of stems are odd."""
+    words = pa.array([term.removesuffix("*") for term in terms], pa.large_string())
+    sums, bounds = _letter_sums(words)
+    return _hashed(np.diff(sums[bounds]), np.array([term.endswith("*") for term in terms], bool))
+
+
 class Texts:
-    """A batch of texts, cut into terms once for all voters. A null text is empty."""
+    """A batch of texts, cut into hashed ``terms`` once for all voters. A null text is empty."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.raw = texts.fill_null("")
@@ -31,64 +39,77 @@ class Texts:
         self.n_words = self._words.sizes
         self._owners = self._words.owners
 
-        distinct, lengths = distinct.cast(pa.string()), pc.utf8_length(distinct).to_numpy()
-        terms, self._forms = [distinct], [np.arange(len(distinct))]
-        for length in STEM_LENGTHS:
-            stems = pc.utf8_slice_codeunits(distinct.filter(lengths > length), 0, length)
-            stems = stems.dictionary_encode()
-            form = np.full(len(distinct), -1)
-            form[lengths > length] = stems.indices.to_numpy() + sum(map(len, terms))
-            self._forms.append(form)
-            terms.append(pc.binary_join_element_wise(stems.dictionary, "*", ""))
-        self.terms = pa.concat_arrays(terms)
-
-    def hits(self, lexicon: Sequence[str]) -> np.ndarray:
-        """For each text, the number of its words that some term of the lexicon stands for."""
-        listed = self._places_in(lexicon) >= 0
-        is_hit = np.any([listed[form] for form in self._forms], axis=0)
+        # Each distinct word has a form for itself and one for each of its stems.
+        sums, bounds = _letter_sums(distinct)
+        lengths = np.diff(bounds)
+        n_forms = 1 + np.clip(lengths - STEM_LENGTHS.start, 0, len(STEM_LENGTHS))
+        nth, word = count_up(n_forms), np.repeat(np.arange(len(distinct)), n_forms)
+        ends = bounds[word] + np.where(nth > 0, STEM_LENGTHS.start + nth - 1, lengths[word])
+        hashes = _hashed(sums[ends] - sums[bounds[word]], nth > 0)
+        self.terms, numbers = np.unique(hashes, return_inverse=True)
+        self._forms, self._word_of_form = Ragged(numbers, bounds_of(n_forms)), word
+
+    def hits(self, lexicon: np.ndarray) -> np.ndarray:
+        """For each text, the number of its words that some hashed term stands for."""
+        is_hit = np.zeros(len(self._forms.sizes), bool)
+        is_hit[self._word_of_form[self._places_in(lexicon) >= 0]] = True
         return np.bincount(self._owners[is_hit[self._words.values]], minlength=len(self.raw))
 
-    def counts(self, vocabulary: Sequence[str]) -> np.ndarray:
-        """How often each text has each term of the vocabulary."""
-        texts, places = self._occurrences(self._places_in(vocabulary))
-        counts = np.zeros((len(self.raw), len(vocabulary)))
-        np.add.at(counts, (texts, places), 1)
-        return counts
-
-    def weigh_terms(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of ``terms``, how many texts have it, and the sum of their labels."""
-        n_terms = len(self.terms)
-        texts, terms = self._occurrences(np.append(np.arange(n_terms), -1))
-        pairs = np.sort(texts * n_terms + terms)
-        texts, terms = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(n_terms, 1))
-        sums = np.bincount(terms, labels[texts], n_terms).astype(float)
-        return np.bincount(terms, minlength=n_terms), sums
-
-    def _places_in(self, vocabulary: Sequence[str]) -> np.ndarray:
-        """Where each term is in the vocabulary, or -1. A last -1 serves words without a stem."""
-        places = pc.index_in(self.terms, pa.array(vocabulary, pa.string()))
-        return np.append(places.fill_null(-1).to_numpy(), -1)
-
-    def _occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the term's number for each use of a term that has a number."""
-        by_word = numbers[np.column_stack(self._forms)]
-        uses = np.flatnonzero((by_word >= 0).any(axis=1)[self._words.values])
-        found = by_word[self._words.values[uses]]
-        return np.repeat(self._owners[uses], (found >= 0).sum(axis=1)), found[found >= 0]
+    def counts(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each hashed term that a text has: the text, its place in the list, and its uses."""
+        places = self._places_in(vocabulary)
+        listed = Ragged(places[places >= 0], bounds_of(places >= 0)[self._forms.bounds])
+        n_listed = listed.sizes[self._words.values]
+        used = np.repeat(listed.bounds[self._words.values], n_listed) + count_up(n_listed)
+        pairs = np.repeat(self._owners, n_listed) * len(vocabulary) + listed.values[used]
+        pairs, n_uses = np.unique(pairs, return_counts=True)
+        return *np.divmod(pairs, max(len(vocabulary), 1)), n_uses
+
+    def _places_in(self, vocabulary: np.ndarray) -> np.ndarray:
+        """Where each form of each distinct word is in the vocabulary, or -1."""
+        first, last = (np.searchsorted(self.terms, vocabulary, side) for side in ("left", "right"))
+        places = np.full(len(self.terms), -1, np.int32)
+        places[first[first < last]] = np.flatnonzero(first < last)
+        return places[self._forms.values]
+
+
+def _letter_sums(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A running sum of byte hashes up to each letter, and the first letter of each word.
+
+    The difference of two such sums identifies any beginning of a word.
+    """
+    _, offset_buffer, data_buffer = words.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(words) + 1)
+    data = np.frombuffer(data_buffer, np.uint8, offsets[-1])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mix((256 * count_up(np.diff(offsets)) + data).view(np.uint64)), out=sums[1:])
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return sums[letters], np.searchsorted(letters, offsets)
+
+
+def _hashed(sums: np.ndarray, is_stem: np.ndarray) -> np.ndarray:
+    return (2 * sums + is_stem).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if at least ``min_hits`` words, and ``min_share`` of all words, are in ``terms``."""
+    """Fires if at least ``min_hits`` words, and ``min_share`` of all words, are in ``terms``.
+
+    The terms may be given as their ``term_hashes``.
+    """
 
     name: str
-    terms: Sequence[str]
+    terms: Sequence[str] | np.ndarray
     min_hits: int = 1
     min_share: float = 0.0
 
     def fires(self, texts: Texts) -> np.ndarray:
         """The vote on each text."""
-        return texts.hits(self.terms) >= np.maximum(self.min_hits, self.min_share * texts.n_words)
+        return texts.hits(self._hashes) >= np.maximum(self.min_hits, self.min_share * texts.n_words)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return self.terms if isinstance(self.terms, np.ndarray) else term_hashes(self.terms)
 
 
 @dataclass(frozen=True)

@@ -1,24 +1,29 @@
 """The abuse in these texts is made up for the tests, in part in an invented language."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.llm.jobs import read_table, toxicity_scores
+from rowferry.llm.jobs import is_held_out, read_table, toxicity_scores
 from rowferry.llm.label_model import LabelModel
+from rowferry.llm.sparse_logistic import fit_logistic
 from rowferry.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from rowferry.llm.voters import BUILT_IN_VOTERS, Texts, vote
+from rowferry.llm.voters import BUILT_IN_VOTERS, Texts, term_hashes, vote
+from rowferry.storage import store
 from tests.llm.support import ODD_TEXTS, documents, invented_words, with_clashing_columns
 from tests.support import evaluate, rows_of
 
 
-def corpus(abuse: list[list[str]]) -> list[str]:
+def corpus(abuse: list[list[str]], n_texts: int = 1200) -> list[str]:
     """Every eighth text has a few words from one of the lists."""
     rng, texts = random.Random(0), []
-    for place in range(1200):
+    for place in range(n_texts):
         words = invented_words(rng, rng.randint(20, 150))
         words += rng.choices(rng.choice(abuse), k=3) if place % 8 == 0 else []
         texts.append(" ".join(rng.sample(words, len(words))))
@@ -48,7 +53,8 @@ def test_voters_see_whole_words_in_any_case():
         for votes in vote(BUILT_IN_VOTERS, texts)
     ]
     assert fired == [{"insults", "dense abuse", "name calling"}, set(), set(), {"dismissal"}]
-    assert texts.counts(["an", "oxy*"]).tolist() == [[1, 0], [1, 1], [0, 0], [0, 0]]
+    counts = np.column_stack(texts.counts(term_hashes(["an", "oxy*"])))
+    assert counts.tolist() == [[0, 0, 1], [1, 0, 1], [1, 1, 1]]
 
 
 def test_without_labels_the_classifier_heeds_the_voters_and_learns_new_words(spark):
@@ -81,3 +87,67 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     quality = scored.where("held_out").agg(right / F.sum("predicted"), right / F.sum("toxic"))
     precision, recall = quality.first()
     assert precision > 0.95 and recall > 0.9
+
+
+def test_six_hundred_abusive_words_are_all_learnt_and_scored_as_by_hand(spark):
+    rng = random.Random(1)
+    abuse = ["".join(rng.choices("bcdfgjqwxyé", k=7)) for _ in range(600)]
+    texts = corpus([abuse], 16_000)
+    docs, labels = documents(spark, texts), spark.range(9000).toDF("doc_id")
+    model = fit_toxicity(docs, labels.withColumn("toxic", F.expr("int(doc_id % 8 = 0)")))
+    scores = dict(rows_of(score_toxicity(docs, model).select("doc_id", "score")))
+    flagged = Counter(at % 8 == 0 for at in range(9000, 16_000) if scores[at] >= 0.3)
+    assert flagged[True] >= 0.95 * 7000 / 8 and flagged[False] <= 5
+
+    intercept, per_vote, *by_term = model.classifier.weights
+    weights = dict(zip(model.classifier.terms, by_term))
+    assert len(weights) > 2000
+    for at, text in enumerate(texts[:40]):
+        words = re.findall(r"\w+", text)
+        uses = Counter(words + [f"{w[:n]}*" for w in words for n in range(3, min(len(w), 9))])
+        rates = (math.sqrt(100 * n / max(len(words), 100)) for n in uses.values())
+        margin = sum(weights.get(term, 0) * x for term, x in zip(term_hashes(list(uses)), rates))
+        margin += intercept + per_vote * vote(BUILT_IN_VOTERS, Texts(pa.array([text]))).sum()
+        assert scores[at] == pytest.approx(1 / (1 + math.exp(-margin)))
+
+
+def test_the_regression_finds_the_optimum_of_newtons_method_in_any_partitioning(spark):
+    rng = np.random.default_rng(0)
+    matrix = rng.random((300, 6)) * (rng.random((300, 6)) < 0.4)
+    hits, best = (matrix @ [3, -2, 0, 1, 5, -4] > rng.logistic(size=300)).astype(float), np.zeros(6)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-matrix @ best))
+        curvature = matrix.T * chances * (1 - chances) @ matrix + np.eye(6)
+        best -= np.linalg.solve(curvature, matrix.T @ (chances - hits) + best)
+
+    pairs = zip(matrix, hits.tolist())
+    sparse = [(row.nonzero()[0].tolist(), row[row > 0].tolist(), 1, hit) for row, hit in pairs]
+    schema = "columns array<bigint>, values array<double>, n bigint, hits double"
+    tables = (store(spark.createDataFrame(sparse, schema).repartition(n)) for n in (1, 3))
+    one, other = (fit_logistic(rows, np.zeros(6), np.ones(6)).tolist() for rows in tables)
+    assert one == other == pytest.approx(best.tolist(), abs=0.15)
+
+
+def test_the_posterior_of_two_voters_is_bayes_rule_on_their_counts():
+    ballots = np.array([[False, False], [False, True], [True, False], [True, True]])
+    clean, toxic = np.array([9000, 600, 300, 100]), np.array([100, 200, 300, 900])
+    known = np.repeat([0.0, 1.0], 4)
+    model = LabelModel.fit(np.vstack([ballots, ballots]), np.append(clean, toxic), known)
+    assert model.posterior(ballots) == pytest.approx(toxic / (clean + toxic), abs=0.002)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, generated_dir, tmp_path):
+    flipped = F.when(is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_table(spark, generated_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{generated_dir}/documents.parquet")
+    one, other = (toxicity_scores(spark, folder) for folder in (generated_dir, str(tmp_path)))
+    assert sorted(rows_of(one)) == sorted(rows_of(other))
+
+
+def test_labels_that_are_all_toxic_leave_clean_texts_alone(spark):
+    docs = documents(spark, corpus([["moron", "pathetic", "trash"]]))
+    labels = spark.range(0, 400, 8).selectExpr("id AS doc_id", "1 AS toxic")
+    model = fit_toxicity(docs, labels)
+    assert score_toxicity(docs, model).where("predicted != int(doc_id % 8 = 0)").isEmpty()
+    assert score_toxicity(docs.limit(0), model).isEmpty()
