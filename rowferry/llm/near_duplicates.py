@@ -5,11 +5,12 @@ No bucket is expanded into pairs, gathered in one task or cut short:
 1. Documents with equal sets are tied to the first of them, which alone goes on.
 2. Each document meets a bounded random share of its two largest buckets. That connects a group of
    near copies of any size with work in proportion to it.
-3. Buckets that still hold several components are covered with tiles, so that every pair from two
-   components meets once. Pairs inside a bucket's largest component need no tile.
+3. Buckets that are left with a few documents outside their largest component are covered with
+   tiles, so that every pair from two components meets once.
+4. The documents of all other buckets, such as pages of one template, are dealt into new buckets by
+   their rarest shingles, which loses no link. Those are covered with tiles in the same way.
 
-Step 3 makes the result complete. It is quadratic only in the documents that share a bucket without
-being connected, and moves sketches alone until a pair looks close enough to need its texts.
+Tiles move sketches alone until a pair looks close enough to need its texts.
 """
 
 from __future__ import annotations
@@ -23,17 +24,23 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import column
 from rowferry.llm.odd_sketches import Likeness, set_digests
-from rowferry.llm.rows import pack, releasing_shuffles, unpack
+from rowferry.llm.rare_shingles import rare_shingle_buckets
+from rowferry.llm.rows import pack, releasing_shuffles, row_hash, unpack
 from rowferry.llm.tiles import confirm, screen
 from rowferry.llm.words import text_slices
 from rowferry.operators.graphs import connected_components
 from rowferry.operators.joins import lookup_join
-from rowferry.storage import store
+from rowferry.storage import output_folder, scratch_tables, store
 
 # A document weighs its shingles plus a constant, so a block is bounded in both rows and bytes.
 _DOCUMENT_WEIGHT = 2000
 _FIRST_BUCKETS = 2
 
+# Two members of a bucket need not meet if both are in its largest component, or both are late in
+# the sense of ``rare_shingle_buckets``. The sum of these traits is a member's kind.
+_INNER, _LATE = 1, 2
+_N_KINDS = 4
+
 _SIGNATURE = (
     "node bigint, n_shingles bigint, digest array<bigint>, bands array<bigint>, "
     "sketch array<bigint>"
@@ -54,16 +61,19 @@ def near_duplicate_groups(
     document is the one kept. Words are split at ASCII white space, with A to Z in lower case. A
     text shorter than a shingle is one shingle; a null or wordless text is linked with nothing.
     Rows that share an id count as one document. A row without an id is kept and has no component.
-    Other columns are ignored. A task compares two blocks of about ``block_rows`` documents at a
-    time, or fewer if they are long; this changes no result.
+    Other columns are ignored, and an empty table gives no rows. Texts of any length are compared
+    whole. A task takes two blocks of about ``block_rows`` documents at a time, or fewer if they are
+    long; this changes no result.
     """
     texts = docs.select(
         column(id_column).cast("bigint").alias("node"), column(text_column).alias("text")
     )
-    with releasing_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    path = output_folder(spark, None, "groups")
+    with scratch_tables(spark), releasing_shuffles(spark):
         signatures = store(_sign(texts, likeness))
         components = _components(texts, signatures, likeness, block_rows * _DOCUMENT_WEIGHT)
-    labelled = _with_component(signatures.select("node", "n_shingles"), components)
+        labelled = store(_with_component(signatures.select("node", "n_shingles"), components), path)
     return labelled.select(
         F.col("node").alias(id_column),
         "n_shingles",
@@ -81,18 +91,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that share a kept id, one stays, and the same one in every run.
+    Of rows that share a kept id, one for each distinct text stays, and the same in every run.
     """
     groups = near_duplicate_groups(docs, likeness, id_column=id_column, text_column=text_column)
     ids = groups.groupBy(column(id_column).alias("node"), "kept").count()
     verdicts = store(ids.dropna().where(~F.col("kept") | (F.col("count") > 1)))
-    rows = pack(docs, node=column(id_column).cast("bigint"))
+    rows = pack(docs, node=column(id_column).cast("bigint"), text=F.sha2(column(text_column), 256))
     kept = _by_node(rows, verdicts, "left_anti")
     repeated = verdicts.where("kept")
     if not repeated.isEmpty():
         repeats = _by_node(rows, repeated, "left_semi")
-        one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        kept = kept.unionByName(repeats.groupBy("node").agg(one))
+        one = F.min_by("row", row_hash()).alias("row")
+        kept = kept.unionByName(repeats.groupBy("node", "text").agg(one))
     return unpack(kept)
 
 
@@ -105,16 +115,32 @@ def _components(
     is_copy = F.col("node") != F.col("first")
     copies, originals = signatures.where(is_copy), signatures.where(~is_copy)
     members = store(_shared_buckets(originals))
-    candidates = store(_by_node(texts, members.select("node").distinct(), "left_semi").distinct())
-
-    first_links = confirm(_by_node(_first_tiles(members, block_weight), candidates), likeness)
+    signed = originals.select("node", "bands", "sketch")
+    signed = store(_by_node(signed, members.select("node").distinct(), "left_semi"))
+    candidates = store(_by_node(texts, signed.select("node"), "left_semi").distinct())
+
+    def joined_up(components: DataFrame, members: DataFrame, blocks: DataFrame) -> DataFrame:
+        tiles = screen(_covering_tiles(members, blocks, signed), likeness)
+        merged = connected_components(confirm(_by_node(tiles, candidates), likeness))
+        moved = lookup_join(components, merged.toDF("component", "least"), ["component"], ["node"])
+        return merged.union(moved.select("node", F.coalesce("least", "component")))
+
+    first_tiles = _by_node(_by_node(_first_tiles(members, block_weight), signed), candidates)
+    first_links = confirm(first_tiles, likeness)
     components = connected_components(first_links.union(copies.select("node", "first")))
 
-    tiles = _covering_tiles(store(_with_component(members, components)), originals, block_weight)
-    merged = connected_components(confirm(_by_node(screen(tiles, likeness), candidates), likeness))
+    members = store(_with_component(members, components).withColumn("late", F.lit(False)))
+    blocks, is_crowded = store(_count_blocks(members, block_weight)), F.col("blocks")[0] > 1
+    components = joined_up(components, members, blocks.where(~is_crowded))
+    if blocks.where(is_crowded).isEmpty():
+        return components
 
-    moved = lookup_join(components, merged.toDF("component", "least"), ["component"], ["node"])
-    return moved.select("node", F.coalesce("least", "component").alias("component")).union(merged)
+    crowded = lookup_join(members, blocks.where(is_crowded), ["bucket"], ["node"], "left_semi")
+    alike = _first_tiles(crowded, block_weight, 1).select("node", F.col("tile").alias("block"))
+    docs = store(_by_node(_with_component(alike, components), candidates))
+    members = rare_shingle_buckets(docs, likeness)
+    members = store(members.withColumns({"weight": _weight(), "band": F.lit(0)}))
+    return joined_up(components, members, store(_count_blocks(members, block_weight)))
 
 
 def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -150,7 +176,7 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """Each document's ``weight`` in each ``bucket`` that has other members, and the ``total``."""
     members = signatures.select(
         "node",
-        (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
+        _weight().alias("weight"),
         F.posexplode("bands").alias("band", "bucket"),
     )
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
@@ -158,10 +184,10 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
     return lookup_join(members, shared, ["bucket"], ["node"], "inner")
 
 
-def _first_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Put each document into one block of each of its largest buckets, of which it has few."""
+def _first_tiles(members: DataFrame, block_weight: int, n: int = _FIRST_BUCKETS) -> DataFrame:
+    """Put each document into one block of each of its ``n`` largest buckets."""
     by_size = F.sort_array(F.collect_set(F.struct("total", "bucket")), asc=False)
-    largest = members.groupBy("node").agg(F.slice(by_size, 1, _FIRST_BUCKETS).alias("buckets"))
+    largest = members.groupBy("node").agg(F.slice(by_size, 1, n).alias("buckets"))
     return largest.select("node", F.inline("buckets")).select(
         F.xxhash64("bucket", _block(F.ceil(F.col("total") / block_weight))).alias("tile"),
         F.lit(0).alias("band"),
@@ -171,26 +197,45 @@ def _first_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def _covering_tiles(members: DataFrame, signatures: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which all members of a bucket meet, unless both are of its largest component.
-
-    The other members fill the first ``outer`` blocks and that component ``inner`` more. A tile is
-    a pair of blocks, of which at least one is an outer block.
-    """
-    shares = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+def _count_blocks(members: DataFrame, block_weight: int) -> DataFrame:
+    """For each bucket of several components: the ``largest``, and the ``blocks`` of each kind."""
+    early, late = (F.sum(F.when(F.col("late") == flag, F.col("weight"))) for flag in (False, True))
+    shares = members.groupBy("bucket", "component").agg(
+        F.zeroifnull(early).alias("early"), F.zeroifnull(late).alias("late")
+    )
+    largest = F.max(F.struct(F.col("early") + F.col("late"), "component", "early", "late"))
+    weights = [
+        weight
+        for timing in ("early", "late")
+        for weight in (F.sum(timing) - largest[timing], largest[timing])
+    ]
     buckets = shares.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer"),
-        F.ceil(F.max("weight") / block_weight).alias("inner"),
+        largest["component"].alias("largest"),
+        F.array(*(F.ceil(weight / block_weight) for weight in weights)).alias("blocks"),
+        F.count("*").alias("n_components"),
     )
-    outer, inner, own, other = map(F.col, ("outer", "inner", "own", "other"))
-    divided = lookup_join(members, store(buckets.where(outer > 0)), ["bucket"], ["node"], "inner")
+    return buckets.where(F.col("n_components") > 1).drop("n_components")
+
+
+def _covering_tiles(members: DataFrame, blocks: DataFrame, signed: DataFrame) -> DataFrame:
+    """Tiles in which all members of a bucket meet whose kinds have no trait in common.
+
+    A tile is a pair of blocks. The blocks of a kind are numbered ``kind``, ``kind + 4``, and so on.
+    """
     is_inner = F.col("component") == F.col("largest")
-    last_other = outer + F.when(is_inner, 0).otherwise(inner) - 1
-    placed = _by_node(divided, signatures.select("node", "bands", "sketch")).select(
+    kind = F.when(is_inner, _INNER).otherwise(0) + F.when(F.col("late"), _LATE).otherwise(0)
+
+    def blocks_to_meet(other_kind: int) -> Column:
+        n_blocks = F.col("blocks")[other_kind]
+        numbers = F.sequence(F.lit(other_kind), _N_KINDS * n_blocks - 1, F.lit(_N_KINDS))
+        meets = (kind.bitwiseAND(other_kind) == 0) & (n_blocks > 0)
+        return F.when(meets, numbers).otherwise(F.array())
+
+    own, other = F.col("own"), F.col("other")
+    placed = _by_node(lookup_join(members, blocks, ["bucket"], ["node"], "inner"), signed).select(
         "*",
-        F.when(is_inner, outer + _block(inner)).otherwise(_block(outer)).alias("own"),
-        F.explode(F.sequence(F.lit(0), last_other)).alias("other"),
+        (kind + _N_KINDS * _block(F.get("blocks", kind))).alias("own"),
+        F.explode(F.concat(*map(blocks_to_meet, range(_N_KINDS)))).alias("other"),
     )
     return placed.select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -203,6 +248,10 @@ def _covering_tiles(members: DataFrame, signatures: DataFrame, block_weight: int
     )
 
 
+def _weight() -> Column:
+    return F.col("n_shingles") + _DOCUMENT_WEIGHT
+
+
 def _block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), n_blocks)
 

@@ -90,7 +90,11 @@ class Likeness:
     def links(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two whole, non-empty shingle sets reach the threshold."""
         shared = len(np.intersect1d(first, second, assume_unique=True))
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
+        return shared > 0 and self.suffices(shared, len(first) + len(second))
+
+    def suffices(self, shared: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        """Whether so many ``shared`` shingles link two sets whose sizes add up to ``total``."""
+        return 100 * shared >= self.percent * (total - shared)
 
     def _min_hashes(self, sets: Ragged) -> np.ndarray:
         """The least value of each set under each of some odd multipliers; 0 for an empty set."""

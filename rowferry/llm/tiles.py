@@ -1,30 +1,29 @@
-"""Comparing the documents of a tile: a part of one band's bucket that is small enough for a task.
+"""Comparing the documents of a tile: a part of one bucket that is small enough for a task.
 
-A tile's rows give the ``band``, each document's ``node`` and present ``component``, and its
-``side``. Documents on side 0 meet all others; the rest meet only those of the other side. A pair is
-passed over if it is already connected, or shares an earlier band, whose bucket deals with it.
+A tile's rows give the ``band``, and each document's ``node``, ``bands``, ``sketch``, present
+``component`` and ``side``. Documents on side 0 meet all others; the rest meet only those of the
+other side. A pair is passed over if it is already connected, or shares an earlier band, whose
+bucket deals with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rowferry.llm.odd_sketches import Likeness, Signatures
-from rowferry.llm.words import text_chunks
-from rowferry.session import shuffle_partitions
-
-TILE_COLUMNS = ["tile", "band", "side", "node", "component"]
+from rowferry.llm.rows import map_groups
+from rowferry.llm.words import bounds_of, text_chunks
 
 
 @dataclass(frozen=True)
 class _Tile:
-    start: int
+    rows: slice
     band: int
     sides: np.ndarray
     components: np.ndarray
@@ -44,19 +43,18 @@ class _Tile:
 
 
 def screen(tiles: DataFrame, likeness: Likeness) -> DataFrame:
-    """From tiles with ``bands`` and ``sketch``, the rows that are left with a partner."""
+    """The rows that the sketches leave with a partner in their tile."""
 
     def keep_partnered(rows: pa.Table) -> pa.Table:
-        signatures = Signatures(_matrix(rows["bands"]), _matrix(rows["sketch"]))
         partnered = np.zeros(len(rows), bool)
-        for tile in _tiles(rows, signatures):
+        for tile in _tiles(rows):
             for row in range(1, len(tile.sides)):
                 partners = tile.partners(row, likeness)
-                partnered[tile.start + partners] = True
-                partnered[tile.start + row] = len(partners) > 0
-        return rows.select(TILE_COLUMNS).filter(partnered)
+                partnered[tile.rows][partners] = True
+                partnered[tile.rows][row] = len(partners) > 0
+        return rows.filter(partnered)
 
-    return _map_tiles(tiles, keep_partnered, tiles.select(TILE_COLUMNS).schema.simpleString())
+    return map_groups(tiles, "tile", "node", keep_partnered, tiles.schema.simpleString())
 
 
 def confirm(tiles: DataFrame, likeness: Likeness) -> DataFrame:
@@ -68,57 +66,38 @@ def confirm(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     def link(rows: pa.Table) -> pa.Table:
         chunks = [likeness.shingle_sets(texts) for texts in text_chunks(rows["text"].chunks)]
         sets = [chunk[text] for chunk in chunks for text in range(len(chunk.sizes))]
-        signatures = Signatures(*map(np.concatenate, zip(*map(likeness.sign, chunks))))
-        merged = [_merge(tile, sets, likeness) for tile in _tiles(rows, signatures)]
+        merged = [_merge(tile, sets[tile.rows], likeness) for tile in _tiles(rows)]
         before, after = rows["component"].to_numpy(), np.concatenate(merged)
         return pa.table({"high": before, "low": after}).filter(before != after)
 
-    return _map_tiles(tiles, link, "high bigint, low bigint")
+    return map_groups(tiles, "tile", "node", link, "high bigint, low bigint")
 
 
 def _merge(tile: _Tile, sets: list[np.ndarray], likeness: Likeness) -> np.ndarray:
     """Give each row the least component that it is linked to within the tile."""
-    components = tile.components
-    for row in range(1, len(components)):
-        for other in tile.partners(row, likeness).tolist():
+    components, sizes = tile.components, np.array(list(map(len, sets)))
+    # No two sets have more in common than either has with all the others together.
+    _, shingles, n_holders = np.unique(np.hstack(sets), return_inverse=True, return_counts=True)
+    n_shared = np.add.reduceat(n_holders[shingles] > 1, bounds_of(sizes)[:-1])
+    for row in np.flatnonzero(likeness.suffices(n_shared, n_shared + sizes)).tolist():
+        others = tile.partners(row, likeness)
+        most = np.minimum(n_shared[others], n_shared[row])
+        for other in others[likeness.suffices(most, sizes[others] + sizes[row])].tolist():
             low, high = sorted((components[row], components[other]))
-            if low != high and likeness.links(sets[tile.start + row], sets[tile.start + other]):
+            if low != high and likeness.links(sets[row], sets[other]):
                 components[components == high] = low
     return components
 
 
-def _tiles(rows: pa.Table, signatures: Signatures) -> Iterator[_Tile]:
-    keys, bands, sides, _, components = (rows[name].to_numpy() for name in TILE_COLUMNS)
+def _tiles(rows: pa.Table) -> Iterator[_Tile]:
+    names = ("tile", "band", "side", "component")
+    keys, bands, sides, components = (rows[name].to_numpy() for name in names)
+    signatures = Signatures(_matrix(rows["bands"]), _matrix(rows["sketch"]))
     changes = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-    for start, end in pairwise([0, *changes.tolist(), len(keys)]):
-        own = Signatures(signatures.bands[start:end], signatures.sketches[start:end])
-        yield _Tile(start, bands[start], sides[start:end], components[start:end].copy(), own)
+    for own in starmap(slice, pairwise([0, *changes.tolist(), len(keys)])):
+        signed = Signatures(signatures.bands[own], signatures.sketches[own])
+        yield _Tile(own, bands[own.start], sides[own], components[own].copy(), signed)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _map_tiles(tiles: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to many whole tiles at a time, as most are too small to be worth a call."""
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            yield from work(rows).to_batches()
-
-    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile", "node").mapInArrow(apply, schema)
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew, holding back the last tile of each until it is complete."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch["tile"].to_numpy()
-        last_start = int(np.searchsorted(keys, keys[-1]))
-        if last_start or (held and held[-1]["tile"][0].as_py() != keys[-1]):
-            yield pa.Table.from_batches([*held, batch[:last_start]])
-            held = []
-        held.append(batch[last_start:])
-    if held:
-        yield pa.Table.from_batches(held)

@@ -5,8 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rowferry.llm import near_duplicates, tiles
 from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from rowferry.llm.odd_sketches import Likeness
+from rowferry.storage import store
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -56,12 +58,47 @@ def test_groups_equal_those_of_comparing_all_pairs(strict_spark, length):
     assert sorted(rows_of(groups)) == brute_force(texts, length)
 
 
+def template_pages(n_pages: int, own_words: range) -> list[str]:
+    rng = random.Random(n_pages)
+    head, foot = invented_words(random.Random(0), 60), invented_words(random.Random(1), 60)
+    bodies = (invented_words(rng, rng.choice(own_words)) for _ in range(n_pages))
+    return [" ".join([*head, *body, *foot]) for body in bodies]
+
+
+def test_template_pages_cost_work_in_proportion_and_lose_no_link(spark, monkeypatch):
+    compared = []
+
+    def counting(step):
+        def count_rows(rows, likeness):
+            rows = store(rows)
+            compared[-1] += rows.count()
+            return step(rows, likeness)
+
+        return count_rows
+
+    for step in (tiles.screen, tiles.confirm):
+        monkeypatch.setattr(near_duplicates, step.__name__, counting(step))
+    for n_pages in (300, 1200):
+        # No two pages are near copies, but the bare template is one of each short page.
+        texts = template_pages(n_pages, range(18, 40)) + template_pages(1, range(1))
+        compared.append(0)
+        groups = near_duplicate_groups(documents(spark, texts), Likeness(2), block_rows=20)
+        assert sorted(rows_of(groups)) == brute_force(texts, 2)
+        assert 0.3 < groups.where("kept").count() / n_pages < 0.7
+    assert compared[1] <= 5 * compared[0]
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_dropping_keeps_columns_and_one_of_repeated_rows(strict_spark):
     rows = [(3, "a b"), (3, "a b"), (4, "A  b"), (None, "a b"), (5, None), (6, None), (7, "c")]
+    rows += [(7, "another text under the same id")]
     docs = with_clashing_columns(strict_spark.createDataFrame(rows, "doc_id int, text string"))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(str(row[0]) for row in rows_of(kept)) == ["3", "5", "6", "7", "None"]
+    assert sorted(str(row[0]) for row in rows_of(kept)) == ["3", "5", "6", "7", "7", "None"]
 
 
 @pytest.mark.parametrize("n_own", [0, 5, 50])
