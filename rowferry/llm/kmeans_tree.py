@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -35,6 +38,12 @@ class KMeansTree:
             waiting += clusters
         return cls(np.array(centres), children)
 
+    @classmethod
+    def from_counts(cls, centres: np.ndarray, n_children: np.ndarray) -> KMeansTree:
+        """Rebuild a fitted tree, whose nodes are numbered level by level."""
+        firsts = accumulate(n_children.tolist(), initial=1)
+        return cls(centres, [range(*ends) for ends in pairwise(firsts)])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest child."""
         leaves = np.zeros(len(vectors), np.int32)
@@ -43,34 +52,40 @@ class KMeansTree:
             node, rows = waiting.pop()
             leaves[rows] = node
             if (children := self.children[node]) and len(rows):
-                nearest = _distances(vectors[rows], self._centres_of(children)).argmin(axis=1)
+                nearest = self._distances_to(children, vectors[rows]).argmin(axis=1)
                 waiting += [(child, rows[nearest == at]) for at, child in enumerate(children)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, each found by opening the nearest branch that is still unexplored."""
-        branches = [(0.0, 0)]
+    def walk(self, query: np.ndarray) -> Iterator[tuple[float, int]]:
+        """All leaves, each found by opening the nearest branch that is still unexplored.
+
+        With each leaf comes the largest distance that the search has had to accept so far.
+        """
+        branches, farthest = [(-math.inf, 0)], -math.inf
         while branches:
-            _, node = heapq.heappop(branches)
+            distance, node = heapq.heappop(branches)
+            if distance > farthest:
+                farthest = distance
             if not (children := self.children[node]):
-                yield node
+                yield farthest, node
                 continue
-            for branch in zip(_distances(query, self._centres_of(children)).tolist(), children):
+            for branch in zip(self._distances_to(children, query).tolist(), children):
                 heapq.heappush(branches, branch)
 
-    def _centres_of(self, nodes: range) -> np.ndarray:
-        return self.centres[nodes.start : nodes.stop]
-
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return (self.centres * self.centres).sum(axis=1)
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, less the squared length of the point, which changes no order."""
-    return (centres * centres).sum(axis=1) - 2 * points @ centres.T
+    def _distances_to(self, nodes: range, points: np.ndarray) -> np.ndarray:
+        """Squared distances, less the squared length of the point, which changes no order."""
+        own = slice(nodes.start, nodes.stop)
+        return self._squares[own] - 2 * (points @ self.centres[own].T)
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
     centres = points[random.choice(len(points), k, replace=False)]
     for _ in range(_LLOYD_PASSES):
-        nearest = _distances(points, centres).argmin(axis=1)
-        clusters = [points[nearest == cluster] for cluster in np.unique(nearest)]
-        centres = np.array([cluster.mean(axis=0) for cluster in clusters])
-    return clusters
+        nearest = ((centres * centres).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+        members = nearest == np.unique(nearest)[:, None]
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return [points[own] for own in members]

@@ -1,40 +1,50 @@
 """Approximate nearest neighbours by cosine, from a k-means tree whose search is calibrated.
 
-Only the tree is fitted on a sample. Every vector is filed under a leaf, and the leaves are packed
-into cells of even size, a crowded leaf over several. A query travels to the cells of the leaves
-that it visits, in blocks, so no task holds more than one cell and one block of queries.
+The tree is stored in tiers of subtrees, each fitted by one task on a bounded sample of its rows.
+Every row is filed, and a leaf that gets too many becomes a subtree of the next tier. So the tree
+grows with the table, leaves stay small, and no part of it is collected.
+
+A query walks one tier after the other, best bin first. Neighbouring leaves are packed into cells of
+even size. A probe names a query, a cell and leaves in it, and a task scores one block of probes
+against one cell.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.columns import column, constant_array, quotient
-from rowferry.llm.kmeans_tree import KMeansTree
-from rowferry.llm.rows import bounded_sample
-from rowferry.llm.words import bounds_of
+from rowferry.functions.columns import column, quotient
+from rowferry.llm.cosines import MATCHES, Vectors, best_matches
+from rowferry.llm.rows import bounded_sample, uniform
+from rowferry.llm.subtrees import SUBTREE, VISIT, file_rows, fit_subtree, visit_ends
+from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
 from rowferry.session import shuffle_partitions
-from rowferry.storage import store
+from rowferry.storage import output_folder, scratch_tables, store
 
 log = logging.getLogger(__name__)
 
-_WIDENING = 1.1
+# A leaf is split again if it has this many times the rows that were aimed at.
+_OVERFULL = 4
+
+_FIRST_VISITS = 1024
+_WIDENING = 1.5
 _STANDARD_ERRORS = 2
 
-_LEAST_SAMPLE = 20_000
-_SAMPLE_PER_ROOT = 64
-_MOST_SAMPLED_VALUES = 1 << 24
+# How many rows, walking queries and probes a task takes at a time.
+_FILING_BLOCK = 8192
+_WALKING_BLOCK = 256
+_PROBING_BLOCK = 2048
 
 
 def nearest_neighbours(
@@ -50,93 +60,88 @@ def nearest_neighbours(
 
     Both tables have an integer id and a vector; other columns are ignored. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and the exact ``score``, with ties going to the smaller id. A query
-    never finds its own id, and gets all others if there are fewer than ``k``.
+    is held against the vectors of its own length. It never finds its own id, and gets all others
+    if there are fewer than ``k``, so an empty table gives no rows.
 
-    Rows without an id take no part. Nor do vectors that are null or zero, hold a null or
-    non-finite value, or differ from the commonest length. Of rows that share an id, the one whose
-    vector sorts first counts.
+    Rows without an id take no part. Nor do vectors that are null or zero, or hold a null or
+    non-finite value. Of rows that share an id, the one whose vector sorts first counts.
     """
-    index = VectorIndex.build(usable_vectors(vectors, id_column, vector_column))
-    asked = usable_vectors(queries, id_column, vector_column)
-    asked = store(asked.where(F.size("vector") == index.dimensions))
-    return index.search(asked, k, index.calibrate(asked, k, recall)).drop("leaf")
+    if k < 1:
+        raise ValueError("k must be positive")
+    path = output_folder(vectors.sparkSession, None, "neighbours")
+    with scratch_tables(vectors.sparkSession):
+        usable = usable_vectors(vectors, id_column, vector_column)
+        index = VectorIndex.build(_possible_answers(usable, k))
+        asked = store(usable_vectors(queries, id_column, vector_column))
+        return store(index.search(asked, k, index.calibrate(asked, k, recall)).drop("leaf"), path)
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """One ``vector`` of doubles per ``id``, for the rows that have a direction."""
+    """One ``vector`` of floats or doubles per ``id``, for the rows that have a direction."""
     vector = F.col("vector")
     named = rows.select(
         column(id_column).cast("bigint").alias("id"), column(vector_column).alias("vector")
     )
+    kind = "array<float>" if named.dtypes[1][1] == "array<float>" else "array<double>"
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = named.dropna().where(is_finite & F.exists(vector, lambda value: value != 0))
-    return usable.groupBy("id").agg(F.min(vector).cast("array<double>").alias("vector"))
-
-
-def tree_sample_size(n_rows: int, dimensions: int) -> int:
-    """How many vectors to fit a tree on: 20,000, or more for a large table, up to 128 MB of them.
-
-    Growing with the root of the table balances the walk through the tree and the scan of a leaf.
-    """
-    wanted = _SAMPLE_PER_ROOT * math.isqrt(n_rows)
-    return max(_LEAST_SAMPLE, min(wanted, _MOST_SAMPLED_VALUES // dimensions))
+    return usable.groupBy("id").agg(F.min(vector).cast(kind).alias("vector"))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, and stored ``rows`` with the ``leaf`` and ``cell`` of each ``id`` and ``vector``.
+    """The stored ``tiers``, and ``rows`` with each ``id`` and ``vector``'s ``leaf`` and ``cell``.
 
-    Counted leaf by leaf, the rows of node ``n`` run from ``starts[n]`` up to ``starts[n + 1]``.
+    Each length of vector has a root of its own. Visiting ``n_leaves`` makes a search exact.
     """
 
-    tree: KMeansTree
-    starts: list[int]
-    cell_rows: int
+    tiers: Sequence[DataFrame]
     rows: DataFrame
+    n_leaves: int
+    cell_rows: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
         *,
-        sample_size: int | None = None,
+        sample_size: int = 8192,
         branching: int = 32,
-        leaf_size: int = 24,
-        cell_rows: int = 2048,
+        leaf_rows: int = 64,
+        cell_rows: int = 4096,
         seed: int = 0,
     ) -> VectorIndex:
-        """Index ``usable_vectors``. The tree sees at most ``sample_size``, ``leaf_size`` a leaf.
+        """Index ``usable_vectors``. Each subtree is fitted on about ``sample_size`` of its rows.
 
-        The sample defaults to ``tree_sample_size``, so a larger table gets more leaves.
+        Leaves are aimed at ``leaf_rows`` and hold at most four times that, unless their vectors all
+        point one way. Such a leaf is spread over cells like any other rows.
         """
-        vectors = store(vectors)
-        commonest = F.coalesce(F.mode(F.size("vector"), deterministic=True), F.lit(1))
-        n_rows, dimensions = vectors.agg(F.count("*"), commonest).first()
-        sample_size = sample_size or tree_sample_size(n_rows, dimensions)
-        vectors = vectors.where(F.size("vector") == dimensions)
-        sample = bounded_sample(vectors, "id", sample_size, seed).toArrow()["vector"]
-        tree = KMeansTree.fit(_directions(sample, dimensions), branching, leaf_size, seed)
-
-        @F.arrow_udf("int")
-        def leaf_of(lists: pa.Array) -> pa.Array:
-            return pa.array(tree.leaves_of(_directions(lists, dimensions)))
-
-        filed = store(vectors.withColumn("leaf", leaf_of("vector")))
-        sizes = dict(filed.groupBy("leaf").count().collect())
-        starts = bounds_of([sizes.get(node, 0) for node in range(len(tree.children))]).tolist()
-        start, end = (F.get(constant_array(starts, "bigint"), F.col("leaf") + n) for n in (0, 1))
-        cell = quotient(start + F.pmod(F.xxhash64("id"), end - start), cell_rows)
-        return cls(tree, starts, cell_rows, filed.withColumn("cell", cell))
-
-    @property
-    def dimensions(self) -> int:
-        """The length of the indexed vectors."""
-        return self.tree.centres.shape[1]
-
-    @property
-    def n_leaves(self) -> int:
-        """Visiting this many leaves makes a search exact."""
-        return sum(not children for children in self.tree.children)
+        waiting = store(_at_root(vectors))
+        sizes = store(waiting.groupBy("node").count())
+        schema = f"id bigint, vector {vectors.dtypes[1][1]}, branch bigint, place int, node bigint"
+
+        def fit(sample: pa.Table) -> pa.Table:
+            return fit_subtree(sample, branching, leaf_rows, seed)
+
+        tiers, filed, n_leaves = [], [], 0
+        while True:
+            sized = lookup_join(waiting, sizes, ["node"], ["id"], "inner")
+            sample = sized.where(uniform(seed, "node", "id") * F.col("count") <= sample_size)
+            subtrees = store(sample.groupBy("node").applyInArrow(fit, SUBTREE))
+            blocks = _Blocks("node", sizes, _FILING_BLOCK)
+            moved = store(blocks.meet(waiting, subtrees, file_rows, schema))
+
+            ends, is_leaf = store(_ends(moved, _OVERFULL * leaf_rows)), F.col("start") >= 0
+            listed = F.collect_list(F.struct("place", "count", "start")).alias("ends")
+            by_subtree = ends.groupBy(F.col("branch").alias("node")).agg(listed)
+            tiers.append(store(subtrees.join(by_subtree, "node")))
+            filed.append(_in_cells(moved, ends.where(is_leaf), cell_rows))
+            n_final, n_overfull = ends.agg(F.count_if(is_leaf), F.count_if(~is_leaf)).first()
+            n_leaves += n_final
+            if not n_overfull:
+                return cls(tiers, union_all(filed), n_leaves, cell_rows)
+            waiting = moved.select("id", "vector", "node")
+            sizes = ends.where(~is_leaf).select("node", "count")
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_size: int = 400) -> int:
         """How many leaves to visit, judged by exact answers for at most ``sample_size`` queries.
@@ -144,118 +149,174 @@ class VectorIndex:
         Visits are widened until the sample's recall, less two standard errors, reaches ``recall``.
         """
         sample = store(bounded_sample(queries, "id", sample_size, seed=1))
-        exact = self.search(sample, k, self.n_leaves)
-        true_leaves = dict(exact.groupBy("query_id").agg(F.collect_list("leaf")).collect())
-        asked = sample.toArrow()
-        directions, needed = _directions(asked["vector"], self.dimensions), []
-        for query, direction in zip(asked["id"].to_pylist(), directions):
-            turn = {leaf: turn for turn, leaf in enumerate(self.tree.best_bins(direction), 1)}
-            if query in true_leaves:
-                needed.append(np.array([turn[leaf] for leaf in true_leaves[query]]))
-
-        visits = 1
-        while needed and visits < self.n_leaves:
-            found = np.array([(turns <= visits).mean() for turns in needed])
-            if found.mean() - _STANDARD_ERRORS * found.std() / math.sqrt(len(found)) >= recall:
-                log.info("recall %.3f with %d of %d leaves", found.mean(), visits, self.n_leaves)
-                break
-            visits = math.ceil(visits * _WIDENING)
+        exact = self._exact(sample.toArrow(), k)
+        truth = store(exact.select("query_id", "leaf").toDF("id", "node"))
+
+        def least_within(visits: int) -> int | None:
+            visited = self._visit(sample, k, visits)
+            found = truth.join(visited.join(truth.distinct(), truth.columns), truth.columns, "left")
+            ids, turns = found.select("id", "turn").fillna(visits + 1).toArrow().columns
+            return _least_visits(ids.to_numpy(), turns.to_numpy(), visits, recall)
+
+        def widened(visits: int) -> tuple[int, int]:
+            while (least := least_within(visits)) is None and visits < self.n_leaves:
+                visits = math.ceil(visits * _WIDENING)
+            return visits, least or visits
+
+        _, visits = widened(_FIRST_VISITS)
+        if len(self.tiers) > 1:
+            # A shorter walk also opens fewer subtrees, so it is measured again.
+            visits, _ = widened(visits)
+        log.info("a recall of %.2f takes %d of %d leaves", recall, visits, self.n_leaves)
         return visits
 
+    def probes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """Each query's ``id`` once per ``cell`` that it needs, with its ``leaves`` there."""
+        first, last = F.col("start"), F.col("start") + F.col("size") - 1
+        cells = F.sequence(quotient(first, self.cell_rows), quotient(last, self.cell_rows))
+        visited = self._visit(queries, k, visits).withColumn("cell_no", F.explode(cells))
+        by_cell = visited.groupBy("id", _cell(F.col("cell_no")))
+        return by_cell.agg(F.collect_list("node").alias("leaves"))
+
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The best ``k`` in each query's first ``visits`` leaves, or more if they hold too few."""
-        if k < 1:
-            raise ValueError("k must be positive")
-        n_tasks = shuffle_partitions(queries.sparkSession)
-        # A query is small in bytes but takes a walk through the tree, so even a few are spread.
-        probes = store(self._probes(queries.repartition(n_tasks), k, visits))
-        n_blocks = F.ceil(F.count("*") / self.cell_rows).alias("n_blocks")
-        visited = store(probes.groupBy("cell").agg(n_blocks))
-        own_block = F.pmod(F.xxhash64("cell", "id"), "n_blocks")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-        query_blocks, cells = (
-            lookup_join(rows, visited, ["cell"], ["id"], "inner")
-            .select(*rows.columns, block.alias("block"))
-            .repartition(n_tasks, "cell", "block")
-            .groupBy("cell", "block")
-            for rows, block in ((probes, own_block), (self.rows, every_block))
-        )
 
         def scan(block: pa.Table, cell: pa.Table) -> pa.Table:
-            return _scan_cell(block, cell, k)
-
-        schema = "query_id bigint, vec_id bigint, score double, leaf int"
-        found = query_blocks.cogroup(cells).applyInArrow(scan, schema)
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score", "leaf").where(F.col("rank") <= k)
-
-    def _probes(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each query once per ``cell`` that it needs, with the ``leaves`` to scan there."""
-        tree, starts, cell_rows = self.tree, self.starts, self.cell_rows
-
-        def route(direction: np.ndarray) -> list[dict]:
-            by_cell, n_rows = defaultdict(list), 0
-            for turn, leaf in enumerate(tree.best_bins(direction)):
-                if turn >= visits and n_rows > k:
-                    break
-                start, end = starts[leaf : leaf + 2]
-                n_rows += end - start
-                for cell in range(start // cell_rows, -(-end // cell_rows)):
-                    by_cell[cell].append(leaf)
-            return [{"cell": cell, "leaves": leaves} for cell, leaves in by_cell.items()]
-
-        def route_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stop = pa.struct({"cell": pa.int64(), "leaves": pa.list_(pa.int32())})
+            cell = cell.sort_by("leaf")
+            return best_matches(Vectors.of(block), cell, _meetings(block, cell), k)
+
+        probes = store(self.probes(queries, k, visits))
+        blocks = _Blocks("cell", store(probes.groupBy("cell").count()), _PROBING_BLOCK)
+        return _ranked(blocks.meet(_with_vectors(probes, queries), self.rows, scan, MATCHES), k)
+
+    def _visit(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
+        """The leaves that each query visits, with the ``turn`` of each."""
+
+        def walk(walkers: DataFrame, places: DataFrame, tier: DataFrame) -> DataFrame:
+            def work(block: pa.Table, subtree: pa.Table) -> pa.Table:
+                return visit_ends(block, subtree, visits, k)
+
+            blocks = _Blocks("node", store(places.groupBy("node").count()), _WALKING_BLOCK)
+            return blocks.meet(walkers, tier, work, VISIT)
+
+        setting_out = _at_root(queries).withColumn("distance", F.lit(-math.inf))
+        reached = walk(setting_out, setting_out, self.tiers[0])
+        in_order = Window.partitionBy("id").orderBy("distance", "turn", "node")
+        for tier in self.tiers[1:]:
+            reached, is_leaf = store(reached), F.col("start") >= 0
+            branches = reached.where(~is_leaf).select("id", "node", "distance")
+            deeper = walk(_with_vectors(branches, queries), branches, tier)
+            turn, seen = F.row_number().over(in_order), F.sum("size").over(in_order) - F.col("size")
+            merged = reached.where(is_leaf).union(deeper).withColumns({"turn": turn, "seen": seen})
+            reached = merged.where((F.col("turn") <= visits) | (F.col("seen") <= k)).drop("seen")
+        return reached
+
+    def _exact(self, queries: pa.Table, k: int) -> DataFrame:
+        """The true neighbours of a few queries, in one pass over all rows."""
+        by_length = {length: Vectors.of(some) for length, some in _by_length(queries)}
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                directions = _directions(batch["vector"], tree.centres.shape[1])
-                for row, direction in enumerate(directions):
-                    stops = pa.array([route(direction)], pa.list_(stop))
-                    yield batch[row : row + 1].append_column("stops", stops)
-
-        stops = "stops array<struct<cell:bigint,leaves:array<int>>>"
-        routed = queries.select("id", "vector").mapInArrow(
-            route_all, f"id bigint, vector array<double>, {stops}"
+                for length, rows in _by_length(batch):
+                    if asking := by_length.get(length):
+                        meeting = np.arange(len(asking.ids)), range(len(rows))
+                        yield from best_matches(asking, rows, [meeting], k).to_batches()
+
+        return _ranked(self.rows.mapInArrow(scan, MATCHES), k)
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Cuts rows into blocks of about ``block_rows``, given the ``count`` of each ``key``."""
+
+    key: str
+    counts: DataFrame
+    block_rows: int
+
+    def meet(
+        self,
+        rows: DataFrame,
+        others: DataFrame,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Apply ``work`` to each block of ``rows`` and the few ``others`` that share its key."""
+        n_blocks = F.ceil(F.col("count") / self.block_rows)
+        own_block = F.pmod(F.xxhash64(self.key, "id"), n_blocks)
+        every_block = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+        blocks, partners = (
+            lookup_join(side, self.counts, [self.key], side.columns[:1], "inner")
+            .select(*side.columns, block.alias("block"))
+            .repartition(shuffle_partitions(rows.sparkSession), self.key, "block")
+            .groupBy(self.key, "block")
+            for side, block in ((rows, own_block), (others, every_block))
         )
-        return routed.select("id", "vector", F.inline("stops"))
-
-
-def _scan_cell(block: pa.Table, cell: pa.Table, k: int) -> pa.Table:
-    """The best ``k`` rows of a cell for each query, among the leaves that it visits."""
-    dimensions = len(block["vector"][0])
-    vectors, queries = _matrix(cell["vector"], dimensions), _matrix(block["vector"], dimensions)
-    ids, leaves, query_ids = cell["id"].to_numpy(), cell["leaf"].to_numpy(), block["id"].to_numpy()
-    lengths = _lengths(vectors)
-    best_rows, best_scores = [], []
-    for own, query, length, visited in zip(query_ids, queries, _lengths(queries), block["leaves"]):
-        rows = np.flatnonzero(np.isin(leaves, visited.values.to_numpy()) & (ids != own))
-        # Unlike a matrix product, this sums every row alike, so that equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", vectors[rows], query) / (lengths[rows] * length)
-        close = np.flatnonzero(scores >= np.sort(scores)[-k:].min(initial=np.inf))
-        best = close[np.lexsort((ids[rows[close]], -scores[close]))[:k]]
-        best_rows.append(rows[best])
-        best_scores.append(scores[best])
-    rows = np.concatenate(best_rows)
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(best) for best in best_rows]),
-            "vec_id": ids[rows],
-            "score": np.concatenate(best_scores),
-            "leaf": leaves[rows],
-        }
-    )
+        return blocks.cogroup(partners).applyInArrow(work, schema)
+
+
+def _possible_answers(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so no search can get past their least ``k`` ids and the query's own."""
+    equals = Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("id")
+    numbered = vectors.withColumn("nth", F.row_number().over(equals))
+    return numbered.where(F.col("nth") <= k + 1).drop("nth")
+
+
+def _at_root(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "vector", F.size("vector").cast("bigint").alias("node"))
+
+
+def _with_vectors(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    return rows.join(queries.select("id", "vector").hint("merge"), "id")
+
+
+def _ends(moved: DataFrame, most_rows: int) -> DataFrame:
+    """Each ``node`` that rows were moved to, with their ``count`` and ``start``, as in subtrees."""
+    size, subtree = F.col("count"), Window.partitionBy("branch")
+    # A node that got all rows of its subtree cannot be split.
+    stays = (size <= most_rows) | (size == F.sum(size).over(subtree))
+    ends = moved.groupBy("branch", "place", "node").count().withColumn("held", F.when(stays, size))
+    start = F.sum("held").over(subtree.orderBy("place")) - F.col("held")
+    return ends.withColumn("start", F.coalesce(start, F.lit(-1))).drop("held")
+
+
+def _in_cells(moved: DataFrame, leaves: DataFrame, cell_rows: int) -> DataFrame:
+    placed = lookup_join(moved, leaves.select("node", "count", "start"), ["node"], ["id"], "inner")
+    cell_no = quotient(F.col("start") + F.pmod(F.xxhash64("id"), "count"), cell_rows)
+    return placed.select("id", "vector", F.col("node").alias("leaf"), _cell(cell_no))
+
+
+def _cell(cell_no: Column) -> Column:
+    return F.xxhash64("branch", cell_no).alias("cell")
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return matches.select("query_id", rank, "vec_id", "score", "leaf").where(F.col("rank") <= k)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors scaled by a power of two, which changes no cosine and keeps their squares finite."""
-    matrix = pc.list_flatten(lists).to_numpy().reshape(-1, dimensions)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _meetings(block: pa.Table, cell: pa.Table) -> Iterator[tuple[np.ndarray, range]]:
+    """For each leaf of a sorted cell, the queries of the block that visit it, and its rows."""
+    wanted, held = pc.list_flatten(block["leaves"]).to_numpy(), cell["leaf"].to_numpy()
+    order = np.argsort(wanted)
+    askers = pc.list_parent_indices(block["leaves"].combine_chunks()).to_numpy()[order]
+    leaves, firsts = np.unique(wanted[order], return_index=True)
+    rows = map(range, np.searchsorted(held, leaves), np.searchsorted(held, leaves, "right"))
+    return zip((askers[start:end] for start, end in pairwise([*firsts, len(askers)])), rows)
 
 
-def _lengths(matrix: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+def _by_length(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    lengths = pc.list_value_length(rows["vector"]).to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
 
 
-def _directions(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = _matrix(lists, dimensions)
-    return matrix / _lengths(matrix)[:, None]
+def _least_visits(ids: np.ndarray, turns: np.ndarray, most: int, recall: float) -> int | None:
+    """From the turn at which each query reaches each true neighbour, the visits that suffice."""
+    if not len(ids):
+        return 1
+    _, askers, n_true = np.unique(ids, return_inverse=True, return_counts=True)
+    for visits in np.unique(turns[turns <= most]).tolist():
+        found = np.bincount(askers, turns <= visits) / n_true
+        if found.mean() - _STANDARD_ERRORS * found.std() / math.sqrt(len(found)) >= recall:
+            return visits
+    return None

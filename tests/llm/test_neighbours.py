@@ -1,31 +1,63 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from rowferry.llm.jobs import similar_embeddings
 from rowferry.llm.kmeans_tree import KMeansTree
-from rowferry.llm.neighbours import (
-    VectorIndex,
-    nearest_neighbours,
-    tree_sample_size,
-    usable_vectors,
-)
+from rowferry.llm.neighbours import VectorIndex, nearest_neighbours, usable_vectors
+from rowferry.storage import store
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
 
+def recall_of(found, ids: np.ndarray, points: np.ndarray) -> float:
+    """The share of the true five neighbours of every fiftieth id that were found."""
+    directions, exact = points / np.linalg.norm(points, axis=1, keepdims=True), set()
+    for query in np.flatnonzero(ids % 50 == 0):
+        scores = np.where(ids == ids[query], -2, directions @ directions[query])
+        exact |= {(ids[query], ids[at]) for at in np.argsort(-scores)[:5]}
+    pairs = rows_of(found.select("query_id", "vec_id"))
+    assert len(pairs) == len(exact)
+    return len(exact & set(pairs)) / len(exact)
+
+
 def test_the_traversal_reaches_every_leaf_once():
     points = np.random.default_rng(0).normal(size=(500, 4))
     tree = KMeansTree.fit(points, branching=3, leaf_size=10, seed=0)
     leaves = [node for node, children in enumerate(tree.children) if not children]
     assert len(leaves) >= 50
-    assert sorted(tree.best_bins(points[0])) == leaves
+    assert sorted(leaf for _, leaf in tree.walk(points[0])) == leaves
     assert set(tree.leaves_of(points)) <= set(leaves)
 
 
-def test_the_sample_grows_with_the_root_of_the_table_up_to_its_bound():
-    sizes = [tree_sample_size(n_rows, 64) for n_rows in (0, 10**6, 4 * 10**6, 10**12)]
-    assert sizes == [20_000, 64_000, 128_000, (128 << 20) // (64 * 8)]
+def test_the_tree_outgrows_its_samples_and_its_leaves_stay_small(spark):
+    rng = np.random.default_rng(0)
+    points = 4 * rng.normal(size=(300, 16))[rng.integers(300, size=12_000)]
+    points += rng.normal(size=points.shape)
+    table = pa.table({"id": np.arange(len(points)), "vector": list(points)})
+    vectors = store(spark.createDataFrame(table))
+    index = VectorIndex.build(vectors, sample_size=500, leaf_rows=16)
+    sizes = dict(rows_of(index.rows.groupBy("leaf").count()))
+    assert len(index.tiers) > 1 and len(sizes) == index.n_leaves > 500
+    assert sum(sizes.values()) == len(points) and max(sizes.values()) <= 64
+
+    queries = vectors.where("id % 50 = 0")
+    visits = index.calibrate(queries, 5, recall=0.95, sample_size=100)
+    probes = index.probes(queries, 5, visits)
+    assert probes.columns == ["id", "cell", "leaves"]
+    scanned = sum(sizes[leaf] for *_, leaves in rows_of(probes) for leaf in leaves)
+    assert scanned < 0.2 * len(points) * len(points) / 50
+    assert recall_of(index.search(queries, 5, visits), np.arange(len(points)), points) >= 0.9
+
+
+def test_the_job_reaches_its_recall_against_brute_force(spark, data_root):
+    table = pq.read_table(data_root / "sf0.1" / "embeddings.parquet")
+    points = np.array(table["embedding"].to_pylist())
+    found = similar_embeddings(spark, str(data_root / "sf0.1"))
+    assert recall_of(found, table["vec_id"].to_numpy(), points) >= 0.9
 
 
 def test_a_calibrated_search_reaches_its_recall_and_a_full_one_is_exact(strict_spark):
@@ -57,9 +89,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (1, [0.0, 2.0])] * 2
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, 10)]
+    # One id has a second vector, and two ids have vectors of a rarer length.
+    rows += [(1, [3.0, 0.0]), (50, [0.0, 0.0, 1.0]), (5, [0.0, 0.0, -4.0])]
     vectors = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), k=5)
-    assert sorted(rows_of(found)) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
+    expected = [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0), (50, 1, 5, -1.0)]
+    assert sorted(rows_of(found)) == expected
 
 
 def test_an_empty_table_has_no_neighbours(spark):
