@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +16,8 @@ SCHEMAS = {
     "documents": {
         "doc_id": pa.int64(),
         **dict.fromkeys(["text", "source", *CLASHING], pa.string()),
+        "tags": pa.map_(pa.string(), pa.list_(pa.int32())),
+        "a.b": pa.binary(),
     },
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
@@ -68,6 +71,7 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path, out)
         {"doc_id": doc_id, "text": text, "source": rng.choice(["a", "b", "b", None]), "key": "mine"}
         for doc_id, text in enumerate(texts)
     ]
+    docs = [{**doc, "tags": [("n", [1, None])]} for doc in docs]
     docs[3]["doc_id"] = None
     docs[texts.index(clean[0], 1)] = docs[0]
     folder = write_tables(tmp_path, documents=docs, benchmark=[{"item_id": 1, "text": question}])
@@ -85,6 +89,17 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path, out)
     assert Counter(row["doc_id"] for row in shards) == mixed
     assert {row["shard"] + 24 * row["slot"] for row in shards} == set(range(len(shards)))
     assert {row["key"] for row in shards} == {"mine"}
+    assert all(row["tags"] == {"n": [1, None]} for row in shards)
+
+    assert corpus_pipeline.run(spark, folder, out).count() == len(shards)
+    quoted = next(row["text"] for row in shards if row["text"] in clean)
+    write_tables(tmp_path, documents=docs, benchmark=[{"item_id": 1, "text": quoted}])
+    with pytest.raises(ValueError, match="^benchmark changed"):
+        corpus_pipeline.run(spark, folder, out)
+    corpus_pipeline.main([folder, out, "--recompute"])
+    assert quoted not in pq.read_table(f"{out}/shards-2")["text"].to_pylist()
+    redone = {path.stem for path in Path(out).glob("*-2.json")}
+    assert redone == {"decontamination-2", "mixing-2", "sharding-2"}
 
 
 def test_the_pipeline_passes_an_empty_corpus_through(spark, tmp_path):
