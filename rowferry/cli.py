@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 
 from rowferry import plans, streaming
 from rowferry.operators.loading import LoadStopped
+from rowferry.plans.faults import trace_faults
 from rowferry.plans.migration import LOADS, migrate
 from rowferry.session import build_session
 from rowferry.sinks.endpoint import Endpoint, LoginRefused
+from rowferry.sinks.ledger import read_faults, read_stored_results
 from rowferry.sources.csv_files import watch_folder
 from rowferry.sources.database import Database, snapshot_table
 from rowferry.sources.rules import DEFAULT_NULL_TOKENS
@@ -70,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("config", type=Path, help="a JSON file, as the README describes")
     migration.set_defaults(command=_migrate)
 
+    faults = commands.add_parser("faults", help="show the failed calls in an output folder")
+    faults.add_argument("out_dir")
+    faults.add_argument("--result", help="write them all here as Parquet, with their whole texts")
+    faults.set_defaults(command=_faults)
+
     watch = commands.add_parser("watch", help="load the files that arrive in a folder, once each")
     watch.add_argument("config", type=Path, help="a JSON file with an endpoint and an out_dir")
     watch.add_argument("folder", help="has a subfolder for each entity")
@@ -92,10 +99,21 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     result = jobs()[options.job](build_session(), options.data_dir, **dict(options.settings))
-    if options.result:
-        result.write.parquet(options.result)
+    _hand_over(result, options.result)
+
+
+def _faults(options: argparse.Namespace) -> None:
+    spark, folder = build_session(), options.out_dir
+    traced = trace_faults(read_faults(spark, folder), read_stored_results(spark, folder))
+    call = ["load", "run_no", "batch_id", "first_row", "call_rows", "attempt"]
+    _hand_over(traced.select(*call, "n_loaded", "fault").orderBy(*call), options.result, width=100)
+
+
+def _hand_over(result: DataFrame, path: str | None, width: int = 20) -> None:
+    if path:
+        result.write.parquet(path)
     else:
-        result.show()
+        result.show(truncate=width)
 
 
 def _migrate(options: argparse.Namespace) -> None:

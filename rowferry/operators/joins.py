@@ -26,11 +26,15 @@ _UNPACKING = 10
 
 
 class Lookup(NamedTuple):
-    """One arm of a star join: the table, the columns it shares with the centre, the join type."""
+    """One arm of a star join: the table, the columns it shares with the centre, the join type.
+
+    A table that ``packs_tightly``, as repeated long texts do, is measured however small its files.
+    """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
+    packs_tightly: bool = False
 
 
 def lookup_join(
@@ -52,7 +56,7 @@ def lookup_join(
 def star_join(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
     """Several ``lookup_join`` steps on one table, whose hot keys are found in a single pass."""
     partitions = shuffle_partitions(rows.sparkSession)
-    small = [_is_small(lookup.table) for lookup in lookups]
+    small = [_is_small(lookup.table, lookup.packs_tightly) for lookup in lookups]
     shuffled = [tuple(lookup.on) for lookup, is_small in zip(lookups, small) if not is_small]
     hot_keys = _hot_keys(rows, shuffled, partitions) if shuffled else {}
     for lookup, is_small in zip(lookups, small):
@@ -85,7 +89,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, max_side: int = 1000)
     return cells.drop(*_AXES)
 
 
-def _is_small(table: DataFrame) -> bool:
+def _is_small(table: DataFrame, packs_tightly: bool = False) -> bool:
     """Whether a table is within the session's broadcast threshold, and unpacks to a safe size.
 
     Spark estimates sizes from compressed files and can be far too low. So unless the estimate
@@ -95,7 +99,7 @@ def _is_small(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate > threshold:
         return False
-    if estimate * _UNPACKING <= threshold:
+    if estimate * _UNPACKING <= threshold and not packs_tightly:
         return True
     measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return measured <= threshold * _UNPACKING

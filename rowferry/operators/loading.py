@@ -27,6 +27,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -157,7 +158,7 @@ class LoadResult:
     stored_ledger: DataFrame
     import_status: Column | None
 
-    @property
+    @cached_property
     def records(self) -> DataFrame:
         """Every record as it was sent, with ``row_no``, ``batch_id`` and its final result.
 
@@ -168,12 +169,12 @@ class LoadResult:
             return records
         return records.withColumn("import_status", self.import_status)
 
-    @property
+    @cached_property
     def outcomes(self) -> DataFrame:
         """The final results alone, read from the ledger without the records."""
         return with_faults(self.stored_outcomes, self.faults)
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
         """The load's results from all runs, including calls that stopped one."""
         return with_faults(self.stored_ledger, self.faults)

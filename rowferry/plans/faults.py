@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.batching import FixedBatches
 from rowferry.operators.loading import Load, LoadResult
+from rowferry.operators.numbering import sum_before
 from rowferry.plans.migration import AS_WRITTEN, Step
 from rowferry.sinks.bulk import Delivery
 from rowferry.sinks.endpoint import Call, CallFailed, Endpoint, Record, Reply
+from rowferry.sinks.ledger import final_results
 from rowferry.sinks.redaction import Masking
-from rowferry.sinks.scripted import ScriptedEndpoint
+from rowferry.sinks.scripted import ScriptedEndpoint, require_key, time_out
 from rowferry.sources.crm import Crm
-from rowferry.storage import output_folder
+from rowferry.storage import output_folder, store
 
 # Lead files come in several layouts, and here a batch runs on from one file into the next.
 _LEAD_FILES = Load(
@@ -40,6 +42,9 @@ def _quote_bad_addresses(record: Record) -> Reply:
 
 
 _QUOTING_TARGET = ScriptedEndpoint(_quote_bad_addresses, [_quote_every_third_call])
+_SLOW_TARGET = ScriptedEndpoint(
+    require_key(), [time_out(lambda call: call.attempt <= 3 - call.batch_id % 4)]
+)
 
 
 def log_load_faults(
@@ -57,6 +62,46 @@ def log_load_faults(
     return fault_log(step.run(endpoint, output_folder(spark, out_dir, "faults")))
 
 
+def trace_retried_faults(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: Endpoint | None = None,
+    **settings,
+) -> DataFrame:
+    """Load company files with up to three tries a call, and show what each failed try has cost.
+
+    Unless an ``endpoint`` is given, a script lets the batches time out 3, 2, 1 and 0 times in turn.
+    """
+    usual = {"max_attempts": 3} if endpoint else {"max_attempts": 3, "retry_wait": 0}
+    step = Step.of(Crm(spark, data_dir), "load_companies", **{**usual, **settings})
+    result = step.run(endpoint or _SLOW_TARGET, output_folder(spark, out_dir, "retries"))
+    traced = trace_faults(result.faults, result.stored_ledger)
+    return traced.select("batch_id", "attempt", "first_row", "call_rows", "fault", "n_loaded")
+
+
+def trace_faults(faults: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to each fault ``n_loaded``: how many of its call's records got through in the end.
+
+    That may have taken a retry, a split or another run. ``results`` is the stored ledger of the
+    same loads. Calls nest when batches are split, so their ranges of rows are not joined to the
+    ledger; each is the difference of a running count at its two ends.
+    """
+    has_no_error = F.col("fault_id").isNull() & (F.coalesce("error", F.lit("")) == "")
+    start, stop = F.col("first_row"), F.col("first_row") + F.col("call_rows")
+    calls = faults.withColumns({"start": 2 * start, "stop": 2 * stop})
+
+    # Records stand at odd places, and the ends of calls at the even ones between them.
+    loaded = final_results(results).where(has_no_error).select("load", 2 * F.col("row_no") + 1)
+    ends = calls.select("load", F.explode(F.array("start", "stop")).alias("place")).distinct()
+    counted = sum_before(ends.union(loaded), ["load"], "place", F.col("place") % 2, "before")
+    counts = store(counted.where(F.col("place") % 2 == 0).select("load", "place", "before"))
+    for end in ("start", "stop"):
+        calls = calls.join(counts.toDF("load", end, f"before_{end}").hint("merge"), ["load", end])
+    n_loaded = F.col("before_stop") - F.col("before_start")
+    return calls.select(*faults.columns, n_loaded.alias("n_loaded"))
+
+
 def fault_log(result: LoadResult) -> DataFrame:
     """Each record that a load sent, with its ``outcome``: call failed, refused, or its status.
 

@@ -1,4 +1,4 @@
-"""What the fault log of the lead files holds, as DuckDB SQL that tries each cell at each place."""
+"""What the reports on faults return, as DuckDB SQL. Masking tries each cell at each place."""
 
 from rowferry.plans.shared_sql import RECORDS, under
 
@@ -41,3 +41,13 @@ shown AS (
 SELECT file_id, record_no, batch_id, outcome, message FROM sent LEFT JOIN (
     SELECT row_no, string_agg(part, '' ORDER BY place) AS message FROM shown GROUP BY row_no)
     USING (row_no)"""
+
+RETRIED_FAULTS_SQL = f"""WITH {RECORDS},
+sent AS (SELECT cells, row_number() OVER (ORDER BY file_id, record_no) - 1 AS row_no
+    FROM records WHERE entity = 'companies'),
+calls AS (SELECT row_no // 100 AS batch_id, min(row_no) AS first_row, count(*) AS call_rows,
+        count(*) FILTER (cells[1] <> '') AS n_keyed
+    FROM sent GROUP BY ALL)
+SELECT batch_id, unnest(range(1, 4 - batch_id % 4))::INT AS attempt, first_row, call_rows,
+    'timed out' AS fault, CASE WHEN batch_id % 4 = 0 THEN 0 ELSE n_keyed END AS n_loaded
+FROM calls"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry import storage
-from rowferry.operators.joins import lookup_join
+from rowferry.operators.joins import Lookup, star_join
 from rowferry.operators.merge import latest_per_key
 
 # A record is known by its load and ``row_no``. ``attempts`` counts the calls that carried it in
@@ -62,7 +62,8 @@ def with_faults(results: DataFrame, faults: DataFrame) -> DataFrame:
     """Give each record of a failed call the fault as its ``error``. Do this last: it adds bulk."""
     if not faults.inputFiles():
         return results
-    linked = lookup_join(results, faults.select("fault_id", "fault"), ["fault_id"], ["row_no"])
+    texts = Lookup(faults.select("fault_id", "fault"), ["fault_id"], packs_tightly=True)
+    linked = star_join(results, [texts], ["row_no"])
     return linked.withColumn("error", F.coalesce("fault", "error")).drop("fault")
 
 

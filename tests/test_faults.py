@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowferry import cli
 from rowferry.operators.batching import FixedBatches
 from rowferry.operators.loading import Load, LoadStopped, run_load
 from rowferry.plans.faults import fault_log, log_load_faults
@@ -152,6 +153,17 @@ def test_a_long_fault_is_stored_whole_and_once(strict_spark, out):
     assert sorted(rows_of(fault_log(result))) == log
 
 
+def test_each_fault_of_a_split_batch_says_how_many_records_got_through(spark, tmp_path, out):
+    poisoned = quoting(lambda call: {"n": "poison"} in list(call.records))
+    load = LOAD.with_settings(on_failure="split")
+    extract = from_csv(spark, "n\na\nb\npoison\nd\ne")
+    run_load(extract, load, ScriptedEndpoint(checks=poisoned.checks), out)
+    assert cli.main(["faults", out, "--result", f"{tmp_path}/traced"]) == 0
+    traced = spark.read.parquet(f"{tmp_path}/traced").select("call_rows", "n_loaded", "fault")
+    expected = [(1, 0, "no: ***"), (3, 2, "no: a|b|***"), (5, 4, "no: a|b|***|d|e")]
+    assert sorted(rows_of(traced)) == expected
+
+
 def test_the_fault_log_sends_each_file_under_its_headers_once(spark, generated_dir, tmp_path, out):
     endpoint = Recorder(tmp_path, quoting(lambda call: call.batch_id == 1))
     first = sorted(rows_of(log_load_faults(spark, generated_dir, out, endpoint)))

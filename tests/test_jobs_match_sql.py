@@ -85,6 +85,7 @@ STATEMENTS = {
     rehearsals.isolate_poison_records: rehearsals_sql.POISON_ISOLATION_SQL,
     call_log.ledger_from_call_log: call_log_sql.CALL_LEDGER_SQL,
     faults.log_load_faults: faults_sql.FAULT_LOG_SQL,
+    faults.trace_retried_faults: faults_sql.RETRIED_FAULTS_SQL,
     headed_loads.migrate_prospects: headed_loads_sql.PROSPECT_LOAD_SQL,
     headed_loads.migrate_prospect_contacts: headed_loads_sql.PROSPECT_CONTACT_LOAD_SQL,
     headed_loads.migrate_tables_by_header: headed_loads_sql.FIELD_TOTALS_SQL,
