@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import count, takewhile
 from typing import NamedTuple
@@ -75,10 +76,10 @@ def run_stages(
                 result = stage.apply(spark, docs, data_dir)
                 stage.write(result, f"{out_dir}/{folder}")
             record = {"inputs": inputs, "folder": folder, "schema": result.schema.jsonValue()}
-            record["rows"] = _read(spark, out_dir, record).count()
+            record |= {"rows": _read(spark, out_dir, record).count(), "id": uuid.uuid4().hex}
             write_note(spark, f"{out_dir}/{_unused(spark, out_dir, stage.name, '.json')}", record)
         log.info("%s: %d rows in %s/%s", stage.name, record["rows"], out_dir, record["folder"])
-        docs, upstream = _read(spark, out_dir, record), {"previous stage": record["folder"]}
+        docs, upstream = _read(spark, out_dir, record), {"previous stage": record["id"]}
     return docs
 
 

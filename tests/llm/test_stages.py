@@ -52,6 +52,11 @@ def test_a_folder_belongs_to_one_corpus_and_one_order_of_stages(spark, tmp_path,
         with pytest.raises(ValueError, match="use a new folder"):
             run_stages(*changed, out)
 
+    for name in ("first", "first.json"):
+        Path(out, name).rename(tmp_path / name)
+    with pytest.raises(ValueError, match="^previous stage changed"):
+        run_stages(docs.limit(1), stages, data_dir, out)
+
 
 def test_a_changed_table_is_refused_or_recomputed_from_its_stage_on(spark, tmp_path, out):
     def ban(spark, docs, data_dir):
