@@ -41,8 +41,11 @@ _FIRST_BUCKETS = 2
 _INNER, _LATE = 1, 2
 _N_KINDS = 4
 
+# An id is a node of the graph. Should it have several texts, their hashes tell them apart.
+_TEXT_KEY = ["node", "version"]
+
 _SIGNATURE = (
-    "node bigint, n_shingles bigint, digest array<bigint>, bands array<bigint>, "
+    "node bigint, version bigint, n_shingles bigint, digest array<bigint>, bands array<bigint>, "
     "sketch array<bigint>"
 )
 
@@ -66,7 +69,9 @@ def near_duplicate_groups(
     long; this changes no result.
     """
     texts = docs.select(
-        column(id_column).cast("bigint").alias("node"), column(text_column).alias("text")
+        column(id_column).cast("bigint").alias("node"),
+        F.xxhash64(column(text_column)).alias("version"),
+        column(text_column).alias("text"),
     )
     spark = docs.sparkSession
     path = output_folder(spark, None, "groups")
@@ -111,21 +116,21 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is not the least of its own."""
     signatures = signatures.where(F.col("node").isNotNull() & (F.col("n_shingles") > 0))
-    signatures = store(_with_first_holder(signatures))
-    is_copy = F.col("node") != F.col("first")
-    copies, originals = signatures.where(is_copy), signatures.where(~is_copy)
+    originals = store(_first_holders(signatures))
+    firsts = originals.select("digest", F.col("node").alias("first"))
+    copies = lookup_join(signatures.select("digest", "node"), firsts, ["digest"], ["node"], "inner")
     members = store(_shared_buckets(originals))
-    signed = originals.select("node", "bands", "sketch")
-    signed = store(_by_node(signed, members.select("node").distinct(), "left_semi"))
-    candidates = store(_by_node(texts, signed.select("node"), "left_semi").distinct())
+    signed = originals.select(*_TEXT_KEY, "bands", "sketch")
+    signed = store(_by_text(signed, members.select(_TEXT_KEY).distinct(), "left_semi"))
+    candidates = store(_by_text(texts, signed.select(_TEXT_KEY), "left_semi").distinct())
 
     def joined_up(components: DataFrame, members: DataFrame, blocks: DataFrame) -> DataFrame:
         tiles = screen(_covering_tiles(members, blocks, signed), likeness)
-        merged = connected_components(confirm(_by_node(tiles, candidates), likeness))
+        merged = connected_components(confirm(_by_text(tiles, candidates), likeness))
         moved = lookup_join(components, merged.toDF("component", "least"), ["component"], ["node"])
         return merged.union(moved.select("node", F.coalesce("least", "component")))
 
-    first_tiles = _by_node(_by_node(_first_tiles(members, block_weight), signed), candidates)
+    first_tiles = _by_text(_by_text(_first_tiles(members, block_weight), signed), candidates)
     first_links = confirm(first_tiles, likeness)
     components = connected_components(first_links.union(copies.select("node", "first")))
 
@@ -136,8 +141,8 @@ def _components(
         return components
 
     crowded = lookup_join(members, blocks.where(is_crowded), ["bucket"], ["node"], "left_semi")
-    alike = _first_tiles(crowded, block_weight, 1).select("node", F.col("tile").alias("block"))
-    docs = store(_by_node(_with_component(alike, components), candidates))
+    alike = _first_tiles(crowded, block_weight, 1).select(*_TEXT_KEY, F.col("tile").alias("block"))
+    docs = store(_by_text(_with_component(alike, components), candidates))
     members = rare_shingle_buckets(docs, likeness)
     members = store(members.withColumns({"weight": _weight(), "band": F.lit(0)}))
     return joined_up(components, members, store(_count_blocks(members, block_weight)))
@@ -156,6 +161,7 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 yield pa.record_batch(
                     {
                         "node": batch["node"][part],
+                        "version": batch["version"][part],
                         "n_shingles": sets.sizes,
                         "digest": as_lists(set_digests(sets)),
                         "bands": as_lists(bands),
@@ -166,18 +172,16 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return texts.mapInArrow(sign, _SIGNATURE)
 
 
-def _with_first_holder(signatures: DataFrame) -> DataFrame:
-    """Add the ``first`` of the documents that have the very same set."""
-    sets = signatures.groupBy("digest").agg(F.min("node").alias("first"))
-    return lookup_join(signatures, sets, ["digest"], ["node"], "inner")
+def _first_holders(signatures: DataFrame) -> DataFrame:
+    """One row for each distinct set: that of the least node."""
+    first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "bands", "sketch")).alias("first")
+    return signatures.groupBy("digest").agg(first).select("digest", "first.*")
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """Each document's ``weight`` in each ``bucket`` that has other members, and the ``total``."""
     members = signatures.select(
-        "node",
-        _weight().alias("weight"),
-        F.posexplode("bands").alias("band", "bucket"),
+        *_TEXT_KEY, _weight().alias("weight"), F.posexplode("bands").alias("band", "bucket")
     )
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
     shared = store(buckets.where(F.col("n") > 1).drop("n"))
@@ -187,12 +191,12 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
 def _first_tiles(members: DataFrame, block_weight: int, n: int = _FIRST_BUCKETS) -> DataFrame:
     """Put each document into one block of each of its ``n`` largest buckets."""
     by_size = F.sort_array(F.collect_set(F.struct("total", "bucket")), asc=False)
-    largest = members.groupBy("node").agg(F.slice(by_size, 1, n).alias("buckets"))
-    return largest.select("node", F.inline("buckets")).select(
+    largest = members.groupBy(_TEXT_KEY).agg(F.slice(by_size, 1, n).alias("buckets"))
+    return largest.select(*_TEXT_KEY, F.inline("buckets")).select(
         F.xxhash64("bucket", _block(F.ceil(F.col("total") / block_weight))).alias("tile"),
         F.lit(0).alias("band"),
         F.lit(0).alias("side"),
-        "node",
+        *_TEXT_KEY,
         F.col("node").alias("component"),
     )
 
@@ -232,7 +236,7 @@ def _covering_tiles(members: DataFrame, blocks: DataFrame, signed: DataFrame) ->
         return F.when(meets, numbers).otherwise(F.array())
 
     own, other = F.col("own"), F.col("other")
-    placed = _by_node(lookup_join(members, blocks, ["bucket"], ["node"], "inner"), signed).select(
+    placed = _by_text(lookup_join(members, blocks, ["bucket"], ["node"], "inner"), signed).select(
         "*",
         (kind + _N_KINDS * _block(F.get("blocks", kind))).alias("own"),
         F.explode(F.concat(*map(blocks_to_meet, range(_N_KINDS)))).alias("other"),
@@ -241,7 +245,7 @@ def _covering_tiles(members: DataFrame, blocks: DataFrame, signed: DataFrame) ->
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         "band",
         F.signum(own - other).cast("int").alias("side"),
-        "node",
+        *_TEXT_KEY,
         "component",
         "bands",
         "sketch",
@@ -253,7 +257,7 @@ def _weight() -> Column:
 
 
 def _block(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), n_blocks)
+    return F.pmod(F.xxhash64("bucket", *_TEXT_KEY), n_blocks)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -264,3 +268,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _by_node(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
     """Both sides grow with the corpus, so neither may be broadcast on a mere estimate."""
     return rows.join(table.hint("merge"), "node", how)
+
+
+def _by_text(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    return rows.join(table.hint("merge"), _TEXT_KEY, how)

@@ -20,16 +20,17 @@ from rowferry.operators.joins import lookup_join
 from rowferry.storage import store
 
 _TALLY = "block bigint, shingle bigint, n bigint, low bigint, high bigint"
-_ENTRY = "node bigint, component bigint, bucket bigint, n_shingles bigint, reach bigint"
+_MEMBER = ["node", "version", "component"]
+_ENTRY = ", ".join(f"{name} bigint" for name in [*_MEMBER, "bucket", "n_shingles", "reach"])
 
 
 def rare_shingle_buckets(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Buckets such that any two near copies of different components are together in one.
 
-    ``docs`` has ``node``, ``component``, ``text`` and a ``block`` of bounded size. The more alike a
-    block's texts are, the fewer shingles are shuffled. Returns each member's ``node``,
-    ``component``, ``n_shingles`` and ``bucket``, and whether the shingle comes so ``late`` in it
-    that only a smaller set can be its partner. Two late members need not meet.
+    ``docs`` has ``node``, ``version``, ``component``, ``text`` and a ``block`` of bounded size. The
+    more alike a block's texts are, the fewer shingles are shuffled. Returns each member's first
+    three columns, with ``n_shingles``, the ``bucket``, and whether its shingle comes so ``late``
+    that only a smaller set can be a partner. Two late members need not meet.
     """
 
     def tally(block: pa.Table) -> pa.Table:
@@ -58,12 +59,12 @@ def _within_reach(entries: DataFrame) -> DataFrame:
     )
     joined = lookup_join(entries, store(extremes.where("is_shared")), ["bucket"], ["node"], "inner")
     fitting = joined.where((reach >= F.col("least_size")) & (size <= F.col("most_reach")))
-    return fitting.select("node", "component", "n_shingles", "bucket", (reach < size).alias("late"))
+    return fitting.select(*_MEMBER, "n_shingles", "bucket", (reach < size).alias("late"))
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
     """Keep one of the buckets that have the same members, as a shared passage's shingles do."""
-    summed = F.sum(F.xxhash64("node", "n_shingles", "late").cast("decimal(38,0)"))
+    summed = F.sum(F.xxhash64(*_MEMBER, "late").cast("decimal(38,0)"))
     rosters = members.groupBy("bucket").agg(summed.alias("sum"), F.min("node").alias("first"))
     buckets = store(rosters.groupBy("sum", "first").agg(F.min("bucket").alias("bucket")))
     return lookup_join(members, buckets.select("bucket"), ["bucket"], ["node"], "left_semi")
@@ -91,7 +92,7 @@ def _prefixes(block: pa.Table, counts: pa.Table, likeness: Likeness) -> pa.Table
     order = np.lexsort((sets.values, n_holders, owners))
     left = sizes - count_up(sets.sizes)
     entered = (n_holders[order] > 0) & (100 * left >= percent * sizes)
-    own = block.select(["node", "component"]).take(owners[entered])
+    own = block.select(_MEMBER).take(owners[entered])
     measures = (sets.values[order], sizes, left * (100 + percent) // percent - sizes)
     return pa.table([*own.columns, *(values[entered] for values in measures)], _ENTRY.split()[::2])
 

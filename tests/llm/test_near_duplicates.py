@@ -88,6 +88,15 @@ def test_template_pages_cost_work_in_proportion_and_lose_no_link(spark, monkeypa
     assert compared[1] <= 5 * compared[0]
 
 
+def test_a_hot_id_with_many_texts_and_repeats_is_one_document(strict_spark):
+    texts = template_pages(150, range(30, 40))
+    rows = [(5, text) for text in texts[1:]] + [(5, texts[1])] * 300
+    rows += [(2, texts[0]), (3, f"{texts[7]} and more"), (9, f"{texts[8]} and more")]
+    docs = strict_spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = near_duplicate_groups(docs, block_rows=20).groupBy("doc_id", "component_id").count()
+    assert sorted(rows_of(groups)) == [(2, 2, 1), (3, 3, 1), (5, 3, 449), (9, 3, 1)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
