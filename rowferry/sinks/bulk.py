@@ -12,7 +12,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -38,6 +38,10 @@ from rowferry.sinks.stop_flag import StopFlag
 
 _CHUNK_ROWS = 1000
 
+# Outcomes go back to Spark once they have about this many bytes.
+_PORTION_BYTES = 1 << 20
+_BYTES_PER_REPLY = 64
+
 # What a task reports about a stretch of consecutive records that shared their last call. A fault is
 # reported in the same form, as the only reply.
 _OUTCOME = pa.schema(
@@ -141,8 +145,7 @@ def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame
 
 def _send(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
     def send_lane(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = _Lane(sending).outcomes(chunks)
-        while some := list(islice(outcomes, 100)):
+        for some in _in_portions(_Lane(sending).outcomes(chunks)):
             yield pa.RecordBatch.from_pylist(some, _OUTCOME)
 
     n_lanes = sending.delivery.max_in_flight
@@ -337,6 +340,18 @@ def _text(value: object) -> str | None:
     return None if value is None or value is False else str(value).encode(errors="replace").decode()
 
 
+def _in_portions(outcomes: Iterable[dict]) -> Iterator[list[dict]]:
+    some, size = [], 0
+    for outcome in outcomes:
+        some.append(outcome)
+        size += sum(_BYTES_PER_REPLY + len(error or "") for _, error in outcome["replies"])
+        if size >= _PORTION_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _whole_batches(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Re-cut Arrow's chunks, which end anywhere, at the boundaries between batches."""
 
