@@ -71,9 +71,10 @@ NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FO
 OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
 CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted"""
+
+_ISC_DISCLAIMER = """
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
 AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
@@ -81,6 +82,9 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 
+_ISC = f"""{_ISC_GRANT}, provided that the above copyright notice and this permission notice
+appear in all copies.{_ISC_DISCLAIMER}"""
+
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
 will the authors be held liable for any damages arising from the use of this software.
 Permission is granted to anyone to use this software for any purpose, including commercial
@@ -100,6 +104,10 @@ and the following disclaimer.
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
+_BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must
+display the following acknowledgement: This product includes software developed by
+the copyright holder."""
+
 _BSD_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific
 prior written permission."""
@@ -138,10 +146,14 @@ def _gnu_grants(kind: str, version: str) -> list[str]:
 
 
 _TEXTS = {
+    "0BSD": [f"{_ISC_GRANT}.{_ISC_DISCLAIMER}"],
     "AGPL-3.0-or-later": _gnu_grants("Affero General", "3"),
     "Apache-2.0": [_APACHE_GRANT, f"{_APACHE_GRANT}\n{_APACHE_REST}"],
     "BSD-2-Clause": [f"{_BSD_CONDITIONS}\n{_BSD_DISCLAIMER}"],
     "BSD-3-Clause": [f"{_BSD_CONDITIONS}\n{_BSD_NO_ENDORSEMENT}\n{_BSD_DISCLAIMER}"],
+    "BSD-4-Clause": [
+        f"{_BSD_CONDITIONS}\n{_BSD_ADVERTISING}\n{_BSD_NO_ENDORSEMENT}\n{_BSD_DISCLAIMER}"
+    ],
     "GPL-2.0-or-later": _gnu_grants("General", "2"),
     "GPL-3.0-or-later": _gnu_grants("General", "3"),
     "ISC": [_ISC, _ISC.replace("and/or", "and")],
@@ -155,21 +167,20 @@ _TEXTS = {
 
 # Longer licences are known by what ``digest_catalogue`` gives for their published texts.
 _DIGESTS = {
-    "0BSD": "f846c4694ecf8c9b5528fbf08f61984b7a1bf035a4f1c018e085f5c8cf38cb43",
     "Apache-2.0": "bddb254ef7adc3779b84339bdedc0db360ce8dceca50539b9f1a460baae02e1a",
     "Artistic-1.0-Perl": "4db720e94d70722b9afc23b240ac5e8ba96a7f96e32ec886b347a34ee5b9c645",
     "BSL-1.0": "142fdde1ccecdef1679187e535d95087f327ac49deb7d78b7c0103387a55dcd5",
-    "CC0-1.0": "d726c280bb8c39a5a51247140eb06d9daa8f3975bd7aa632f3f70f87feed9636",
-    "GFDL-1.2": "242cd5f8a4fd9146916aa437d7bde4198b6a63ad65cbbce66cccc5d2888de7ca",
-    "GFDL-1.3": "8988dd117f1f00d020f424acbf5e192b12bf8adbb11a0965e3ad74c4fe368fb2",
+    "CC0-1.0": "6b42246c6cdcaa29b5efc335ab8a07c7e8766ed17bb5f01a69c0b7dbc54adf12",
+    "GFDL-1.2": "325551516aa0cb328577f174c616e202820521ea1035961c45ea059e09dfa917",
+    "GFDL-1.3": "6a113e5225aef746e93073bd4e929f844c1171685917a93361b2cd0e8f274f80",
     "GPL-1.0": "a63141a14e5775b3fb0e6d3a4af1c21a349e8e21e634ab0d966e78fbe3f9c473",
     "GPL-2.0": "5ed634f76f61c8e1faafa53a89bcc2b56c5651f5798c7957eb83914d4c13d2db",
     "GPL-3.0": "4f1c015a4a2ad5f2dd014536a737790972ec18df1e231eae3694c16736db1ec3",
     "LGPL-2.0": "5d92fba1c8edb7404d0b5c683b410f4866411ecabdd4ab4ec2eb3c0c3d0f7ca0",
     "LGPL-2.1": "a65b974bcc57e2eb91217538109cbc830c7a84208e8e72b7011b14ad99aa4dba",
     "LGPL-3.0": "81e34eff7144699711a27abaafe9a3faf7488b0ed87f3c30cbfc344d019d6d65",
-    "MPL-1.1": "47f32c7afd08b43a8b5e73151b247ff904dd1b037b4300aa4130aade98ffd6fd",
-    "MPL-2.0": "a597271d8ea802e220dea4bb69db0c9ddc6e1dcb8ac9062761dd9289bb98e70b",
+    "MPL-1.1": "3040eba9bdb67ef9208716b3bbe7a6765d7f2ea1c5937bb599f64ccd5c280208",
+    "MPL-2.0": "5f38465dc0919ae030a96a08fb24a830fdf101a3b2e90aa230a13ea9649a1389",
     "Unlicense": "347e8bb3b488ccbc4e890d68c22af58044d89415fe1a8525acfa6e2b288904bc",
 }
 
@@ -182,6 +193,7 @@ _LICENSES = {
     "Artistic-1.0-Perl": ("permissive", "Artistic License"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD"),
+    "BSD-4-Clause": ("permissive", "4-Clause BSD"),
     "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International"),

@@ -68,7 +68,7 @@ _NEXT_MATTER = rf"(?=\n|\b(?:{'|'.join([*_OPENINGS, RESERVATION]).lower()}))"
 _STATEMENT = rf"(?:{_CLAIM})(?:[^\n]{{0,200}}?(?:{_FULL_STOP}|{_NEXT_MATTER}))?"
 
 # A marker is known by the end of the item before it, so that line breaks make no difference.
-_LIST_MARKER = r"([.:;]\s[^\p{L}\p{N}.:;]*+)(?:\d{1,2}|[a-h])[.)](?=\s)"
+_LIST_MARKER = r"([.:;]\s[^\p{L}\p{N}.:;]*+)(?:\d{1,2}|[a-h]|[ivx]{1,4})[.)](?=\s)"
 _PUNCTUATION = r"[^a-z\n©\p{L}\p{N}]+"
 
 _RESERVED = _squeezed(RESERVATION)
@@ -88,6 +88,7 @@ _SURROUNDING = "|".join([_any_passage(SURROUNDINGS), _RUNNING_CLAIM, _any_of(TIT
 # Where the short licences name their holder, and what is left of each such place.
 _HOLDERS = {
     r"(?:neither.{1,200}?may|thename.{1,150}?maynot)beusedtoendorse": "maynotbeusedtoendorse",
+    r"developedby.{1,150}?maynotbeused": "developedbymaynotbeused",
     r"softwareisprovidedby.{1,150}?asis": "softwareisprovidedasis",
     r"asisand.{1,100}?disclaims?allwarranties": "asisanddisclaimsallwarranties",
     r"innoeventshall.{1,150}?beliable": "innoeventshallbeliable",

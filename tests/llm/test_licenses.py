@@ -37,7 +37,7 @@ def plain_digest(text: str) -> str:
         for written, meant in SPELLINGS.items():
             word = word.replace(written, meant)
         letters = "".join(filter(str.isalnum, word))
-        if after_stop and re.fullmatch(r"\W*(\d\d?|[a-h])[.)]", word):
+        if after_stop and re.fullmatch(r"\W*(\d\d?|[a-h]|[ivx]{1,4})[.)]", word):
             after_stop = False
             continue
         kept.append(letters)
@@ -65,6 +65,7 @@ def test_layout_and_spelling_do_not_matter_but_every_word_does(strict_spark, mon
     bulleted = bsd.replace("1.", "*").replace("2.", "*").replace("HOLDER OR", "OWNER OR")
     named = bsd.replace("the copyright holder", "Acme, Inc.").replace("THE COPYRIGHT", "ACME")
     spaced, is_bsd = named.replace(".\n", ".\n\n"), (True, ["BSD-3-Clause"], "permissive")
+    advertised = wording("BSD-4-Clause").replace("the copyright holder", "Acme University")
     cases = {
         f"MIT Licence\n\n// Copyright (c) 2031 Nobody\n{commented}": (True, ["MIT"], "permissive"),
         f"© Acme & Co\nAll rights reserved.\n\n{bulleted}": (True, ["BSD-3-Clause"], "permissive"),
@@ -84,6 +85,7 @@ def test_layout_and_spelling_do_not_matter_but_every_word_does(strict_spark, mon
         f"x = 1\n# (c) 2031 Acme. All rights reserved.\n{spaced}\nx = 2": (False, *is_bsd[1:]),
         "News.\nCopyright 2031 Acme. All rights reserved.": (False, [RESERVED], "restricted"),
         f"{mit}\n\nPhoto by Acme.\nAll rights reserved.": (False, [RESERVED, "MIT"], "restricted"),
+        advertised: (True, ["BSD-4-Clause"], "permissive"),
         f"Not for commercial use.\n{mit}": (False, ["MIT"], "permissive"),
         "Everyone is permitted to copy and distribute verbatim copies" + "a𐐀" * 20_000: NOTHING,
         **dict.fromkeys(ODD_TEXTS, NOTHING),
