@@ -68,10 +68,15 @@ def parse_count(cell: Column) -> Column:
     return F.regexp_extract(cell, r"\A([0-9]{1,9})(?:\.0+)?\z", 1).try_cast("int")
 
 
-def parse_amount(cell: Column) -> Column:
-    """An optional minus, up to twelve digits and up to two decimals, exactly; otherwise null."""
-    fits = is_whole_match(cell, r"-?[0-9]{1,12}(?:\.[0-9]{1,2})?")
-    return F.when(fits, cell.try_cast("decimal(14,2)"))
+def parse_amount(cell: Column, places: int = 2) -> Column:
+    """An optional minus, up to twelve digits and up to so many decimals, exactly; else null."""
+    fits = is_whole_match(cell, rf"-?[0-9]{{1,12}}(?:\.[0-9]{{1,{places}}})?")
+    return F.when(fits, cell.try_cast(f"decimal({12 + places},{places})"))
+
+
+def parse_flag(cell: Column) -> Column:
+    """``true`` or ``false`` in any case as a boolean; otherwise null."""
+    return F.when(is_whole_match(cell, "(?i)true|false"), cell.try_cast("boolean"))
 
 
 def parse_date(cell: Column) -> Column:

@@ -1,148 +1,227 @@
-"""Importing text records into typed tables, with matching, defaults and validation."""
+"""Importing text records into typed tables, with matching, defaults and validation.
+
+The outcome is that of taking the records one by one. But whether a record is accepted does not
+depend on others of its entity, so all are checked at once, and only the first and the last accepted
+record of each key have to be found.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowferry.functions.text import remove_control_characters, strip
+from rowferry.functions.casts import parse_amount, parse_count, parse_date, parse_flag, to_text
+from rowferry.functions.columns import distinct_names
+from rowferry.functions.text import strip
 from rowferry.operators.frames import union_all
 from rowferry.operators.joins import lookup_join
+from rowferry.operators.numbering import number_rows
 from rowferry.sources.extract import Extract
-from rowferry.storage import checkpoint, store
-
-
-@dataclass(frozen=True)
-class Field:
-    """A column of a target table.
-
-    Attributes:
-        header: Where a record has the value. It is stripped, and counts as absent if blank.
-        parse: Turns the text into the column's value, or into null if the text is invalid.
-        default: The text to use when the value is absent.
-        required: Refuse records in which the value is absent.
-    """
+from rowferry.storage import store
 
-    name: str
-    header: str
-    parse: Callable[[Column], Column] | None = None
-    default: str | None = None
-    required: bool = False
+# For each type of field, what reads its text, giving null if that does not fit, and what is stored.
+FIELD_TYPES = {
+    "integer": (parse_count, T.IntegerType()),
+    "decimal": (partial(parse_amount, places=4), T.DecimalType(19, 4)),
+    "boolean": (parse_flag, T.BooleanType()),
+    "date": (parse_date, T.DateType()),
+}
 
 
 @dataclass(frozen=True)
 class ImportRule:
-    """How the records of one source become rows of a table.
+    """How the records of one source become rows of a table. Cells are named by their headers.
 
     Attributes:
-        key_headers: The cells that make up a row's ``id``, in upper case. A later record with the
-            same id replaces an earlier one. Without any, each record is known by its position.
-        parent_header: The cell with the ``parent_id``, which must be known if it is given.
+        rule_id: Rules take effect in this order.
+        source: What the source is called in the quarantine.
+        key_headers: The cells that identify a record, with a to z in upper case. A later record
+            replaces an earlier one of its key whole. Without any, every record is a new one.
+        defaults: The text that takes the place of a null or absent cell.
+        parent_header: The cell that, unless it is null, must be the key of a parent.
+        parent_entities: Where an earlier rule must have stored that parent.
+        field_types: One of ``FIELD_TYPES`` for each field that is not stored as text.
     """
 
-    fields: Sequence[Field]
+    rule_id: int
+    source: str
     key_headers: Sequence[str] = ()
+    required_headers: Sequence[str] = ()
+    defaults: Mapping[str, str] = field(default_factory=dict)
     parent_header: str | None = None
+    parent_entities: Sequence[str] = ()
+    field_types: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.field_types.values()) - FIELD_TYPES.keys():
+            raise ValueError(f"there is no field type {', '.join(sorted(unknown))}")
+
+
+class Checked(NamedTuple):
+    """A rule, and its source's records with converted cells and any ``reason`` to reject them."""
+
+    rule: ImportRule
+    extract: Extract
 
 
 class Imported(NamedTuple):
-    """A stored table, and the stored records that it refused."""
+    """What became of one entity's records.
+
+    Attributes:
+        table: The current records, with ``record_key``, ``parent_key`` and a column per header.
+        keys: Each ``record_key`` with the rule and place of its ``first`` and ``last`` record.
+        results: Every record's ``outcome``, whether it ``is_current``, and its accepted ``cells``.
+    """
 
     table: DataFrame
-    refused: DataFrame
+    keys: DataFrame
+    results: DataFrame
 
 
-def validate(extract: Extract, rule: ImportRule) -> DataFrame:
-    """Each record's ``id``, ``parent_id``, typed fields and ``position``.
+def check_records(extract: Extract, rule: ImportRule, null_tokens: Sequence[str]) -> Checked:
+    """Number a source's records, and judge each on all but its parent.
 
-    A record with a bad field, or one that the extract rejected, also has an ``error`` that names
-    the first fault and its cells as they were read in ``record``.
+    Cells are stripped before null tokens are looked for. A record's ``reason`` is the first that
+    holds of ``missing key``, ``missing field`` and ``bad value``.
     """
-    named = [*(field.header for field in rule.fields), *rule.key_headers, rule.parent_header]
-    headers = [header for header in dict.fromkeys(named) if header is not None]
-    cells = F.array(*map(extract.cell, headers)).cast("array<string>")
-    tidied = F.transform(cells, lambda c: F.nullif(strip(remove_control_characters(c)), F.lit("")))
-    position = F.struct(*extract.order).alias("position")
-    given = extract.rows.select(position, "cells", tidied.alias("texts"))
-
-    def text(header: str | None) -> Column:
-        place = -1 if header is None else headers.index(header)
-        return F.get("texts", place)
-
-    key = map(text, rule.key_headers) if rule.key_headers else [F.to_json("position")]
-    values = [
-        F.upper(F.concat_ws("/", *key)).alias("id"),
-        F.upper(text(rule.parent_header)).alias("parent_id"),
-    ]
-    errors = [F.when(text(header).isNull(), "missing key") for header in rule.key_headers]
-    for field in rule.fields:
-        filled = F.coalesce(text(field.header), F.lit(field.default))
-        value = field.parse(filled) if field.parse else filled
-        values.append(value.alias(field.name))
-        if field.required:
-            errors.append(F.when(filled.isNull(), f"missing {field.name}"))
-        if field.parse:
-            errors.append(F.when(filled.isNotNull() & value.isNull(), f"invalid {field.name}"))
-    error = F.coalesce(*errors, F.lit(None).cast("string"))
-    judged = given.select(*values, "position", error.alias("error"), F.col("cells").alias("record"))
-    judged = judged.withColumn("record", F.when(F.col("error").isNotNull(), F.col("record")))
-    if extract.rejects is None:
-        return judged
-    too_long = F.lit("more cells than headers").alias("error"), F.col("cells").alias("record")
-    return judged.unionByName(extract.rejects.select(position, *too_long), allowMissingColumns=True)
+    numbered = number_rows(extract.rows, extract.order, "record_pos")
+    extract = extract.with_rows(numbered.withColumn("as_read", F.col("cells")))
+    extract = extract.clean(strip).with_nulls(null_tokens)
+    for header, default in rule.defaults.items():
+        extract = extract.with_cell(header, F.coalesce(extract.cell(header), F.lit(default)))
+
+    def lacks_any(headers: Sequence[str]) -> Column:
+        return F.exists(F.array(*map(extract.cell, headers)), lambda cell: cell.isNull())
+
+    misfits = F.size(F.array_compact("converted")) < F.size(F.array_compact("cells"))
+    key = F.array(*(_upper(extract.cell(header)) for header in rule.key_headers))
+    parent = F.lit(None) if rule.parent_header is None else extract.cell(rule.parent_header)
+    converted = F.zip_with(extract.headers, "cells", lambda h, cell: _converted(h, cell, rule))
+    judged = extract.rows.withColumn("converted", converted).withColumns(
+        {
+            "record_key": key.cast("array<string>"),
+            "parent_key": _upper(parent),
+            "reason": F.when(lacks_any(rule.key_headers), "missing key")
+            .when(lacks_any(rule.required_headers), "missing field")
+            .when(misfits, "bad value"),
+            "cells": F.col("converted"),
+        }
+    )
+    return Checked(rule, extract.with_rows(judged))
 
 
 def import_records(
-    sources: Sequence[DataFrame], parents: Sequence[DataFrame], out_dir: str
+    sources: Sequence[Checked], parents: Mapping[str, Imported], out_dir: str
 ) -> Imported:
-    """Write validated records to ``table``, or with their error to ``quarantine``.
+    """Write one entity's current records to ``table``, and the rejected ones to ``quarantine``.
 
-    The sources have the same fields, and later ones replace earlier ones. A record whose parent is
-    in none of the ``parents`` tables is refused too. A row's ``n_records`` counts the records that
-    were merged into it.
+    ``parents`` has the entities that the rules refer to; an orphan is rejected as ``parent not
+    found``. Rejected records change nothing. The quarantine has them as they were read, and those
+    that could not be read, each with its ``source``, ``position`` and ``reason``.
     """
-    position = F.col("position")
-    placed = (
-        rows.withColumn("position", F.struct(F.lit(source_no).alias("source_no"), position))
-        for source_no, rows in enumerate(sources)
+    records = store(union_all(_without_orphans(source, parents) for source in sources))
+    is_accepted = F.col("reason").isNull()
+    _quarantined(records.where(~is_accepted), sources).write.parquet(f"{out_dir}/quarantine")
+
+    place, is_keyless = F.struct("rule_id", "record_pos"), F.size("record_key") == 0
+    by_key = records.where(is_accepted & ~is_keyless).groupBy("record_key")
+    keys = store(by_key.agg(F.min(place).alias("first"), F.max(place).alias("last")))
+    matched = lookup_join(records, keys, ["record_key"], ["record_pos"])
+    is_current = is_accepted & (is_keyless | (place == F.col("last")))
+    table = store(_as_table(matched.where(is_current), sources), f"{out_dir}/table")
+
+    merged_as = F.when(is_keyless | (place == F.col("first")), "created").otherwise("updated")
+    results = matched.select(
+        *("rule_id", "record_pos", "record_key"),
+        F.coalesce("reason", merged_as).alias("outcome"),
+        is_current.alias("is_current"),
+        F.when(is_accepted, F.col("cells")).alias("cells"),
     )
-    records = checkpoint(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed))
-    row = F.struct(*records.drop("position", "error", "record").columns)
-    if parents:
-        ids = union_all(table.selectExpr("id AS parent_id") for table in parents)
-        known = ids.distinct().withColumn("_has_parent", F.lit(True))
-        is_orphan = F.col("parent_id").isNotNull() & F.col("_has_parent").isNull()
-        records = (
-            lookup_join(records, known, ["parent_id"], ["position"])
-            .withColumn("error", F.coalesce("error", F.when(is_orphan, "parent not found")))
-            .drop("_has_parent")
-        )
-    refused = store(records.where(F.col("error").isNotNull()), f"{out_dir}/quarantine")
-    merged = (
-        records.where(F.col("error").isNull())
-        .groupBy("id")
-        .agg(F.max_by(row, position).alias("row"), F.count("*").alias("n_records"))
-        .select("row.*", "n_records")
-    )
-    return Imported(store(merged, f"{out_dir}/table"), refused)
+    return Imported(table, keys, results)
 
 
-def overview(imported: Imported) -> DataFrame:
-    """A table's rows and refused records, in columns that are the same for every entity.
+def _upper(cell: Column) -> Column:
+    return F.translate(cell.cast("string"), ascii_lowercase, ascii_uppercase)
 
-    ``status`` is ``created``, ``updated`` if a later record replaced the first, or ``refused``.
-    """
-    n_records = F.col("n_records")
-    status = F.when(n_records > 1, "updated").when(n_records == 1, "created").otherwise("refused")
-    return imported.table.unionByName(imported.refused, allowMissingColumns=True).select(
-        F.col("id").alias("record_key"),
-        status.alias("status"),
-        "error",
-        F.coalesce(n_records, F.lit(1)).alias("n_records"),
-        F.to_json(F.struct(*imported.table.drop("id", "n_records").columns)).alias("fields"),
+
+def _converted(header: Column, cell: Column, rule: ImportRule) -> Column:
+    """A typed cell as the text of its value, or null if it does not fit. Others stay."""
+    converted = cell
+    for kind, (parse, stored) in FIELD_TYPES.items():
+        if headers := [name for name, own in rule.field_types.items() if own == kind]:
+            as_text = to_text(parse(cell).cast(stored), stored)
+            converted = F.when(header.isin(headers), as_text).otherwise(converted)
+    return converted
+
+
+def _origin(source: Checked) -> list[Column]:
+    """Where a record comes from. It carries its ``headers`` only if its source's layouts differ."""
+    rule, extract = source
+    headers = F.col("headers") if extract.layout is None else F.lit(None).cast("array<string>")
+    return [
+        F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+        F.lit(rule.source).alias("source"),
+        F.to_json(F.struct(*extract.order)).alias("position"),
+        headers.alias("headers"),
+    ]
+
+
+def _in_common_form(source: Checked) -> DataFrame:
+    """A source's records. Defaults for the columns that a record lacks go into ``added``."""
+    width = F.size("as_read")
+    return source.extract.rows.select(
+        *_origin(source),
+        *("record_pos", "record_key", "parent_key", "reason", "as_read"),
+        F.slice("cells", 1, width).alias("cells"),
+        F.slice("cells", width + 1, F.size("cells")).alias("added"),
+    )
+
+
+def _without_orphans(source: Checked, parents: Mapping[str, Imported]) -> DataFrame:
+    """Give orphans their ``reason``, and keep only rejected records ``as_read``."""
+    records, has_parent = _in_common_form(source), F.lit(False)
+    if source.rule.parent_entities:
+        keys = union_all(parents[name].keys for name in source.rule.parent_entities)
+        known = keys.groupBy(F.get("record_key", 0).alias("parent_key"))
+        known = store(known.agg(F.min("first.rule_id").alias("stored_by")))
+        records = lookup_join(records, known, ["parent_key"], ["record_pos"])
+        has_parent = F.coalesce(F.col("stored_by") < F.col("rule_id"), has_parent)
+    orphaned = F.when(F.col("parent_key").isNotNull() & ~has_parent, "parent not found")
+    records = records.withColumn("reason", F.coalesce("reason", orphaned)).drop("stored_by")
+    return records.withColumn("as_read", F.when(F.col("reason").isNotNull(), F.col("as_read")))
+
+
+def _quarantined(rejected: DataFrame, sources: Sequence[Checked]) -> DataFrame:
+    too_long = F.lit("more cells than headers").alias("reason")
+    unread = (
+        source.extract.rejects.select(*_origin(source), too_long, "cells")
+        for source in sources
+        if source.extract.rejects is not None
+    )
+    as_read = F.col("as_read").alias("cells")
+    kept = rejected.select("rule_id", "source", "position", "headers", "reason", as_read)
+    return union_all([kept, *unread])
+
+
+def _as_table(current: DataFrame, sources: Sequence[Checked]) -> DataFrame:
+    """A typed column for each header of any source. Names that differ in case are numbered."""
+    headers = list(dict.fromkeys(name for _, extract in sources for name in extract.all_headers()))
+    kinds = {name: kind for rule, _ in sources[::-1] for name, kind in rule.field_types.items()}
+    aligned = F.lit(None)
+    for rule, extract in sources:
+        own = F.array(*map(extract.cell, headers))
+        aligned = F.when(F.col("rule_id") == rule.rule_id, own).otherwise(aligned)
+    filled = current.withColumn("cells", F.concat("cells", "added")).withColumn("cells", aligned)
+    fields = (
+        F.get("cells", place).cast(FIELD_TYPES[kinds[name]][1] if name in kinds else "string")
+        for place, name in enumerate(headers)
     )
+    names = distinct_names(["record_key", "parent_key", *headers], str.lower)
+    return filled.select("record_key", "parent_key", *fields).toDF(*names)

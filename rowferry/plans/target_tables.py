@@ -1,29 +1,18 @@
 """Building the new system's tables directly, for a target that can take tables instead of calls.
 
 The ``import_rule`` table lists every source of every entity, parents first, with the headers of its
-key, its required cells, its default and its parent.
+key, its required cells, its default and its parent. ``import_field`` gives the fields' types.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
 from concurrent.futures import Future
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from rowferry.functions.casts import is_whole_match, parse_amount, parse_count, parse_date
-from rowferry.functions.columns import distinct_names
 from rowferry.operators.frames import collect_bounded, stack
-from rowferry.operators.importing import (
-    Field,
-    Imported,
-    ImportRule,
-    import_records,
-    overview,
-    validate,
-)
+from rowferry.operators.importing import Imported, ImportRule, check_records, import_records
 from rowferry.plans.exports import company_rows, property_extract
 from rowferry.plans.migration import table_extract
 from rowferry.session import side_by_side
@@ -32,22 +21,7 @@ from rowferry.sources.extract import Extract
 from rowferry.sources.rules import MAX_RULES
 from rowferry.storage import checkpoint, output_folder
 
-
-def _email(text: Column) -> Column:
-    return F.when(is_whole_match(text, r"[^@\s]++@[^@\s.]++(?:\.[^@\s.]++)++"), F.lower(text))
-
-
-# How the fields that the target does not keep as plain text are read, by a pattern of their names.
-FIELD_TYPES = {
-    r"email": _email,
-    r"(total_)?number_of_\w+|floors": parse_count,
-    r"\w+_date|birthday": parse_date,
-    r"expected_revenue|probability|total_amount|quantity|unit_price": parse_amount,
-    r"(primary|billing|technical)_contact|has_\w+": lambda text: text.try_cast("boolean"),
-    r"primary_contact_relationship": lambda text: F.split(text, " *, *"),
-}
-
-_RESERVED_NAMES = ["id", "parent_id", "position", "error", "record", "n_records"]
+_RESULT = ("rule_id", "record_pos", "entity", "record_key", "outcome", "is_current", "cells")
 
 
 def apply_target_import_rules(
@@ -55,28 +29,30 @@ def apply_target_import_rules(
 ) -> DataFrame:
     """Import every source of every entity into typed tables whose links all resolve.
 
-    Each entity gets a ``table``, with a field for every column that any of its sources has, and a
-    ``quarantine`` in a folder of its name. Every record read ends up in one of the two. The result
-    shows all their rows together, each with its ``status``, ``error`` and ``fields`` as JSON.
+    Each entity gets a ``table``, with a field for every header that any of its sources has, and a
+    ``quarantine`` in a folder of its name. The result says for every source record whether it was
+    ``created``, ``updated`` or rejected, and why, whether it is the version that is finally stored,
+    and what its cells became.
     """
     crm, folder = Crm(spark, data_dir), output_folder(spark, out_dir, "target")
-    sources = _sources_by_entity(crm)
+    sources, field_types = _sources_by_entity(crm), _field_types(crm)
+    null_tokens = crm.rules.null_tokens
     imports: dict[str, Future[Imported]] = {}
 
     def import_entity(entity: str) -> Imported:
-        extracts = [_extract(crm, source) for source in sources[entity]]
-        headers = [header for extract in extracts for header in extract.all_headers()]
-        ruled = [h for s in sources[entity] for h in (*s.required_headers, s.default_header) if h]
-        fields = _fields(headers + ruled)
-        records = [validate(e, _rule(s, fields)) for s, e in zip(sources[entity], extracts)]
-        parents = {parent for source in sources[entity] for parent in source.parent_entities}
-        tables = [imports[parent].result().table for parent in sorted(parents)]
-        return import_records(records, tables, f"{folder}/{entity}")
+        checked = [
+            check_records(_extract(crm, source), _rule(source, field_types[entity]), null_tokens)
+            for source in sources[entity]
+        ]
+        names = {name for rule, _ in checked for name in rule.parent_entities}
+        parents = {name: imports[name].result() for name in names}
+        return import_records(checked, parents, f"{folder}/{entity}")
 
     with side_by_side(spark) as start:
         for entity in sources:
             imports[entity] = start(import_entity, entity)
-    return stack({entity: overview(done.result()) for entity, done in imports.items()}, "entity")
+    results = {entity: done.result().results for entity, done in imports.items()}
+    return stack(results, "entity").select(*_RESULT)
 
 
 def _sources_by_entity(crm: Crm) -> dict[str, list[Row]]:
@@ -92,36 +68,41 @@ def _sources_by_entity(crm: Crm) -> dict[str, list[Row]]:
     return sources
 
 
+def _field_types(crm: Crm) -> dict[str, dict[str, str]]:
+    """For each entity, the type of each typed header. Of two for one header, the first counts."""
+    fields = crm.table("import_field").select("field_id", "entity", "header", "field_type")
+    field_types = defaultdict(dict)
+    for _, entity, header, kind in sorted(collect_bounded(fields, MAX_RULES, "typed fields")):
+        field_types[entity].setdefault(header, kind)
+    return field_types
+
+
 def _extract(crm: Crm, source: Row) -> Extract:
-    """A source's records under their display headers, with missing cells as null."""
+    """A source's records under their display headers."""
     match source.source_kind, source.source_name:
         case "files", entity:
-            extract = Extract.from_records(checkpoint(crm.file_records(entity)))
+            records = checkpoint(crm.file_records(entity))
+            return Extract.from_records(records).with_nulls(crm.rules.null_tokens)
         case "table", table:
-            extract = table_extract(crm, table).with_headers(crm.layout(table))
+            return table_extract(crm, table).with_headers(crm.layout(table))
         case "query", "export_properties":
-            extract = property_extract(crm)
+            return property_extract(crm)
         case "query", "export_companies" as layout:
             companies = Extract.from_table(company_rows(crm), ["client_id"])
-            extract = companies.with_headers(crm.layout(layout))
+            return companies.with_headers(crm.layout(layout))
         case kind, name:
             raise ValueError(f"there is no source {name} of kind {kind}")
-    return extract.with_nulls(crm.rules.null_tokens)
-
-
-def _fields(headers: list[str]) -> list[Field]:
-    headers = list(dict.fromkeys(headers))
-    plain = ["_".join(re.findall(r"[a-z0-9]+", header.lower())) or "field" for header in headers]
-    fields = []
-    for header, name in zip(headers, distinct_names(_RESERVED_NAMES + plain)[-len(plain) :]):
-        parsers = (parse for names, parse in FIELD_TYPES.items() if re.fullmatch(names, name))
-        fields.append(Field(name.replace(".", "__"), header, next(parsers, None)))
-    return fields
-
 
-def _rule(source: Row, fields: list[Field]) -> ImportRule:
-    def ruled(field: Field) -> Field:
-        default = source.default_value if field.header == source.default_header else None
-        return replace(field, default=default, required=field.header in source.required_headers)
 
-    return ImportRule(list(map(ruled, fields)), source.key_headers, source.parent_header)
+def _rule(source: Row, field_types: dict[str, str]) -> ImportRule:
+    has_default = source.default_header is not None
+    return ImportRule(
+        rule_id=source.rule_id,
+        source=f"{source.source_kind} {source.source_name}",
+        key_headers=source.key_headers,
+        required_headers=source.required_headers,
+        defaults={source.default_header: source.default_value} if has_default else {},
+        parent_header=source.parent_header,
+        parent_entities=source.parent_entities,
+        field_types=field_types,
+    )

@@ -18,7 +18,7 @@ from tests.support import SESSION_SETTINGS
 
 cloudpickle.register_pickle_by_value(tests)
 
-SETTINGS_TABLES = ["display_header", "import_rule"]
+SETTINGS_TABLES = ["display_header", "import_rule", "import_field"]
 
 
 @pytest.fixture(scope="session")

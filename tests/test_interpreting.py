@@ -1,18 +1,20 @@
 """Jobs that interpret free text, column names and import rules. All rows here are made up."""
 
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from ipaddress import ip_interface
 
 import pyarrow.parquet as pq
 import pytest
 
-from rowferry.functions.casts import parse_count
-from rowferry.operators.importing import Field, ImportRule, import_records, overview, validate
+from rowferry.operators.importing import ImportRule, check_records, import_records
 from rowferry.plans.exports import company_rows, property_extract
 from rowferry.plans.layout_changes import match_renamed_columns
 from rowferry.plans.network_notes import network_records, parse_network_notes, parse_network_sheets
 from rowferry.plans.target_tables import apply_target_import_rules
 from rowferry.sources.crm import Crm
+from rowferry.sources.csv_files import parse_csv
 from rowferry.sources.extract import Extract
 from tests.support import assert_scales, rows_of
 
@@ -123,38 +125,60 @@ def test_verdicts_tell_renamed_from_reworked_and_new(spark, make_tables):
     ]
 
 
+def checked(spark, rule: ImportRule, *texts: str):
+    files = spark.createDataFrame(enumerate(texts), "file_id bigint, csv_text string")
+    return check_records(Extract.from_records(parse_csv(files)), rule, ["", "NULL"])
+
+
 def test_records_are_matched_defaulted_and_validated(spark, out):
-    rule = ImportRule([Field("rooms", "rooms", parse_count, default="1")], ["key"], "owner")
-    rows = [
-        ("a", "p", "5"),
-        (" a ", None, " "),
-        ("a", "p", "many"),
-        ("b", "stranger", "2"),
-        (None, "p", "3"),
-        ("c", "p", "120.0"),
-    ]
-    numbered = [(n, *row) for n, row in enumerate(rows)]
-    table = spark.createDataFrame(numbered, ["n", "key", "owner", "rooms"])
-    parents = spark.createDataFrame([("P",), ("P",)], "id string")
-    imported = import_records([validate(Extract.from_table(table, ["n"]), rule)], [parents], out)
-    assert sorted(rows_of(imported.table)) == [("A", None, 1, 2), ("C", "P", 120, 1)]
-    assert sorted(rows_of(overview(imported).select("record_key", "status", "error"))) == [
-        ("", "refused", "missing key"),
-        ("A", "refused", "invalid rooms"),
-        ("A", "updated", None),
-        ("B", "refused", "parent not found"),
-        ("C", "created", None),
+    owners = [
+        checked(spark, ImportRule(1, "owners", ["Key"]), "Key\nP\np"),
+        checked(spark, ImportRule(3, "late owners", ["Key"]), "Key\nlate"),
     ]
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert quarantine.count() == 3
-    assert quarantine.where("error = 'invalid rooms'").first().record == ["2", "a", "p", "many"]
+    parents = {"owners": import_records(owners, {}, f"{out}/owners")}
+    rule = ImportRule(
+        2, "hotels", ["Key"], ["Name"], {"Rooms": "1"}, "Owner", ["owners"], {"Rooms": "integer"}
+    )
+    lines = {
+        "a,Inn,p,5": (["A"], "created", False, ["a", "Inn", "p", "5"]),
+        " a ,Inn,, NULL ": (["A"], "updated", True, ["a", "Inn", None, "1"]),
+        "a,Inn,stranger,many": (["A"], "bad value", False, None),
+        "b,,p,many": (["B"], "missing field", False, None),
+        "b,Inn,late,2": (["B"], "parent not found", False, None),
+        ",,p,3": ([None], "missing key", False, None),
+        "é,Inn,p,120.0": (["é"], "created", True, ["é", "Inn", "p", "120"]),
+    }
+    files = "\n".join(["Key,Name,Owner,Rooms", *lines]), "Name,Key\ntoo,long,really\nHut,d"
+    hotels = import_records([checked(spark, rule, *files)], parents, f"{out}/hotels")
+
+    results = [row[2:] for row in sorted(rows_of(hotels.results))]
+    assert results == [*lines.values(), (["D"], "created", True, ["Hut", "d"])]
+    stored = sorted(rows_of(hotels.table.select("Key", "parent_key", "Rooms")))
+    assert stored == [("a", None, 1), ("d", None, 1), ("é", "P", 120)]
+    quarantine = spark.read.parquet(f"{out}/hotels/quarantine")
+    assert quarantine.count() == 5
+    bad = quarantine.where("reason = 'bad value'").select("source", "position", "cells").first()
+    assert bad == ("hotels", '{"file_id":0,"record_no":2}', ["a", "Inn", "stranger", "many"])
+
+
+def test_fields_are_typed_and_keyless_records_never_update(spark, out):
+    types = {"Cost": "decimal", "Paid?": "boolean", "Due": "date"}
+    text = "Cost,Paid?,Due,Note,Note\n" + "-1.5,tRUE,2/29/2024,x,y\n" * 2 + "0.12345,,,,\n,yes,,,"
+    fees = import_records([checked(spark, ImportRule(1, "fees", field_types=types), text)], {}, out)
+    outcomes = [row[3] for row in sorted(rows_of(fees.results))]
+    assert outcomes == ["created"] * 2 + ["bad value"] * 2
+    assert fees.table.dtypes[2::4] == [("Cost", "decimal(19,4)"), ("Note.1", "string")]
+    fee = ([], None, Decimal("-1.5"), True, date(2024, 2, 29), "x", "y")
+    assert rows_of(fees.table) == [fee, fee]
+    with pytest.raises(ValueError, match="no field type money"):
+        ImportRule(1, "fees", field_types={"Cost": "money"})
 
 
 @pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir", "empty_dir"])
 def test_every_record_and_column_reaches_a_table_or_its_quarantine(request, spark, out, tables):
     data_dir = request.getfixturevalue(tables)
     crm, result = Crm(spark, data_dir), apply_target_import_rules(spark, data_dir, out)
-    judged = dict(rows_of(result.groupBy("entity").sum("n_records")))
+    judged = Counter(rows_of(result.select("entity", result.cells.isNotNull(), "is_current")))
     sources = crm.table("import_rule").collect()
     stored = {s.entity: pq.read_table(f"{out}/{s.entity}/table").to_pydict() for s in sources}
     sizes = Counter(dict(rows_of(crm.file_records().groupBy("entity").count())))
@@ -166,10 +190,15 @@ def test_every_record_and_column_reaches_a_table_or_its_quarantine(request, spar
         name, table = source.source_name, stored[source.entity]
         is_table = source.source_kind == "table"
         read[source.entity] += crm.table(name).count() if is_table else sizes[name]
-        assert len(set(table["id"])) == len(table["id"])
-        known = {key for parent in source.parent_entities for key in stored[parent]["id"]}
-        assert set(table["parent_id"]) <= {None, *known}
-    assert len(stored) == 12 and judged == +read
+        keys = [tuple(key) for key in table["record_key"] if key]
+        assert len(set(keys)) == len(keys)
+        known = {key for parent in source.parent_entities for [key] in stored[parent]["record_key"]}
+        assert set(table["parent_key"]) <= {None, *known}
+    assert len(stored) == 12
+    for entity, table in stored.items():
+        n_current, n_replaced = judged[entity, True, True], judged[entity, True, False]
+        n_quarantined = pq.read_table(f"{out}/{entity}/quarantine").num_rows
+        assert len(table["record_key"]) == n_current == read[entity] - n_replaced - n_quarantined
     for entity, n_columns in {"properties": 82, "lead_clients": 33, "lead_persons": 19}.items():
-        assert len(stored[entity].keys() - {"id", "parent_id", "n_records"}) >= n_columns
-    assert "note" in stored["sale_order_lines"]
+        assert len(stored[entity].keys() - {"record_key", "parent_key"}) >= n_columns
+    assert "Note" in stored["sale_order_lines"]

@@ -30,6 +30,8 @@ from rowferry.plans import (
     profiles_sql,
     rehearsals,
     rehearsals_sql,
+    target_tables,
+    target_tables_sql,
 )
 from rowferry.streaming import (
     call_streams,
@@ -98,6 +100,7 @@ STATEMENTS = {
     merges.upsert_lead_contacts: merges_sql.CONTACT_STATUSES_SQL,
     merges.merge_drifted_lead_files: merges_sql.MERGED_LEAD_FILES_SQL,
     merges.diff_lead_exports: merges_sql.LEAD_CHANGES_SQL,
+    target_tables.apply_target_import_rules: target_tables_sql.IMPORT_OUTCOMES_SQL,
     leads.link_lead_contacts: leads_sql.CONTACT_LINKS_SQL,
     leads.assemble_lead_bundles: leads_sql.LEAD_BUNDLES_SQL,
     orders.proposal_group_index: orders_sql.PROPOSAL_INDEX_SQL,
