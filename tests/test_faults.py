@@ -1,5 +1,6 @@
 """Errors are kept whole, and without cell values. All records and passwords are made up."""
 
+import json
 from itertools import groupby
 from pathlib import Path
 
@@ -81,6 +82,7 @@ def test_overlapping_touching_and_long_cells_over_several_passes(monkeypatch):
         ({"Email": "ann@example.org"}, "duplicate e-mail ann@example.org", "duplicate e-mail ***"),
         ({"Name": " Ann Other\t"}, "Key (name)=(Ann Other) exists", "Key (name)=(***) exists"),
         ({"Name": 'Zoë "Z"\n& Co'}, r'{"Name": "Zoë \"Z\"\n& Co"}', '{"Name": "***"}'),
+        ({"City": "Zürich"}, json.dumps(["Zürich"]), '["***"]'),
         ({"Name": "B&B <1>"}, "<string>B&amp;B &lt;1&gt;</string>", "<string>***</string>"),
         ({"Rooms": "12", "Fax": False}, "line 12: '12' is False", "line 12: '***' is False"),
         ({"Wifi Password": "4x!"}, "too short: 4x!", "too short: ***"),
