@@ -11,7 +11,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
+from os.path import commonprefix
 from xml.sax.saxutils import escape
 
 import ahocorasick
@@ -104,20 +106,54 @@ def _short_forms(header: str, value: str) -> list[_Sought]:
     return [(before + value + after, 1) for before, after in _DELIMITERS]
 
 
+class _Lookalikes:
+    """Values that begin alike, as links and form letters do, in a trie that grows as it is used."""
+
+    def __init__(self) -> None:
+        self.values: list[_Sought] = []
+
+    def candidates(self, text: str, start: int) -> Iterator[_Sought]:
+        """The few that may stand at ``start``, judging only by the characters where they part."""
+        branch = self
+        while branch and len(branch.values) > 1:
+            place, ended, branches = branch._fork
+            yield from ended
+            branch = branches.get(text[start + place : start + place + 1])
+        if branch:
+            yield from branch.values
+
+    @cached_property
+    def _fork(self) -> tuple[int, list[_Sought], dict[str, _Lookalikes]]:
+        """Where the values part, those that end there, and the others by their next character."""
+        place = len(commonprefix([value for value, _ in self.values]))
+        branches = defaultdict(_Lookalikes)
+        for value, context in self.values:
+            branches[value[place : place + 1]].values.append((value, context))
+        return place, branches.pop("", _Lookalikes()).values, branches
+
+
 def _occurrences(text: str, sought: Iterable[_Sought]) -> Iterator[tuple[int, int]]:
     """The start and end of every occurrence, less its context."""
-    by_beginning = defaultdict(list)
+    by_beginning = defaultdict(_Lookalikes)
     for value, context in sought:
-        by_beginning[value[:_BEGINNING]].append((value, context))
+        by_beginning[value[:_BEGINNING]].values.append((value, context))
     automaton = ahocorasick.Automaton()
-    for beginning, values in by_beginning.items():
-        automaton.add_word(beginning, (len(beginning), values))
+    for beginning, lookalikes in by_beginning.items():
+        automaton.add_word(beginning, (len(beginning), lookalikes))
     automaton.make_automaton()
-    for last, (length, values) in automaton.iter(text):
+
+    absent_until: dict[str, int] = {}
+    for last, (length, lookalikes) in automaton.iter(text):
         start = last + 1 - length
-        for value, context in values:
+        for value, context in lookalikes.candidates(text, start):
+            if start < absent_until.get(value, 0):
+                continue
             if text.startswith(value, start):
                 yield start + context, start + len(value) - context
+            else:
+                # A value that repeats itself nearly matches at every repeat, so look ahead once.
+                found = text.find(value, start, start + 2 * len(value))
+                absent_until[value] = found if found >= 0 else start + len(value)
 
 
 def _masked(text: str, spans: Iterable[tuple[int, int]]) -> str:

@@ -68,6 +68,35 @@ def test_exact_masking_covers_what_a_search_for_each_cell_covers(data, cells):
     assert EXACT.apply(text, [dict(enumerate(cells))]) == masked_by_hand(text, cells)
 
 
+@settings(deadline=None, max_examples=300)
+@given(data=st.data(), endings=st.lists(st.text("ab", max_size=5), min_size=1, max_size=12))
+def test_cells_that_begin_alike_are_told_apart(data, endings):
+    cells = ["a" * 47 + ending for ending in endings]
+    text = "".join(data.draw(st.lists(st.sampled_from([*cells, "a" * 47, "a", "b", "|"]))))
+    assert EXACT.apply(text, [dict(enumerate(cells))]) == masked_by_hand(text, cells)
+
+
+@pytest.mark.parametrize(
+    "cells",
+    [
+        [f"https://crm.example.org/portal/clients/documents/view?id={n:05}" for n in range(5000)],
+        ["-" * 50_000] * 2,
+    ],
+    ids=["one beginning", "one character"],
+)
+def test_masking_compares_no_more_than_a_few_times_the_text(cells):
+    compared = []
+
+    class Watched(str):
+        def startswith(self, value, start):
+            compared.append(len(value))
+            return super().startswith(value, start)
+
+    text, records = Watched("|".join(cells)), [{"Note": cell} for cell in cells]
+    assert Masking().apply(text, records) == "|".join(["***"] * len(cells))
+    assert sum(compared) <= 3 * len(text)
+
+
 def test_overlapping_touching_and_long_cells_over_several_passes(monkeypatch):
     monkeypatch.setattr(redaction, "_VALUES_PER_PASS", 2)
     long = "x" * 60
