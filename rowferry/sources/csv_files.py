@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowferry.functions import csv_text
+from rowferry.functions.columns import quotient
 from rowferry.operators.joins import lookup_join
 from rowferry.operators.numbering import number_rows
 from rowferry.storage import checkpoint
@@ -23,6 +24,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _RECORDS_PER_PIECE = 500
+_LINES_PER_BLOCK = 100_000
 _MAX_BROADCAST_FILES = 200_000
 
 # The endings by which Spark knows to decompress a file.
@@ -50,10 +52,11 @@ def read_csv(
 ) -> DataFrame:
     """The records of some files, or of all files in a folder, each with its ``file_path``.
 
-    ``file_id`` numbers the files in path order. Files may be compressed. A plain one larger than
-    ``whole_file_bytes`` is read by many tasks at once, even if its cells hold line breaks, with the
-    same result. Reading fails, and names the file, if its bytes are not valid in ``encoding``, a
-    quoted cell is never closed, or a record is longer than ``max_record_bytes``.
+    ``file_id`` numbers the files in path order. A plain one larger than ``whole_file_bytes`` is
+    read by many tasks at once, even if its cells hold line breaks, with the same result. A
+    compressed one is unpacked by one task and parsed by many. Reading fails, and names the file, if
+    its bytes are not valid in ``encoding``, a quoted cell is never closed, or a record is longer
+    than ``max_record_bytes``.
     """
     paths = [path] if isinstance(path, str) else list(path)
     reader = spark.read.option("recursiveFileLookup", True)
@@ -74,8 +77,8 @@ def read_csv(
     pieces = _split_files(whole.join(ids, "file_path", "left"))
     if n_whole < n_files:
         lines = reader.text(paths, lineSep="\n").where(~is_whole)
-        block = F.col("_metadata.file_block_start").alias("block")
-        lines = lines.select(file_path, block, text_of("value").alias("value"))
+        split = F.col("_metadata.file_block_start").alias("split")
+        lines = lines.select(file_path, split, text_of("value").alias("value"))
         texts = checkpoint(_cut_into_pieces(lines, max_record_bytes))
         pieces = pieces.unionByName(_split_pieces(texts, ids))
     records = _records(pieces, max_record_bytes)
@@ -165,15 +168,15 @@ def _cut_into_pieces(text: DataFrame, max_record_bytes: int) -> DataFrame:
     A task that reads a block from the middle of a file cannot know whether it starts inside a
     quoted cell. So each block is traced under both assumptions, and chaining the blocks' summaries
     settles which one holds and how many records came before. It also shows a quote that runs on
-    through whole blocks, before their lines are gathered.
+    through whole blocks, before their lines are gathered. A compressed file is a single ``split``,
+    so blocks are bounded in lines too. Spark's line reader has dropped any byte order mark.
     """
     line = F.col("value")
     has_quote = line.contains('"')
     numbered = text.withColumn("line_no", F.monotonically_increasing_id())
+    block = F.struct("split", quotient(F.col("line_no"), _LINES_PER_BLOCK))
     in_block = _running(Window.partitionBy("file_path", "block").orderBy("line_no"))
-    opens_file = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    unmarked = F.when(opens_file, csv_text.drop_byte_order_mark(line)).otherwise(line)
-    lines = numbered.withColumn("value", unmarked).select(
+    lines = numbered.withColumn("block", block).select(
         "*",
         (has_quote & csv_text.ends_inside_quotes(line)).alias("from_outside"),
         (~has_quote | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line))).alias("from_inside"),

@@ -99,6 +99,21 @@ def test_a_large_file_is_read_by_many_tasks(strict_spark, tmp_path):
     assert found[-1] == (1, 0, ["h"], ["1"])
 
 
+def test_blocks_of_compressed_files_may_start_inside_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowferry.sources.csv_files._LINES_PER_BLOCK", 7)
+    files = [[*random_records(n, 600), ["over\n" * 40, '"', ""], ["\ufeff"] * 3] for n in range(3)]
+    for n, records in enumerate(files):
+        text = as_csv([["a\nb", "c", "d"], *records])
+        (tmp_path / f"{n}.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+
+    records = read_csv(session, str(tmp_path))
+
+    assert cells_of(records) == sum(files, [])
+    assert rows_of(records.select("headers").distinct()) == [(["a\nb", "c", "d"],)]
+
+
 @pytest.fixture(params=["small", "large", "compressed"])
 def read_bytes(request, spark, tmp_path):
     """Read a file of some bytes as a small, a large or a compressed one."""
