@@ -2,7 +2,8 @@
 
 A run of period q is so long that it must cover a point of a grid whose spacing grows with q. All
 grids together have about n log n points. At each, the run is found by asking how far the text
-agrees with itself q words later, forwards and backwards.
+agrees with itself q words later, forwards and backwards. Short periods come first, and points deep
+inside a run that is already known are not asked about, so a long loop costs little more than prose.
 """
 
 from __future__ import annotations
@@ -114,22 +115,35 @@ def _find_runs(
     origin = np.repeat(firsts, n_periods)
     n_points = (np.repeat(sizes, n_periods) - period) // spacing
 
-    found = [_Runs(*np.zeros((3, 0), np.int64))]
+    runs = _Runs(*np.zeros((3, 0), np.int64))
     for some in portions(n_points, _POINTS_AT_ONCE):
         grid = np.repeat(np.arange(some.start, some.stop), n_points[some])
         here = origin[grid] + (count_up(n_points[some]) + 1) * spacing[grid] - 1
-        recurs = symbols[here] == symbols[here + period[grid]]
-        grid, here = grid[recurs], here[recurs]
         later = here + period[grid]
+        asked = np.flatnonzero(symbols[here] == symbols[later])
+        asked = asked[~_deep_inside(runs, here[asked], later[asked])]
+        grid, here, later = grid[asked], here[asked], later[asked]
         ahead = forwards.lengths(here, later)
         behind = backwards.lengths(len(symbols) - here, len(symbols) - later)
-        stretches = (here - behind, later + ahead, period[grid])
-        found.append(_distinct(*(field[ahead + behind >= spacing[grid]] for field in stretches)))
-    runs = _distinct(*map(np.concatenate, zip(*found)))
+        is_run = ahead + behind >= spacing[grid]
+        found = (field[is_run] for field in (here - behind, later + ahead, period[grid]))
+        runs = _distinct(*map(np.append, runs, found))
     order = np.lexsort((runs.periods, runs.starts))
     return _Runs(*(field[order] for field in runs))
 
 
+def _deep_inside(runs: _Runs, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Whether some run holds each span, with one of its periods to spare on either side.
+
+    Such a span leads to no other run: by the theorem of Fine and Wilf, two runs share fewer words
+    than their periods add up to.
+    """
+    inner_starts = np.append(-1, runs.starts + runs.periods)
+    order = np.argsort(inner_starts)
+    reach = np.maximum.accumulate(np.append(0, runs.ends - runs.periods)[order])
+    return lasts < reach[np.searchsorted(inner_starts[order], firsts, "right") - 1]
+
+
 def _distinct(starts: np.ndarray, ends: np.ndarray, periods: np.ndarray) -> _Runs:
     """Each stretch once, with its smallest period. Its multiples find the very same stretch."""
     order = np.lexsort((periods, ends, starts))

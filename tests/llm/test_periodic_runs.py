@@ -85,6 +85,30 @@ def test_a_text_of_overlapping_runs_is_searched_in_portions(monkeypatch):
     assert search_texts(pa.array([" ".join(words)]), 24, 3).to_pylist() == [by_hand(words)]
 
 
+@settings(deadline=None, max_examples=150)
+@given(LOOPING, st.integers(1, 3), st.sampled_from([(24, 3), (1, 2), (9, 4)]))
+def test_passing_over_known_runs_loses_none_that_holds_or_overlaps_them(words, copies, limits):
+    words = words[:80] * copies
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "_POINTS_AT_ONCE", 1)
+        found = search_texts(pa.array([" ".join(words)]), *limits)
+    assert found.to_pylist() == [by_hand(words, *limits)]
+
+
+def test_a_long_loop_takes_fewer_questions_than_it_has_words(monkeypatch):
+    asked, lengths = [], CommonExtensions.lengths
+
+    def counted(index, first, second):
+        asked.append(len(first))
+        return lengths(index, first, second)
+
+    monkeypatch.setattr(periodic_runs, "_POINTS_AT_ONCE", 1000)
+    monkeypatch.setattr(CommonExtensions, "lengths", counted)
+    (found,) = search_texts(pa.array(["again " * 50_000]), 24, 3).to_pylist()
+    assert found["runs"] == [{"start": 0, "length": 50_000, "period": 1}]
+    assert sum(asked) < 50_000
+
+
 def test_odd_and_very_long_texts_keep_their_columns(spark):
     texts = [*ODD_TEXTS, *["\tgo\x0b" * 24 + "go\xa0on"] * 2, "so on " * 150_000]
     docs = with_clashing_columns(documents(spark, texts)).selectExpr("*", "'mine' AS runs")
