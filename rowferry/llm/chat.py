@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.columns import in_order, quotient
 from rowferry.operators.joins import lookup_join
-from rowferry.operators.numbering import number_rows
+from rowferry.operators.numbering import number_rows, sum_before
 from rowferry.storage import store
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# The turns of a long conversation are added up in slices of 2 ** this many.
+_SLICE_BITS = 12
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -135,21 +138,23 @@ def format_conversations(
     *,
     trained_role: str = "assistant",
     page_turns: int = 256,
+    page_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``content_part``.
 
     Returns a row per ``conv_id`` and ``page``, of ``n_pages``. A page holds up to ``page_turns``
-    whole turns, however long each is, so a conversation of many turns is formatted by many tasks.
-    It has ``n_turns``, the ``text``, the ``loss_spans`` (``start`` and ``end`` in code points from
-    0) of what ``trained_role`` says, the ``attachments`` and ``attachment_tokens``.
+    whole turns, and under ``page_bytes`` of content before its last one, so a long conversation is
+    formatted by many tasks. No turn is cut, however long. A page has ``n_turns``, the ``text``, the
+    ``loss_spans`` (``start`` and ``end`` in code points from 0) of what ``trained_role`` says, the
+    ``attachments`` and ``attachment_tokens``.
 
     Turns are ordered by number, null last, and then by role and content; repeated rows are all
     kept. A null role, part or text is empty. Rows without an id form one conversation. Other
     columns are ignored, and an empty table gives no pages.
     """
-    if page_turns < 1:
-        raise ValueError("page_turns must be positive")
-    paged = _paginate(_flatten(turns, visitor), page_turns)
+    if min(page_turns, page_bytes) < 1:
+        raise ValueError("page_turns and page_bytes must be positive")
+    paged = _paginate(_flatten(turns, visitor), page_turns, page_bytes)
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     text = F.concat(header, "content", F.lit(TURN_END))
     page = ["conversation", "page", "n_pages"]
@@ -211,10 +216,16 @@ def _turn_order() -> list[Column | str]:
     return [F.col("turn").asc_nulls_last(), "role", "content", "attachments"]
 
 
-def _paginate(turns: DataFrame, page_turns: int) -> DataFrame:
-    """Add ``page`` and ``n_pages``. Only the turns of long conversations have to be numbered."""
-    sizes = turns.groupBy("conversation").count()
-    long = store(sizes.where(F.col("count") > page_turns).select("conversation"))
+def _paginate(turns: DataFrame, page_turns: int, page_bytes: int) -> DataFrame:
+    """Add ``page`` and ``n_pages``. Only the turns of long conversations have to be numbered.
+
+    A turn fills its share of a page's turns or bytes, whichever is greater, and at most one page.
+    """
+    room = page_turns * page_bytes
+    by_bytes = F.octet_length("content").cast("bigint") * page_turns
+    fill = F.least(F.greatest(by_bytes, F.lit(page_bytes)), F.lit(room))
+    sizes = turns.groupBy("conversation").agg(F.sum(fill).alias("fill"))
+    long = store(sizes.where(F.col("fill") > room).select("conversation"))
     single_page = {"page": F.lit(0).cast("bigint"), "n_pages": F.lit(1).cast("bigint")}
     if long.isEmpty():
         return turns.withColumns(single_page)
@@ -224,9 +235,8 @@ def _paginate(turns: DataFrame, page_turns: int) -> DataFrame:
         for how in ("left_anti", "left_semi")
     )
     numbered = number_rows(long_turns, ["conversation", *_turn_order()])
-    extents = numbered.groupBy("conversation").agg(
-        F.min("row_no").alias("first"), F.ceil(F.count("*") / page_turns).alias("n_pages")
-    )
-    placed = lookup_join(numbered, store(extents), ["conversation"], ["row_no"])
-    paged = placed.withColumn("page", quotient(F.col("row_no") - F.col("first"), page_turns))
-    return short_turns.withColumns(single_page).unionByName(paged.drop("row_no", "first"))
+    filled = sum_before(numbered, ["conversation"], "row_no", fill, "page", _SLICE_BITS)
+    paged = store(filled.withColumn("page", quotient(F.col("page"), room)))
+    extents = paged.groupBy("conversation").agg((F.max("page") + 1).alias("n_pages"))
+    paged = lookup_join(paged, store(extents), ["conversation"], ["row_no"])
+    return short_turns.withColumns(single_page).unionByName(paged.drop("row_no"))

@@ -79,6 +79,24 @@ def test_hostile_turns_read_back_unchanged(strict_spark, page_turns):
         assert found == [len(own), sha256(lines), len(said), sha256(said)]
 
 
+def test_long_turns_make_shorter_pages_and_are_never_cut(strict_spark):
+    lengths = random.Random(0).choices([0, 5, 400, 9000], k=60)
+    said = {1: ["é" * 300] * 4, 2: ["x" * length for length in lengths], 3: [""]}
+    rows = [
+        (conv_id, turn, "assistant", [{"type": "text", "text": text}])
+        for conv_id, texts in said.items()
+        for turn, text in enumerate(texts)
+    ]
+    turns = strict_spark.createDataFrame(rows, TURNS)
+    pages = format_conversations(turns, page_turns=8, page_bytes=1000).orderBy("page").collect()
+    for conv_id, texts in said.items():
+        own = [page for page in pages if page.conv_id == conv_id]
+        contents = [[page.text[start:end] for start, end in page.loss_spans] for page in own]
+        assert sum(contents, []) == texts
+        assert [(page.page, page.n_pages) for page in own] == list(enumerate([len(own)] * len(own)))
+        assert all(len(page) <= 8 and len("".join(page[:-1]).encode()) < 1000 for page in contents)
+
+
 def test_plain_texts_and_empty_tables(spark):
     schema = "conv_id bigint, turn bigint, role string, text string"
     turns = spark.createDataFrame([(1, 0, "assistant", None)], schema)
