@@ -41,6 +41,9 @@ MAX_TERMS = 4_000_000
 
 _COPY_SHINGLE_WORDS = 5
 
+# Stems are hashed once for each distinct word of a chunk, so the corpus is read in large ones.
+_CORPUS_CHUNK_BYTES = 2 << 20
+
 # A term's texts must be this many times likelier under their own toxic share than the model's.
 _LEAST_ODDS = 300
 
@@ -96,7 +99,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in text_chunks(batches):
+            for texts in text_chunks(batches, _CORPUS_CHUNK_BYTES):
                 yield pa.array(self.classifier.chances(Texts(texts)))
 
         # Spark would copy a deterministic function into each filter on its result and rerun it.
@@ -229,7 +232,8 @@ def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
 
     @F.arrow_udf("bigint")
     def ballot(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(vote(voters, Texts(chunk)) @ bits) for chunk in text_chunks(batches))
+        for chunk in text_chunks(batches, _CORPUS_CHUNK_BYTES):
+            yield pa.array(vote(voters, Texts(chunk)) @ bits)
 
     tally = texts.select(ballot("text").alias("ballot"), "known").groupBy("ballot", "known").count()
     tally = tally.toArrow().sort_by([("ballot", "ascending"), ("known", "ascending")])

@@ -21,6 +21,9 @@ STEM_LENGTHS = range(3, 9)
 # Typographic quotes, dashes and spaces, which part words as their ASCII forms do.
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3011}]"
 
+# Terms are sieved by this many of their high bits before they are looked up.
+_SIEVE_BITS = 16
+
 
 def term_hashes(terms: Sequence[str]) -> np.ndarray:
     """The 64-bit hash by which each term is known. Those of stems are odd."""
@@ -35,9 +38,9 @@ class Texts:
     def __init__(self, texts: pa.Array) -> None:
         self.raw = texts.fill_null("")
         plain = pc.replace_substring_regex(pc.utf8_lower(self.raw), _OTHER_SEPARATORS, " ")
-        distinct, self._words = split_words(plain, NOT_ALPHANUMERIC)
-        self.n_words = self._words.sizes
-        self._owners = self._words.owners
+        distinct, words = split_words(plain, NOT_ALPHANUMERIC)
+        self.n_words, self._n_distinct = words.sizes, len(distinct)
+        self._words, self._owners = words.values.astype(np.intp), words.owners
 
         # Each distinct word has a form for itself and one for each of its stems.
         sums, bounds = _letter_sums(distinct)
@@ -46,31 +49,41 @@ class Texts:
         nth, word = count_up(n_forms), np.repeat(np.arange(len(distinct)), n_forms)
         ends = bounds[word] + np.where(nth > 0, STEM_LENGTHS.start + nth - 1, lengths[word])
         hashes = _hashed(sums[ends] - sums[bounds[word]], nth > 0)
-        self.terms, numbers = np.unique(hashes, return_inverse=True)
-        self._forms, self._word_of_form = Ragged(numbers, bounds_of(n_forms)), word
+        self._forms, self._word_of_form = Ragged(hashes, bounds_of(n_forms)), word
+        self._high_bits = _high_bits(hashes)
+
+    @cached_property
+    def terms(self) -> np.ndarray:
+        """All distinct terms of the batch. Only learning needs them; voting and scoring do not."""
+        return np.unique(self._forms.values)
 
     def hits(self, lexicon: np.ndarray) -> np.ndarray:
         """For each text, the number of its words that some hashed term stands for."""
-        is_hit = np.zeros(len(self._forms.sizes), bool)
-        is_hit[self._word_of_form[self._places_in(lexicon) >= 0]] = True
-        return np.bincount(self._owners[is_hit[self._words.values]], minlength=len(self.raw))
+        is_hit = np.zeros(self._n_distinct, bool)
+        is_hit[self._word_of_form[self._find(lexicon)[0]]] = True
+        return np.bincount(self._owners[is_hit[self._words]], minlength=len(self.raw))
 
     def counts(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each hashed term that a text has: the text, its place in the list, and its uses."""
-        places = self._places_in(vocabulary)
-        listed = Ragged(places[places >= 0], bounds_of(places >= 0)[self._forms.bounds])
-        n_listed = listed.sizes[self._words.values]
-        used = np.repeat(listed.bounds[self._words.values], n_listed) + count_up(n_listed)
-        pairs = np.repeat(self._owners, n_listed) * len(vocabulary) + listed.values[used]
+        forms, places = self._find(vocabulary)
+        per_word = np.bincount(self._word_of_form[forms], minlength=self._n_distinct)
+        listed = Ragged(places, bounds_of(per_word))
+        has_any = (per_word > 0)[self._words]
+        words, owners = self._words[has_any], self._owners[has_any]
+        n_listed = per_word[words]
+        used = np.repeat(listed.bounds[words], n_listed) + count_up(n_listed)
+        pairs = np.repeat(owners, n_listed) * len(vocabulary) + listed.values[used]
         pairs, n_uses = np.unique(pairs, return_counts=True)
         return *np.divmod(pairs, max(len(vocabulary), 1)), n_uses
 
-    def _places_in(self, vocabulary: np.ndarray) -> np.ndarray:
-        """Where each form of each distinct word is in the vocabulary, or -1."""
-        first, last = (np.searchsorted(self.terms, vocabulary, side) for side in ("left", "right"))
-        places = np.full(len(self.terms), -1, np.int32)
-        places[first[first < last]] = np.flatnonzero(first < last)
-        return places[self._forms.values]
+    def _find(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The forms of the distinct words that are in the vocabulary, and their places in it."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[_high_bits(vocabulary)] = True
+        forms = np.flatnonzero(sieve[self._high_bits])
+        places = pc.index_in(pa.array(self._forms.values[forms]), pa.array(vocabulary))
+        places = places.fill_null(-1).to_numpy()
+        return forms[places >= 0], places[places >= 0]
 
 
 def _letter_sums(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +100,10 @@ def _letter_sums(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sums[letters], np.searchsorted(letters, offsets)
 
 
+def _high_bits(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> (64 - _SIEVE_BITS)).view(np.int64)
+
+
 def _hashed(sums: np.ndarray, is_stem: np.ndarray) -> np.ndarray:
     return (2 * sums + is_stem).view(np.int64)
 

@@ -57,6 +57,29 @@ def test_voters_see_whole_words_in_any_case():
     assert counts.tolist() == [[0, 0, 1], [1, 0, 1], [1, 1, 1]]
 
 
+@pytest.mark.parametrize("sieve_bits", [1, 16])
+def test_terms_are_counted_as_by_hand_however_much_passes_the_sieve(monkeypatch, sieve_bits):
+    def stands_for(term: str, word: str) -> bool:
+        return re.fullmatch(term.replace("*", ".+"), word) is not None
+
+    monkeypatch.setattr("rowferry.llm.voters._SIEVE_BITS", sieve_bits)
+    rng, terms = random.Random(0), ["bab*", "a", "abab", "aba*", "abab*", "never"]
+    said = [["".join(rng.choices("ab", k=rng.randint(1, 6))) for _ in range(n)] for n in range(30)]
+    texts, hashes = Texts(pa.array([*map(" ".join, said), None])), term_hashes(terms)
+
+    uses = Counter(
+        (owner, place)
+        for owner, words in enumerate(said)
+        for word in words
+        for place, term in enumerate(terms)
+        if stands_for(term, word)
+    )
+    hits = [sum(any(stands_for(term, word) for term in terms) for word in words) for words in said]
+    assert {(owner, place): n for owner, place, n in zip(*texts.counts(hashes))} == uses
+    assert texts.hits(hashes).tolist() == [*hits, 0]
+    assert not texts.hits(hashes[:0]).any()
+
+
 def test_without_labels_the_classifier_heeds_the_voters_and_learns_new_words(spark):
     model = fit_toxicity(documents(spark, corpus([["idiot", "stupid", "scum", "grolf"]])))
     texts = ["what a stupid idiot", "shut up, you shitty bastard", *ODD_TEXTS, *ODD_TEXTS]
