@@ -131,8 +131,8 @@ def csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     extract = Crm(spark, data_dir).raw_extract("lead_history")
     folder = output_folder(spark, out_dir, "history")
     write_extract(extract, folder)
-    written = read_csv(spark, folder)
-    sizes = checkpoint(written.groupBy("file_id").agg((F.max("record_no") + 1).alias("size")))
+    written = store(read_csv(spark, folder).select("file_id", "record_no", "cells"))
+    sizes = written.groupBy("file_id").agg(F.count("*").alias("size"))
     offsets = sum_before(sizes, [], "file_id", F.col("size"), "first_row")
     return lookup_join(written, store(offsets), ["file_id"], ["record_no"]).select(
         (F.col("first_row") + F.col("record_no")).alias("row_no"),
