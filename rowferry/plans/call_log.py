@@ -194,7 +194,8 @@ def load_error_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
         for entity in LOGGED_LOADS:
             failed = _of_entity(histories, entity).where(F.col("outcome") == "failed")
             extract = crm.raw_extract(entity)
-            rejects = extract.with_rows(extract.rows.join(failed, "file_pos"))
+            # Spark sizes an array of cells like a single cell, and would broadcast a whole extract.
+            rejects = extract.with_rows(extract.rows.join(failed.hint("merge"), "file_pos"))
             start(write_extract, rejects.with_cell("Error", F.col("error")), f"{folder}/{entity}")
 
     failures = results.where(F.col("outcome") == "failed")

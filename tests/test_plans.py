@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.joins import grid_join, lookup_join
 from rowferry.operators.numbering import NumberedTable
-from rowferry.plans import exports, orders
+from rowferry.plans import call_log, exports, orders
 from rowferry.sources.crm import Crm
 from rowferry.storage import store
 
@@ -95,3 +95,11 @@ def test_a_table_that_only_compresses_well_is_not_broadcast(spark, tmp_path, cap
 
     assert "BroadcastHashJoin" in plan_for(10)
     assert "BroadcastHashJoin" not in plan_for(1000)
+
+
+def test_rejects_are_found_without_broadcasting_an_extract(spark, awkward_dir, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(call_log, "write_extract", lambda extract, _: written.append(extract.rows))
+    call_log.load_error_summary(spark, awkward_dir)
+    assert len(written) == len(call_log.LOGGED_LOADS)
+    assert not any("BroadcastExchange" in plan_of(rows, capsys) for rows in written)
