@@ -19,7 +19,7 @@ from rowferry.session import side_by_side
 from rowferry.sources.crm import Crm
 from rowferry.sources.extract import Extract
 from rowferry.sources.rules import MAX_RULES
-from rowferry.storage import checkpoint, output_folder
+from rowferry.storage import COMPACT, output_folder, store
 
 _RESULT = ("rule_id", "record_pos", "entity", "record_key", "outcome", "is_current", "cells")
 
@@ -81,7 +81,7 @@ def _extract(crm: Crm, source: Row) -> Extract:
     """A source's records under their display headers."""
     match source.source_kind, source.source_name:
         case "files", entity:
-            records = checkpoint(crm.file_records(entity))
+            records = store(crm.file_records(entity), codec=COMPACT)
             return Extract.from_records(records).with_nulls(crm.rules.null_tokens)
         case "table", table:
             return table_extract(crm, table).with_headers(crm.layout(table))

@@ -17,6 +17,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A Parquet codec that, unlike the usual one, halves text such as GUIDs.
+COMPACT = "zstd"
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -41,17 +44,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    rows: DataFrame,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
+) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder, by default in shared storage, and read them back.
 
     Unlike a checkpoint, the result knows its true size. Loops of joins need that, because a size
     that is only estimated gets squared in every pass.
     """
     path = output_folder(rows.sparkSession, path, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``store``, but a join of the result on ``key`` shuffles only the other side."""
+    spark, name = rows.sparkSession, f"rowferry_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, output_folder(spark, None, "table"))
+    path = file_system.makeQualified(location).toString()
+    writer = rows.write.bucketBy(n_buckets, key).option("compression", COMPACT)
+    writer.saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # Only the catalog can tell a frame of its buckets. The files of an external table stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     """``out_dir`` if the caller named one, else a new path in shared storage."""
     if out_dir:

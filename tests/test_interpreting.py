@@ -174,6 +174,42 @@ def test_fields_are_typed_and_keyless_records_never_update(spark, out):
         ImportRule(1, "fees", field_types={"Cost": "money"})
 
 
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_an_import_shuffles_keys_but_no_cells(strict_spark, out):
+    owners = [checked(strict_spark, ImportRule(1, "owners", ["Key"]), "Key\n0\n1")]
+    parents = {"owners": import_records(owners, {}, f"{out}/owners")}
+    note = "array_join(transform(sequence(1, 64), n -> sha2(concat(id, ' ', n), 256)), '') Note"
+    rows = strict_spark.range(1000).selectExpr("-id pos", "id % 600 Key", "id % 3 Owner", note)
+    rule = ImportRule(2, "notes", ["Key"], parent_header="Owner", parent_entities=["owners"])
+
+    before = shuffled_bytes(strict_spark)
+    notes = check_records(Extract.from_table(rows, ["pos"]), rule, [""])
+    results = sorted(rows_of(import_records([notes], parents, f"{out}/notes").results))
+    assert shuffled_bytes(strict_spark) - before < 1000 * 64 * 64 / 10
+
+    def expected(n: int) -> tuple:
+        merged = ("created" if n >= 400 else "updated", n < 600)
+        return 999 - n, [str(n % 600)], *(("parent not found", False) if n % 3 == 2 else merged)
+
+    assert [row[1:5] for row in results] == [expected(n) for n in reversed(range(1000))]
+
+
+def test_an_orphan_is_quarantined_as_it_was_read(spark, out):
+    owners = [checked(spark, ImportRule(1, "owners", ["Key"]), "Key\np")]
+    parents = {"owners": import_records(owners, {}, f"{out}/owners")}
+    defaults, types = {"Town": "here", "Kind": "inn"}, {"Rooms": "integer"}
+    rule = ImportRule(2, "hotels", ["Key"], [], defaults, "Owner", ["owners"], types)
+    hotels = checked(spark, rule, "Key,Owner,Rooms,Name,Town\n a ,stranger,12.0,NULL")
+    import_records([hotels], parents, f"{out}/hotels")
+    orphan = spark.read.parquet(f"{out}/hotels/quarantine").select("reason", "cells").first()
+    assert orphan == ("parent not found", [" a ", "stranger", "12.0", "NULL", None])
+
+
 @pytest.mark.parametrize("tables", ["generated_dir", "awkward_dir", "empty_dir"])
 def test_every_record_and_column_reaches_a_table_or_its_quarantine(request, spark, out, tables):
     data_dir = request.getfixturevalue(tables)
