@@ -3,8 +3,8 @@
 The first run cleans, sorts and stores the records, which fixes every batch for good. They are
 then sent in waves: one Spark job of ``max_in_flight`` tasks for each stretch of rows, whose results
 go to the ledger before the next begins. No task sees more than its share of one wave, and against a
-slow endpoint a wave takes several jobs. A later run reads from the ledger where to go on. Delivery
-is at least once: see ``Call.key``.
+slow endpoint a wave takes several jobs. While one wave is sent, other tasks read and encode the
+next. A later run reads from the ledger where to go on. Delivery is at least once: see ``Call.key``.
 
 An output folder holds::
 
@@ -24,10 +24,13 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +41,7 @@ from rowferry.functions.text import Cleaner, null_to_empty, remove_control_chara
 from rowferry.operators.batching import Batching, FixedBatches, Wave
 from rowferry.operators.numbering import NumberedTable
 from rowferry.session import side_by_side
-from rowferry.sinks.bulk import Delivery, Sending, send_batches
+from rowferry.sinks.bulk import Delivery, Packed, Sending, pack_batches, send_batches
 from rowferry.sinks.csv_files import write_each_file, write_extract
 from rowferry.sinks.endpoint import Endpoint
 from rowferry.sinks.ledger import (
@@ -56,6 +59,9 @@ from rowferry.sources.extract import Extract
 
 log = logging.getLogger(__name__)
 
+# Packing a wave can take longer than sending one to a fast endpoint, so several are under way.
+_WAVES_AHEAD = 2
+
 
 @dataclass(frozen=True)
 class WriteBack:
@@ -147,12 +153,14 @@ class LoadResult:
     Attributes:
         order: The columns of ``records`` that give each one's place in the input.
         faults: The whole, masked text of each of the load's failed calls, from all runs.
+        prepared: The records as they were sent, with ``row_no`` but without their results.
         import_status: How a load with write-back derives each record's status cell.
     """
 
     order: Sequence[str]
     report: LoadReport
     faults: DataFrame
+    prepared: DataFrame
     stored_records: DataFrame
     stored_outcomes: DataFrame
     stored_ledger: DataFrame
@@ -280,12 +288,14 @@ class _StoredLoad:
 
     def result(self, plan: _Plan, report: LoadReport) -> LoadResult:
         outcomes = self.outcomes(plan, report.run_no).drop("load", "entity")
-        records = plan.table.read(self.spark).join(outcomes, "row_no", "left")
+        prepared = plan.table.read(self.spark)
+        records = prepared.join(outcomes, "row_no", "left")
         write_back, was_sent = self.load.write_back, F.col("batch_id").isNotNull()
         return LoadResult(
             order=plan.order,
             report=report,
             faults=read_faults(self.spark, self.out_dir).where(F.col("load") == self.load.name),
+            prepared=prepared,
             stored_records=records,
             stored_outcomes=outcomes,
             stored_ledger=self.ledger(),
@@ -381,21 +391,49 @@ class _Run(_StoredLoad):
         reached = 0
         if self.run_no != plan.run_no:
             reached = self.ledger().agg(F.max("row_no") + 1).first()[0] or 0
-        for start, stop, _ in (wave for wave in plan.waves if wave.stop >= reached):
-            rows = plan.table.read_range(self.spark, start, stop)
-            is_done = start >= reached and self._send(plan, rows, start) == stop - start
-            while not is_done:
-                rest = self._unsettled(rows, start)
-                n_left = rest.count()
-                is_done = n_left == 0 or self._send(plan, rest, start) == n_left
-            log.info("%s is settled up to row %d", self.load.name, stop)
-
-    def _unsettled(self, rows: DataFrame, start: int) -> DataFrame:
-        settled = self.ledger().where(F.col("settled") & (F.col("row_no") >= start))
+        waves = [wave for wave in plan.waves if wave.stop >= reached]
+        untouched = [wave for wave in waves if wave.start >= reached]
+        with closing(self._packed_ahead(plan, untouched)) as packed:
+            for wave in waves:
+                size = wave.stop - wave.start
+                is_done = wave.start >= reached and self._send(plan, next(packed), wave) == size
+                while not is_done:
+                    rest = self._unsettled(plan, wave)
+                    left = rest.count()
+                    is_done = left == 0 or self._send(plan, self._pack(plan, rest), wave) == left
+                log.info("%s is settled up to row %d", self.load.name, wave.stop)
+
+    def _packed_ahead(self, plan: _Plan, waves: Sequence[Wave]) -> Iterator[Packed]:
+        """Each wave in turn. The next few are packed meanwhile, and cached until they are sent."""
+        cached: dict[Wave, Packed] = {}
+
+        def pack(wave: Wave) -> Packed:
+            return self._pack(plan, plan.table.read_range(self.spark, wave.start, wave.stop))
+
+        def cache(wave: Wave) -> None:
+            cached[wave] = pack(wave)
+            cached[wave].lanes.persist().count()
+
+        try:
+            with side_by_side(self.spark) as start:
+                first, coming = pack(waves[0]), (start(cache, wave) for wave in waves[1:])
+                ahead = deque(islice(coming, _WAVES_AHEAD))
+                yield first
+                for wave in waves[1:]:
+                    ahead.popleft().result()
+                    ahead.extend(islice(coming, 1))
+                    yield cached[wave]
+                    cached.pop(wave).lanes.unpersist()
+        finally:
+            for unsent in cached.values():
+                unsent.lanes.unpersist()
+
+    def _unsettled(self, plan: _Plan, wave: Wave) -> DataFrame:
+        rows = plan.table.read_range(self.spark, wave.start, wave.stop)
+        settled = self.ledger().where(F.col("settled") & (F.col("row_no") >= wave.start))
         return rows.join(settled, "row_no", "left_anti")
 
-    def _send(self, plan: _Plan, rows: DataFrame, start: int) -> int:
-        """Run one job on rows of the wave from ``start``, and return how many it settled."""
+    def _pack(self, plan: _Plan, rows: DataFrame) -> Packed:
         load = self.load
         batches = rows.withColumns(
             {
@@ -404,12 +442,16 @@ class _Run(_StoredLoad):
                 "lane": load.batching.lane(),
             }
         )
-        record = plan.extract(rows).record(load.null_as_false)
+        return pack_batches(batches, plan.extract(rows).record(load.null_as_false), load.delivery)
+
+    def _send(self, plan: _Plan, packed: Packed, wave: Wave) -> int:
+        """Run one job on some or all rows of a wave, and return how many it settled."""
+        load = self.load
         stop_uri = storage.full_uri(self.spark, self.path(f"stop-{uuid.uuid4().hex}"))
         sending = Sending(
             self.endpoint, load.delivery, load.masking, plan.load_id, self.run_no, stop_uri
         )
-        sent = send_batches(batches, record, sending)
+        sent = send_batches(packed, sending)
         results = sent.withColumns({"load": F.lit(load.name), "run_no": F.lit(self.run_no)})
 
         written, stops_run = Observation(), (F.col("table") == FAULTS) & ~F.col("settled")
@@ -421,7 +463,7 @@ class _Run(_StoredLoad):
         append_results(results, self.out_dir)
         totals = written.get
         if totals["failure"] is not None:
-            resume_row = self._unsettled(rows, start).agg(F.min("row_no")).first()[0]
+            resume_row = self._unsettled(plan, wave).agg(F.min("row_no")).first()[0]
             raise LoadStopped(load.name, *totals["failure"], resume_row)
         return totals["n"]
 

@@ -114,14 +114,18 @@ def _fields(step: Step) -> dict[str, str]:
 
 
 def _totals(result: LoadResult, fields: Layout) -> DataFrame:
+    """Results and cells are totalled side by side, so no record has to be joined to its result."""
+    answers = result.stored_outcomes.groupBy("status").agg(F.count("batch_id").alias("n"))
+    rows = answers.unionByName(result.prepared.select("cells"), allowMissingColumns=True)
+    is_created = strip(F.col("status")) == "created"
     counts = [
-        F.count("batch_id").alias("n_sent"),
-        F.count_if(strip(F.col("status")) == "created").alias("n_created"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_sent"),
+        F.coalesce(F.sum(F.when(is_created, F.col("n"))), F.lit(0)).alias("n_created"),
     ]
-    rows = []
+    totals = []
     for place, (name, header) in enumerate(fields.items()):
         size = F.octet_length(F.get("cells", place))
         field = F.lit(name).alias("column_name"), F.lit(header).alias("header")
         n_bytes = F.coalesce(F.sum(size), F.lit(0)).alias("n_bytes")
-        rows.append(F.struct(*field, *counts, F.count_if(size > 0).alias("n_filled"), n_bytes))
-    return result.records.agg(F.array(*rows).alias("fields")).select(F.inline("fields"))
+        totals.append(F.struct(*field, *counts, F.count_if(size > 0).alias("n_filled"), n_bytes))
+    return rows.agg(F.array(*totals).alias("fields")).select(F.inline("fields"))

@@ -111,19 +111,26 @@ class Sending:
     stop_uri: str
 
 
-def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
-    """Plan the sending of each row's ``record`` map, and return what there is to keep of it.
+class Packed(NamedTuple):
+    """Batches that are ready to go. Computing them sends nothing.
 
-    That is a result for every row tried and a fault for every failed call, each with the ``table``
-    that it belongs in. Cells are masked before any error text leaves its task.
+    Attributes:
+        lanes: The records as JSON, with a partition per sending task, in sending order.
+        oversized: The results of the batches that are too large to send, if there is a limit.
+    """
+
+    lanes: DataFrame
+    oversized: DataFrame | None = None
+
+
+def pack_batches(rows: DataFrame, record: Column, delivery: Delivery) -> Packed:
+    """Encode each row's ``record`` map, and deal the batches out to the tasks that will send them.
 
     ``rows`` has ``entity``, ``batch_id``, a ``row_no`` that counts through each batch without gaps,
-    and an integer ``lane``. One task sends a lane's batches, in order. Every action on the result
-    sends again, so write it once and read from there.
+    and an integer ``lane``. One task sends a lane's batches, in order.
     """
-    delivery = sending.delivery
     if delivery.max_call_rows is None:
-        return _send(rows, record, sending)
+        return Packed(_in_lanes(rows, record, delivery.max_in_flight))
 
     # Oversized batches are failed where their rows lie, so they never gather in one task.
     sizes = rows.groupBy("batch_id").agg(
@@ -139,22 +146,34 @@ def send_batches(rows: DataFrame, record: Column, sending: Sending) -> DataFrame
         F.lit(0).alias("attempts"),
         F.lit(True).alias("settled"),
     )
-    sent = _send(sized.where(fits), record, sending)
-    return sent.unionByName(oversized, allowMissingColumns=True)
+    return Packed(_in_lanes(sized.where(fits), record, delivery.max_in_flight), oversized)
+
+
+def send_batches(packed: Packed, sending: Sending) -> DataFrame:
+    """Plan the sending of packed batches, and return what there is to keep of it.
+
+    That is a result for every row tried and a fault for every failed call, each with the ``table``
+    that it belongs in. Cells are masked before any error text leaves its task. Every action on the
+    result sends again, so write it once and read from there.
+    """
+    sent = _send(packed.lanes, sending)
+    if packed.oversized is None:
+        return sent
+    return sent.unionByName(packed.oversized, allowMissingColumns=True)
+
+
+def _in_lanes(rows: DataFrame, record: Column, n_lanes: int) -> DataFrame:
+    lanes = rows.repartitionById(n_lanes, F.pmod("lane", F.lit(n_lanes)).cast("int"))
+    encoded = F.to_json(record).alias("record")
+    return lanes.sortWithinPartitions("row_no").select("entity", "batch_id", "row_no", encoded)
 
 
-def _send(rows: DataFrame, record: Column, sending: Sending) -> DataFrame:
+def _send(lanes: DataFrame, sending: Sending) -> DataFrame:
     def send_lane(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_portions(_Lane(sending).outcomes(chunks)):
             yield pa.RecordBatch.from_pylist(some, _OUTCOME)
 
-    n_lanes = sending.delivery.max_in_flight
-    lanes = rows.repartitionById(n_lanes, F.pmod("lane", F.lit(n_lanes)).cast("int"))
-    outcomes = (
-        lanes.sortWithinPartitions("row_no")
-        .select("entity", "batch_id", "row_no", F.to_json(record).alias("record"))
-        .mapInArrow(send_lane, from_arrow_schema(_OUTCOME))
-    )
+    outcomes = lanes.mapInArrow(send_lane, from_arrow_schema(_OUTCOME))
     return outcomes.select("*", F.posexplode("replies").alias("nth", "reply")).select(
         "table",
         "entity",
@@ -323,10 +342,15 @@ def _read(
 ) -> list[tuple[str | None, str | None]]:
     """The status and the masked error of each reply."""
     results = []
+    # The next call waits for this loop, so the usual reply, a dict with a plain status, is quick.
     for place, reply in enumerate(replies):
-        reply = reply if isinstance(reply, Mapping) else {}
-        status, error = _text(reply.get("status")), _text(reply.get("error"))
-        results.append((status, error and masking.apply(error, records[place : place + 1])))
+        reply = reply if isinstance(reply, (dict, Mapping)) else {}
+        status, error = reply.get("status"), reply.get("error")
+        if type(status) is not str or not status.isascii():
+            status = _text(status)
+        if error is not None and (error := _text(error)) and not masking.is_stock(error):
+            error = masking.apply(error, records[place : place + 1])
+        results.append((status, error))
     return results
 
 
@@ -344,7 +368,8 @@ def _in_portions(outcomes: Iterable[dict]) -> Iterator[list[dict]]:
     some, size = [], 0
     for outcome in outcomes:
         some.append(outcome)
-        size += sum(_BYTES_PER_REPLY + len(error or "") for _, error in outcome["replies"])
+        replies = outcome["replies"]
+        size += _BYTES_PER_REPLY * len(replies) + sum(len(error) for _, error in replies if error)
         if size >= _PORTION_BYTES:
             yield some
             some, size = [], 0

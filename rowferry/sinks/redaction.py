@@ -67,9 +67,13 @@ class Masking:
     exact_only: bool = False
     stock_messages: Sequence[str] = STOCK_MESSAGES
 
+    def is_stock(self, text: str) -> bool:
+        """Whether a text stays as it is, whatever the records hold."""
+        return text in self.stock_messages
+
     def apply(self, text: str, records: Iterable[Record]) -> str:
         """The text without the cells of these records, each of which has its own headers."""
-        if text in self.stock_messages:
+        if self.is_stock(text):
             return text
         ends: dict[int, int] = {}
         for some in batched(self._sought(records, len(text)), _VALUES_PER_PASS):

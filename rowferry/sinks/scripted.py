@@ -46,13 +46,18 @@ class FieldCheckingEndpoint:
 
     def connect(self) -> Send:
         """There is nothing to log in to."""
-        return lambda call: [self._answer(call.entity, record) for record in call.records]
+        return self._send
+
+    def _send(self, call: Call) -> list[Reply]:
+        headers = self.fields[call.entity]
+        expected = set(headers)
+
+        def answer(record: Record) -> Reply:
+            if record.keys() != expected:
+                return {"error": "unknown field"}
+            return {"status": "created"} if record[headers[0]] else {"error": "missing key"}
 
-    def _answer(self, entity: str, record: Record) -> Reply:
-        headers = self.fields[entity]
-        if record.keys() != set(headers):
-            return {"error": "unknown field"}
-        return {"status": "created"} if record[headers[0]] else {"error": "missing key"}
+        return [answer(record) for record in call.records]
 
 
 def require_key(status: str = "created") -> Answer:

@@ -63,3 +63,8 @@ def test_a_column_without_a_header_fails_before_sending(spark, generated_dir, tm
         settings = {"load_lead_history": {"headers": partial}}
         migrate(spark, generated_dir, out, endpoint, list(settings), settings)
     assert not endpoint.calls()
+
+
+def test_totals_are_made_without_joining_records_to_results(spark, empty_dir):
+    totals = headed_loads.migrate_tables_by_header(spark, empty_dir)
+    assert "Join" not in totals._jdf.queryExecution().optimizedPlan().toString()

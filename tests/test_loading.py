@@ -9,6 +9,7 @@ import pytest
 
 from rowferry import storage
 from rowferry.functions.text import strip
+from rowferry.operators import loading
 from rowferry.operators.batching import FileBatches, FixedBatches, GroupedBatches
 from rowferry.operators.loading import Load, LoadStopped, WriteBack, resume_load, run_load
 from rowferry.sinks.endpoint import LoginRefused, Send
@@ -64,6 +65,24 @@ def test_batches_go_one_at_a_time_in_order_across_waves(strict_spark, tmp_path,
     assert (report.n_read, report.n_results, report.n_batches) == (75, 72, 8)
 
 
+def test_later_waves_are_packed_ahead_and_released_after_a_stop(spark, tmp_path, out, monkeypatch):
+    was_ready, append_results = [], loading.append_results
+
+    def watched(sent, out_dir):
+        plan = sent._jdf.queryExecution().optimizedPlan().toString()
+        was_ready.append("InMemoryRelation" in plan)
+        append_results(sent, out_dir)
+
+    monkeypatch.setattr(loading, "append_results", watched)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    endpoint = Recorder(tmp_path, ScriptedEndpoint(checks=[time_out(lambda c: c.batch_id == 4)]))
+    with pytest.raises(LoadStopped, match="resume from row 40"):
+        run_load(counting(spark, 120), LOAD.with_settings(rows_per_task=20), endpoint, out)
+    assert was_ready == [False, True, True]
+    assert endpoint.batches("n") == [numbers(n, n + 10) for n in range(0, 50, 10)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_a_slow_endpoint_has_its_results_stored_along_the_way(spark, tmp_path, out):
     endpoint = Recorder(tmp_path)
     outcome = run_load(counting(spark, 35), LOAD.with_settings(seconds_per_task=0), endpoint, out)
