@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rowferry.functions.columns import column
 from rowferry.llm.odd_sketches import Likeness, set_digests
 from rowferry.llm.rare_shingles import rare_shingle_buckets
-from rowferry.llm.rows import pack, releasing_shuffles, row_hash, unpack
+from rowferry.llm.rows import pack, releasing_shuffles, row_hash, small_batches, unpack
 from rowferry.llm.tiles import confirm, screen
 from rowferry.llm.words import text_slices
 from rowferry.operators.graphs import connected_components
@@ -75,7 +75,7 @@ def near_duplicate_groups(
     )
     spark = docs.sparkSession
     path = output_folder(spark, None, "groups")
-    with scratch_tables(spark), releasing_shuffles(spark):
+    with scratch_tables(spark), releasing_shuffles(spark), small_batches(spark):
         signatures = store(_sign(texts, likeness))
         components = _components(texts, signatures, likeness, block_rows * _DOCUMENT_WEIGHT)
         labelled = store(_with_component(signatures.select("node", "n_shingles"), components), path)
@@ -102,10 +102,10 @@ def drop_near_duplicates(
     ids = groups.groupBy(column(id_column).alias("node"), "kept").count()
     verdicts = store(ids.dropna().where(~F.col("kept") | (F.col("count") > 1)))
     rows = pack(docs, node=column(id_column).cast("bigint"), text=F.sha2(column(text_column), 256))
-    kept = _by_node(rows, verdicts, "left_anti")
+    kept = _filter_by(rows, verdicts.select("node"), "left_anti")
     repeated = verdicts.where("kept")
     if not repeated.isEmpty():
-        repeats = _by_node(rows, repeated, "left_semi")
+        repeats = _filter_by(rows, repeated.select("node"))
         one = F.min_by("row", row_hash()).alias("row")
         kept = kept.unionByName(repeats.groupBy("node", "text").agg(one))
     return unpack(kept)
@@ -121,8 +121,8 @@ def _components(
     copies = lookup_join(signatures.select("digest", "node"), firsts, ["digest"], ["node"], "inner")
     members = store(_shared_buckets(originals))
     signed = originals.select(*_TEXT_KEY, "bands", "sketch")
-    signed = store(_by_text(signed, members.select(_TEXT_KEY).distinct(), "left_semi"))
-    candidates = store(_by_text(texts, signed.select(_TEXT_KEY), "left_semi").distinct())
+    signed = store(_filter_by(signed, members.select(_TEXT_KEY).distinct()))
+    candidates = store(_filter_by(texts, signed.select(_TEXT_KEY)).distinct())
 
     def joined_up(components: DataFrame, members: DataFrame, blocks: DataFrame) -> DataFrame:
         tiles = screen(_covering_tiles(members, blocks, signed), likeness)
@@ -270,5 +270,10 @@ def _by_node(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame
     return rows.join(table.hint("merge"), "node", how)
 
 
-def _by_text(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-    return rows.join(table.hint("merge"), _TEXT_KEY, how)
+def _by_text(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return rows.join(table.hint("merge"), _TEXT_KEY)
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A task holds only its share of the distinct ``keys``. The wide rows stream past, unsorted."""
+    return rows.join(keys.hint("shuffle_hash"), keys.columns, how)

@@ -97,6 +97,29 @@ def test_a_hot_id_with_many_texts_and_repeats_is_one_document(strict_spark):
     assert sorted(rows_of(groups)) == [(2, 2, 1), (3, 3, 1), (5, 3, 449), (9, 3, 1)]
 
 
+class WatchfulLikeness(Likeness):
+    def shingle_sets(self, texts: pa.Array):
+        # A slice keeps the buffers of its whole batch alive.
+        if (held := texts.get_total_buffer_size()) > 3 << 20:
+            raise MemoryError(f"a task holds {held} bytes of text in one batch")
+        return super().shingle_sets(texts)
+
+
+def test_long_texts_are_signed_and_confirmed_a_few_at_a_time(spark):
+    originals = [" ".join(f"{n}-{at}-{'x' * 90}" for at in range(400)) for n in range(100)]
+    texts = [text + ending for text in originals for ending in ("", " and more")]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    groups = near_duplicate_groups(documents(session, texts).coalesce(1), WatchfulLikeness())
+    assert sorted(rows_of(groups)) == brute_force(texts, 5)
+
+
+def test_dropping_does_not_sort_the_texts(strict_spark):
+    kept = drop_near_duplicates(documents(strict_spark, ["a b", "A b", "c"]))
+    assert sorted(rows_of(kept)) == [(0, "a b"), (2, "c")]
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rowferry.llm.rows import releasing_shuffles
+from rowferry.llm.rows import releasing_shuffles, small_batches
 from rowferry.llm.stages import Stage, fingerprint, run_stages
 from rowferry.storage import exists, store
 from tests.llm.support import documents
@@ -113,3 +113,14 @@ def test_overlapping_blocks_leave_the_release_of_shuffles_as_it_was(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(setting) == "true"
     assert session.conf.get(setting) == "false"
+
+
+def test_batches_are_only_made_smaller_and_only_for_the_block(spark):
+    session = spark.newSession()
+    n_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    n_rows = "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.set(n_bytes, "1k")
+    with pytest.raises(OSError), small_batches(session):
+        assert (session.conf.get(n_bytes), session.conf.get(n_rows)) == ("1024", "256")
+        raise OSError("made up for the test")
+    assert (session.conf.get(n_bytes), session.conf.get(n_rows)) == ("1k", "4096")
